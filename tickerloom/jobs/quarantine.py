@@ -1,0 +1,68 @@
+"""Setting refused rows aside, in keyed tables so that a rerun does not repeat them."""
+
+from collections import Counter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.operators.screening import accepted, rejected
+from tickerloom.schemas import MESSAGE_ID, TIME, Dataset, strings
+from tickerloom.session import cached, side_by_side
+from tickerloom.sources.tables import Table
+
+PROFILE_REJECTS = Dataset(
+    "profile_rejects",
+    {"profile_id": "bigint", **strings("symbol", "reason", "field")},
+    key=("profile_id",),
+)
+BAR_REJECTS = Dataset(
+    "bar_rejects",
+    {"bar_id": "bigint", **strings("symbol", "bar_interval", "bar_time", "reason")},
+    key=("bar_id",),
+)
+FETCH_REJECTS = Dataset(
+    "fetch_rejects",
+    {"fetch_id": "bigint", "feed_url": "string", "fetched_at": TIME, "reason": "string"},
+    key=("fetch_id",),
+)
+QUOTE_REJECTS = Dataset(
+    "quote_rejects", {**MESSAGE_ID, **strings("reason", "payload")}, key=tuple(MESSAGE_ID)
+)
+NEWS_REJECTS = Dataset("news_rejects", QUOTE_REJECTS.columns, QUOTE_REJECTS.key)
+
+
+class RejectedRowError(ValueError):
+    """A row was refused while the job was told to accept all or nothing."""
+
+
+def refusals(screened: DataFrame, rejects: Dataset) -> DataFrame:
+    """The refused rows, each once, in the columns of their table and as they were delivered."""
+    rows = rejected(screened)
+    if "raw_symbol" in rows.columns:
+        rows = rows.withColumn("symbol", F.col("raw_symbol"))
+    return rows.select(*rejects.columns).distinct()
+
+
+def sift(
+    screened: DataFrame,
+    rejects: Table,
+    load: Callable[[DataFrame], object],
+    fail_fast: bool = False,
+) -> Counter:
+    """Quarantine the refused rows, hand the others to ``load``, and count both.
+
+    The input is screened only once. Without accepted rows ``load`` is not called, and with
+    ``fail_fast`` a refused row raises an error before anything is written.
+    """
+    with cached(screened) as rows:
+        total, refused = rows.agg(F.count("*"), F.count("reason")).first()
+        if refused and fail_fast:
+            first = refusals(rows, rejects.dataset).orderBy(*rejects.dataset.key).first()
+            raise RejectedRowError(f"{refused} of {total} rows were refused; the first is {first}")
+        side_by_side(
+            rows.sparkSession,
+            lambda: rejects.upsert(refusals(rows, rejects.dataset)) if refused else None,
+            lambda: load(accepted(rows)) if refused < total else None,
+        )
+    return Counter(accepted=total - refused, rejected=refused)

@@ -1,0 +1,59 @@
+"""The recurring ingestion loop: from newly landed fetches, through the topics, into the tables."""
+
+import time
+from collections import Counter
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from tickerloom.jobs.publishing import publish_news, publish_quotes
+from tickerloom.schemas import FEED_FETCHES, FEED_ROUTES, UNIVERSE, VENDOR_BARS
+from tickerloom.session import side_by_side
+from tickerloom.sources.topics import FolderTopics, publish_order
+from tickerloom.sources.warehouse import Warehouse
+from tickerloom.streaming.news import consume_news
+from tickerloom.streaming.quotes import consume_quotes
+from tickerloom.streaming.runner import REFRESH_SECONDS, run_stream
+
+
+def run_cycle(landing: Warehouse, warehouse: Warehouse) -> dict[str, Counter]:
+    """Publish the fetches that landed since the last cycle, consume them, and count each stage.
+
+    The four stages have their own checkpoints, so each resumes by itself. All bars of one fetch
+    must land together.
+    """
+    spark = warehouse.spark
+    quote_topic = FolderTopics(warehouse.path("topics", "quotes"))
+    news_topics = FolderTopics(warehouse.path("topics", "news"))
+
+    def send_quotes(bars: DataFrame) -> Counter:
+        publish_quotes(quote_topic, bars, landing.read(UNIVERSE))
+        return Counter(read=bars.count())
+
+    def send_news(fetches: DataFrame) -> Counter:
+        return publish_news(warehouse, news_topics, fetches, landing.read(FEED_ROUTES))
+
+    def quote_stages() -> dict[str, Counter]:
+        return {
+            "bars": run_stream(warehouse, "bars", landing.stream(VENDOR_BARS), send_quotes),
+            "quotes": consume_quotes(warehouse, quote_topic.subscribe(spark)),
+        }
+
+    def news_stages() -> dict[str, Counter]:
+        return {
+            "fetches": run_stream(warehouse, "fetches", landing.stream(FEED_FETCHES), send_news),
+            "articles": consume_news(warehouse, news_topics.subscribe(spark), arrival=publish_order),
+        }
+
+    of_quotes, of_news = side_by_side(spark, quote_stages, news_stages)
+    return {**of_quotes, **of_news}
+
+
+def repeat_cycles(
+    landing: Warehouse, warehouse: Warehouse, every_seconds: float = REFRESH_SECONDS
+) -> Iterator[dict[str, Counter]]:
+    """Start a cycle every so many seconds, without end, and yield the counts of each."""
+    while True:
+        due = time.monotonic() + every_seconds
+        yield run_cycle(landing, warehouse)
+        time.sleep(max(0.0, due - time.monotonic()))

@@ -1,0 +1,125 @@
+"""A small generative model learned from the enriched articles, for when no large one is at hand.
+
+It is a bigram model over the words of each metadata field. The article shifts the odds of every
+step by naive Bayes, and a copy token stands for the headline's first word, so it can name companies
+it has never seen. Decoding is greedy and held to the shape of the JSON object.
+"""
+
+import json
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickerloom.functions.text import first_word, or_empty
+from tickerloom.news.articles import enriched
+from tickerloom.news.prompts import PREAMBLE, article_text
+from tickerloom.schemas import METADATA
+from tickerloom.session import cached
+
+# The model's size is fixed by these two numbers, however many articles it learns from.
+_MAX_STEPS = 512
+_MAX_WORDS = 2048
+
+_WORD = "[a-zà-ÿ]+"
+_EDGE, _COPY = "", " subject "
+_LIST_FIELD = "actifs_concernes"
+
+
+@dataclass(frozen=True)
+class ReplyModel:
+    """The steps ``(field, token, next token)`` it knows, their log odds, and each word's say."""
+
+    steps: list[tuple[str, str, str]]
+    words: dict[str, int]
+    prior: np.ndarray
+    evidence: np.ndarray
+
+    @classmethod
+    def fit(cls, news: DataFrame) -> "ReplyModel":
+        """Count the commonest steps and words, and how often they meet, over all enriched news."""
+        vocabulary = F.regexp_extract_all(F.lower(article_text()), F.lit(_WORD), 0)
+        examples = enriched(news).select(
+            F.array_distinct(F.concat(*map(_steps_of, METADATA))).alias("step"),
+            F.array_distinct(vocabulary).alias("word"),
+        )
+        with cached(examples):
+            steps, words = _commonest(examples, "step", _MAX_STEPS), _commonest(examples, "word", _MAX_WORDS)
+            meetings = (
+                examples.select(_numbers("step", steps), _numbers("word", words))
+                .withColumn("step", F.explode("step"))
+                .withColumn("word", F.explode("word"))
+                .groupBy("step", "word")
+                .count()
+                .toArrow()
+            )
+        step_counts, word_counts = (np.array([*seen.values()], float) for seen in (steps, words))
+        # Smoothing towards the overall word frequencies keeps rare steps from standing out.
+        counts = np.tile(word_counts * len(words) / max(word_counts.sum(), 1), (len(steps), 1))
+        counts[meetings["step"].to_numpy(), meetings["word"].to_numpy()] += meetings["count"].to_numpy()
+        return cls(
+            [tuple(json.loads(step)) for step in steps],
+            {word: number for number, word in enumerate(words)},
+            np.log(step_counts),
+            np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
+        )
+
+    def generate(self, system: Sequence[str], user: Sequence[str], limit: int) -> list[str]:
+        """One reply per prompt, cut off after ``limit`` tokens; only the article is read."""
+        options: dict[tuple[str, str], list[int]] = {}
+        for number, (field, token, _) in enumerate(self.steps):
+            options.setdefault((field, token), []).append(number)
+        articles = (prompt.removeprefix(PREAMBLE) for prompt in user)
+        return ["".join(islice(self._tokens(article, options), limit)) for article in articles]
+
+    def _tokens(self, article: str, options: dict[tuple[str, str], list[int]]) -> Iterator[str]:
+        seen = {self.words[word] for word in re.findall(_WORD, article.lower()) if word in self.words}
+        odds = (self.prior + self.evidence[:, sorted(seen)].sum(axis=1)).tolist()
+        subject = re.search(r'"\s*([^\s"]*)|$', article)[1] or ""
+        for number, field in enumerate(METADATA):
+            opening, closing = ('["', '"]') if field == _LIST_FIELD else ('"', '"')
+            yield f'{"," if number else "{"}"{field}":{opening}'
+            token, taken = _EDGE, set()
+            while left := [step for step in options.get((field, token), ()) if step not in taken]:
+                best = max(left, key=odds.__getitem__)
+                token = self.steps[best][2]
+                if token == _EDGE:
+                    break
+                text = (" " if taken else "") + (subject if token == _COPY else token)
+                yield json.dumps(text, ensure_ascii=False)[1:-1]
+                taken.add(best)
+            yield closing
+        yield "}"
+
+
+def _steps_of(field: str) -> Column:
+    """The steps that spell out one field of an article's metadata, or its first mention."""
+    value = F.col("metadata")[field]
+    text = or_empty(F.get(value, 0) if field == _LIST_FIELD else value)
+    subject = F.rtrim(first_word(F.col("title")), F.lit(",."))
+
+    def token(word: Column) -> Column:
+        return F.when(F.rtrim(word, F.lit(",.")) == subject, _COPY).otherwise(word)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(r"\S+"), 0), token)
+    return F.zip_with(
+        F.array_prepend(tokens, _EDGE),
+        F.array_append(tokens, _EDGE),
+        lambda before, after: F.to_json(F.array(F.lit(field), before, after)),
+    )
+
+
+def _commonest(examples: DataFrame, name: str, limit: int) -> dict[str, int]:
+    counts = examples.select(F.explode(name).alias(name)).groupBy(name).count()
+    return dict(counts.orderBy(F.desc("count"), name).take(limit))
+
+
+def _numbers(name: str, known: dict[str, int]) -> Column:
+    """The known elements of a list, as their numbers."""
+    numbering = F.from_json(F.lit(json.dumps(dict(zip(known, range(len(known)))))), "map<string,int>")
+    numbers = F.transform(name, lambda element: F.try_element_at(numbering, element))
+    return F.array_compact(numbers).alias(name)

@@ -261,6 +261,15 @@ def present(rows, name):
     return [row[name] for row in rows if row[name] is not None]
 
 
+def daily_returns(daily_bars):
+    """Per symbol, the log return of each date among its bars with a positive close."""
+    priced = ordered((bar for bar in daily_bars if (bar["close"] or 0) > 0), "trade_date")
+    return {
+        symbol: {b["trade_date"]: math.log(b["close"] / a["close"]) for a, b in zip(bars, bars[1:])}
+        for symbol, bars in grouped(priced, "symbol").items()
+    }
+
+
 def means_and_trend(bars):
     closes = [present(bars[-length:], "close") for length in (20, 50)]
     short, long = (sum(frame) / len(frame) if frame else None for frame in closes)

@@ -1,0 +1,385 @@
+"""The command line: one subcommand per job, and access to every ready-made query."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from pathlib import Path
+from string import Formatter
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickerloom import schemas
+from tickerloom.jobs import enrichment, loads, maintenance, publishing, quarantine
+from tickerloom.jobs.rebuild import rebuild_market_tables
+from tickerloom.learning.reply_model import ReplyModel
+from tickerloom.market.bars import LOOKBACK_MONTHS
+from tickerloom.market.measures import STANDARD_FRAMES, Frames, daily_measures
+from tickerloom.market.views import run_sql
+from tickerloom.news import models
+from tickerloom.news.feeds import ENTRIES_PER_FETCH
+from tickerloom.news.linking import keywords_of
+from tickerloom.news.views import Selection, selected_feeds
+from tickerloom.plans.catalog import all_plans
+from tickerloom.schemas import Dataset
+from tickerloom.session import build_session
+from tickerloom.sources.databases import DatabaseTable
+from tickerloom.sources.files import universe_from_groups
+from tickerloom.sources.topics import FolderTopics, KafkaTopics, Topics
+from tickerloom.sources.warehouse import Warehouse
+from tickerloom.streaming import cycle, monitoring, prices
+from tickerloom.streaming.enrichment import STREAMED_ENRICHMENT, enrich_from_streams
+from tickerloom.streaming.inspection import print_decoded_quotes
+from tickerloom.streaming.news import NEWS_VOLUME, consume_news, track_news_volume
+from tickerloom.streaming.quotes import STORED_QUOTES, consume_quotes
+from tickerloom.streaming.reactions import NEWS_REACTIONS, track_news_reactions
+from tickerloom.streaming.runner import REFRESH_SECONDS
+
+QUOTE_TABLES = {
+    table.dataset.name: table
+    for table in (
+        STORED_QUOTES,
+        prices.LIVE_OVERVIEW,
+        prices.FIVE_MINUTE_BARS,
+        prices.LIVE_MEASURES,
+        prices.PRICE_ALERTS,
+        monitoring.QUOTE_SESSIONS,
+        monitoring.QUOTE_CORRECTIONS,
+    )
+}
+TABLES = {
+    dataset.name: dataset
+    for dataset in (
+        schemas.ASSETS,
+        schemas.DAILY_BARS,
+        schemas.MEASURES,
+        schemas.NEWS,
+        *(table.dataset for table in QUOTE_TABLES.values()),
+        NEWS_VOLUME,
+        NEWS_REACTIONS,
+        STREAMED_ENRICHMENT,
+        enrichment.RAW_REPLIES,
+        enrichment.RETRY_OUTCOMES,
+        loads.VALID_BARS,
+        *quarantine.QUARANTINES,
+    )
+}
+TOPIC_NAMES = {
+    schemas.QUOTE_MESSAGES.name: (schemas.QUOTE_TOPIC,),
+    schemas.NEWS_MESSAGES.name: tuple(schemas.NEWS_CATEGORIES),
+}
+
+
+@dataclass(frozen=True)
+class Run:
+    """The options of one invocation and the two locations they name."""
+
+    options: argparse.Namespace
+    landing: Warehouse
+    warehouse: Warehouse
+
+    def inputs(self, *datasets: Dataset) -> list[DataFrame]:
+        """Landed inputs."""
+        return [self.landing.read(dataset) for dataset in datasets]
+
+    def topics(self, log: Dataset) -> Topics:
+        """The topics of a message log: on Kafka if servers were given, else a landing folder."""
+        if self.options.kafka:
+            return KafkaTopics(self.options.kafka, TOPIC_NAMES[log.name])
+        return FolderTopics(self.landing.path(f"{log.name}.parquet"))
+
+    def messages(self, log: Dataset) -> DataFrame:
+        """A message log as a stream."""
+        return self.topics(log).subscribe(self.warehouse.spark)
+
+    def keywords(self) -> DataFrame:
+        """The keywords of the stored assets."""
+        return keywords_of(self.warehouse.read(schemas.ASSETS), *self.inputs(schemas.UNIVERSE))
+
+    def frames(self) -> Frames:
+        """The chosen frame lengths."""
+        return Frames(self.options.short, self.options.long, self.options.volatility)
+
+
+Option = Callable[[argparse.ArgumentParser], object]
+Command = Callable[[Run], object]
+
+COMMANDS: dict[Command, Sequence[Option]] = {}
+
+
+def option(*flags: str, **settings: object) -> Option:
+    """An argument of a subcommand, declared as for ``add_argument``."""
+    return lambda parser: parser.add_argument(*flags, **settings)
+
+
+def command(*options: Option) -> Callable[[Command], Command]:
+    """Offer a function as the subcommand of its name, with its docstring as help."""
+
+    def register(function: Command) -> Command:
+        COMMANDS[function] = options
+        return function
+
+    return register
+
+
+KAFKA = option("--kafka", metavar="SERVERS", help="use Kafka instead of topic folders")
+EVERY = option(
+    "--every",
+    type=int,
+    nargs="?",
+    const=REFRESH_SECONDS,
+    metavar="SECONDS",
+    help=f"keep running at this period ({REFRESH_SECONDS} if left open) instead of draining once",
+)
+FRAMES = [
+    option(f"--{name}", type=int, default=length, help=f"bars in the {name} frame")
+    for name, length in asdict(STANDARD_FRAMES).items()
+]
+
+
+@command(option("file", type=Path, help='JSON of the form {"groups": {...}, "aliases": {...}}'))
+def track(run: Run) -> None:
+    """Set the tracked symbols from a file of groups and aliases."""
+    settings = json.loads(run.options.file.read_text("utf-8"))
+    run.landing.table(schemas.UNIVERSE).replace(universe_from_groups(run.landing.spark, **settings))
+
+
+@command()
+def load_assets(run: Run) -> object:
+    """Upsert the landed profiles into the asset table."""
+    return loads.load_assets(run.warehouse, *run.inputs(schemas.ASSET_PROFILES, schemas.UNIVERSE))
+
+
+@command(option("--months", type=int, default=LOOKBACK_MONTHS, help="look-back period"))
+def backfill(run: Run) -> object:
+    """Upsert the landed daily bars into the history."""
+    inputs = run.inputs(schemas.VENDOR_BARS, schemas.UNIVERSE)
+    return loads.backfill_history(run.warehouse, *inputs, run.options.months)
+
+
+@command()
+def validate_bars(run: Run) -> object:
+    """Write the valid and the refused landed bars apart."""
+    return loads.validate_bars(run.warehouse, *run.inputs(schemas.VENDOR_BARS, schemas.UNIVERSE))
+
+
+@command(
+    *FRAMES,
+    option("--jdbc-url", help="read the bars from and write the measures to this database"),
+    option("--jdbc-properties", type=Path, metavar="FILE", help="JSON with user and password"),
+    option("--bars-table", default=schemas.DAILY_BARS.name),
+    option("--measures-table", default=schemas.MEASURES.name),
+)
+def rebuild_measures(run: Run) -> None:
+    """Replace the measures with those of all daily bars."""
+    options = run.options
+    if not options.jdbc_url:
+        loads.rebuild_measures(run.warehouse, run.frames())
+        return
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    table = partial(DatabaseTable, options.jdbc_url, properties=properties)
+    bars = table(options.bars_table).read(run.warehouse.spark, schemas.DAILY_BARS, "trade_date")
+    table(options.measures_table).replace(daily_measures(bars, run.frames()))
+
+
+@command(*FRAMES)
+def refresh_measures(run: Run) -> object:
+    """After a backfill, upsert only the measures that its bars changed."""
+    inputs = run.inputs(schemas.VENDOR_BARS)
+    return loads.refresh_measures(run.warehouse, *inputs, run.frames())
+
+
+@command(KAFKA)
+def rebuild(run: Run) -> object:
+    """Build assets, history, measures and quotes from the inputs, and verify them."""
+    inputs = run.inputs(schemas.UNIVERSE, schemas.ASSET_PROFILES, schemas.VENDOR_BARS)
+    return rebuild_market_tables(run.warehouse, *inputs, run.messages(schemas.QUOTE_MESSAGES))
+
+
+@command(KAFKA)
+def publish_quotes(run: Run) -> None:
+    """Send the last bar of each landed fetch of minute bars."""
+    inputs = run.inputs(schemas.VENDOR_BARS, schemas.UNIVERSE)
+    publishing.publish_quotes(run.topics(schemas.QUOTE_MESSAGES), *inputs)
+
+
+@command(KAFKA, option("--per-fetch", type=int, default=ENTRIES_PER_FETCH, help="entries to send"))
+def publish_news(run: Run) -> object:
+    """Send the first entries of each landed feed fetch."""
+    inputs = run.inputs(schemas.FEED_FETCHES, schemas.FEED_ROUTES)
+    topics = run.topics(schemas.NEWS_MESSAGES)
+    return publishing.publish_news(run.warehouse, topics, *inputs, run.options.per_fetch)
+
+
+@command(KAFKA)
+def replay_quotes(run: Run) -> None:
+    """Send all stored quotes to the quote topic again."""
+    publishing.replay_quotes(run.topics(schemas.QUOTE_MESSAGES), run.warehouse.read(schemas.QUOTES))
+
+
+@command(KAFKA, option("--rows-per-batch", type=int, default=20))
+def inspect_quotes(run: Run) -> None:
+    """Print the decoded quote stream."""
+    print_decoded_quotes(run.messages(schemas.QUOTE_MESSAGES), run.options.rows_per_batch)
+
+
+@command(
+    KAFKA,
+    EVERY,
+    option("--tables", nargs="+", choices=QUOTE_TABLES, default=[schemas.QUOTES.name]),
+    option("--fail-fast", action="store_true", help="stop at a refused message"),
+)
+def stream_quotes(run: Run) -> object:
+    """Keep the chosen tables current from the quote stream."""
+    tables = [QUOTE_TABLES[name] for name in run.options.tables]
+    messages = run.messages(schemas.QUOTE_MESSAGES)
+    return consume_quotes(run.warehouse, messages, tables, run.options.every, run.options.fail_fast)
+
+
+@command(KAFKA, EVERY)
+def stream_news(run: Run) -> object:
+    """Keep the article store current from the news topics."""
+    return consume_news(run.warehouse, run.messages(schemas.NEWS_MESSAGES), run.options.every)
+
+
+@command(KAFKA, EVERY)
+def stream_news_volume(run: Run) -> object:
+    """Keep the sliding counts of news messages current."""
+    return track_news_volume(run.warehouse, run.messages(schemas.NEWS_MESSAGES), run.options.every)
+
+
+@command(KAFKA, EVERY)
+def stream_enrichment(run: Run) -> object:
+    """Store and enrich articles as they and their replies arrive."""
+    streams = run.messages(schemas.NEWS_MESSAGES), run.landing.stream(schemas.MODEL_REPLIES)
+    universe = run.landing.read(schemas.UNIVERSE)
+    return enrich_from_streams(run.warehouse, *streams, universe, run.options.every)
+
+
+@command(KAFKA, EVERY)
+def stream_reactions(run: Run) -> object:
+    """Join arriving replies with the next hour of streamed quotes."""
+    streams = run.landing.stream(schemas.MODEL_REPLIES), run.messages(schemas.QUOTE_MESSAGES)
+    universe = run.landing.read(schemas.UNIVERSE)
+    return track_news_reactions(run.warehouse, *streams, universe, run.options.every)
+
+
+@command(EVERY)
+def ingest(run: Run) -> None:
+    """Publish the newly landed fetches and consume them into the quote and news tables."""
+    if run.options.every is None:
+        _emit(cycle.run_cycle(run.landing, run.warehouse), run.options)
+        return
+    for counts in cycle.repeat_cycles(run.landing, run.warehouse, run.options.every):
+        _emit(counts, run.options)
+
+
+@command(
+    option("--model", required=True, help="'recorded', 'learned', or a chat model's name or folder"),
+    option("--limit", type=int, help="most articles in this run"),
+)
+def enrich(run: Run) -> object:
+    """Ask a model about the pending articles and store what it says."""
+    if run.options.model == "recorded":
+        model = models.recorded_model(*run.inputs(schemas.MODEL_REPLIES))
+    elif run.options.model == "learned":
+        model = ReplyModel.fit(run.warehouse.read(schemas.NEWS)).as_model()
+    else:
+        model = models.generative_model(partial(models.load_chat_model, run.options.model))
+    outcomes = enrichment.enrich_news(run.warehouse, model, run.keywords(), run.options.limit)
+    return outcomes.groupBy("enriched").count()
+
+
+@command()
+def retry_enrichment(run: Run) -> object:
+    """Work through the landed replies of the pending articles, and report each turn."""
+    return enrichment.retry_enrichment(run.warehouse, *run.inputs(schemas.MODEL_REPLIES))
+
+
+@command()
+def relink(run: Run) -> object:
+    """Link the enriched articles again by today's keywords."""
+    return enrichment.relink_news(run.warehouse, run.keywords())
+
+
+@command()
+def rename_symbols(run: Run) -> object:
+    """Carry out the renames that the universe requests."""
+    return maintenance.rename_symbols(run.warehouse, *run.inputs(schemas.UNIVERSE))
+
+
+@command()
+def prune_assets(run: Run) -> object:
+    """Delete the untracked assets that have no prices."""
+    return maintenance.delete_untracked_assets(run.warehouse, *run.inputs(schemas.UNIVERSE))
+
+
+@command()
+def verify(run: Run) -> None:
+    """Fail unless all keys are unique and every price row has its asset."""
+    maintenance.verify_integrity(run.warehouse)
+
+
+@command(option("table", choices=TABLES, metavar="TABLE"))
+def compact(run: Run) -> object:
+    """Rewrite a table as one plain snapshot, and list the folders it no longer needs."""
+    table = run.warehouse.table(TABLES[run.options.table])
+    return {"snapshot": table.compact(), "superseded": table.superseded()}
+
+
+@command(option("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s"))
+def query(run: Run) -> object:
+    """Run a ready-made query on the warehouse, leaving it unchanged."""
+    return all_plans()[run.options.name](run.warehouse.spark, run.warehouse.root)
+
+
+@command(option("--types", nargs="*", default=[]), option("--impacts", nargs="*", default=[]))
+def news(run: Run) -> object:
+    """Show the enriched articles of the chosen event types and impacts."""
+    chosen = Selection(run.options.types, run.options.impacts)
+    return selected_feeds(run.warehouse.read(schemas.NEWS), {"chosen": chosen}).drop("selection")
+
+
+@command(option("text"), option("parameters", nargs="*", help="one value per ?"))
+def sql(run: Run) -> object:
+    """Run SQL in which {name} is a table of the warehouse."""
+    names = {name for _, name, _, _ in Formatter().parse(run.options.text) if name}
+    tables = {name: run.warehouse.read(TABLES[name]) for name in names}
+    return run_sql(run.warehouse.spark, run.options.text, run.options.parameters, tables)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands."""
+    parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for function, options in COMMANDS.items():
+        name, about = function.__name__.replace("_", "-"), function.__doc__
+        subcommand = subcommands.add_parser(name, help=about, description=about)
+        subcommand.set_defaults(function=function)
+        subcommand.add_argument("--warehouse", required=True, help="folder of the tables")
+        subcommand.add_argument("--landing", help="folder of the inputs; by default the warehouse")
+        subcommand.add_argument("--output", help="write a resulting table to this new folder")
+        for add in options:
+            add(subcommand)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one subcommand."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tickerloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session("tickerloom")
+    landing = Warehouse(spark, options.landing or options.warehouse)
+    _emit(options.function(Run(options, landing, Warehouse(spark, options.warehouse))), options)
+
+
+def _emit(result: object, options: argparse.Namespace) -> None:
+    if isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
+        result.show(truncate=False)
+    elif result is not None:
+        print(json.dumps(result), flush=True)

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from tickerloom.jobs.quarantine import BAR_REJECTS, PROFILE_REJECTS, sift
 from tickerloom.market.assets import changed_assets, screen_profiles
-from tickerloom.market.bars import DAILY, LOOKBACK_MONTHS, fetched_history, of_interval, screen_bars
+from tickerloom.market.bars import (
+    DAILY,
+    LOOKBACK_MONTHS,
+    earliest_fetched_dates,
+    fetched_history,
+    of_interval,
+    screen_bars,
+)
 from tickerloom.market.measures import STANDARD_FRAMES, Frames, daily_measures, measure_changes
 from tickerloom.schemas import ASSETS, DAILY_BARS, MEASURES, OHLCV, TIME, Dataset, strings
 from tickerloom.session import materialize
@@ -69,13 +76,12 @@ def rebuild_measures(warehouse: Warehouse, frames: Frames = STANDARD_FRAMES) ->
 
 
 def refresh_measures(
-    warehouse: Warehouse, loaded: DataFrame, frames: Frames = STANDARD_FRAMES
+    warehouse: Warehouse, vendor_bars: DataFrame, frames: Frames = STANDARD_FRAMES
 ) -> DataFrame:
-    """Upsert and return the measures that differ since the ``loaded`` daily bars were stored."""
+    """After a backfill from ``vendor_bars``, upsert and return the measures that it changed."""
     measures = warehouse.table(MEASURES)
-    changes = materialize(
-        measure_changes(warehouse.read(DAILY_BARS), measures.read(), loaded, frames)
-    )
+    history, starts = warehouse.read(DAILY_BARS), earliest_fetched_dates(vendor_bars)
+    changes = materialize(measure_changes(history, measures.read(), starts, frames))
     if not changes.isEmpty():
         measures.upsert(changes)
     return changes

@@ -30,6 +30,7 @@ QUOTE_REJECTS = Dataset(
     "quote_rejects", {**MESSAGE_ID, **strings("reason", "payload")}, key=tuple(MESSAGE_ID)
 )
 NEWS_REJECTS = Dataset("news_rejects", QUOTE_REJECTS.columns, QUOTE_REJECTS.key)
+QUARANTINES = (PROFILE_REJECTS, BAR_REJECTS, FETCH_REJECTS, QUOTE_REJECTS, NEWS_REJECTS)
 
 
 class RejectedRowError(ValueError):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import first_word, or_empty
 from tickerloom.news.articles import enriched
+from tickerloom.news.models import Model, generative_model
 from tickerloom.news.prompts import PREAMBLE, article_text
 from tickerloom.schemas import METADATA
 from tickerloom.session import cached
@@ -68,6 +69,10 @@ class ReplyModel:
             np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32),
         )
 
+    def as_model(self) -> Model:
+        """This model in the form that the enrichment jobs take."""
+        return generative_model(lambda: self.generate, batch_size=256)
+
     def generate(self, system: Sequence[str], user: Sequence[str], limit: int) -> list[str]:
         """One reply per prompt, cut off after ``limit`` tokens; only the article is read."""
         options: dict[tuple[str, str], list[int]] = {}

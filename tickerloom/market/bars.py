@@ -63,6 +63,12 @@ def fetched_history(usable_daily: DataFrame, months: int = LOOKBACK_MONTHS) -> D
     return latest_per_key(recent, DAILY_BARS.key, _FETCH_ORDER).select(*DAILY_BARS.columns)
 
 
+def earliest_fetched_dates(vendor_bars: DataFrame) -> DataFrame:
+    """Per symbol, the date ``since`` which the fetched daily bars can have changed its history."""
+    by_symbol = of_interval(vendor_bars, DAILY).groupBy(F.upper("symbol").alias("symbol"))
+    return by_symbol.agg(F.min(written_date(F.col("bar_time"))).alias("since"))
+
+
 def load_report(history: DataFrame, universe: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """Days that ``history`` brings per tracked symbol, how many are new, and the grand total."""
     days = with_membership(history, "stored", daily_bars.select(*DAILY_BARS.key))

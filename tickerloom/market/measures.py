@@ -135,19 +135,22 @@ def latest_measures(bars: DataFrame, time: str, frames: Frames = STANDARD_FRAMES
 
 
 def measure_changes(
-    daily_bars: DataFrame, measures: DataFrame, loaded: DataFrame, frames: Frames = STANDARD_FRAMES
+    daily_bars: DataFrame, measures: DataFrame, starts: DataFrame, frames: Frames = STANDARD_FRAMES
 ) -> DataFrame:
-    """The rows that ``measures`` lacks or has wrong since the ``loaded`` bars were stored.
+    """The rows that ``measures`` lacks ('inserted') or has wrong ('updated').
 
-    Only the symbols of those bars are measured again. ``change`` is 'inserted' or 'updated'.
+    ``starts`` gives the date ``since`` which each ``symbol`` may have changed. Only the bars from
+    there on are measured again, with just enough earlier ones to fill their frames.
     """
-    starts = loaded.groupBy("symbol").agg(F.min("trade_date").alias("since"))
+    affected = F.col("trade_date") >= F.col("since")
+    reaches = F.lead(affected, frames.span - 1, True).over(daily_series())
+    bars = daily_bars.join(starts, "symbol").withColumn("needed", reaches).where("needed")
     fresh = (
-        with_measures(daily_bars.join(starts, "symbol"), daily_series(), frames)
-        .where(F.col("trade_date") >= F.col("since"))
+        with_measures(bars, daily_series(), frames)
+        .where(affected)
         .select(*MEASURES.key, *rounded(*MEASURE_VALUES))
     )
-    stored = measures.join(starts, "symbol").where(F.col("trade_date") >= F.col("since"))
+    stored = measures.join(starts, "symbol").where(affected)
     stored = stored.select(*MEASURES.key, F.struct(*MEASURE_VALUES).alias("stored"))
     change = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     return (

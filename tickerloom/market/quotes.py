@@ -22,6 +22,13 @@ from tickerloom.sources.topics import log_order
 
 PAYLOAD_KEYS = ("symbol", "timestamp", *OHLCV)
 
+# The layout that producers write: the keys in order, texts without escapes, and numbers that fit.
+_PLAIN_TEXT = r'"([^"\\\x00-\x1f]*+)"'
+_PLAIN_PRICE = r"(-?(?:0|[1-9]\d{0,8}+)(?:\.\d{1,20}+)?+)"
+_PLAIN_VOLUME = r"(0|[1-9]\d{0,17}+)"
+_PLAIN_VALUES = (_PLAIN_TEXT, _PLAIN_TEXT, *[_PLAIN_PRICE] * len(PRICES), _PLAIN_VOLUME)
+_USUAL_LAYOUT = ", ?".join(f'"{key}": ?{value}' for key, value in zip(PAYLOAD_KEYS, _PLAIN_VALUES))
+
 
 def last_bar_per_fetch(vendor_bars: DataFrame, universe: DataFrame) -> DataFrame:
     """One quote per fetch of minute bars of a tracked symbol: its last bar, with a ``payload``."""
@@ -55,19 +62,16 @@ def encode_stored(quotes: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Every message's values as they were sent, for inspection; what cannot be read is null."""
-    texts = F.from_json("payload", "symbol string, timestamp string")
-
-    def as_text(key: str) -> Column:
-        return F.coalesce(as_string(_sent(key)), F.when(has_value(_sent(key)), texts[key]))
+    """Every message's values as they were sent, for inspection; what cannot be read is null.
 
-    return with_json_object(messages, "object", F.col("payload"), PAYLOAD_KEYS).select(
-        *MESSAGE_ID,
-        as_text("symbol").alias("symbol"),
-        as_text("timestamp").alias("timestamp"),
-        *(as_number(_sent(name), "double").alias(name) for name in PRICES),
-        as_integer(_sent("volume")).alias("volume"),
+    A symbol or timestamp that is no string shows as its JSON text.
+    """
+    texts = F.from_json("payload", "symbol string, timestamp string")
+    shown = (
+        F.coalesce(key, F.when(has_value(_sent(key)), texts[key])).alias(key)
+        for key in ("symbol", "timestamp")
     )
+    return _with_values(messages, "double").select(*MESSAGE_ID, *shown, *OHLCV)
 
 
 def screen_quotes(messages: DataFrame, assets: DataFrame) -> DataFrame:
@@ -75,24 +79,16 @@ def screen_quotes(messages: DataFrame, assets: DataFrame) -> DataFrame:
 
     Only refused messages keep their ``payload``.
     """
-    rows = with_json_object(messages, "object", F.col("payload"), PAYLOAD_KEYS).withColumns(
-        {
-            "symbol": F.upper(as_string(_sent("symbol"))),
-            "timestamp": as_string(_sent("timestamp")),
-            **{name: as_number(_sent(name), PRICE) for name in PRICES},
-            "volume": as_integer(_sent("volume")),
-        }
-    )
-    rows = rows.withColumns(
+    rows = _with_values(messages, PRICE).withColumns(
         {
+            "symbol": F.upper("symbol"),
             "ts": parse_iso_time(F.col("timestamp")),
-            "unparsed": F.isnull("object"),
             "unfit": F.greatest(*(F.isnull(name) & has_value(_sent(name)) for name in OHLCV)),
         }
     )
     rows = with_reason(
         with_membership(rows, "known", assets.select("symbol")),
-        malformed=F.col("unparsed"),
+        malformed=~F.col("readable"),
         unknown_symbol=~F.col("known"),
         bad_timestamp=F.isnull("ts"),
         bad_number=F.col("unfit"),
@@ -129,5 +125,31 @@ def combine_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def _with_values(messages: DataFrame, price_type: str) -> DataFrame:
+    """Add the payload's values where they have the right type, and whether it is ``readable``.
+
+    Nearly all messages have the usual layout, which one pattern reads three times as fast as the
+    JSON parser does. Only the others are parsed, into ``object``.
+    """
+    groups = '"'.join(f"${number}" for number, _ in enumerate(PAYLOAD_KEYS, 1))
+    # Any other text matches the second branch, which leaves every group empty.
+    joined = F.regexp_replace("payload", rf"(?s)\A(?:\{{{_USUAL_LAYOUT}\}}\z|.*)", groups)
+    rows = messages.withColumn("parts", evaluated_once(F.split(joined, '"')))
+    parts = {key: F.get("parts", index) for index, key in enumerate(PAYLOAD_KEYS)}
+    usual = F.length(parts["volume"]) > 0
+    rows = with_json_object(rows, "object", F.when(~usual, F.col("payload")), PAYLOAD_KEYS)
+    readers = {
+        **{key: ("string", as_string(_sent(key))) for key in ("symbol", "timestamp")},
+        **{key: (price_type, as_number(_sent(key), price_type)) for key in PRICES},
+        "volume": ("bigint", as_integer(_sent("volume"))),
+    }
+    values = {
+        key: F.when(usual, parts[key].try_cast(kind)).otherwise(parsed)
+        for key, (kind, parsed) in readers.items()
+    }
+    readable = F.when(usual, True).otherwise(F.isnotnull("object"))
+    return rows.withColumns({**values, "readable": readable})
+
+
 def _sent(key: str) -> Column:
     return F.col("object")[key]

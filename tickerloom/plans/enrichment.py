@@ -8,7 +8,7 @@ from tickerloom.jobs import enrichment as jobs
 from tickerloom.learning.reply_model import ReplyModel
 from tickerloom.news import linking, views
 from tickerloom.news.articles import pending
-from tickerloom.news.models import generative_model, recorded_model
+from tickerloom.news.models import recorded_model
 from tickerloom.news.prompts import build_prompts
 from tickerloom.news.replies import parse_replies
 from tickerloom.schemas import ASSETS, MODEL_REPLIES, NEWS, UNIVERSE
@@ -33,8 +33,7 @@ def news_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = Warehouse(spark, data_dir).sandbox(NEWS)
     learned = ReplyModel.fit(spread(target.read(NEWS)))
-    replies = jobs.ask_model(target, generative_model(lambda: learned.generate, batch_size=256))
-    return replies.select("link", "reply")
+    return jobs.ask_model(target, learned.as_model()).select("link", "reply")
 
 
 def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:

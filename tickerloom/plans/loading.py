@@ -84,7 +84,7 @@ def measures_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
         lambda: target.table(MEASURES).replace(daily_measures(data.read(DAILY_BARS))),
         lambda: loads.backfill_history(target, spread(data.read(VENDOR_BARS)), data.read(UNIVERSE)),
     )
-    return loads.refresh_measures(target, _usable_bars(data, bars.DAILY))
+    return loads.refresh_measures(target, data.read(VENDOR_BARS))
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def news_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     target = data.sandbox()
     topics = FolderTopics(target.path("topics"))
     publishing.publish_news(target, topics, spread(data.read(FEED_FETCHES)), data.read(FEED_ROUTES))
-    return read_files(spark, topics.path, NEWS_MESSAGES).select(
+    return read_files(spark, NEWS_MESSAGES, topics.path).select(
         F.col("partition_id").alias("fetch_id"),
         F.col("msg_offset").cast("int").alias("entry_no"),
         "topic",

@@ -12,28 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-REQUIRED_SETTINGS = {
+# Applied to any session that has no value of its own for them.
+QUERY_SETTINGS = {
     # A JSON object may repeat a key; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot partitions of a join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bars compress so well that a megabyte of them keeps a core busy with windows for a second.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Streams run the same few hundred plans in every batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and cluster sizing are left to ``spark-submit``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
-    return prepare(builder.getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library depends on to a session made elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Give a session that was made elsewhere the settings that the library counts on."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import UNIVERSE, Dataset, ddl
-from tickerloom.session import prepare
 from tickerloom.sources.folders import Folder
 
 FORMAT_OPTIONS = {
@@ -20,17 +19,16 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_files(
-    spark: SparkSession, path: str, dataset: Dataset, file_format: str = "parquet"
+    spark: SparkSession, dataset: Dataset, path: str, file_format: str = "parquet"
 ) -> DataFrame:
     """All rows of a file or folder."""
-    reader = prepare(spark).read.schema(ddl(dataset.columns))
-    return reader.options(**FORMAT_OPTIONS[file_format]).format(file_format).load(path)
+    return spark.read.load(path, file_format, ddl(dataset.columns), **FORMAT_OPTIONS[file_format])
 
 
 def stream_files(
     spark: SparkSession,
-    path: str,
     dataset: Dataset,
+    path: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -39,12 +37,12 @@ def stream_files(
         # The file source takes folders and patterns only.
         parent, separator, name = path.rpartition("/")
         path = parent + separator + "{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}"
-    reader = prepare(spark).readStream.schema(ddl(dataset.columns))
+    reader = spark.readStream.options(**FORMAT_OPTIONS[file_format])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.options(**FORMAT_OPTIONS[file_format]).format(file_format).load(path)
+    return reader.load(path, file_format, ddl(dataset.columns))
 
 
 def universe_from_groups(

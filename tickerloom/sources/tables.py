@@ -1,31 +1,32 @@
 """Upserts on plain Parquet.
 
 Each write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``, so a
-change is all or nothing and no file is ever overwritten or removed. A folder named
-``<first>-<last>`` holds the net effect of those writes; one that starts at 0 is a full snapshot.
-An upsert writes only its own rows, and readers lay the newer folders over the snapshot.
+change is all or nothing and no file is ever overwritten or removed. An upsert writes only its own
+rows, and a read lays the newer folders over the older ones. A folder named ``<first>-<last>``
+holds the net effect of those writes; one that starts at 0 is a full snapshot.
+
 A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import latest_per_key
 from tickerloom.schemas import Dataset, ddl
 from tickerloom.sources.folders import Folder
 
-_DELETED = "_deleted"
-_DAY = "day"
-
 # Beyond this many live folders, the newest ones are rewritten as one to keep reads cheap.
 MAX_LAYERS = 8
 
+_DELETED = "_deleted"
+_DAY = "day"
+
 Days = Collection[date] | None
 
 
@@ -36,43 +37,53 @@ class _Layer(NamedTuple):
 
 
 class Table:
-    """A table with one row per key. Until its first write it holds the ``initial`` rows, if any."""
+    """A table with one row per key.
+
+    It may start from ``base`` rows that are stored elsewhere. Those are read in place, under the
+    table's own writes, until it is replaced or compacted.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, dataset: Dataset, initial: DataFrame | None = None
+        self, spark: SparkSession, path: str, dataset: Dataset, base: DataFrame | None = None
     ):
         self.spark = spark
         self.path = path
         self.dataset = dataset
-        self._initial = initial
+        self._base = base
         self._key = list(dataset.key)
         self._columns = {**dataset.columns, **dataset.bookkeeping}
+        self._stored = {**self._columns, _DELETED: "boolean"}
+        self._layout = {_DAY: "date"} if dataset.day_of else {}
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._layers())
+        """Whether the table has base rows or a finished write."""
+        return self._base is not None or bool(self._layers())
 
     def create(self) -> None:
-        """Write the table with its declared types unless it exists."""
+        """Write the table, empty and with its declared types, unless it exists."""
         if not self.exists():
-            self.replace(self.read_all_columns())
+            self.replace(self.read())
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows. For a table laid out by day, ``days`` limits the scan to those."""
+        if self._base is not None and days is None and not self._layers():
+            return self._base
         return self.read_all_columns(days).select(*self.dataset.columns)
 
     def read_all_columns(self, days: Days = None) -> DataFrame:
         """Like :meth:`read`, with the bookkeeping columns."""
         layers = self._layers()
-        if not layers:
-            return self._initial_rows(days)
-        snapshot, *changes = (self._scan(layer, days) for layer in layers)
-        if changes:
-            changed = self._newest(changes)
-            snapshot = snapshot.join(changed, self._key, "left_anti").unionByName(
-                changed.where(F.isnull(_DELETED))
-            )
-        return snapshot.select(*self._columns)
+        parts = []
+        if self._base is not None and not (layers and layers[0].first == 0):
+            parts.append(self._unchanged(self._conform(self._base), layers))
+        if layers:
+            parts.append(self._unchanged(self._scan(layers[0]), layers[1:]))
+        if layers[1:]:
+            parts.append(self._newest(layers[1:]))
+        rows = _union(parts or [self._conform(self.spark.range(0).limit(0))])
+        if days is not None:
+            rows = rows.where(_on_days(days))
+        return rows.where(F.isnull(_DELETED)).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -80,86 +91,58 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, in which no key may come twice."""
-        self._apply(rows)
+        self._write(rows, first=None if self.exists() else 0)
+        self._fold_small_layers()
 
-    def patch(self, changes: DataFrame) -> None:
-        """Set the columns of ``changes`` on the stored rows with their keys; never insert."""
-        patched = [name for name in changes.columns if name not in self._key]
-        self._apply(self.read_all_columns().drop(*patched).join(changes, self._key))
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with the given keys."""
+        self.upsert(self._tombstones(keys))
 
     def move(self, old_keys: DataFrame, rows: DataFrame) -> None:
         """Remove ``old_keys`` and upsert ``rows``, which have other keys, in a single write."""
-        self._apply(self._conform(rows).union(self._conform(self._tombstones(old_keys))))
+        self.upsert(self._conform(rows).union(self._tombstones(old_keys)))
 
-    def delete(self, keys: DataFrame) -> None:
-        """Remove the rows with the given keys."""
-        self._apply(self._tombstones(keys))
+    def patch(self, changes: DataFrame) -> None:
+        """Set the columns of ``changes`` on the stored rows with their keys; never insert."""
+        patched = [name for name in changes.columns if name not in self._key]
+        self.upsert(self.read_all_columns().drop(*patched).join(changes, self._key))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None
     ) -> None:
         """Store, per key of ``updates``, what ``combine`` makes of them and of the stored row."""
-        stored = self.read_all_columns(days)
-        updates = self._conform(updates).drop(_DELETED)
+        versions = self._conform(updates).select(*self._columns)
         if self.exists():
-            affected = stored.join(updates.select(*self._key).distinct(), self._key, "left_semi")
-            self.upsert(combine(updates.unionByName(affected)))
-        else:
-            self.replace(combine(updates.unionByName(self._initial_rows())))
+            keys = versions.select(*self._key).distinct()
+            versions = versions.unionByName(self.read_all_columns(days).join(keys, self._key, "semi"))
+        self.upsert(combine(versions))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content of the given groups, writing only the differences."""
-        if self._initial is None and not self.exists():
-            self.replace(rows)
-            return
-        values = [name for name in self._columns if name not in self._key]
-        stored = self.read_all_columns().join(groups, groups.columns, "left_semi")
-        old = stored.select(*self._key, F.struct(*values).alias("old"))
-        new = self._conform(rows).select(*self._key, F.struct(*values).alias("new"))
-        differing = new.join(old, self._key, "full").where(~F.col("new").eqNullSafe(F.col("old")))
-        self._apply(
-            differing.select(*self._key, "new.*", F.when(F.isnull("new"), True).alias(_DELETED))
-        )
+        if self.exists():
+            values = F.struct(*(name for name in self._columns if name not in self._key))
+            stored = self.read_all_columns().join(groups, groups.columns, "left_semi")
+            rows = (
+                self._conform(rows)
+                .select(*self._key, values.alias("new"))
+                .join(stored.select(*self._key, values.alias("old")), self._key, "full")
+                .where(~F.col("new").eqNullSafe(F.col("old")))
+                .select(*self._key, "new.*", F.when(F.isnull("new"), True).alias(_DELETED))
+            )
+        self.upsert(rows)
 
     def compact(self) -> str:
         """Rewrite the table as one snapshot and return its folder, for any Parquet reader."""
-        if len(self._layers()) != 1:
+        if [layer.first for layer in self._layers()] != [0]:
             self.replace(self.read_all_columns())
         return self._layers()[0].path
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need and that a retention policy may expire."""
         live = self._layers()
-        newest = live[-1].last if live else -1
+        newest = live[-1].last if live else 0
         return [old.path for old in self._folders() if old.last < newest and old not in live]
 
-    def _tombstones(self, keys: DataFrame) -> DataFrame:
-        return keys.select(*self._key, F.lit(True).alias(_DELETED))
-
-    def _apply(self, changes: DataFrame) -> None:
-        if self.exists():
-            self._write(changes)
-            self._fold_small_layers()
-            return
-        changes = self._conform(changes)
-        if self._initial is not None:
-            changes = self._newest([self._conform(self._initial), changes])
-        self.replace(changes.where(F.isnull(_DELETED)))
-
-    def _fold_small_layers(self) -> None:
-        """Join a folder with its successors only once they have grown to half its size.
-
-        A row is then rewritten a logarithmic number of times, however large the table is.
-        """
-        layers = self._layers()
-        if len(layers) <= MAX_LAYERS:
-            return
-        sizes = [Folder(self.spark, layer.path).size() for layer in layers]
-        start = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), None)
-        if start is not None:
-            rows = self._newest([self._scan(layer) for layer in layers[start:]])
-            self._write(rows if start else rows.where(F.isnull(_DELETED)), layers[start].first)
-
     def _folders(self) -> list[_Layer]:
         names = Folder(self.spark, self.path).names()
         matches = filter(None, (re.fullmatch(r"(\d+)-(\d+)", name) for name in names))
@@ -175,45 +158,70 @@ class Table:
                 layers.insert(0, layer)
         return layers
 
-    def _initial_rows(self, days: Days = None) -> DataFrame:
-        rows = self.spark.range(0).limit(0) if self._initial is None else self._initial
-        rows = self._conform(rows).drop(_DELETED)
-        if days is None:
-            return rows
-        return rows.where(F.col(self.dataset.day_of).cast("date").isin(list(days)))
-
-    def _scan(self, layer: _Layer, days: Days = None) -> DataFrame:
-        layout = {_DAY: "date"} if self.dataset.day_of else {}
-        schema = ddl({**self._columns, _DELETED: "boolean", **layout})
-        rows = self.spark.read.schema(schema).parquet(layer.path)
-        if days is not None:
-            rows = rows.where(F.col(_DAY).isin(list(days)))
-        return rows.drop(*layout) if layout else rows
+    def _scan(self, layer: _Layer) -> DataFrame:
+        return self.spark.read.schema(ddl(self._stored | self._layout)).parquet(layer.path)
 
-    def _newest(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
-        if len(oldest_first) == 1:
-            return oldest_first[0]
-        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(oldest_first))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return latest_per_key(stacked, self._key, ["_layer"]).drop("_layer")
+    def _unchanged(self, rows: DataFrame, newer: Sequence[_Layer]) -> DataFrame:
+        """The rows whose keys no newer folder holds. Days without changes bypass the join."""
+        if not newer:
+            return rows
+        keys = _union(map(self._scan, newer)).select(*self._key, *self._layout)
+        if not self._layout:
+            return rows.join(keys, self._key, "left_anti")
+        names = {name for layer in newer for name in Folder(self.spark, layer.path).names()}
+        changed = _on_days(name.split("=")[1] for name in names if name.startswith(_DAY))
+        kept = rows.where(changed).join(keys, keys.columns, "left_anti")
+        return rows.where(~changed).unionByName(kept)
+
+    def _newest(self, layers: Sequence[_Layer]) -> DataFrame:
+        rows = _union(self._scan(layer).withColumn("_last", F.lit(layer.last)) for layer in layers)
+        if len(layers) > 1:
+            rows = latest_per_key(rows, [*self._key, *self._layout], ["_last"])
+        return rows.drop("_last")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the declared order and types, with null for the columns they lack."""
-        present = set(rows.columns)
+        """``rows`` in the stored order and types, with null for the columns they lack."""
+        sources = {name: f"`{name}`" for name in rows.columns} | {_DAY: self.dataset.day_of}
         return rows.selectExpr(
             *(
-                f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
-                for name, kind in {**self._columns, _DELETED: "boolean"}.items()
+                f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`"
+                for name, kind in (self._stored | self._layout).items()
             )
         )
 
-    def _write(self, rows: DataFrame, first: int | None = None) -> None:
-        number = max((folder.last for folder in self._folders()), default=-1) + 1
+    def _tombstones(self, keys: DataFrame) -> DataFrame:
+        return self._conform(keys.select(*self._key, F.lit(True).alias(_DELETED)))
+
+    def _write(self, rows: DataFrame, first: int | None) -> None:
+        number = max((folder.last for folder in self._folders()), default=0) + 1
         path = f"{self.path}/{number if first is None else first:08d}-{number:08d}"
         rows = self._conform(rows)
-        if self.dataset.day_of:
-            rows = rows.withColumn(_DAY, F.col(self.dataset.day_of).cast("date"))
+        if first == 0:
+            rows = rows.where(F.isnull(_DELETED))
+        if self._layout:
             # Rebalancing gathers each day's rows and splits the days that are large.
             rows = rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY, *self._key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=_DAY if self.dataset.day_of else None)
+        writer.parquet(path, partitionBy=list(self._layout))
+
+    def _fold_small_layers(self) -> None:
+        """Join a folder with its successors only once they have grown to half its size.
+
+        A row is then rewritten a logarithmic number of times, however large the table is.
+        """
+        layers = self._layers()
+        if len(layers) <= MAX_LAYERS:
+            return
+        sizes = [Folder(self.spark, layer.path).size() for layer in layers]
+        start = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), None)
+        if start is not None:
+            self._write(self._newest(layers[start:]), layers[start].first)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _on_days(days: Iterable[date | str]) -> Column:
+    listed = ", ".join(sorted({f"DATE '{day}'" for day in days}))
+    return F.expr(f"{_DAY} IN ({listed})") if listed else F.lit(False)

@@ -55,7 +55,7 @@ class FolderTopics:
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.create()
-        return stream_files(spark, self.path, QUOTE_MESSAGES, files_per_batch=self.files_per_batch)
+        return stream_files(spark, QUOTE_MESSAGES, self.path, files_per_batch=self.files_per_batch)
 
 
 @dataclass(frozen=True)

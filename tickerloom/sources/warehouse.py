@@ -1,67 +1,66 @@
 """A folder of named datasets: the tables that jobs write, and inputs that lie beside them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import Dataset
 from tickerloom.session import prepare, scratch_folder
-from tickerloom.sources.files import read_files, stream_files
+from tickerloom.sources.files import FORMAT_OPTIONS, read_files, stream_files
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.tables import Table
 
 
 class Warehouse:
-    """Finds each dataset under one root, as a table ``<name>/`` or as plain ``<name>.parquet``.
+    """Finds each dataset under one root: as a table ``<name>/``, as plain files, or as both.
 
-    Plain Parquet is never changed. A table of the same name starts from its rows and takes its
-    place from the first write on.
+    Plain files are a file or folder named ``<name>.parquet``, ``<name>.json`` or ``<name>.csv``.
+    They are never changed; a table of the same name has them as its base rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, initial: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, bases: Mapping[str, DataFrame] | None = None):
         self.spark = prepare(spark)
-        self.root = root.rstrip("/")
-        self._initial = initial or {}
+        self.root = str(root).rstrip("/")
+        self._bases = bases or {}
+
+    def path(self, *parts: str) -> str:
+        """A location inside the warehouse."""
+        return "/".join([self.root, *parts])
 
     def has(self, dataset: Dataset) -> bool:
         """Whether the dataset is here in any form."""
-        return self._starting_rows(dataset) is not None or self.table(dataset).exists()
+        return self.table(dataset).exists()
 
     def table(self, dataset: Dataset) -> Table:
-        """The table of a dataset, whether or not it has been written yet."""
-        table = Table(self.spark, self.path(dataset.name), dataset)
-        if table.exists():
-            return table
-        return Table(self.spark, table.path, dataset, self._starting_rows(dataset))
+        """The table of a dataset, whether or not it exists yet."""
+        base = self._bases.get(dataset.name)
+        if base is None and (files := self._plain_files(dataset)):
+            base = read_files(self.spark, dataset, *files)
+        return Table(self.spark, self.path(dataset.name), dataset, base)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The current rows of a dataset; an error if the warehouse does not have it."""
-        table = Table(self.spark, self.path(dataset.name), dataset)
-        rows = table.read() if table.exists() else self._starting_rows(dataset)
-        if rows is None:
+        table = self.table(dataset)
+        if not table.exists():
             raise FileNotFoundError(f"There is no dataset {dataset.name} in {self.root}")
-        return rows
+        return table.read()
 
     def stream(self, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
         """A landed input as a stream, from its first file on."""
-        path = self._plain_path(dataset)
-        return stream_files(self.spark, path, dataset, files_per_batch=files_per_batch)
+        files = self._plain_files(dataset)
+        if files is None:
+            raise FileNotFoundError(f"No files of {dataset.name} have landed in {self.root}")
+        return stream_files(self.spark, dataset, *files, files_per_batch=files_per_batch)
 
     def sandbox(self, *carried: Dataset) -> "Warehouse":
         """A new warehouse in the shared folder whose ``carried`` tables start as they are here."""
-        initial = {dataset.name: self.read(dataset) for dataset in carried}
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), initial)
-
-    def path(self, *parts: str) -> str:
-        """A location inside the warehouse."""
-        return "/".join([self.root, *parts])
-
-    def _starting_rows(self, dataset: Dataset) -> DataFrame | None:
-        path = self._plain_path(dataset)
-        if Folder(self.spark, path).exists():
-            return read_files(self.spark, path, dataset)
-        return self._initial.get(dataset.name)
+        bases = {dataset.name: self.read(dataset) for dataset in carried}
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"), bases)
 
-    def _plain_path(self, dataset: Dataset) -> str:
-        return self.path(f"{dataset.name}.parquet")
+    def _plain_files(self, dataset: Dataset) -> tuple[str, str] | None:
+        """The path and format of the dataset's plain files, if it has any."""
+        candidates = ((self.path(f"{dataset.name}.{suffix}"), suffix) for suffix in FORMAT_OPTIONS)
+        return next((found for found in candidates if Folder(self.spark, found[0]).exists()), None)
 
 
 def read_datasets(spark: SparkSession, root: str, *datasets: Dataset) -> list[DataFrame]:

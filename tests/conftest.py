@@ -14,12 +14,14 @@ from tickerloom.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         # The clocks of this zone jump within the test data, which exposes any reliance on it.
@@ -49,6 +51,14 @@ def tiny_blocks(spark):
     spark.conf.unset(BLOCK_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Makes Spark plan every join as it would for two large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request):
     """The sample tables, then the odd rows with their large groups split."""

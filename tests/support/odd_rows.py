@@ -192,12 +192,16 @@ def asset_profiles(rng):
 
 
 def vendor_bars(rng):
-    odd = [None, NAN, INFINITY, 1e10, 9999999999.99994, 0.00015, -2.00005, 2.0**63, -(2.0**63), -0.9]
+    odd = [
+        None, NAN, INFINITY, 1e10, 9999999999.99994, 0.00015, -2.00005, 2.0**63, -(2.0**63), -0.9
+    ]
     for number in range(700):
         interval = rng.choice(["1d", "1d", "1m", "1m", "5m"])
         day = date(2025, 3, 30) - timedelta(days=rng.choice([*range(12), 29, 30, 31, 90, 91, 92]))
         time = _time_text(rng) if interval == "1m" else f"{day}T00:00:00+09:00"
-        numbers = {name: _mostly(rng, rng.choice([100.0, 101.123456]), odd, 0.05) for name in PRICES}
+        numbers = {
+            name: _mostly(rng, rng.choice([100.0, 101.123456]), odd, 0.05) for name in PRICES
+        }
         yield {
             "bar_id": number,
             "symbol": rng.choice(SENT_SYMBOLS),
@@ -215,7 +219,9 @@ def quote_messages(rng):
         numbers.update(close=rng.choice(["60", "100", "100", "140.5"]), volume="7")
         time = _mostly(rng, _time_text(rng), ["2025-03-30T02:30:00"], 0.2)
         fields = {
-            "symbol": json.dumps(_mostly(rng, rng.choice(SENT_SYMBOLS), [None, 5, {"z": 1, "a": []}])),
+            "symbol": json.dumps(
+                _mostly(rng, rng.choice(SENT_SYMBOLS), [None, 5, {"z": 1, "a": []}])
+            ),
             "timestamp": json.dumps(_mostly(rng, time, [*BAD_TIMES, 17, True])),
             **{name: _mostly(rng, text, ODD_NUMBERS, 0.06) for name, text in numbers.items()},
         }
@@ -329,7 +335,9 @@ def _stored_bar(rng, price):
         name: _mostly(rng, round(Decimal(price * factor), 4), odd, 0.02)
         for name, factor in zip(PRICES, (1, 1.01, 0.99, 1))
     }
-    return {**bar, "volume": _mostly(rng, rng.randrange(100), [None, 0, -777, 900, 2**63 - 1], 0.05)}
+    return {
+        **bar, "volume": _mostly(rng, rng.randrange(100), [None, 0, -777, 900, 2**63 - 1], 0.05)
+    }
 
 
 def _time_text(rng):

@@ -181,7 +181,9 @@ def timed_bars(data, interval):
 
 def vendor_bar_rejects(data):
     columns = ("bar_id", "symbol", "bar_interval", "bar_time")
-    return [pick(b["raw"], *columns, reason=b["reason"]) for b in screened_bars(data) if b["reason"]]
+    return [
+        pick(b["raw"], *columns, reason=b["reason"]) for b in screened_bars(data) if b["reason"]
+    ]
 
 
 def fetched_days(data):
@@ -241,7 +243,9 @@ def history_restatements(data):
     fetched = last_per(priced, "symbol", "trade_date")
     for symbol, bars in grouped(data.daily_bars, "symbol").items():
         ratios = {
-            bar["trade_date"]: fetched[symbol, bar["trade_date"]]["raw"]["close"] / float(bar["close"])
+            bar["trade_date"]: fetched[symbol, bar["trade_date"]]["raw"]["close"] / float(
+                bar["close"]
+            )
             for bar in bars
             if (bar["close"] or 0) > 0 and (symbol, bar["trade_date"]) in fetched
         }
@@ -257,6 +261,22 @@ def history_restatements(data):
             }
 
 
+def rescaled_daily_history(data):
+    usable = (bar for bar in timed_bars(data, "1d") if not bar["reason"])
+    stored = grouped(ordered(data.daily_bars, "trade_date"), "symbol")
+    for symbol, bars in grouped(usable, "symbol").items():
+        newest = max(present(bars, "fetched_at"))
+        fetched = {bar["trade_date"]: bar["close"] for bar in bars if bar["fetched_at"] == newest}
+        pairs = [(fetched.get(bar["trade_date"]) or 0, bar["close"] or 0) for bar in stored[symbol]]
+        ratios = [float(new) / float(old) for new, old in pairs if new > 0 and old > 0]
+        factor = statistics.median(ratios[:5] or [1])
+        for bar in stored[symbol]:
+            if abs(factor - 1) > 0.001 and bar["trade_date"] < min(fetched):
+                known = (name for name in PRICES if bar[name] is not None)
+                scaled = {name: price(float(bar[name]) * factor) for name in known}
+                yield pick(bar | scaled, "symbol", "trade_date", *PRICES, factor=factor)
+
+
 def present(rows, name):
     return [row[name] for row in rows if row[name] is not None]
 
@@ -348,15 +368,35 @@ def screened_quotes(data):
         symbol = sent["symbol"].upper() if isinstance(sent.get("symbol"), str) else None
         quote = message | {name: price(sent.get(name)) for name in PRICES}
         quote.update(symbol=symbol, ts=utc(sent.get("timestamp")), volume=sent_volume(sent))
-        quote["reason"] = first_reason(
+        faults = dict(
             malformed=json_object(message["payload"]) is None,
             unknown_symbol=symbol not in known,
             bad_timestamp=quote["ts"] is None,
             bad_number=any(sent.get(k) is not None and quote[k] is None for k in VALUES),
         )
+        quote["reason"] = first_reason(**faults)
+        quote["fault"] = first_reason(**faults | {"unknown_symbol": False})
         yield quote
 
 
+def stream_topic_health(data):
+    screened = last_per(screened_quotes(data), *MESSAGE)
+    windows = defaultdict(list)
+    for message in data.quote_messages:
+        at = message["logged_at"]
+        start = at.replace(minute=at.minute // 15 * 15, second=0, microsecond=0)
+        windows[message["topic"], start].append(screened[itemgetter(*MESSAGE)(message)])
+    for (topic, start), quotes in windows.items():
+        faults = present(quotes, "fault")
+        yield {
+            "topic": topic,
+            "window_start": start,
+            "deliveries": len(quotes),
+            **{name: faults.count(name) for name in ("malformed", "bad_timestamp", "bad_number")},
+            "newest_ts": max((quote["ts"] for quote in quotes if not quote["fault"]), default=None),
+        }
+
+
 def accepted_quotes(data):
     return [quote for quote in screened_quotes(data) if not quote["reason"]]
 
@@ -401,7 +441,8 @@ def warehouse_rebuild(data):
 def stream_market_overview(data):
     assets = last_per(data.assets, "symbol")
     return [
-        pick(assets[symbol], "symbol", "name", "type") | pick(quotes[-1], "ts", "close", "logged_at")
+        pick(assets[symbol], "symbol", "name", "type")
+        | pick(quotes[-1], "ts", "close", "logged_at")
         for symbol, quotes in winning_series(data).items()
     ]
 
@@ -414,13 +455,17 @@ def stream_five_minute_bars(data):
     ]
     rules = (itemgetter(0), max, min, itemgetter(-1), lambda volumes: Decimal(sum(volumes)))
     for bar in grouped(quotes, "symbol", "bar_start").values():
-        values = {k: rule(present(bar, k)) if present(bar, k) else None for k, rule in zip(VALUES, rules)}
+        values = {
+            k: rule(present(bar, k)) if present(bar, k) else None for k, rule in zip(VALUES, rules)
+        }
         yield pick(bar[0], "symbol", "bar_start", **values, bars=len(bar))
 
 
 def stream_intraday_measures(data):
     return [
-        {"symbol": symbol, "bars": len(rows)} | pick(rows[-1], "ts", "close") | means_and_trend(rows)
+        {"symbol": symbol, "bars": len(rows)}
+        | pick(rows[-1], "ts", "close")
+        | means_and_trend(rows)
         for symbol, rows in winning_series(data).items()
     ]
 
@@ -431,7 +476,9 @@ def stream_quote_sessions(data):
         for ts in present(quotes, "ts"):
             gap = int((ts - sessions[-1]["last_ts"]).total_seconds()) if sessions else None
             if gap is None or gap > 300:
-                sessions.append(dict(symbol=symbol, first_ts=ts, last_ts=ts, bars=0, gap_seconds=gap))
+                sessions.append(
+                    dict(symbol=symbol, first_ts=ts, last_ts=ts, bars=0, gap_seconds=gap)
+                )
             sessions[-1].update(last_ts=ts, bars=sessions[-1]["bars"] + 1)
         yield from sessions
 
@@ -445,7 +492,9 @@ def stream_price_alerts(data):
         if earlier and close > 0 and abs(close - earlier[-1]) * 20 >= earlier[-1]:
             direction = "hausse" if close > earlier[-1] else "baisse"
             key = pick(quote, "symbol", quote_date=day, direction=direction)
-            details = pick(quote, "ts", "close", prev_close=earlier[-1], logged_at=quote["logged_at"])
+            details = pick(
+                quote, "ts", "close", prev_close=earlier[-1], logged_at=quote["logged_at"]
+            )
             alerts.setdefault(tuple(key.values()), key | details)
     return list(alerts.values())
 

@@ -11,6 +11,8 @@ from xml.parsers.expat import ExpatError
 
 from tests.support import plain_market
 from tests.support.plain_market import (
+    MESSAGE,
+    first_reason,
     grouped,
     in_arrival_order,
     json_object,
@@ -39,13 +41,17 @@ def text_in(node, name, default=""):
     return "".join(part.data for part in found[0].childNodes).strip() if found else default
 
 
-def entries_of(fetch):
-    """A fetch's articles, or None if it is no feed."""
+def root_of(fetch):
     try:
-        root = minidom.parseString(fetch["body"] or "").documentElement
+        return minidom.parseString(fetch["body"] or "").documentElement
     except ExpatError:
         return None
-    if root.tagName not in ("rss", "feed"):
+
+
+def entries_of(fetch):
+    """A fetch's articles, or None if it is no feed."""
+    root = root_of(fetch)
+    if root is None or root.tagName not in ("rss", "feed"):
         return None
     is_rss, articles = root.tagName == "rss", []
     for feed in children(root, "channel") if is_rss else [root]:
@@ -69,7 +75,8 @@ def sightings(data):
     for fetch in ordered(data.feed_fetches, "fetched_at", "fetch_id"):
         topic = routes.get(fetch["feed_url"])
         for number, entry in enumerate(entries_of(fetch) or [], 1):
-            yield fetch | entry | {"entry_no": number, "topic": topic, "sent": topic and number <= 10}
+            sent = topic and number <= 10
+            yield fetch | entry | {"entry_no": number, "topic": topic, "sent": sent}
 
 
 def news_publish(data):
@@ -105,12 +112,38 @@ def feed_article_archive(data):
         }
 
 
+def feed_fetch_rejects(data):
+    for fetch in data.feed_fetches:
+        reason = first_reason(
+            malformed=root_of(fetch) is None,
+            not_a_feed=entries_of(fetch) is None,
+            unrouted=fetch["feed_url"] not in present(data.feed_routes, "feed_url"),
+        )
+        if reason:
+            yield pick(fetch, "fetch_id", "feed_url", "fetched_at", reason=reason)
+
+
+def news_message_rejects(data):
+    for message in in_arrival_order(data.news_messages):
+        sent = json_object(message["payload"])
+        link = (sent or {}).get("link")
+        reason = first_reason(
+            unknown_topic=message["topic"] not in CATEGORIES,
+            malformed=sent is None,
+            missing_link=not (isinstance(link, str) and link),
+        )
+        if reason:
+            yield pick(message, *MESSAGE, reason=reason, payload=message["payload"])
+
+
 def accepted_articles(data):
     for message in in_arrival_order(data.news_messages):
         sent = json_object(message["payload"]) or {}
         if message["topic"] in CATEGORIES and isinstance(sent.get("link"), str) and sent["link"]:
             texts = {k: sent[k] if isinstance(sent[k], str) else None for k in SENT if k in sent}
-            stamps = {"categorie": CATEGORIES[message["topic"]], "ingested_at": message["logged_at"]}
+            stamps = {
+                "categorie": CATEGORIES[message["topic"]], "ingested_at": message["logged_at"]
+            }
             yield texts | stamps
 
 
@@ -236,7 +269,8 @@ def pending(data):
 def entity_links(data):
     keywords = sorted(asset_keywords(data), key=lambda k: (-len(k["keyword"]), k["keyword"]))
     for mention, articles in articles_by_mention(data).items():
-        for best, *_ in grouped((k for k in keywords if k["keyword"] in mention), "symbol").values():
+        matching = (k for k in keywords if k["keyword"] in mention)
+        for best, *_ in grouped(matching, "symbol").values():
             yield {"mention": mention} | pick(best, "symbol", "keyword", articles=len(articles))
 
 
@@ -366,7 +400,9 @@ def published_at(text):
 
 
 def news_publication_delay(data):
-    rows = (a | {"source": a["source"] or "", "at": published_at(a["published"])} for a in data.news)
+    rows = (
+        a | {"source": a["source"] or "", "at": published_at(a["published"])} for a in data.news
+    )
     for source, articles in grouped(rows, "source").items():
         delays = [(a["ingested_at"] - a["at"]).total_seconds() for a in articles if a["at"]]
         past = [delay for delay in delays if delay >= 0]

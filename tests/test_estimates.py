@@ -26,7 +26,9 @@ def check_quantiles(row, values, slack):
 def test_return_quantiles(spark, data_dir):
     data, groups = read_folder(data_dir), defaultdict(list)
     assets = last_per(data.assets, "symbol")
-    closes = {(q["symbol"], q["ts"]): float(q["close"]) for q in data.quotes if (q["close"] or 0) > 0}
+    closes = {
+        (q["symbol"], q["ts"]): float(q["close"]) for q in data.quotes if (q["close"] or 0) > 0
+    }
     for (symbol, ts), close in closes.items():
         earlier = closes.get((symbol, ts - timedelta(minutes=1)))
         if earlier and symbol in assets:
@@ -56,7 +58,9 @@ def test_distinct_articles(spark, data_dir):
     links = defaultdict(list)
     for article in plain_news.accepted_articles(read_folder(data_dir)):
         links[article["categorie"], article["ingested_at"].date()].append(article["link"])
-    rows = last_per(rows_of(news.approx_distinct_articles(spark, data_dir)), "categorie", "log_date")
+    rows = last_per(
+        rows_of(news.approx_distinct_articles(spark, data_dir)), "categorie", "log_date"
+    )
     assert rows.keys() == links.keys()
     for (category, day), row in rows.items():
         days = [links[category, day - timedelta(days=back)] for back in range(3)]
@@ -92,7 +96,9 @@ def test_frequent_mentions_when_the_sketch_overflows(spark):
 def test_similar_assets(spark, data_dir):
     bars = read_folder(data_dir).daily_bars
     days = [max(present(bars, "trade_date")) - timedelta(days=back) for back in range(30)]
-    profiles = {s: np.array([r.get(day, 0) for day in days]) for s, r in daily_returns(bars).items()}
+    profiles = {
+        s: np.array([r.get(day, 0) for day in days]) for s, r in daily_returns(bars).items()
+    }
     units = {s: v / np.linalg.norm(v) for s, v in profiles.items() if np.count_nonzero(v) >= 10}
     rows = ordered(rows_of(prices.approx_similar_assets(spark, data_dir)), "position")
     assert grouped(rows, "symbol").keys() == units.keys()

@@ -11,12 +11,13 @@ from tests.support import plain_market, plain_news
 from tests.support.data import assert_same_rows, land, read_folder, rows_of
 from tests.support.faults import stopped_at
 from tickerloom import schemas
-from tickerloom.jobs import enrichment, loads, maintenance, publishing, quarantine
+from tickerloom.jobs import enrichment, loads, maintenance, publishing
 from tickerloom.jobs.rebuild import rebuild_market_tables
 from tickerloom.market.integrity import holdings
 from tickerloom.news.linking import keywords_of
 from tickerloom.news.models import generative_model, recorded_model
 from tickerloom.schemas import ASSETS, DAILY_BARS, MEASURES, NEWS, QUOTES, UNIVERSE, VENDOR_BARS
+from tickerloom.sources import quarantine
 from tickerloom.sources.topics import FolderTopics
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.quotes import consume_quotes
@@ -48,7 +49,9 @@ def check(warehouse, dataset, expected):
 
 def test_loading_assets_twice_equals_loading_once(inputs, stored, data):
     for _ in range(2):
-        counts = loads.load_assets(stored, inputs.read(schemas.ASSET_PROFILES), inputs.read(UNIVERSE))
+        counts = loads.load_assets(
+            stored, inputs.read(schemas.ASSET_PROFILES), inputs.read(UNIVERSE)
+        )
         check(stored, ASSETS, plain_market.asset_dimension_load(data))
         check(stored, quarantine.PROFILE_REJECTS, plain_market.asset_profile_rejects(data))
     from_nothing = plain_market.asset_dimension_load(plain_market.replacing(data, assets=[]))
@@ -109,7 +112,9 @@ def test_a_stopped_rename_finishes_the_same_renames(inputs, stored, data):
     assert dict(maintenance.rename_symbols(stored, inputs.read(UNIVERSE)).collect()) == renames
     for dataset in (ASSETS, *maintenance.FACTS):
         rows = before[dataset.name]
-        check(stored, dataset, [r | {"symbol": renames.get(r["symbol"], r["symbol"])} for r in rows])
+        check(
+            stored, dataset, [r | {"symbol": renames.get(r["symbol"], r["symbol"])} for r in rows]
+        )
     check(stored, NEWS, data.news)
     refused = stored.read(maintenance.RENAMES).where("status = 'refused'")
     assert dict(refused.select("symbol", "reason").collect()) == {
@@ -178,7 +183,8 @@ def test_the_model_is_asked_once_per_article_even_across_a_stop(stored, data, ke
     assert enrichment.enrich_news(stored, model, keywords).isEmpty()
     assert len((tmp_path / "questions").read_text()) == len(plain_news.pending(data))
     kept = stored.table(NEWS).read_all_columns().select("metadata_json").dropna().distinct()
-    assert [json.loads(text) for (text,) in kept.collect()] == [{"impact_attendu": "up", "limit": 220}]
+    objects = [json.loads(text) for (text,) in kept.collect()]
+    assert objects == [{"impact_attendu": "up", "limit": 220}]
 
 
 def test_failing_articles_do_not_starve_the_others(warehouse, data, keywords):
@@ -214,6 +220,8 @@ def test_retries_go_on_from_the_stored_outcomes(inputs, stored, data):
 def test_an_article_that_fails_thousands_of_times_is_reported_in_one_pass(spark, stored, data):
     link = plain_news.pending(data)[0]["link"]
     reply = F.when(F.col("reply_id") == 9000, '{"resume": ""}').otherwise("{}")
-    replies = spark.range(1, 9999).toDF("reply_id").withColumns({"link": F.lit(link), "reply": reply})
+    replies = spark.range(1, 9999).toDF("reply_id").withColumns(
+        {"link": F.lit(link), "reply": reply}
+    )
     report = enrichment.retry_enrichment(stored, replies).select("round_no", "tried", "enriched")
     assert sorted(report.collect()) == [(n, 1, int(n == 9000)) for n in range(1, 9001)]

@@ -33,12 +33,16 @@ def model_path(tmp_path):
 
 
 @pytest.mark.parametrize("target", [labels.EVENT_TYPE, labels.IMPACT], ids=lambda t: t.field)
-def test_classifier_splits_by_time_and_beats_the_commonest_label(spark, data_dir, target, model_path):
+def test_classifier_splits_by_time_and_beats_the_commonest_label(
+    spark, data_dir, target, model_path
+):
     news = Warehouse(spark, data_dir).read(NEWS)
     result, accuracy = labels.train_and_label(news, target, model_path)
     rows = last_per(rows_of(result), "link")
     articles = ordered(read_folder(data_dir).news, "ingested_at", "link")
-    values = {article["link"]: (article["metadata"] or {}).get(target.field) for article in articles}
+    values = {
+        article["link"]: (article["metadata"] or {}).get(target.field) for article in articles
+    }
     known = [link for link, value in values.items() if value in target.labels]
     train, test = known[: len(known) * 4 // 5], known[len(known) * 4 // 5 :]
     expected = dict.fromkeys(values, ("unlabelled", None))
@@ -89,7 +93,9 @@ def test_risk_groups_are_tighter_than_quartiles(spark, data_dir, model_path):
 
 def test_equal_symbols_share_one_risk_group(spark, model_path):
     days = [date(2025, 1, 1) + timedelta(days=number) for number in range(25)]
-    bars = [{"symbol": s, "trade_date": day, "close": Decimal(day.day)} for s in "ABC" for day in days]
+    bars = [
+        {"symbol": s, "trade_date": day, "close": Decimal(day.day)} for s in "ABC" for day in days
+    ]
     groups = group_by_risk(frame(spark, DAILY_BARS, bars), model_path)
     assert [row.cluster_id for row in groups.collect()] == [0, 0, 0]
 
@@ -119,16 +125,22 @@ def test_forecast_beats_its_rivals_without_seeing_later_prices(spark, sample_dir
     assert LinearRegressionModel.load(model_path).coefficients.norm(1) > 0
 
     is_later = F.col("trade_date") > F.date_sub(bars.select(F.max("trade_date")).scalar(), 28)
-    altered = bars.withColumn("close", F.when(is_later, F.day("trade_date")).otherwise(F.col("close")))
+    altered = bars.withColumn(
+        "close", F.when(is_later, F.day("trade_date")).otherwise(F.col("close"))
+    )
     other = volatility.backtest(altered, model_path + "-altered")[0].toPandas().set_index("symbol")
     assert np.allclose(other.forecast[table.index], table.forecast, rtol=1e-9)
 
 
 def test_themes_recover_planted_subjects(spark, model_path):
     rng = random.Random(6)
-    subjects = ["blé récolte moisson grange", "chip wafer foundry silicon", "scrutin urne vote sénat"]
+    subjects = [
+        "blé récolte moisson grange", "chip wafer foundry silicon", "scrutin urne vote sénat"
+    ]
     titles = [" ".join(["the", "pour", *rng.sample(s.split(), 3)]) for s in subjects * 20]
-    articles = [{"link": str(n), "title": title} for n, title in enumerate([*titles, None, "unique"])]
+    articles = [
+        {"link": str(n), "title": title} for n, title in enumerate([*titles, None, "unique"])
+    ]
     rows = rows_of(discover_themes(frame(spark, NEWS, articles), model_path, themes=3))
     themes = grouped(rows, "theme_id")
     assert sorted(present(themes.pop(None), "link")) == ["60", "61"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import cooccurrence, series
 from tickerloom.operators.components import connected_components
-from tickerloom.operators.correlation import best_partners, spanning_ties
+from tickerloom.operators.correlation import best_partners, spanning_ties, tile_pairs
 from tickerloom.operators.neighbours import nearest_neighbours
 from tickerloom.operators.offsets import audit_offsets
 from tickerloom.operators.ordering import with_position
@@ -102,10 +102,14 @@ def test_contains_join_finds_exactly_the_substrings(spark, texts, patterns):
 
 
 @few_examples
-@given(runs=st.lists(st.tuples(st.integers(-200, 200), st.integers(1, 130)), min_size=1, max_size=6))
+@given(
+    runs=st.lists(st.tuples(st.integers(-200, 200), st.integers(1, 130)), min_size=1, max_size=6)
+)
 def test_offset_gaps_are_counted_across_word_borders(spark, runs):
     offsets = [start + step for start, length in runs for step in range(length)]
-    log = spark.createDataFrame([(0, o, 0) for o in offsets], "part int, msg_offset long, logged_at int")
+    log = spark.createDataFrame(
+        [(0, o, 0) for o in offsets], "part int, msg_offset long, logged_at int"
+    )
     report, distinct = audit_offsets(log, ["part"]).first(), set(offsets)
     assert (report.messages, report.redelivered) == (len(distinct), len(offsets) - len(distinct))
     assert report.gaps == sum(offset - 1 not in distinct for offset in distinct) - 1
@@ -148,7 +152,9 @@ def test_best_partners_do_not_depend_on_the_tiling(correlated, tile):
     expected = [
         (name, position, partner, value)
         for name in matrix
-        for position, (partner, value) in enumerate(matrix[name].drop(name).dropna().nlargest(5).items(), 1)
+        for position, (partner, value) in enumerate(
+            matrix[name].drop(name).dropna().nlargest(5).items(), 1
+        )
     ]
     assert sorted((r.id, r.position, r.partner, float(r.correlation)) for r in found) == expected
 
@@ -162,6 +168,12 @@ def test_spanning_ties_connect_what_all_ties_connect(spark, correlated, tile):
     assert sorted(found) == sorted(expected)
 
 
+def test_the_tiles_of_one_group_are_spread_over_all_tasks(correlated, no_broadcasts):
+    tasks = tile_pairs(correlated[0], ["team"], 3).count().groupBy(F.spark_partition_id()).count()
+    pairs = [row["count"] for row in tasks.collect()]
+    assert len(pairs) == 8 and max(pairs) < sum(pairs) / 3
+
+
 def test_neighbour_search_keeps_its_recall_on_noise_with_a_third_of_copies(spark):
     vectors = np.random.default_rng(4).normal(size=(3000, 30))
     vectors[::3] = vectors[0]

@@ -11,10 +11,10 @@ from tests.support import plain_market, plain_news
 from tests.support.data import assert_same_rows, land, read_folder, rows_of
 from tests.support.faults import stopped_at
 from tickerloom import schemas
-from tickerloom.jobs.quarantine import NEWS_REJECTS, QUOTE_REJECTS
+from tickerloom.jobs.cycle import repeat_cycles
 from tickerloom.schemas import ASSETS, MODEL_REPLIES, NEWS, NEWS_MESSAGES, QUOTE_MESSAGES, QUOTES
-from tickerloom.streaming import monitoring, prices
-from tickerloom.streaming.cycle import repeat_cycles
+from tickerloom.sources.quarantine import NEWS_REJECTS, QUOTE_REJECTS
+from tickerloom.streaming import monitoring, prices, summaries
 from tickerloom.streaming.enrichment import STREAMED_ENRICHMENT, enrich_from_streams
 from tickerloom.streaming.news import NEWS_VOLUME, consume_news, track_news_volume
 from tickerloom.streaming.quotes import STORED_QUOTES, consume_quotes
@@ -51,7 +51,6 @@ def check(warehouse, dataset, expected):
 def test_one_quote_consumer_feeds_all_tables_across_stops(warehouse, data):
     tables = [
         (STORED_QUOTES, plain_market.quote_stream_upsert),
-        (prices.LIVE_OVERVIEW, plain_market.stream_market_overview),
         (prices.FIVE_MINUTE_BARS, plain_market.stream_five_minute_bars),
         (prices.PRICE_ALERTS, plain_market.stream_price_alerts),
         (monitoring.QUOTE_CORRECTIONS, plain_market.stream_quote_corrections),
@@ -75,6 +74,26 @@ def test_one_quote_consumer_feeds_all_tables_across_stops(warehouse, data):
     check(warehouse, QUOTE_REJECTS, plain_market.quote_rejects(data))
 
 
+@pytest.mark.parametrize(
+    "track, dataset, expected",
+    [
+        (summaries.track_overview, summaries.LIVE_OVERVIEW, plain_market.stream_market_overview),
+        (summaries.track_topic_health, summaries.TOPIC_HEALTH, plain_market.stream_topic_health),
+    ],
+)
+def test_state_survives_stops_before_and_after_a_write(warehouse, data, track, dataset, expected):
+    parts = thirds(data.quote_messages)
+    for number, part in enumerate(parts):
+        land(warehouse, QUOTE_MESSAGES, part)
+        if number:
+            with stopped_at(dataset.name, after_writing=number == 2):
+                track(warehouse, warehouse.stream(QUOTE_MESSAGES))
+        assert track(warehouse, warehouse.stream(QUOTE_MESSAGES))["changed"]
+    assert track(warehouse, warehouse.stream(QUOTE_MESSAGES)).total() == 0
+    delivered = plain_market.replacing(data, quote_messages=sum(parts, []))
+    check(warehouse, dataset, expected(delivered))
+
+
 def test_stored_quotes_keep_their_first_sighting_over_many_batches(warehouse, data):
     land(warehouse, QUOTES, data.quotes)
     for part in (*thirds(data.quote_messages), data.quote_messages):
@@ -93,14 +112,14 @@ def test_fail_fast_stops_before_anything_is_stored(warehouse, data):
 def test_a_running_consumer_picks_up_new_files(spark, warehouse, data):
     def wait_for(close):
         deadline = time.monotonic() + 90
-        overview = warehouse.table(prices.LIVE_OVERVIEW.dataset)
+        overview = warehouse.table(summaries.LIVE_OVERVIEW)
         while [row.close for row in overview.read().collect()] != [close]:
             assert time.monotonic() < deadline
             time.sleep(0.5)
 
     land(warehouse, QUOTE_MESSAGES, [quote(1, 5, close=1)])
-    arguments = (warehouse, warehouse.stream(QUOTE_MESSAGES), [prices.LIVE_OVERVIEW], 1)
-    consumer = threading.Thread(target=consume_quotes, args=arguments)
+    arguments = (warehouse, warehouse.stream(QUOTE_MESSAGES), 1)
+    consumer = threading.Thread(target=summaries.track_overview, args=arguments)
     consumer.start()
     try:
         wait_for(1)
@@ -128,7 +147,8 @@ def test_articles_merge_field_by_field_across_restarts(warehouse, data):
     check(warehouse, NEWS, expected)
     assert counts["stored"] == len(expected)
     reasons = [row.reason for row in warehouse.read(NEWS_REJECTS).collect()]
-    assert set(reasons) == {"unknown_topic", "malformed", "missing_link"} and len(reasons) < rejected
+    assert set(reasons) == {"unknown_topic", "malformed", "missing_link"}
+    assert len(reasons) < rejected
 
 
 def test_news_volume_revises_the_windows_in_which_a_link_was_new(warehouse, data):
@@ -138,7 +158,9 @@ def test_news_volume_revises_the_windows_in_which_a_link_was_new(warehouse, data
             track_news_volume(warehouse, warehouse.stream(NEWS_MESSAGES))
         track_news_volume(warehouse, warehouse.stream(NEWS_MESSAGES))
     check(warehouse, NEWS_VOLUME, plain_news.stream_news_volume(data))
-    early = [m | {"partition_id": 9, "msg_offset": n, "logged_at": NOON} for n, m in enumerate(part[:9])]
+    early = [
+        m | {"partition_id": 9, "msg_offset": n, "logged_at": NOON} for n, m in enumerate(part[:9])
+    ]
     land(warehouse, NEWS_MESSAGES, early)
     track_news_volume(warehouse, warehouse.stream(NEWS_MESSAGES))
     everything = plain_market.replacing(data, news_messages=data.news_messages + early)
@@ -151,7 +173,8 @@ def test_articles_and_replies_enrich_in_either_order(warehouse, data):
         enrich_from_streams(warehouse, *streams, warehouse.read(schemas.UNIVERSE))
 
     first, second, third = thirds(data.news_messages)
-    for messages, replies in zip(([], first + second, [], third), (*thirds(data.model_replies), [])):
+    reply_parts = (*thirds(data.model_replies), [])
+    for messages, replies in zip(([], first + second, [], third), reply_parts):
         land(warehouse, NEWS_MESSAGES, messages)
         land(warehouse, MODEL_REPLIES, replies)
         if messages is third:

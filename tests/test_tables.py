@@ -90,6 +90,13 @@ def test_patch_sets_only_its_columns_and_never_inserts(spark, warehouse):
     assert sorted(map(tuple, table.read().collect())) == [("a", None, "kept"), ("b", 1, "kept")]
 
 
+def test_a_patch_can_leave_stored_values_where_it_has_none(spark, warehouse):
+    table = warehouse.table(COUNTS)
+    table.upsert(counts(spark, a=1, b=1))
+    table.patch(counts(spark, a=None, b=2), skip_nulls=True)
+    assert content(table) == {"a": 1, "b": 2}
+
+
 def test_replacing_groups_writes_only_the_differences(spark, warehouse):
     table = warehouse.table(COUNTS)
     table.upsert(counts(spark, same=1, changed=1, gone=1, outside=1))

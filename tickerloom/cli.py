@@ -12,7 +12,7 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom import schemas
-from tickerloom.jobs import enrichment, loads, maintenance, publishing, quarantine
+from tickerloom.jobs import cycle, enrichment, loads, maintenance, publishing
 from tickerloom.jobs.rebuild import rebuild_market_tables
 from tickerloom.learning.reply_model import ReplyModel
 from tickerloom.market.bars import LOOKBACK_MONTHS
@@ -23,13 +23,15 @@ from tickerloom.news.feeds import ENTRIES_PER_FETCH
 from tickerloom.news.linking import keywords_of
 from tickerloom.news.views import Selection, selected_feeds
 from tickerloom.plans.catalog import all_plans
+from tickerloom.plans.views import symbol_measure_series, symbol_price_series
 from tickerloom.schemas import Dataset
 from tickerloom.session import build_session
+from tickerloom.sources import quarantine
 from tickerloom.sources.databases import DatabaseTable
 from tickerloom.sources.files import universe_from_groups
 from tickerloom.sources.topics import FolderTopics, KafkaTopics, Topics
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming import cycle, monitoring, prices
+from tickerloom.streaming import monitoring, prices, summaries
 from tickerloom.streaming.enrichment import STREAMED_ENRICHMENT, enrich_from_streams
 from tickerloom.streaming.inspection import print_decoded_quotes
 from tickerloom.streaming.news import NEWS_VOLUME, consume_news, track_news_volume
@@ -41,7 +43,6 @@ QUOTE_TABLES = {
     table.dataset.name: table
     for table in (
         STORED_QUOTES,
-        prices.LIVE_OVERVIEW,
         prices.FIVE_MINUTE_BARS,
         prices.LIVE_MEASURES,
         prices.PRICE_ALERTS,
@@ -57,12 +58,15 @@ TABLES = {
         schemas.MEASURES,
         schemas.NEWS,
         *(table.dataset for table in QUOTE_TABLES.values()),
+        summaries.LIVE_OVERVIEW,
+        summaries.TOPIC_HEALTH,
         NEWS_VOLUME,
         NEWS_REACTIONS,
         STREAMED_ENRICHMENT,
         enrichment.RAW_REPLIES,
         enrichment.RETRY_OUTCOMES,
         loads.VALID_BARS,
+        maintenance.RENAMES,
         *quarantine.QUARANTINES,
     )
 }
@@ -238,6 +242,20 @@ def stream_quotes(run: Run) -> object:
     return consume_quotes(run.warehouse, messages, tables, run.options.every, run.options.fail_fast)
 
 
+@command(KAFKA, EVERY)
+def stream_overview(run: Run) -> object:
+    """Keep each asset's latest price current from the quote stream."""
+    messages = run.messages(schemas.QUOTE_MESSAGES)
+    return summaries.track_overview(run.warehouse, messages, run.options.every)
+
+
+@command(KAFKA, EVERY)
+def stream_topic_health(run: Run) -> object:
+    """Keep the counts of deliveries and format faults on the quote topic current."""
+    messages = run.messages(schemas.QUOTE_MESSAGES)
+    return summaries.track_topic_health(run.warehouse, messages, run.options.every)
+
+
 @command(KAFKA, EVERY)
 def stream_news(run: Run) -> object:
     """Keep the article store current from the news topics."""
@@ -277,7 +295,7 @@ def ingest(run: Run) -> None:
 
 
 @command(
-    option("--model", required=True, help="'recorded', 'learned', or a chat model's name or folder"),
+    option("--model", required=True, help="'recorded', 'learned', or a chat model's location"),
     option("--limit", type=int, help="most articles in this run"),
 )
 def enrich(run: Run) -> object:
@@ -335,6 +353,14 @@ def query(run: Run) -> object:
     return all_plans()[run.options.name](run.warehouse.spark, run.warehouse.root)
 
 
+@command(option("symbol"))
+def asset(run: Run) -> object:
+    """Show one symbol's daily prices with their measures."""
+    arguments = (run.warehouse.spark, run.warehouse.root, run.options.symbol)
+    closes, measures = symbol_price_series(*arguments), symbol_measure_series(*arguments)
+    return closes.join(measures, list(schemas.MEASURES.key), "left").orderBy("trade_date")
+
+
 @command(option("--types", nargs="*", default=[]), option("--impacts", nargs="*", default=[]))
 def news(run: Run) -> object:
     """Show the enriched articles of the chosen event types and impacts."""

@@ -1,9 +1,15 @@
 """Conversions to the storage types, and arithmetic that gives null instead of failing."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.schemas import PRICE
+from tickerloom.schemas import PRICE, RATE
+
+# The smallest steps of a stored price and of a stored rate.
+_TICK = Decimal("0.0001")
+_RATE_STEP = Decimal("0.00000001")
 
 
 def finite(number: Column) -> Column:
@@ -22,6 +28,24 @@ def to_volume(number: Column) -> Column:
     return F.when(number < 2.0**63, number.try_cast("bigint"))
 
 
+def to_rate(number: Column) -> Column:
+    """A computed return or volatility rounded half away from zero to a stored rate."""
+    # A direct cast would print each double as text first, which is several times slower.
+    steps = (number * float(1 / _RATE_STEP) + F.signum(number) / 2).cast("bigint")
+    return (steps * _RATE_STEP).cast(RATE)
+
+
+def to_ticks(price: Column) -> Column:
+    """A stored price as a whole number of ticks: as exact as a decimal, and much faster to add."""
+    return F.rint(price.cast("double") * float(1 / _TICK)).cast("bigint")
+
+
+def mean_price(total_ticks: Column, count: Column) -> Column:
+    """The mean of ``count`` prices, rounded half away from zero; null if there are none."""
+    half = F.when(total_ticks < 0, -count).otherwise(count)
+    return (quotient(2 * total_ticks + half, 2 * count) * _TICK).cast(PRICE)
+
+
 def log_return(close: Column, previous: Column) -> Column:
     """ln(close / previous); null unless that ratio exists and is positive."""
     return F.log(F.try_divide(close.cast("double"), previous.cast("double")))
@@ -35,8 +59,3 @@ def simple_return(close: Column, previous: Column) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact division truncated toward zero; null for a divisor of zero."""
     return F.call_function("div", dividend, F.nullifzero(F.lit(divisor)))
-
-
-def mean_price(total: Column, count: Column) -> Column:
-    """A mean of prices to 15 places, enough to compare and round it as the exact fraction."""
-    return F.try_divide(total, count.cast("int"))

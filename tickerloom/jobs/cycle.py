@@ -34,16 +34,14 @@ def run_cycle(landing: Warehouse, warehouse: Warehouse) -> dict[str, Counter]:
         return publish_news(warehouse, news_topics, fetches, landing.read(FEED_ROUTES))
 
     def quote_stages() -> dict[str, Counter]:
-        return {
-            "bars": run_stream(warehouse, "bars", landing.stream(VENDOR_BARS), send_quotes),
-            "quotes": consume_quotes(warehouse, quote_topic.subscribe(spark)),
-        }
+        sent = run_stream(warehouse, "bars", landing.stream(VENDOR_BARS), send_quotes)
+        stored = consume_quotes(warehouse, quote_topic.subscribe(spark))
+        return {"bars": sent, "quotes": stored}
 
     def news_stages() -> dict[str, Counter]:
-        return {
-            "fetches": run_stream(warehouse, "fetches", landing.stream(FEED_FETCHES), send_news),
-            "articles": consume_news(warehouse, news_topics.subscribe(spark), arrival=publish_order),
-        }
+        sent = run_stream(warehouse, "fetches", landing.stream(FEED_FETCHES), send_news)
+        stored = consume_news(warehouse, news_topics.subscribe(spark), arrival=publish_order)
+        return {"fetches": sent, "articles": stored}
 
     of_quotes, of_news = side_by_side(spark, quote_stages, news_stages)
     return {**of_quotes, **of_news}

@@ -15,7 +15,9 @@ from tickerloom.session import materialize
 from tickerloom.sources.warehouse import Warehouse
 
 RAW_REPLIES = Dataset(
-    "raw_replies", {"link": "string", "attempts": "int", "reply": "string"}, key=("link", "attempts")
+    "raw_replies",
+    {"link": "string", "attempts": "int", "reply": "string"},
+    key=("link", "attempts"),
 )
 RETRY_OUTCOMES = Dataset(
     "retry_outcomes",
@@ -56,7 +58,7 @@ def enrich_news(
             }
         )
     )
-    warehouse.table(NEWS).patch(outcomes.drop("usable"))
+    warehouse.table(NEWS).patch(outcomes.drop("usable"), skip_nulls=True)
     return outcomes.withColumnRenamed("usable", "enriched")
 
 

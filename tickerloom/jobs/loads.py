@@ -4,7 +4,6 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from tickerloom.jobs.quarantine import BAR_REJECTS, PROFILE_REJECTS, sift
 from tickerloom.market.assets import changed_assets, screen_profiles
 from tickerloom.market.bars import (
     DAILY,
@@ -17,6 +16,7 @@ from tickerloom.market.bars import (
 from tickerloom.market.measures import STANDARD_FRAMES, Frames, daily_measures, measure_changes
 from tickerloom.schemas import ASSETS, DAILY_BARS, MEASURES, OHLCV, TIME, Dataset, strings
 from tickerloom.session import materialize
+from tickerloom.sources.quarantine import BAR_REJECTS, PROFILE_REJECTS, sift
 from tickerloom.sources.warehouse import Warehouse
 
 VALID_BARS = Dataset(

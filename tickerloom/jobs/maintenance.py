@@ -14,7 +14,9 @@ from tickerloom.sources.warehouse import Warehouse
 FACTS = (QUOTES, DAILY_BARS, MEASURES)
 
 RENAMES = Dataset(
-    "symbol_renames", strings("symbol", "rename_to", "status", "reason"), key=("symbol", "rename_to")
+    "symbol_renames", strings("symbol", "rename_to", "status", "reason"), key=(
+        "symbol", "rename_to"
+    )
 )
 _STARTED, _APPLIED, _REFUSED = "started", "applied", "refused"
 

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_now
-from tickerloom.jobs.quarantine import FETCH_REJECTS, sift
 from tickerloom.market.quotes import encode_stored, last_bar_per_fetch
 from tickerloom.news.feeds import ENTRIES_PER_FETCH, screen_fetches, sent_entries
 from tickerloom.schemas import QUOTE_TOPIC
+from tickerloom.sources.quarantine import FETCH_REJECTS, sift
 from tickerloom.sources.topics import Topics
 from tickerloom.sources.warehouse import Warehouse
 

@@ -4,20 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import words
 from tickerloom.operators.ordering import with_position
 from tickerloom.schemas import EVENT_TYPES, IMPACTS, TIME
+from tickerloom.session import materialize
 
 TRAIN_PERCENT = 80
 
-_FEATURES = 2**17
-_SMOOTHING = 0.3
+_MAX_TERMS = 50_000
+_MIN_ARTICLES = 3
+# Chance alone gives a word a greater chi-square statistic about once in twenty times.
+_MIN_CHI_SQUARE = 8.0
+_SMOOTHING = 3.0
 
 
 class Target(NamedTuple):
@@ -33,29 +38,33 @@ IMPACT = Target("impact_attendu", IMPACTS)
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes on the hashed words of title and summary.
+    """Naive Bayes on those words of title and summary that go with some labels more than others.
 
-    Training is one pass with a result of fixed size, however many articles there are.
+    Leaving the other words out keeps names and filler from drowning the signal when examples are
+    few. The vocabulary, and so the model, has a bounded size however many articles there are.
     """
 
     target: Target
-    model: NaiveBayesModel
+    model: PipelineModel
 
     @classmethod
     def fit(cls, target: Target, examples: DataFrame) -> "TextClassifier":
-        """Learn from the ``title``, ``summary`` and ``label`` of the examples."""
+        """Learn from examples with ``terms`` and a ``label``."""
         number = F.array_position(F.lit(list(target.labels)), F.col("label")) - 1
-        # One empty text per label keeps the numbering of classes when a label has no examples.
-        blanks = examples.sparkSession.range(len(target.labels), numPartitions=1).toDF("label")
-        rows = examples.select("title", "summary", number.alias("label")).unionByName(
-            blanks, allowMissingColumns=True
+        # One blank example per label keeps the numbering of classes when a label has no others.
+        blanks = examples.sparkSession.range(len(target.labels), numPartitions=1).select(
+            F.col("id").alias("label"), F.array().alias("terms")
         )
-        return cls(target, NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(rows)))
+        rows = examples.select(number.alias("label"), "terms").union(blanks)
+        vocabulary = _telling_terms(rows) or [""]
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+        bayes = NaiveBayes(smoothing=_SMOOTHING).fit(counter.transform(rows))
+        return cls(target, PipelineModel([counter, bayes]))
 
     @classmethod
     def load(cls, target: Target, path: str) -> "TextClassifier":
         """A classifier that :meth:`save` wrote."""
-        return cls(target, NaiveBayesModel.load(path))
+        return cls(target, PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -63,20 +72,28 @@ class TextClassifier:
 
     def predict(self, articles: DataFrame) -> DataFrame:
         """Add the most likely label as ``predicted`` and its probability as ``confidence``."""
+        return self.predict_from_terms(with_terms(articles)).drop("terms")
+
+    def predict_from_terms(self, articles: DataFrame) -> DataFrame:
+        """Like :meth:`predict`, for articles that already have their ``terms``."""
         label = F.lit(list(self.target.labels))[F.col("prediction").cast("int")]
-        return self.model.transform(_with_features(articles)).select(
+        return self.model.transform(articles).select(
             *articles.columns,
             label.alias("predicted"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
 
 
-def split_by_time(news: DataFrame, target: Target) -> DataFrame:
-    """Add ``label`` and ``split``: the older labelled articles train and the newer ones test."""
-    value = F.col("metadata")[target.field]
-    rows = news.withColumn("label", F.when(value.isin(*target.labels), value))
+def with_terms(articles: DataFrame) -> DataFrame:
+    """Add ``terms``: the different words of the title, then those of the summary."""
+    parts = (F.array_distinct(words(text)) for text in ("title", "summary"))
+    return articles.withColumn("terms", F.concat(*parts))
+
+
+def split_by_time(articles: DataFrame) -> DataFrame:
+    """Add ``split``: of the articles with a ``label``, the older train and the newer test."""
     order = ["ingested_at", "link"]
-    labelled = with_position(rows.where(F.isnotnull("label")).select(*order), order)
+    labelled = with_position(articles.where(F.isnotnull("label")).select(*order), order)
     last_position = labelled.count() * TRAIN_PERCENT // 100
     boundary = labelled.where(F.col("position") == last_position)
     last = boundary.select(F.col("ingested_at").cast("string"), "link").first()
@@ -85,12 +102,15 @@ def split_by_time(news: DataFrame, target: Target) -> DataFrame:
         limit = F.struct(F.lit(last.ingested_at).cast(TIME), F.lit(last.link))
         trains = F.struct(*order) <= limit
     split = F.when(F.isnull("label"), "unlabelled").when(trains, "train").otherwise("test")
-    return rows.withColumn("split", split)
+    return articles.withColumn("split", split)
 
 
 def train_and_label(news: DataFrame, target: Target, path: str) -> tuple[DataFrame, float | None]:
     """Train, save the model at ``path``, and return all articles' labels and the test accuracy."""
-    rows = split_by_time(news, target).select("link", "split", "label", "title", "summary")
+    value = F.col("metadata")[target.field]
+    label = F.when(value.isin(*target.labels), value).alias("label")
+    articles = materialize(with_terms(news).select("link", "ingested_at", label, "terms"))
+    rows = split_by_time(articles).select("link", "split", "label", "terms")
     examples = rows.where(F.col("split") == "train")
     if examples.isEmpty():
         nothing = F.lit(None)
@@ -100,16 +120,24 @@ def train_and_label(news: DataFrame, target: Target, path: str) -> tuple[DataFra
     else:
         classifier = TextClassifier.fit(target, examples)
         classifier.save(path)
-        scored = classifier.predict(rows)
+        scored = classifier.predict_from_terms(rows)
     right = (F.col("predicted") == F.col("label")).cast("int")
     accuracy = scored.where(F.col("split") == "test").agg(F.avg(right)).first()[0]
-    return scored.drop("title", "summary"), accuracy
-
-
-def _with_features(articles: DataFrame) -> DataFrame:
-    def in_title(word: Column) -> Column:
-        return F.concat(F.lit("title:"), word)
-
-    terms = F.concat(F.transform(words("title"), in_title), words("summary"))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    return hashing.transform(articles.withColumn("terms", terms))
+    return scored.drop("terms"), accuracy
+
+
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """The terms whose articles are spread over the labels least like all articles are."""
+    sizes = dict(examples.groupBy("label").count().collect())
+    articles = F.count("*")
+    chi_square = F.lit(0.0)
+    for label, size in sorted(sizes.items()):
+        expected = articles * (size / sum(sizes.values()))
+        chi_square += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
+    telling = (
+        examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(articles.alias("articles"), chi_square.alias("chi_square"))
+        .where((F.col("articles") >= _MIN_ARTICLES) & (F.col("chi_square") >= _MIN_CHI_SQUARE))
+    )
+    return [row.term for row in telling.orderBy(F.desc("chi_square"), "term").take(_MAX_TERMS)]

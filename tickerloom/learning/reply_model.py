@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +50,12 @@ class ReplyModel:
             F.array_distinct(vocabulary).alias("word"),
         )
         with cached(examples):
-            steps, words = _commonest(examples, "step", _MAX_STEPS), _commonest(examples, "word", _MAX_WORDS)
-            meetings = (
-                examples.select(_numbers("step", steps), _numbers("word", words))
-                .withColumn("step", F.explode("step"))
-                .withColumn("word", F.explode("word"))
-                .groupBy("step", "word")
-                .count()
-                .toArrow()
-            )
+            steps = _commonest(examples, "step", _MAX_STEPS)
+            words = _commonest(examples, "word", _MAX_WORDS)
+            meetings = _meetings(examples, list(steps), list(words))
         step_counts, word_counts = (np.array([*seen.values()], float) for seen in (steps, words))
         # Smoothing towards the overall word frequencies keeps rare steps from standing out.
-        counts = np.tile(word_counts * len(words) / max(word_counts.sum(), 1), (len(steps), 1))
-        counts[meetings["step"].to_numpy(), meetings["word"].to_numpy()] += meetings["count"].to_numpy()
+        counts = meetings + word_counts * len(words) / max(word_counts.sum(), 1)
         return cls(
             [tuple(json.loads(step)) for step in steps],
             {word: number for number, word in enumerate(words)},
@@ -82,7 +76,7 @@ class ReplyModel:
         return ["".join(islice(self._tokens(article, options), limit)) for article in articles]
 
     def _tokens(self, article: str, options: dict[tuple[str, str], list[int]]) -> Iterator[str]:
-        seen = {self.words[word] for word in re.findall(_WORD, article.lower()) if word in self.words}
+        seen = {self.words.get(word) for word in re.findall(_WORD, article.lower())} - {None}
         odds = (self.prior + self.evidence[:, sorted(seen)].sum(axis=1)).tolist()
         subject = re.search(r'"\s*([^\s"]*)|$', article)[1] or ""
         for number, field in enumerate(METADATA):
@@ -123,8 +117,19 @@ def _commonest(examples: DataFrame, name: str, limit: int) -> dict[str, int]:
     return dict(counts.orderBy(F.desc("count"), name).take(limit))
 
 
-def _numbers(name: str, known: dict[str, int]) -> Column:
-    """The known elements of a list, as their numbers."""
-    numbering = F.from_json(F.lit(json.dumps(dict(zip(known, range(len(known)))))), "map<string,int>")
-    numbers = F.transform(name, lambda element: F.try_element_at(numbering, element))
-    return F.array_compact(numbers).alias(name)
+def _meetings(examples: DataFrame, steps: list[str], words: list[str]) -> np.ndarray:
+    """For each known step and each known word, the number of examples that hold both."""
+    counts = np.zeros((len(steps), len(words)))
+    if counts.size:
+        for name, known in (("step", steps), ("word", words)):
+            counter = CountVectorizerModel.from_vocabulary(known, name, f"{name}s")
+            examples = counter.transform(examples)
+        cells = (
+            examples.withColumn("step", F.explode(F.unwrap_udt("steps")["indices"]))
+            .withColumn("word", F.explode(F.unwrap_udt("words")["indices"]))
+            .groupBy("step", "word")
+            .count()
+        )
+        step, word, count = (column.to_numpy() for column in cells.toArrow().columns)
+        counts[step, word] = count
+    return counts

@@ -73,7 +73,8 @@ class RiskGroups:
 
     def _distances(self) -> Column:
         point = self._point()
-        return F.array(*(sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres))
+        squares = (sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres)
+        return F.array(*squares)
 
 
 def risk_profiles(daily_bars: DataFrame) -> DataFrame:

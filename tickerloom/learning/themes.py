@@ -23,11 +23,12 @@ def with_terms(news: DataFrame) -> DataFrame:
 
     The title counts three times, because it names the subject where the summary adds detail.
     """
-    stop_words = [
-        word for language in ("french", "english") for word in StopWordsRemover.loadDefaultStopWords(language)
-    ]
-    weighted = F.concat(F.flatten(F.array_repeat(words("title"), 3)), F.array_distinct(words("summary")))
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, locale="en")
+    french, english = map(StopWordsRemover.loadDefaultStopWords, ("french", "english"))
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="terms", stopWords=french + english, locale="en"
+    )
+    of_title = F.flatten(F.array_repeat(words("title"), 3))
+    weighted = F.concat(of_title, F.array_distinct(words("summary")))
     long_enough = F.filter(weighted, lambda word: F.length(word) > 2)
     return remover.transform(news.withColumn("words", long_enough)).drop("words")
 
@@ -61,14 +62,13 @@ def discover_themes(news: DataFrame, path: str, themes: int = THEMES) -> DataFra
         for centre in clusters.clusterCenters()
     ]
     theme = F.when(has_terms, F.col("theme"))
-    return model.transform(articles).select(
-        "link", theme.alias("theme_id"), F.split(F.get(F.lit(names), theme), " ").alias("theme_terms")
-    )
+    terms = F.split(F.get(F.lit(names), theme), " ").alias("theme_terms")
+    return model.transform(articles).select("link", theme.alias("theme_id"), terms)
 
 
 def _vocabulary(articles: DataFrame) -> list[str]:
     """The commonest words that recur without being everywhere, up to a fixed number."""
     most = max(_MAX_SHARE * articles.count(), 10 * _MIN_ARTICLES)
-    frequencies = articles.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
-    telling = frequencies.count().where(F.col("count").between(_MIN_ARTICLES, most))
+    terms = articles.select(F.explode(F.array_distinct("terms")).alias("term"))
+    telling = terms.groupBy("term").count().where(F.col("count").between(_MIN_ARTICLES, most))
     return [row.term for row in telling.orderBy(F.desc("count"), "term").take(_VOCABULARY)]

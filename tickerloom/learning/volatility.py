@@ -21,7 +21,7 @@ _FLOOR = 1e-4
 
 
 def describe_histories(daily_bars: DataFrame, as_of: list[date]) -> DataFrame:
-    """Per symbol and ``as_of`` date: ``features`` from returns up to it, ``actual`` from later ones.
+    """Per symbol and ``as_of`` date: ``features`` up to it and the ``actual`` value after it.
 
     The features say how other spans and a measure that discounts jumps compare with ``baseline``,
     the volatility of the last 30 returns. Ratios let one model serve calm and wild symbols alike.
@@ -91,7 +91,8 @@ def backtest(daily_bars: DataFrame, path: str) -> tuple[DataFrame, dict[str, flo
         model = fit_forecaster(examples)
         model.save(path)
         forecasts = with_forecast(current, model)
-    errors = (F.avg(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in ("forecast", "baseline"))
+    rivals = ("forecast", "baseline")
+    errors = (F.avg(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in rivals)
     forecasts = forecasts.select("symbol", "baseline", "actual", "forecast")
     return forecasts, forecasts.agg(*errors).first().asDict()
 

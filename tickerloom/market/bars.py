@@ -9,13 +9,15 @@ from tickerloom.functions.json import evaluated_once
 from tickerloom.functions.numbers import finite, to_price, to_volume
 from tickerloom.functions.times import parse_iso_time, written_date
 from tickerloom.market.assets import tracked_symbols
-from tickerloom.operators.keyed import latest_per_key, with_membership
+from tickerloom.operators.keyed import latest_per_key, top_per_key, with_membership
 from tickerloom.operators.screening import with_reason
 from tickerloom.schemas import DAILY_BARS, OHLCV, PRICES, RATE, TIME
 from tickerloom.session import materialize
 
 DAILY, MINUTE = "1d", "1m"
 LOOKBACK_MONTHS = 3
+# A fetched close that departs from the stored one by a greater share counts as restated.
+RESTATEMENT_TOLERANCE = Decimal("0.001")
 
 _FETCH_ORDER = ["fetched_at", "bar_id"]
 
@@ -117,7 +119,7 @@ def duplicate_keys(vendor_bars: DataFrame) -> DataFrame:
 
 
 def restatements(
-    vendor_bars: DataFrame, daily_bars: DataFrame, tolerance: Decimal = Decimal("0.001")
+    vendor_bars: DataFrame, daily_bars: DataFrame, tolerance: Decimal = RESTATEMENT_TOLERANCE
 ) -> DataFrame:
     """The symbols whose newly fetched closes depart from the stored ones, as after a split."""
     fetched = (
@@ -149,3 +151,37 @@ def restatements(
         )
         .where(F.col("restated_days") > 0)
     )
+
+
+def rescaled_history(usable_daily: DataFrame, daily_bars: DataFrame, days: int = 5) -> DataFrame:
+    """The stored bars from before each symbol's newest fetch, brought onto that fetch's scale.
+
+    After a split or dividend the provider restates only the months it is asked for, so a backfill
+    leaves a false jump where they begin. ``factor`` is the median ratio of fetched to stored close
+    on the first ``days`` that have both. Symbols whose scale did not change are left out.
+    """
+    newest = usable_daily.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+    of_newest = usable_daily.join(newest, newest.columns, "left_semi")
+    fetched = materialize(
+        latest_per_key(of_newest, DAILY_BARS.key, _FETCH_ORDER).select(
+            *DAILY_BARS.key, F.col("close").alias("fetched_close")
+        )
+    )
+    compared = fetched.where(F.col("fetched_close") > 0).join(
+        daily_bars.where(F.col("close") > 0), list(DAILY_BARS.key)
+    )
+    ratio = F.col("fetched_close").cast("double") / F.col("close").cast("double")
+    factor = F.col("factor")
+    factors = (
+        top_per_key(compared, ["symbol"], ["trade_date"], days)
+        .groupBy("symbol")
+        .agg(F.median(ratio).alias("factor"))
+        .where(F.abs(factor - 1) > RESTATEMENT_TOLERANCE)
+        .join(fetched.groupBy("symbol").agg(F.min("trade_date").alias("fetched_from")), "symbol")
+    )
+    prices = (to_price(F.col(name) * factor).alias(name) for name in PRICES)
+    return (
+        daily_bars.join(factors, "symbol")
+        .where(F.col("trade_date") < F.col("fetched_from"))
+        .select(*DAILY_BARS.key, *prices, "factor")
+    )

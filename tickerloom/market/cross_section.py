@@ -4,12 +4,20 @@ Those groups can hold most of the market, so they are only ever reached through
 combine before the shuffle, or through rankings that are cut or split.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import simple_return
 from tickerloom.functions.text import or_empty
-from tickerloom.market.measures import daily_returns, daily_series, latest_measures, with_measures
+from tickerloom.market.measures import (
+    STANDARD_FRAMES,
+    daily_returns,
+    daily_series,
+    latest_measures,
+    with_measures,
+)
 from tickerloom.operators.keyed import top_per_key
 from tickerloom.operators.series import median_per_key
 from tickerloom.schemas import BULLISH
@@ -61,6 +69,33 @@ def volatility_by_type(daily_bars: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def risk_limit_breaches(
+    daily_bars: DataFrame, assets: DataFrame, confidence: float = 0.99
+) -> DataFrame:
+    """Per asset type and month, how often a day's loss exceeded the value at risk of its eve.
+
+    The limit takes returns to be normal with the rolling volatility, once its frame is full. A
+    ``breach_rate`` well above ``1 - confidence`` means that the volatility understates the risk.
+    """
+    limit = F.lag("volatility_30").over(daily_series()) * NormalDist().inv_cdf(confidence)
+    loss_to_limit = -F.col("log_return") / F.col("limit")
+    breaches = F.count_if(loss_to_limit > 1)
+    return (
+        with_measures(daily_bars, daily_series())
+        .withColumns({"limit": limit, "bar_no": F.row_number().over(daily_series())})
+        .where(F.col("bar_no") > STANDARD_FRAMES.volatility + 1)
+        .where((F.col("limit") > _NOISE) & F.isnotnull("log_return"))
+        .join(_described(assets, "type"), "symbol")
+        .groupBy("type", F.trunc("trade_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("days"),
+            breaches.alias("breaches"),
+            (breaches / F.count("*")).alias("breach_rate"),
+            F.max(loss_to_limit).alias("worst_loss_to_limit"),
+        )
+    )
+
+
 def breadth(daily_bars: DataFrame, assets: DataFrame) -> DataFrame:
     """Advancing, declining and bullish assets per exchange and day, with their running balance."""
     close, previous = F.col("close"), F.col("prev_close")
@@ -91,10 +126,13 @@ def movers(daily_bars: DataFrame, assets: DataFrame, count: int = 10) -> DataFra
         .select("symbol", "trade_date", exact.cast("decimal(24,8)").alias("daily_return"))
         .where(daily_return != 0)
         .withColumn("side", F.when(daily_return > 0, "gainer").otherwise("loser"))
+        .withColumn("size", F.abs(daily_return.cast("double")))
         .join(assets.select("symbol", "name", or_empty("type").alias("type")), "symbol")
     )
     board = ["trade_date", "type", "side"]
-    ranked = top_per_key(moves, board, [F.abs(daily_return).desc(), "symbol"], count)
+    # Doubles sort much faster than wide decimals, which are left to settle their ties.
+    biggest_first = [F.desc("size"), F.abs(daily_return).desc(), "symbol"]
+    ranked = top_per_key(moves, board, biggest_first, count)
     return ranked.select(*board, "position", "symbol", "name", "daily_return")
 
 

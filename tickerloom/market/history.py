@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import to_ticks
 from tickerloom.market.measures import daily_series, with_measures
 
 
@@ -42,11 +43,11 @@ def runs_of_trend(daily_bars: DataFrame) -> DataFrame:
 
 
 def worst_drawdowns(daily_bars: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, with the dates of peak, trough and recovery."""
+    """Each symbol's deepest fall from a peak, with the dates of peak, trough and recovery."""
     close, peak, day = F.col("close"), F.col("peak"), F.col("trade_date")
     # Whole ticks divide to the same double whenever two falls are equally deep.
-    fall, height = (F.rint(price.cast("double") * 10_000) for price in (peak - close, peak))
-    candidate = F.struct((-fall / height).alias("depth"), day, peak)
+    depth = (to_ticks(close) - to_ticks(peak)) / to_ticks(peak)
+    candidate = F.struct(depth.alias("depth"), day, peak)
     worst = F.col("worst")
     return (
         daily_bars.where(close > 0)

@@ -16,8 +16,8 @@ from tickerloom.schemas import OHLCV, PRICES
 
 def stacked(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
     """The given columns of several tables, one below the other, with each row's ``table_name``."""
-    named = (rows.select(F.lit(name).alias("table_name"), *columns) for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, named)
+    named = (rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, (rows.select("table_name", *columns) for rows in named))
 
 
 def rows_per_symbol(**tables: DataFrame) -> DataFrame:
@@ -85,6 +85,7 @@ def implausible_bars(quotes: DataFrame, daily_bars: DataFrame) -> DataFrame:
     broken = F.array(*(F.when(breach, name) for name, breach in rules.items()))
     return (
         stacked(tables, "symbol", "trade_date", *OHLCV)
+        .where(F.greatest(*rules.values()))
         .withColumn("rule_name", F.explode(broken))
         .where(F.isnotnull("rule_name"))
         .groupBy("table_name", "symbol", "rule_name")

@@ -3,12 +3,14 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import log_return, simple_return
 from tickerloom.functions.text import or_empty
 from tickerloom.functions.times import floor_time, minutes, seconds_between
+from tickerloom.operators.series import over_series
+from tickerloom.schemas import PRICES
 
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 5000
@@ -71,37 +73,66 @@ def reconcile_closes(
     )
 
 
-def with_previous_close(quotes: DataFrame, daily_bars: DataFrame) -> DataFrame:
-    """Add ``quote_date`` and the symbol's last positive daily close before it, however old.
+def previous_closes(quotes: DataFrame, daily_bars: DataFrame) -> DataFrame:
+    """Per quoted symbol and ``quote_date``, the last positive daily close before it, however old.
 
-    The search runs once per symbol and date, on a timeline of at most two rows per calendar day.
+    The search runs on a timeline of at most two rows per symbol and calendar day.
     """
-    quotes = quotes.withColumn("quote_date", quote_date())
     bar = F.struct(F.col("trade_date").alias("prev_date"), F.col("close").alias("prev_close"))
     closes = daily_bars.where(F.col("close") > 0).select(
         "symbol", F.col("trade_date").alias("quote_date"), bar.alias("bar")
     )
-    days = quotes.select("symbol", "quote_date").distinct()
+    days = quotes.select("symbol", quote_date()).distinct()
     # A quoted day has no bar and therefore sorts before the bar of its own date.
     earlier = (
         Window.partitionBy("symbol")
         .orderBy("quote_date", F.isnotnull("bar"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    previous = (
+    return (
         closes.unionByName(days, allowMissingColumns=True)
         .withColumn("previous", F.last("bar", ignorenulls=True).over(earlier))
         .where(F.isnull("bar"))
         .select(*days.columns, "previous.*")
     )
-    return quotes.join(previous, days.columns, "left")
 
 
 def change_since_close(quotes: DataFrame, daily_bars: DataFrame) -> DataFrame:
     """Every quote with its relative change since the previous daily close."""
     change = simple_return(F.col("close"), F.col("prev_close")).alias("price_change")
-    return with_previous_close(quotes, daily_bars).select(
-        "symbol", "ts", "close", "prev_date", "prev_close", change
+    return (
+        quotes.select("symbol", "ts", "close", quote_date())
+        .join(previous_closes(quotes, daily_bars), ["symbol", "quote_date"], "left")
+        .select("symbol", "ts", "close", "prev_date", "prev_close", change)
+    )
+
+
+def stray_prices(quotes: DataFrame, factor: Decimal = Decimal("1.2")) -> DataFrame:
+    """The prices that lie ``factor`` times above, or below, both neighbouring closes.
+
+    A true move persists into the next bar, so these are most likely bad ticks. Only quotes with a
+    positive close count, and a symbol's first and last are not judged.
+    """
+    bar = F.struct("ts", *PRICES)
+
+    # Each row judges the one before it, so that looking back is enough.
+    def with_neighbours(rows: DataFrame, series: WindowSpec) -> DataFrame:
+        return rows.withColumns(
+            {"bar": F.lag(bar).over(series), "prev_close": F.lag("close", 2).over(series)}
+        )
+
+    def strays(price: Column) -> Column:
+        above = price > F.greatest("prev_close", "next_close") * factor
+        return above | ((price > 0) & (price * factor < F.least("prev_close", "next_close")))
+
+    priced = quotes.where(F.col("close") > 0).select("symbol", "ts", *PRICES)
+    return (
+        over_series(priced, ["symbol"], ["ts"], 2, with_neighbours)
+        .select("symbol", "bar.*", "prev_close", F.col("close").alias("next_close"))
+        .where(F.isnotnull("prev_close"))
+        .unpivot(["symbol", "ts", "prev_close", "next_close"], list(PRICES), "field", "price")
+        .where(strays(F.col("price")))
+        .select("symbol", "ts", "field", "price", "prev_close", "next_close")
     )
 
 
@@ -125,9 +156,9 @@ def return_quantiles(quotes: DataFrame, assets: DataFrame) -> DataFrame:
 
 def delay_quantiles(quotes: DataFrame, assets: DataFrame) -> DataFrame:
     """Approximate quantiles of the seconds from a bar's start to storage, by exchange and hour."""
-    delay = seconds_between(F.col("ts"), F.col("ingested_at"))
+    delay = seconds_between(F.col("ts"), F.col("ingested_at")).alias("delay")
     return (
-        quotes.select("symbol", floor_time(F.col("ts"), 60).alias("hour_start"), delay.alias("delay"))
+        quotes.select("symbol", floor_time(F.col("ts"), 60).alias("hour_start"), delay)
         .join(assets.select("symbol", "exchange"), "symbol", "left")
         .groupBy(or_empty("exchange").alias("exchange"), "hour_start")
         .agg(

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import log_return, mean_price, quotient
+from tickerloom.functions.numbers import log_return, mean_price, quotient, to_rate, to_ticks
 from tickerloom.operators.keyed import top_per_key
 from tickerloom.operators.series import over_series
 from tickerloom.schemas import BEARISH, BULLISH, MEASURE_VALUES, MEASURES
@@ -35,6 +35,8 @@ class Frames:
 
 STANDARD_FRAMES = Frames()
 
+_RATES = ("log_return", "volatility_30")
+
 
 def daily_series() -> WindowSpec:
     """Each symbol's daily bars in date order."""
@@ -44,46 +46,44 @@ def daily_series() -> WindowSpec:
 def with_measures(
     bars: DataFrame, series: WindowSpec, frames: Frames = STANDARD_FRAMES
 ) -> DataFrame:
-    """Add ``prev_close`` and the six measures, unrounded. Frames skip nulls and start short.
+    """Add ``prev_close`` and the six measures, with return and volatility still unrounded.
 
-    A frame's sum is the difference of two exact running sums, so a mean costs the same for any
-    frame length.
+    Frames skip nulls and start short. A frame's sum is the difference of two exact running sums,
+    so a mean costs the same for any frame length.
     """
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    recent = series.rowsBetween(1 - frames.volatility, Window.currentRow)
     running = bars.withColumns(
         {
             "prev_close": F.lag("close").over(series),
-            "close_sum": F.zeroifnull(F.sum("close").over(so_far)),
+            "close_sum": F.zeroifnull(F.sum(to_ticks(F.col("close"))).over(so_far)),
             "close_count": F.count("close").over(so_far),
             "volume_sum": F.zeroifnull(F.sum(F.col("volume").cast("decimal(19,0)")).over(so_far)),
             "volume_count": F.count("volume").over(so_far),
         }
     ).withColumn("log_return", log_return(F.col("close"), F.col("prev_close")))
 
-    def totals(name: str, length: int) -> list[Column]:
-        running_totals = (F.col(f"{name}_sum"), F.col(f"{name}_count"))
-        return [total - F.lag(total, length, 0).over(series) for total in running_totals]
-
-    recent = series.rowsBetween(1 - frames.volatility, Window.currentRow)
-    return running.select(
-        *bars.columns,
-        "prev_close",
-        "log_return",
-        F.stddev_samp("log_return").over(recent).alias("volatility_30"),
-        mean_price(*totals("close", frames.short)).alias("sma_20"),
-        mean_price(*totals("close", frames.long)).alias("sma_50"),
-        quotient(*totals("volume", frames.short)).alias("volume_ma_20"),
-    ).withColumn("trend", trend())
+    def in_frame(running_total: str, length: int) -> Column:
+        return F.col(running_total) - F.lag(running_total, length, 0).over(series)
 
-
-def trend() -> Column:
-    """Bullish if the unrounded short mean is above the long one; bearish also on ties and nulls."""
-    return F.when(F.col("sma_20") > F.col("sma_50"), BULLISH).otherwise(BEARISH)
+    framed = running.withColumns(
+        {
+            "volatility_30": F.stddev_samp("log_return").over(recent),
+            "short_sum": in_frame("close_sum", frames.short),
+            "short_count": in_frame("close_count", frames.short),
+            "long_sum": in_frame("close_sum", frames.long),
+            "long_count": in_frame("close_count", frames.long),
+            "volume_ma_20": quotient(
+                in_frame("volume_sum", frames.short), in_frame("volume_count", frames.short)
+            ),
+        }
+    )
+    return _with_averages(framed).select(*bars.columns, "prev_close", *MEASURE_VALUES)
 
 
 def rounded(*names: str) -> list[Column]:
     """The named measures in their storage types."""
-    return [F.col(name).cast(MEASURE_VALUES[name]) for name in names]
+    return [to_rate(F.col(name)).alias(name) if name in _RATES else F.col(name) for name in names]
 
 
 def daily_measures(daily_bars: DataFrame, frames: Frames = STANDARD_FRAMES) -> DataFrame:
@@ -105,33 +105,33 @@ def minute_measures(quotes: DataFrame, frames: Frames = STANDARD_FRAMES) -> Data
 
 
 def latest_measures(bars: DataFrame, time: str, frames: Frames = STANDARD_FRAMES) -> DataFrame:
-    """Each symbol's last bar with its unrounded means, volatility and trend.
+    """Each symbol's last bar with its means, its trend and its unrounded volatility.
 
     Only the bars inside the last frames are shuffled.
     """
     recent = top_per_key(
         bars.select("symbol", time, "close"), ["symbol"], [F.desc(time)], frames.span, "age"
     )
-    previous = F.lead("close").over(Window.partitionBy("symbol").orderBy(F.desc(time)))
+    close = F.col("close")
+    previous = F.lead(close).over(Window.partitionBy("symbol").orderBy(F.desc(time)))
 
     def last(name: str, length: int) -> Column:
         return F.when(F.col("age") <= length, F.col(name))
 
-    def mean_close(length: int) -> Column:
-        return mean_price(F.sum(last("close", length)), F.count(last("close", length)))
-
-    return (
-        recent.withColumn("log_return", log_return(F.col("close"), previous))
+    framed = (
+        recent.withColumns({"log_return": log_return(close, previous), "ticks": to_ticks(close)})
         .groupBy("symbol")
         .agg(
             F.max(time).alias(time),
             F.max(last("close", 1)).alias("close"),
-            mean_close(frames.short).alias("sma_20"),
-            mean_close(frames.long).alias("sma_50"),
+            F.sum(last("ticks", frames.short)).alias("short_sum"),
+            F.count(last("ticks", frames.short)).alias("short_count"),
+            F.sum(last("ticks", frames.long)).alias("long_sum"),
+            F.count(last("ticks", frames.long)).alias("long_count"),
             F.stddev_samp(last("log_return", frames.volatility)).alias("volatility_30"),
         )
-        .withColumn("trend", trend())
     )
+    return _with_averages(framed)
 
 
 def measure_changes(
@@ -167,3 +167,19 @@ def daily_returns(daily_bars: DataFrame) -> DataFrame:
         .withColumn("prev_close", F.lag("close").over(daily_series()))
         .withColumn("log_return", log_return(F.col("close"), F.col("prev_close")))
     )
+
+
+def _with_averages(framed: DataFrame) -> DataFrame:
+    """Turn the sums and counts of the short and long frames into their means and the trend.
+
+    The trend compares the exact fractions, before rounding. Ties and empty frames are bearish.
+    """
+    totals = ("short_sum", "short_count", "long_sum", "long_count")
+    short_sum, short_count, long_sum, long_count = map(F.col, totals)
+    rising = short_sum * long_count > long_sum * short_count
+    averages = {
+        "sma_20": mean_price(short_sum, short_count),
+        "sma_50": mean_price(long_sum, long_count),
+        "trend": F.when(rising, BULLISH).otherwise(BEARISH),
+    }
+    return framed.withColumns(averages).drop(*totals)

@@ -21,6 +21,7 @@ from tickerloom.schemas import MESSAGE_ID, OHLCV, PRICE, PRICES, QUOTES
 from tickerloom.sources.topics import log_order
 
 PAYLOAD_KEYS = ("symbol", "timestamp", *OHLCV)
+FORMAT_FAULTS = ("malformed", "bad_timestamp", "bad_number")
 
 # The layout that producers write: the keys in order, texts without escapes, and numbers that fit.
 _PLAIN_TEXT = r'"([^"\\\x00-\x1f]*+)"'
@@ -74,27 +75,33 @@ def decode(messages: DataFrame) -> DataFrame:
     return _with_values(messages, "double").select(*MESSAGE_ID, *shown, *OHLCV)
 
 
-def screen_quotes(messages: DataFrame, assets: DataFrame) -> DataFrame:
-    """Every message as a quote in UTC and storage types, with the ``reason`` that refuses it.
-
-    Only refused messages keep their ``payload``.
-    """
+def screen_format(messages: DataFrame) -> DataFrame:
+    """Every message as a quote in UTC and storage types, with a ``reason`` if it is ill-formed."""
     rows = _with_values(messages, PRICE).withColumns(
-        {
-            "symbol": F.upper("symbol"),
-            "ts": parse_iso_time(F.col("timestamp")),
-            "unfit": F.greatest(*(F.isnull(name) & has_value(_sent(name)) for name in OHLCV)),
-        }
+        {"symbol": F.upper("symbol"), "ts": parse_iso_time(F.col("timestamp"))}
     )
     rows = with_reason(
-        with_membership(rows, "known", assets.select("symbol")),
+        rows,
         malformed=~F.col("readable"),
-        unknown_symbol=~F.col("known"),
         bad_timestamp=F.isnull("ts"),
-        bad_number=F.col("unfit"),
+        bad_number=F.greatest(*(F.isnull(name) & has_value(_sent(name)) for name in OHLCV)),
+    )
+    return rows.select(*MESSAGE_ID, "logged_at", "symbol", "ts", *OHLCV, "reason", "payload")
+
+
+def screen_quotes(messages: DataFrame, assets: DataFrame) -> DataFrame:
+    """Like :func:`screen_format`, but a readable message must first of all name an asset.
+
+    Only refused messages keep their ``payload``.
+    """
+    rows = with_membership(screen_format(messages), "known", assets.select("symbol"))
+    fault = F.col("reason")
+    reason = F.when(F.col("known") | (fault == "malformed"), fault).otherwise("unknown_symbol")
+    return (
+        rows.withColumn("reason", reason)
+        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        .drop("known")
     )
-    payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
-    return rows.select(*MESSAGE_ID, "logged_at", "symbol", "ts", *OHLCV, "reason", payload)
 
 
 def as_versions(accepted_quotes: DataFrame) -> DataFrame:
@@ -128,8 +135,8 @@ def combine_versions(versions: DataFrame) -> DataFrame:
 def _with_values(messages: DataFrame, price_type: str) -> DataFrame:
     """Add the payload's values where they have the right type, and whether it is ``readable``.
 
-    Nearly all messages have the usual layout, which one pattern reads three times as fast as the
-    JSON parser does. Only the others are parsed, into ``object``.
+    Nearly all messages have the usual layout, which one pattern reads much faster than a strict
+    JSON parse does. Only the others are parsed, into ``object``.
     """
     groups = '"'.join(f"${number}" for number, _ in enumerate(PAYLOAD_KEYS, 1))
     # Any other text matches the second branch, which leaves every group empty.

@@ -46,8 +46,9 @@ def distinct_articles(accepted_articles: DataFrame, days: int = 3) -> DataFrame:
         .rangeBetween(1 - days, Window.currentRow)
     )
     log_date = F.col("logged_at").cast("date").alias("log_date")
+    link = F.xxhash64("link").alias("link")
     return (
-        accepted_articles.select(*MESSAGE_ID, "categorie", log_date, F.xxhash64("link").alias("link"))
+        accepted_articles.select(*MESSAGE_ID, "categorie", log_date, link)
         .distinct()
         .groupBy("categorie", "log_date")
         .agg(

@@ -56,9 +56,8 @@ def outdated_links(news: DataFrame, keywords: DataFrame) -> DataFrame:
 def link_changes(outdated: DataFrame) -> DataFrame:
     """One row per symbol that relinking adds to an article or removes from it."""
     fresh, stored = F.col("symboles_associes"), distinct_elements(F.col("stored"))
-    differences = F.create_map(
-        F.lit("added"), F.array_except(fresh, stored), F.lit("removed"), F.array_except(stored, fresh)
-    )
+    added, removed = F.array_except(fresh, stored), F.array_except(stored, fresh)
+    differences = F.create_map(F.lit("added"), added, F.lit("removed"), removed)
     lists = outdated.select("link", F.explode(differences).alias("change", "symbols"))
     return lists.select("link", F.explode("symbols").alias("symbol"), "change")
 

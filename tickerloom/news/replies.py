@@ -12,7 +12,8 @@ IMPACT_SYNONYMS = {"up": UP, "down": DOWN, "neutral": NEUTRAL}
 # From the first opening brace to the last closing one, unless they enclose only white space.
 _OBJECT_SPAN = r"(?s)\A[^{]*+(\{(?!\s*\}).*\})"
 
-_ROUNDS_PER_ROW = 4096
+# An article that fails very often has its report lines made by several tasks, this many each.
+_TRIES_PER_ROW = 4096
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -76,12 +77,10 @@ def retry_report(outcomes: DataFrame, backlog: int) -> DataFrame:
     Articles are first counted by their number of tries. So few different numbers are possible,
     at most the square root of twice the replies, that their running sums fit in one task.
     """
-    by_tries = Window.partitionBy("whole").orderBy("tries")
-    from_here = by_tries.orderBy(F.desc("tries"))
+    by_tries, from_here = Window.orderBy("tries"), Window.orderBy(F.desc("tries"))
     stretches = (
         outcomes.groupBy("tries")
         .agg(F.count("*").alias("articles"), F.count_if("enriched").alias("successes"))
-        .withColumn("whole", F.isnotnull("tries"))
         .withColumns(
             {
                 "since": F.lag("tries", 1, 0).over(by_tries) + 1,
@@ -90,10 +89,11 @@ def retry_report(outcomes: DataFrame, backlog: int) -> DataFrame:
             }
         )
     )
-    until = F.least("tries", F.col("since") + _ROUNDS_PER_ROW - 1)
+    starts = F.sequence("since", "tries", F.lit(_TRIES_PER_ROW))
+    until = F.least("tries", F.col("since") + _TRIES_PER_ROW - 1)
     enriched = F.when(F.col("round_no") == F.col("tries"), F.col("successes")).otherwise(0)
     return (
-        stretches.withColumn("since", F.explode(F.sequence("since", "tries", F.lit(_ROUNDS_PER_ROW))))
+        stretches.withColumn("since", F.explode(starts))
         .repartition("since")
         .withColumn("round_no", F.explode(F.sequence("since", until)))
         .select(

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import simple_return
 from tickerloom.functions.text import or_empty
 from tickerloom.functions.times import minutes
+from tickerloom.market.measures import daily_returns, daily_series
 from tickerloom.news.articles import enriched, linked_symbols, per_symbol
 from tickerloom.operators.cooccurrence import memberships, page_rank, partner_counts, repeated_pairs
 from tickerloom.operators.series import as_of_join
-from tickerloom.schemas import DOWN, NEUTRAL, UP
+from tickerloom.schemas import DOWN, IMPACTS, NEUTRAL, UP
+from tickerloom.session import materialize
 
 _IMPACT = "metadata.impact_attendu"
 
@@ -105,6 +107,55 @@ def hit_rates(news: DataFrame, daily_bars: DataFrame, within_days: int = 7) -> D
     )
 
 
+def event_study(
+    news: DataFrame, daily_bars: DataFrame, reach: int = 3, within_days: int = 7
+) -> DataFrame:
+    """Mean returns over the market's on the trading days around articles, per expected impact.
+
+    Day 0 is the symbol's first return from the article's date on, at most ``within_days`` later.
+    Moves on the days before it show that the news was already known. The market's return is the
+    plain mean over all symbols.
+    """
+    returns = materialize(
+        daily_returns(daily_bars)
+        .select("symbol", "trade_date", "log_return")
+        .dropna()
+        .withColumn("day_no", F.row_number().over(daily_series()))
+    )
+    market = returns.groupBy("trade_date").agg(F.avg("log_return").alias("market_return"))
+    calls = (
+        per_symbol(news.where(F.col(_IMPACT).isin(*IMPACTS)))
+        .groupBy("symbol", F.col("ingested_at").cast("date").alias("trade_date"), _IMPACT)
+        .agg(F.count("*").alias("articles"))
+    )
+    # Going back in time, a date's return is met just before its calls, which have no number.
+    backwards = (
+        Window.partitionBy("symbol")
+        .orderBy(F.desc("trade_date"), F.isnull("day_no"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    trading_day = F.when(F.isnotnull("day_no"), F.struct("trade_date", "day_no"))
+    around = (
+        returns.unionByName(calls, allowMissingColumns=True)
+        .withColumn("day_zero", F.last(trading_day, ignorenulls=True).over(backwards))
+        .where(F.isnull("day_no"))
+        .where(F.datediff("day_zero.trade_date", "trade_date") <= within_days)
+        .withColumn("day_offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn("day_no", F.col("day_zero.day_no") + F.col("day_offset"))
+        .select("symbol", "day_no", "day_offset", "impact_attendu", "articles")
+    )
+    excess = F.col("log_return") - F.col("market_return")
+    return (
+        around.join(returns, ["symbol", "day_no"])
+        .join(market, "trade_date")
+        .groupBy("impact_attendu", "day_offset")
+        .agg(
+            F.sum("articles").alias("calls"),
+            (F.sum(F.col("articles") * excess) / F.sum("articles")).alias("mean_excess_return"),
+        )
+    )
+
+
 def co_mentions(news: DataFrame) -> DataFrame:
     """The pairs of symbols that share at least two articles, with the share of theirs they do."""
     members = memberships(news, linked_symbols(), "ingested_at")

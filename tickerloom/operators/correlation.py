@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import top_per_key
+from tickerloom.session import shuffle_partitions
 
 TILE_SERIES = 512
 
@@ -46,7 +47,7 @@ def best_partners(
         )
 
     schema = "id string, partner string, overlap bigint, millionths bigint"
-    candidates = _tile_pairs(series, group, tile).applyInArrow(best_in_tiles, schema)
+    candidates = tile_pairs(series, group, tile).applyInArrow(best_in_tiles, schema)
     ranked = top_per_key(candidates, ["id"], [F.desc("millionths"), "partner"], count)
     correlation = (F.col("millionths").cast("decimal(7,0)") / _UNIT).cast("decimal(7,6)")
     return ranked.withColumn("correlation", correlation).drop("millionths")
@@ -67,18 +68,22 @@ def spanning_ties(
         members = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"id": ids.take(members), "partner": ids.take(roots[members])})
 
-    return _tile_pairs(series, group, tile).applyInArrow(ties_in_tiles, "id string, partner string")
+    return tile_pairs(series, group, tile).applyInArrow(ties_in_tiles, "id string, partner string")
 
 
-def _tile_pairs(series: DataFrame, group: Sequence[str], tile: int) -> GroupedData:
+def tile_pairs(series: DataFrame, group: Sequence[str], tile: int = TILE_SERIES) -> GroupedData:
+    """The series, copied to and grouped by each pair of tiles ``low <= high`` they take part in."""
     tiles = series.groupBy(*group).agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    pair = [*group, "low", "high"]
     return (
         series.join(tiles, list(group))
         .withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .select(*group, "low", "high", "tile", "id", "points")
-        .groupBy(*group, "low", "high")
+        .select(*pair, "tile", "id", "points")
+        # Left alone, Spark keeps the join's partitions and with them a whole group in one task.
+        .repartition(shuffle_partitions(series.sparkSession), *pair)
+        .groupBy(*pair)
     )
 
 

@@ -37,7 +37,7 @@ def nearest_neighbours(
     ``similarity`` is the true cosine and ``position`` its rank. About ``recall`` of the true
     nearest neighbours are found.
     """
-    # Copies of a vector are interchangeable: one searches for all, and a few are enough to be found.
+    # Copies of a vector are interchangeable: one searches for all, and only a few need be found.
     wanted = count + 1
     points = materialize(points)
     residents = materialize(top_per_key(points, ["vector"], ["id"], wanted, "copy"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import quotient
 from tickerloom.operators.ordering import with_position
+from tickerloom.session import shuffle_partitions
 
 BLOCK_ROWS_SETTING = "spark.tickerloom.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
@@ -127,7 +128,7 @@ def _split_by_size(
         .count()
         .where(F.col("count") > fraction * _block_rows(rows))
         .orderBy(F.desc("count"))
-        .limit(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .limit(shuffle_partitions(spark))
         .toArrow()
     )
     if largest.num_rows == 0:

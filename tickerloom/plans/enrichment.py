@@ -12,7 +12,6 @@ from tickerloom.news.models import recorded_model
 from tickerloom.news.prompts import build_prompts
 from tickerloom.news.replies import parse_replies
 from tickerloom.schemas import ASSETS, MODEL_REPLIES, NEWS, UNIVERSE
-from tickerloom.session import spread
 from tickerloom.sources.warehouse import Warehouse, read_datasets
 
 
@@ -31,14 +30,14 @@ def news_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model here is the small one learned from the enriched articles, which needs no weights.
     """
-    target = Warehouse(spark, data_dir).sandbox(NEWS)
-    learned = ReplyModel.fit(spread(target.read(NEWS)))
-    return jobs.ask_model(target, learned.as_model()).select("link", "reply")
+    data = Warehouse(spark, data_dir)
+    learned = ReplyModel.fit(data.read_spread(NEWS))
+    return jobs.ask_model(data.sandbox(NEWS), learned.as_model()).select("link", "reply")
 
 
 def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reply's normalised labels and mentions, or that it is unusable."""
-    return parse_replies(spread(*read_datasets(spark, data_dir, MODEL_REPLIES))).select(
+    return parse_replies(Warehouse(spark, data_dir).read_spread(MODEL_REPLIES)).select(
         "reply_id",
         "link",
         "usable",
@@ -70,7 +69,7 @@ def news_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the backlog shrinks as pending articles are tried again with their further replies."""
     data = Warehouse(spark, data_dir)
-    return jobs.retry_enrichment(data.sandbox(NEWS), spread(data.read(MODEL_REPLIES)))
+    return jobs.retry_enrichment(data.sandbox(NEWS), data.read_spread(MODEL_REPLIES))
 
 
 def enrichment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

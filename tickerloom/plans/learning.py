@@ -9,8 +9,8 @@ from tickerloom.learning.risk_groups import group_by_risk
 from tickerloom.learning.themes import discover_themes
 from tickerloom.learning.volatility import backtest
 from tickerloom.schemas import DAILY_BARS, NEWS
-from tickerloom.session import scratch_folder, spread
-from tickerloom.sources.warehouse import read_datasets
+from tickerloom.session import scratch_folder
+from tickerloom.sources.warehouse import Warehouse, read_datasets
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def asset_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's forecast volatility for the last four weeks, beside what it turned out to be."""
+    """Each symbol's forecast volatility for the last four weeks, beside the actual one."""
     path = _model_path(spark, "volatility")
     forecasts, errors = backtest(*read_datasets(spark, data_dir, DAILY_BARS), path)
     logger.info("Mean absolute errors: %s", errors)
@@ -41,12 +41,12 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's theme among those that recur in the news, with the theme's leading words."""
-    news = spread(*read_datasets(spark, data_dir, NEWS))
+    news = Warehouse(spark, data_dir).read_spread(NEWS)
     return discover_themes(news, _model_path(spark, "themes"))
 
 
 def _classify(spark: SparkSession, data_dir: str, target: labels.Target) -> DataFrame:
-    news = spread(*read_datasets(spark, data_dir, NEWS))
+    news = Warehouse(spark, data_dir).read_spread(NEWS)
     labelled, accuracy = labels.train_and_label(news, target, _model_path(spark, target.field))
     logger.info("Test accuracy for %s: %s", target.field, accuracy)
     return labelled

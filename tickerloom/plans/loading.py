@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs import loads, publishing
+from tickerloom.jobs.cycle import run_cycle
 from tickerloom.jobs.rebuild import rebuild_market_tables
 from tickerloom.market import bars
 from tickerloom.market.integrity import holdings, stacked
@@ -21,7 +22,6 @@ from tickerloom.schemas import (
     FEED_ROUTES,
     MEASURES,
     NEWS,
-    NEWS_MESSAGES,
     QUOTE_MESSAGES,
     QUOTES,
     UNIVERSE,
@@ -30,11 +30,9 @@ from tickerloom.schemas import (
     ddl,
     strings,
 )
-from tickerloom.session import side_by_side, spread
-from tickerloom.sources.files import read_files
+from tickerloom.session import side_by_side
 from tickerloom.sources.topics import FolderTopics
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming.cycle import run_cycle
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +50,7 @@ def daily_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history after three months of fetched bars have been merged into it."""
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, DAILY_BARS)
-    loads.backfill_history(target, spread(data.read(VENDOR_BARS)), data.read(UNIVERSE))
+    loads.backfill_history(target, data.read_spread(VENDOR_BARS), data.read(UNIVERSE))
     return target.read(DAILY_BARS)
 
 
@@ -82,7 +80,7 @@ def measures_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
     side_by_side(
         spark,
         lambda: target.table(MEASURES).replace(daily_measures(data.read(DAILY_BARS))),
-        lambda: loads.backfill_history(target, spread(data.read(VENDOR_BARS)), data.read(UNIVERSE)),
+        lambda: loads.backfill_history(target, data.read_spread(VENDOR_BARS), data.read(UNIVERSE)),
     )
     return loads.refresh_measures(target, data.read(VENDOR_BARS))
 
@@ -107,7 +105,7 @@ def quote_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that refill a quote topic from the stored quotes."""
     data = Warehouse(spark, data_dir)
     topic = FolderTopics(data.sandbox().path("topics"))
-    return publishing.replay_quotes(topic, spread(data.read(QUOTES)))
+    return publishing.replay_quotes(topic, data.read_spread(QUOTES))
 
 
 def news_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +113,8 @@ def news_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Warehouse(spark, data_dir)
     target = data.sandbox()
     topics = FolderTopics(target.path("topics"))
-    publishing.publish_news(target, topics, spread(data.read(FEED_FETCHES)), data.read(FEED_ROUTES))
-    return read_files(spark, NEWS_MESSAGES, topics.path).select(
+    publishing.publish_news(target, topics, data.read_spread(FEED_FETCHES), data.read(FEED_ROUTES))
+    return topics.read(spark).select(
         F.col("partition_id").alias("fetch_id"),
         F.col("msg_offset").cast("int").alias("entry_no"),
         "topic",
@@ -126,14 +124,15 @@ def news_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and new rows per quoted symbol and news category after one turn of the ingestion loop."""
+    """Total and new rows per quoted symbol and news category after one ingestion cycle."""
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, QUOTES, NEWS)
     logger.info("Cycle: %s", run_cycle(data, target))
 
     def rows_of(dataset: Dataset, item: str) -> DataFrame:
         before = data.read(dataset).select(*dataset.key)
-        return with_membership(target.read(dataset), "stored", before).withColumn("item", F.col(item))
+        after = target.read(dataset).withColumn("item", F.col(item))
+        return with_membership(after, "stored", before)
 
     tables = {QUOTES.name: rows_of(QUOTES, "symbol"), NEWS.name: rows_of(NEWS, "categorie")}
     return (
@@ -148,5 +147,5 @@ def ingestion_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable_bars(data: Warehouse, interval: str) -> DataFrame:
-    landed = bars.of_interval(spread(data.read(VENDOR_BARS)), interval)
+    landed = bars.of_interval(data.read_spread(VENDOR_BARS), interval)
     return accepted(bars.screen_bars(landed, data.read(UNIVERSE), data.read(ASSETS)))

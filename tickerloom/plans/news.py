@@ -6,8 +6,7 @@ from tickerloom.news import flow, signals
 from tickerloom.news.articles import screen_articles
 from tickerloom.operators.screening import accepted
 from tickerloom.schemas import DAILY_BARS, NEWS, NEWS_MESSAGES, QUOTES
-from tickerloom.session import spread
-from tickerloom.sources.warehouse import read_datasets
+from tickerloom.sources.warehouse import Warehouse, read_datasets
 
 
 def asset_news_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +24,11 @@ def impact_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.hit_rates(*read_datasets(spark, data_dir, NEWS, DAILY_BARS))
 
 
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns over the market's from three trading days before articles to three days after."""
+    return signals.event_study(*read_datasets(spark, data_dir, NEWS, DAILY_BARS))
+
+
 def asset_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of symbols that articles repeatedly name together."""
     return signals.co_mentions(*read_datasets(spark, data_dir, NEWS))
@@ -37,12 +41,12 @@ def co_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each source's articles were when they were ingested."""
-    return flow.publication_delays(spread(*read_datasets(spark, data_dir, NEWS)))
+    return flow.publication_delays(Warehouse(spark, data_dir).read_spread(NEWS))
 
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different articles the news messages carry, per day and over three days."""
-    messages = spread(*read_datasets(spark, data_dir, NEWS_MESSAGES))
+    messages = Warehouse(spark, data_dir).read_spread(NEWS_MESSAGES)
     return flow.distinct_articles(accepted(screen_articles(messages)))
 
 

@@ -28,6 +28,11 @@ def quote_change_since_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return intraday.change_since_close(*read_datasets(spark, data_dir, QUOTES, DAILY_BARS))
 
 
+def stray_quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely bad ticks: prices over 1.2 times away from both the previous and the next close."""
+    return intraday.stray_prices(*read_datasets(spark, data_dir, QUOTES))
+
+
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tails and middle of one-minute returns per asset type and day, for risk limits."""
     return intraday.return_quantiles(*read_datasets(spark, data_dir, QUOTES, ASSETS))
@@ -68,6 +73,11 @@ def volatility_by_asset_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_section.volatility_by_type(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often losses broke the 99% limit that the rolling volatility sets, by type and month."""
+    return cross_section.risk_limit_breaches(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many assets rose, fell and were bullish per exchange and day."""
     return cross_section.breadth(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))

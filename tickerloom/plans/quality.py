@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.jobs import maintenance
 from tickerloom.jobs.loads import validate_bars
-from tickerloom.jobs.quarantine import BAR_REJECTS, PROFILE_REJECTS, QUOTE_REJECTS, refusals
 from tickerloom.market import bars, integrity
 from tickerloom.market.assets import attribute_changes, screen_profiles
 from tickerloom.market.quotes import screen_quotes
 from tickerloom.news import feeds
-from tickerloom.news.articles import per_symbol
+from tickerloom.news.articles import per_symbol, screen_articles
 from tickerloom.operators.offsets import audit_offsets
 from tickerloom.operators.screening import accepted
 from tickerloom.schemas import (
@@ -27,24 +26,48 @@ from tickerloom.schemas import (
     UNIVERSE,
     VENDOR_BARS,
 )
-from tickerloom.session import spread
+from tickerloom.sources.quarantine import (
+    BAR_REJECTS,
+    FETCH_REJECTS,
+    NEWS_REJECTS,
+    PROFILE_REJECTS,
+    QUOTE_REJECTS,
+    refusals,
+    set_aside,
+)
 from tickerloom.sources.warehouse import Warehouse
 
 
-def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of quote messages, each with its payload and the first rule it breaks."""
+def quote_rejects(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """The quarantine of quote messages, each with its payload and the first rule it breaks.
+
+    With ``fail_fast`` the first refused message raises an error instead.
+    """
     data = Warehouse(spark, data_dir)
     quarantine = data.sandbox().table(QUOTE_REJECTS)
-    screened = screen_quotes(spread(data.read(QUOTE_MESSAGES)), data.read(ASSETS))
-    quarantine.upsert(refusals(screened, QUOTE_REJECTS))
+    screened = screen_quotes(data.read_spread(QUOTE_MESSAGES), data.read(ASSETS))
+    set_aside(screened, quarantine, fail_fast)
     return quarantine.read()
 
 
+def news_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news messages that name no article, each with its payload and the rule it breaks."""
+    messages = Warehouse(spark, data_dir).read_spread(NEWS_MESSAGES)
+    return refusals(screen_articles(messages), NEWS_REJECTS)
+
+
+def feed_fetch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that nothing is published from: ill-formed, no feed, or without a route."""
+    data = Warehouse(spark, data_dir)
+    screened = feeds.screen_fetches(data.read_spread(FEED_FETCHES), data.read(FEED_ROUTES))
+    return refusals(screened, FETCH_REJECTS)
+
+
 def vendor_bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed bars that the tables could not take, each with the first rule it breaks."""
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS)
-    validate_bars(target, spread(data.read(VENDOR_BARS)), data.read(UNIVERSE))
+    validate_bars(target, data.read_spread(VENDOR_BARS), data.read(UNIVERSE))
     return target.table(BAR_REJECTS).read()
 
 
@@ -76,7 +99,7 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that landed more than once, and whether their values agree."""
-    return bars.duplicate_keys(spread(Warehouse(spark, data_dir).read(VENDOR_BARS)))
+    return bars.duplicate_keys(Warehouse(spark, data_dir).read_spread(VENDOR_BARS))
 
 
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +108,14 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.restatements(data.read(VENDOR_BARS), data.read(DAILY_BARS))
 
 
+def rescaled_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bars that a split or dividend left on the old scale, with prices on the new."""
+    data = Warehouse(spark, data_dir)
+    landed = bars.of_interval(data.read_spread(VENDOR_BARS), bars.DAILY)
+    usable = accepted(bars.screen_bars(landed, data.read(UNIVERSE), data.read(ASSETS)))
+    return bars.rescaled_history(usable, data.read(DAILY_BARS))
+
+
 def bar_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored minute and daily bars with missing or contradictory values, per symbol and rule."""
     data = Warehouse(spark, data_dir)
@@ -117,19 +148,19 @@ def feed_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches, failures and entries for each configured feed."""
     data = Warehouse(spark, data_dir)
     routes = data.read(FEED_ROUTES)
-    routed = spread(data.read(FEED_FETCHES)).join(routes, "feed_url", "left_semi")
+    routed = data.read_spread(FEED_FETCHES).join(routes, "feed_url", "left_semi")
     return feeds.counts_per_feed(feeds.screen_fetches(routed, routes), routes)
 
 
 def feed_article_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article that a fetched feed ever showed, including those that were never sent."""
     data = Warehouse(spark, data_dir)
-    fetches = spread(data.read(FEED_FETCHES))
+    fetches = data.read_spread(FEED_FETCHES)
     return feeds.archive(feeds.screen_fetches(fetches, data.read(FEED_ROUTES)))
 
 
 def symbol_rename_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol with its former name and its rows, once the requested renames are carried out."""
+    """Every symbol with its former name and its rows, after the requested renames."""
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, *filter(data.has, maintenance.FACTS))
     renames = maintenance.rename_symbols(target, data.read(UNIVERSE))

@@ -16,7 +16,7 @@ from tickerloom.schemas import (
     Dataset,
 )
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming import monitoring, prices
+from tickerloom.streaming import monitoring, prices, summaries
 from tickerloom.streaming.enrichment import STREAMED_ENRICHMENT, enrich_from_streams
 from tickerloom.streaming.inspection import record_decoded_quotes
 from tickerloom.streaming.news import NEWS_VOLUME, consume_news, track_news_volume
@@ -39,7 +39,18 @@ def quote_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's latest streamed price."""
-    return _drain_quotes(spark, data_dir, prices.LIVE_OVERVIEW)
+    data = Warehouse(spark, data_dir)
+    target = data.sandbox(ASSETS)
+    summaries.track_overview(target, data.stream(QUOTE_MESSAGES))
+    return target.read(summaries.LIVE_OVERVIEW)
+
+
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, format faults and the newest bar on the quote topic, per quarter of an hour."""
+    data = Warehouse(spark, data_dir)
+    target = data.sandbox()
+    summaries.track_topic_health(target, data.stream(QUOTE_MESSAGES))
+    return target.read(summaries.TOPIC_HEALTH)
 
 
 def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.market import views as market
+from tickerloom.market.measures import daily_measures
 from tickerloom.news import views as news
-from tickerloom.schemas import ASSETS, DAILY_BARS, DOWN, NEWS, QUOTES, UP
+from tickerloom.schemas import ASSETS, DAILY_BARS, DOWN, MEASURES, NEWS, QUOTES, UP
 from tickerloom.sources.warehouse import Warehouse
 
 SAVED_SELECTIONS = {
@@ -44,6 +45,16 @@ def symbol_price_series(spark: SparkSession, data_dir: str, symbol: str | None =
     return market.price_series(data.read(DAILY_BARS), chosen)
 
 
+def symbol_measure_series(
+    spark: SparkSession, data_dir: str, symbol: str | None = None
+) -> DataFrame:
+    """The lines drawn over one symbol's prices: stored measures, or else those of its bars."""
+    data = Warehouse(spark, data_dir)
+    chosen = market.default_symbol(data.read(ASSETS)) if symbol is None else symbol
+    measures = data.read(MEASURES) if data.has(MEASURES) else daily_measures(data.read(DAILY_BARS))
+    return market.measure_series(measures, chosen)
+
+
 def news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched articles, flattened for display."""
     return news.feed(Warehouse(spark, data_dir).read(NEWS))

@@ -69,10 +69,11 @@ UNIVERSE = Dataset(
     "universe",
     {**strings("symbol", "asset_group"), "aliases": "array<string>", "rename_to": "string"},
 )
-FEED_ROUTES = Dataset("feed_routes", strings("feed_url", "topic"))
+FEED_ROUTES = Dataset("feed_routes", strings("feed_url", "topic"), key=("feed_url",))
 ASSET_PROFILES = Dataset(
     "asset_profiles",
     {"profile_id": "bigint", "symbol": "string", "fetched_at": TIME, "info": "string"},
+    key=("profile_id",),
 )
 VENDOR_BARS = Dataset(
     "vendor_bars",
@@ -83,19 +84,25 @@ VENDOR_BARS = Dataset(
         "bar_time": "string",
         **dict.fromkeys(OHLCV, "double"),
     },
+    key=("bar_id",),
 )
 FEED_FETCHES = Dataset(
     "feed_fetches",
     {"fetch_id": "bigint", "feed_url": "string", "fetched_at": TIME, "body": "string"},
+    key=("fetch_id",),
 )
 MODEL_REPLIES = Dataset(
     "model_replies",
     {"reply_id": "bigint", "link": "string", "replied_at": TIME, "reply": "string"},
+    key=("reply_id",),
 )
+# A message may be delivered twice; rows with the same key are then exact copies.
 QUOTE_MESSAGES = Dataset(
-    "quote_messages", {**MESSAGE_ID, "logged_at": TIME, **strings("msg_key", "payload")}
+    "quote_messages",
+    {**MESSAGE_ID, "logged_at": TIME, **strings("msg_key", "payload")},
+    key=tuple(MESSAGE_ID),
 )
-NEWS_MESSAGES = Dataset("news_messages", QUOTE_MESSAGES.columns)
+NEWS_MESSAGES = Dataset("news_messages", QUOTE_MESSAGES.columns, QUOTE_MESSAGES.key)
 
 ASSETS = Dataset(
     "assets", {**strings("symbol", *ASSET_ATTRIBUTES), "updated_at": TIME}, key=("symbol",)

@@ -20,12 +20,16 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress so well that a megabyte of them keeps a core busy with windows for a second.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A cached batch lives for seconds; compressing it would cost as much as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # These take effect only when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream that never stops would otherwise fill the shared folder with its checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams run the same few hundred plans in every batch; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -88,10 +92,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly row work, if it has too few splits for them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

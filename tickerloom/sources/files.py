@@ -11,7 +11,13 @@ from tickerloom.sources.folders import Folder
 FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "multiLine": "true",
+    },
 }
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
@@ -33,6 +39,7 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of a file or folder as a stream, including files that land later."""
+    landed = read_files(spark, dataset, path, file_format)
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only.
         parent, separator, name = path.rpartition("/")
@@ -42,7 +49,16 @@ def stream_files(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.load(path, file_format, ddl(dataset.columns))
+    return spread(reader.load(path, file_format, ddl(dataset.columns)), dataset, landed)
+
+
+def spread(rows: DataFrame, dataset: Dataset, landed: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores if the ``landed`` files behind them have too few splits.
+
+    Parsing a row costs far more than moving it. A large input has splits enough and is not moved.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *dataset.key) if landed.rdd.getNumPartitions() < cores else rows
 
 
 def universe_from_groups(

@@ -45,6 +45,15 @@ def refusals(screened: DataFrame, rejects: Dataset) -> DataFrame:
     return rows.select(*rejects.columns).distinct()
 
 
+def set_aside(screened: DataFrame, rejects: Table, fail_fast: bool = False) -> None:
+    """Write the refused rows to their table or, with ``fail_fast``, raise the first as an error."""
+    refused = refusals(screened, rejects.dataset)
+    if not fail_fast:
+        rejects.upsert(refused)
+    elif first := refused.orderBy(*rejects.dataset.key).first():
+        raise RejectedRowError(f"A row was refused: {first}")
+
+
 def sift(
     screened: DataFrame,
     rejects: Table,
@@ -59,11 +68,10 @@ def sift(
     with cached(screened) as rows:
         total, refused = rows.agg(F.count("*"), F.count("reason")).first()
         if refused and fail_fast:
-            first = refusals(rows, rejects.dataset).orderBy(*rejects.dataset.key).first()
-            raise RejectedRowError(f"{refused} of {total} rows were refused; the first is {first}")
+            set_aside(rows, rejects, fail_fast)
         side_by_side(
             rows.sparkSession,
-            lambda: rejects.upsert(refusals(rows, rejects.dataset)) if refused else None,
+            lambda: set_aside(rows, rejects) if refused else None,
             lambda: load(accepted(rows)) if refused < total else None,
         )
     return Counter(accepted=total - refused, rejected=refused)

@@ -87,7 +87,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, first=0)
+        self._write(self._gathered_by_day(rows), first=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, in which no key may come twice."""
@@ -102,10 +102,17 @@ class Table:
         """Remove ``old_keys`` and upsert ``rows``, which have other keys, in a single write."""
         self.upsert(self._conform(rows).union(self._tombstones(old_keys)))
 
-    def patch(self, changes: DataFrame) -> None:
-        """Set the columns of ``changes`` on the stored rows with their keys; never insert."""
-        patched = [name for name in changes.columns if name not in self._key]
-        self.upsert(self.read_all_columns().drop(*patched).join(changes, self._key))
+    def patch(self, changes: DataFrame, skip_nulls: bool = False) -> None:
+        """Set the columns of ``changes`` on the stored rows with their keys; never insert.
+
+        With ``skip_nulls``, a null in ``changes`` leaves the stored value as it is.
+        """
+        names = [name for name in changes.columns if name not in self._key]
+        new = changes.select(*self._key, F.struct(*names).alias("_new"))
+        values = {name: F.col("_new")[name] for name in names}
+        if skip_nulls:
+            values = {name: F.coalesce(value, name) for name, value in values.items()}
+        self.upsert(self.read_all_columns().join(new, self._key).withColumns(values))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None
@@ -114,7 +121,8 @@ class Table:
         versions = self._conform(updates).select(*self._columns)
         if self.exists():
             keys = versions.select(*self._key).distinct()
-            versions = versions.unionByName(self.read_all_columns(days).join(keys, self._key, "semi"))
+            stored = self.read_all_columns(days).join(keys, self._key, "left_semi")
+            versions = versions.unionByName(stored)
         self.upsert(combine(versions))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -192,6 +200,13 @@ class Table:
     def _tombstones(self, keys: DataFrame) -> DataFrame:
         return self._conform(keys.select(*self._key, F.lit(True).alias(_DELETED)))
 
+    def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together, splitting large days, so that a rewrite makes few files.
+
+        An upsert spans few days and does without this shuffle.
+        """
+        return self._conform(rows).hint("rebalance", _DAY) if self._layout else rows
+
     def _write(self, rows: DataFrame, first: int | None) -> None:
         number = max((folder.last for folder in self._folders()), default=0) + 1
         path = f"{self.path}/{number if first is None else first:08d}-{number:08d}"
@@ -199,8 +214,7 @@ class Table:
         if first == 0:
             rows = rows.where(F.isnull(_DELETED))
         if self._layout:
-            # Rebalancing gathers each day's rows and splits the days that are large.
-            rows = rows.hint("rebalance", _DAY).sortWithinPartitions(_DAY, *self._key)
+            rows = rows.sortWithinPartitions(_DAY, *self._key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=list(self._layout))
 
@@ -215,7 +229,7 @@ class Table:
         sizes = [Folder(self.spark, layer.path).size() for layer in layers]
         start = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), None)
         if start is not None:
-            self._write(self._newest(layers[start:]), layers[start].first)
+            self._write(self._gathered_by_day(self._newest(layers[start:])), layers[start].first)
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

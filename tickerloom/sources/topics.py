@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.schemas import MESSAGE_ID, QUOTE_MESSAGES
-from tickerloom.sources.files import stream_files
+from tickerloom.sources.files import read_files, stream_files
 from tickerloom.sources.folders import Folder
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+MESSAGES_PER_BATCH = 1_000_000_000
+
 _EPOCH_WALL_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _EPOCH_INSTANT = "TIMESTAMP_LTZ '1970-01-01 00:00:00Z'"
 
@@ -51,11 +54,20 @@ class FolderTopics:
         messages.select(*typed).write.mode("append").parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """Stream the folder's files; a topic that nothing was sent to yet is empty."""
+        """Stream the folder's files."""
+        path = self._existing_path(spark)
+        return stream_files(spark, QUOTE_MESSAGES, path, files_per_batch=self.files_per_batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages sent so far."""
+        return read_files(spark, QUOTE_MESSAGES, self._existing_path(spark))
+
+    def _existing_path(self, spark: SparkSession) -> str:
+        """A topic that nothing was sent to yet is an empty folder."""
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.create()
-        return stream_files(spark, QUOTE_MESSAGES, self.path, files_per_batch=self.files_per_batch)
+        return self.path
 
 
 @dataclass(frozen=True)
@@ -76,6 +88,9 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(self.names),
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": MESSAGES_PER_BATCH,
+            # Lets Spark split the offset range of a busy partition among several tasks.
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import Dataset
 from tickerloom.session import prepare, scratch_folder
-from tickerloom.sources.files import FORMAT_OPTIONS, read_files, stream_files
+from tickerloom.sources.files import FORMAT_OPTIONS, read_files, spread, stream_files
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.tables import Table
 
@@ -18,7 +18,9 @@ class Warehouse:
     They are never changed; a table of the same name has them as its base rows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bases: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, bases: Mapping[str, DataFrame] | None = None
+    ):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
         self._bases = bases or {}
@@ -45,6 +47,11 @@ class Warehouse:
             raise FileNotFoundError(f"There is no dataset {dataset.name} in {self.root}")
         return table.read()
 
+    def read_spread(self, dataset: Dataset) -> DataFrame:
+        """Like :meth:`read`, for rows that are costly to parse: even a few files use all cores."""
+        rows, files = self.read(dataset), self._plain_files(dataset)
+        return spread(rows, dataset, read_files(self.spark, dataset, *files)) if files else rows
+
     def stream(self, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
         """A landed input as a stream, from its first file on."""
         files = self._plain_files(dataset)

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.quarantine import NEWS_REJECTS, sift
 from tickerloom.news.articles import pending, screen_articles
 from tickerloom.news.linking import keywords_of, with_symbols
 from tickerloom.news.replies import parse_replies, tries_until_usable
 from tickerloom.operators.screening import accepted
 from tickerloom.schemas import ASSETS, NEWS, TIME, Dataset, strings
 from tickerloom.session import cached, materialize, side_by_side
+from tickerloom.sources.quarantine import NEWS_REJECTS, sift
 from tickerloom.sources.topics import log_order
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.news import store_articles
@@ -88,7 +88,8 @@ def _enrich(warehouse: Warehouse, links: DataFrame, keywords: DataFrame) -> None
     winners = materialize(
         settled.withColumnRenamed("last_reply_id", "reply_id").join(replies, ["link", "reply_id"])
     )
-    linked = with_symbols(winners, ["link"], keywords).withColumnRenamed("replied_at", "enriched_at")
+    stamped = winners.withColumnRenamed("replied_at", "enriched_at")
+    linked = with_symbols(stamped, ["link"], keywords)
     with cached(linked):
         own.upsert(linked.select("*", "metadata.*", (F.col("tries") - 1).alias("failed_before")))
         news.patch(

@@ -9,8 +9,7 @@ from tickerloom.sources.warehouse import Warehouse
 
 def record_decoded_quotes(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Decode the backlog into files, each message exactly once, and return all decoded so far."""
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    decoded = decode(messages.repartition(cores))
+    decoded = decode(messages)
     path = warehouse.path("decoded_quotes")
     decoded.writeStream.format("parquet").trigger(availableNow=True).start(
         path, checkpointLocation=warehouse.path("checkpoints", "decoded_quotes")
@@ -19,9 +18,11 @@ def record_decoded_quotes(warehouse: Warehouse, messages: DataFrame) -> DataFram
 
 
 def print_decoded_quotes(messages: DataFrame, rows_per_batch: int = 20) -> None:
-    """Print the first rows of each batch of the whole backlog, with cells at full length."""
-    decode(messages).writeStream.format("console").trigger(availableNow=True).start(
-        truncate=False,
-        numRows=rows_per_batch,
-        checkpointLocation=scratch_folder(messages.sparkSession, "console"),
+    """Print the first rows of each batch of the whole backlog, with cells at full length.
+
+    Spark's console sink would gather each whole batch in one place just to show a few of its rows.
+    """
+    writer = decode(messages).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: batch.show(rows_per_batch, truncate=False)).start(
+        checkpointLocation=scratch_folder(messages.sparkSession, "inspection")
     ).awaitTermination()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import minutes, seconds_between
+from tickerloom.market.intraday import quote_date
 from tickerloom.operators.series import over_series
 from tickerloom.schemas import MESSAGE_ID, OHLCV, QUOTES, TIME, Dataset, ddl
 from tickerloom.streaming.quotes import STORED_QUOTES, QuoteBatch, QuoteTable
@@ -61,10 +62,10 @@ def _update_sessions(batch: QuoteBatch) -> None:
     Messages carry whole seconds, which bounds the quotes of a day. A late quote can merge two
     sessions, so those that no longer exist are removed.
     """
-    points = batch.of_touched_days(QUOTES).withColumns(
+    points = batch.of_touched_periods(QUOTES, quote_date()).withColumns(
         {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "bars": F.lit(1)}
     )
-    batch.warehouse.table(_DAY_STRETCHES).upsert(
+    batch.target(_DAY_STRETCHES).upsert(
         _join_stretches(points, *_SYMBOL_DAY)
         .groupBy(*_SYMBOL_DAY)
         .agg(F.collect_list(F.struct(*_STRETCH)).alias("stretches"))
@@ -74,7 +75,7 @@ def _update_sessions(batch: QuoteBatch) -> None:
     sessions = _join_stretches(stretches, "symbol").withColumn(
         "gap_seconds", seconds_between(previous_end, F.col("first_ts"))
     )
-    batch.warehouse.table(_SESSIONS).replace_groups(batch.symbols(), sessions)
+    batch.target(_SESSIONS).replace_groups(batch.symbols(), sessions)
 
 
 def _update_corrections(batch: QuoteBatch) -> None:
@@ -83,12 +84,12 @@ def _update_corrections(batch: QuoteBatch) -> None:
     def with_previous(rows: DataFrame, versions: WindowSpec) -> DataFrame:
         return rows.withColumn("previous", F.lag(F.struct(*OHLCV)).over(versions))
 
-    batch.warehouse.table(_ARRIVALS).upsert(batch.quotes.select(*_ARRIVALS.columns).distinct())
-    order = ["logged_at", *MESSAGE_ID]
+    batch.target(_ARRIVALS).upsert(batch.quotes.select(*_ARRIVALS.columns).distinct())
+    arrivals = batch.of_touched_periods(_ARRIVALS, quote_date())
     first, same = F.isnull("previous"), F.struct(*OHLCV) == F.col("previous")
     late = F.col("logged_at") > F.col("ts") + minutes(LATE_AFTER_MINUTES)
-    batch.warehouse.table(_DAY_COUNTS).upsert(
-        over_series(batch.of_touched_days(_ARRIVALS), QUOTES.key, order, 1, with_previous)
+    batch.target(_DAY_COUNTS).upsert(
+        over_series(arrivals, QUOTES.key, ["logged_at", *MESSAGE_ID], 1, with_previous)
         .groupBy(*_SYMBOL_DAY)
         .agg(
             F.count("*").alias("messages"),
@@ -100,7 +101,7 @@ def _update_corrections(batch: QuoteBatch) -> None:
     )
     days = batch.of_touched_symbols(_DAY_COUNTS).groupBy("symbol")
     totals = days.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    batch.warehouse.table(_CORRECTIONS).upsert(totals)
+    batch.target(_CORRECTIONS).upsert(totals)
 
 
 QUOTE_SESSIONS = QuoteTable(_SESSIONS, _update_sessions, built_from=(STORED_QUOTES,))

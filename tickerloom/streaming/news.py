@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import floor_time, minutes
-from tickerloom.jobs.quarantine import NEWS_REJECTS, sift
 from tickerloom.news.articles import as_versions, combine_versions, screen_articles
 from tickerloom.operators.screening import accepted
 from tickerloom.schemas import MESSAGE_ID, NEWS, TIME, Dataset, strings
 from tickerloom.session import cached
+from tickerloom.sources.quarantine import NEWS_REJECTS, sift
 from tickerloom.sources.topics import log_order
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import days_of, run_stream
@@ -95,7 +95,8 @@ def _update_volume(warehouse: Warehouse, sightings: DataFrame) -> None:
     moments = sightings.select("categorie", "logged_at").union(
         overtaken.select("categorie", "known_first")
     )
-    with cached(_windows(moments, _slot("logged_at")).select(*NEWS_VOLUME.key).distinct()) as touched:
+    touched = _windows(moments, _slot("logged_at")).select(*NEWS_VOLUME.key).distinct()
+    with cached(touched):
         start = F.col("window_start")
         edges = touched.select(F.explode(F.array(start, start + minutes(WINDOW_MINUTES - 1))))
         slots = (

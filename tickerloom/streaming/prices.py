@@ -1,17 +1,17 @@
-"""Price tables that follow the quote stream: latest prices, longer bars, measures and alerts."""
+"""Price tables that follow the quote stream: longer bars, measures and alerts."""
 
 from decimal import Decimal
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import floor_time
-from tickerloom.market.intraday import bar_aggregates, with_previous_close
+from tickerloom.market.intraday import bar_aggregates, previous_closes, quote_date
 from tickerloom.market.measures import STANDARD_FRAMES, latest_measures
-from tickerloom.operators.keyed import earliest_per_key, latest_per_key
+from tickerloom.operators.keyed import earliest_per_key
 from tickerloom.schemas import (
     ARRIVAL,
-    ASSETS,
     DAILY_BARS,
     DOWN,
     OHLCV,
@@ -20,20 +20,14 @@ from tickerloom.schemas import (
     TIME,
     UP,
     Dataset,
-    strings,
 )
+from tickerloom.session import cached
 from tickerloom.sources.topics import log_order
 from tickerloom.streaming.quotes import STORED_QUOTES, QuoteBatch, QuoteTable
 
 BAR_MINUTES = 5
 ALERT_MOVE = Decimal("0.05")
 
-_OVERVIEW = Dataset(
-    "live_overview",
-    {**strings("symbol", "name", "type"), "ts": TIME, "close": PRICE, "logged_at": TIME},
-    key=("symbol",),
-    bookkeeping={"arrival": ARRIVAL},
-)
 _FIVE_MINUTE_BARS = Dataset(
     "five_minute_bars",
     {"symbol": "string", "bar_start": TIME, **OHLCV, "volume": "decimal(38,0)", "bars": "bigint"},
@@ -77,24 +71,11 @@ _ALERTS = Dataset(
 )
 
 
-def _update_overview(batch: QuoteBatch) -> None:
-    """Keep each asset's newest bar: a correction of it shows, and a late older bar does not."""
-    labels = batch.warehouse.read(ASSETS).select("symbol", "name", "type")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        winners = latest_per_key(rows.drop("name", "type"), ["symbol"], ["ts", "arrival"])
-        return winners.join(labels, "symbol")
-
-    batch.warehouse.table(_OVERVIEW).merge(batch.quotes.withColumn("arrival", log_order()), newest)
-
-
 def _update_bars(batch: QuoteBatch) -> None:
     """Build the touched bars again from the winning quotes, so replaced values leave no trace."""
     start = floor_time(F.col("ts"), BAR_MINUTES).alias("bar_start")
-    touched = batch.quotes.select("symbol", start).distinct()
-    quotes = batch.warehouse.table(QUOTES).read(batch.days).withColumn("bar_start", start)
-    bars = quotes.join(touched, touched.columns, "left_semi").groupBy(*touched.columns)
-    batch.warehouse.table(_FIVE_MINUTE_BARS).upsert(bars.agg(*bar_aggregates()))
+    bars = batch.of_touched_periods(QUOTES, start).groupBy(*_FIVE_MINUTE_BARS.key)
+    batch.target(_FIVE_MINUTE_BARS).upsert(bars.agg(*bar_aggregates()))
 
 
 def _update_measures(batch: QuoteBatch) -> None:
@@ -104,8 +85,8 @@ def _update_measures(batch: QuoteBatch) -> None:
     """
     span = STANDARD_FRAMES.span
     age = F.row_number().over(Window.partitionBy(*_DAY_TAILS.key).orderBy(F.desc("ts")))
-    batch.warehouse.table(_DAY_TAILS).upsert(
-        batch.of_touched_days(QUOTES)
+    batch.target(_DAY_TAILS).upsert(
+        batch.of_touched_periods(QUOTES, quote_date())
         .withColumn("recent", F.when(age <= span, F.struct("ts", "close")))
         .groupBy(*_DAY_TAILS.key)
         .agg(F.count("*").alias("bars"), F.collect_list("recent").alias("tail"))
@@ -118,7 +99,7 @@ def _update_measures(batch: QuoteBatch) -> None:
         .select("symbol", F.inline("tail"))
     )
     totals = days.groupBy("symbol").agg(F.sum("bars").alias("bars"))
-    batch.warehouse.table(_MEASURES).upsert(latest_measures(closes, "ts").join(totals, "symbol"))
+    batch.target(_MEASURES).upsert(latest_measures(closes, "ts").join(totals, "symbol"))
 
 
 def _update_alerts(batch: QuoteBatch) -> None:
@@ -127,16 +108,19 @@ def _update_alerts(batch: QuoteBatch) -> None:
     direction = F.when(close >= previous * (1 + ALERT_MOVE), UP).when(
         close <= previous * (1 - ALERT_MOVE), DOWN
     )
-    firing = (
-        with_previous_close(batch.quotes.where(close > 0), batch.of_touched_symbols(DAILY_BARS))
-        .withColumns({"direction": direction, "arrival": log_order()})
-        .where(F.isnotnull("direction"))
-    )
-    alerts = batch.warehouse.table(_ALERTS)
-    alerts.merge(firing, lambda rows: earliest_per_key(rows, _ALERTS.key, ["arrival"]))
+    priced = batch.quotes.where(close > 0).select("*", quote_date())
+    with cached(previous_closes(priced, batch.of_touched_symbols(DAILY_BARS))) as closes:
+        # Counting also tells Spark their size, so that it need not shuffle the quotes to them.
+        if closes.count():
+            firing = (
+                priced.join(closes, ["symbol", "quote_date"])
+                .withColumns({"direction": direction, "arrival": log_order()})
+                .where(F.isnotnull("direction"))
+            )
+            first = partial(earliest_per_key, keys=_ALERTS.key, order=["arrival"])
+            batch.target(_ALERTS).merge(firing, first)
 
 
-LIVE_OVERVIEW = QuoteTable(_OVERVIEW, _update_overview)
 FIVE_MINUTE_BARS = QuoteTable(_FIVE_MINUTE_BARS, _update_bars, built_from=(STORED_QUOTES,))
 LIVE_MEASURES = QuoteTable(_MEASURES, _update_measures, built_from=(STORED_QUOTES,))
 PRICE_ALERTS = QuoteTable(_ALERTS, _update_alerts)

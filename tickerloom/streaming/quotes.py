@@ -2,17 +2,17 @@
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.jobs.quarantine import QUOTE_REJECTS, sift
-from tickerloom.market.intraday import quote_date
 from tickerloom.market.quotes import as_versions, combine_versions, screen_quotes
 from tickerloom.schemas import ASSETS, QUOTES, Dataset
+from tickerloom.sources.quarantine import QUOTE_REJECTS, sift
+from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.runner import days_of, run_stream
 
@@ -23,6 +23,7 @@ class QuoteBatch:
 
     warehouse: Warehouse
     quotes: DataFrame
+    _started: set[str] = field(default_factory=set)
 
     @cached_property
     def days(self) -> list[date]:
@@ -33,15 +34,33 @@ class QuoteBatch:
         """The batch's different symbols."""
         return self.quotes.select("symbol").distinct()
 
-    def of_touched_days(self, dataset: Dataset) -> DataFrame:
-        """A table's rows for each symbol and ``quote_date`` that occurs in the batch."""
-        touched = self.quotes.select("symbol", quote_date()).distinct()
-        rows = self.warehouse.table(dataset).read(self.days).withColumn("quote_date", quote_date())
-        return rows.join(touched, touched.columns, "left_semi")
+    def target(self, dataset: Dataset) -> Table:
+        """A table that the batch is about to write.
+
+        If that write starts the table, all its rows are touched ones and need no picking out.
+        """
+        table = self.warehouse.table(dataset)
+        if not table.exists():
+            self._started.add(dataset.name)
+        return table
 
     def of_touched_symbols(self, dataset: Dataset) -> DataFrame:
         """A table's rows for each symbol that occurs in the batch."""
-        return self.warehouse.read(dataset).join(self.symbols(), "symbol", "left_semi")
+        rows = self.warehouse.read(dataset)
+        if dataset.name in self._started:
+            return rows
+        return rows.join(self.symbols(), "symbol", "left_semi")
+
+    def of_touched_periods(self, dataset: Dataset, period: Column) -> DataFrame:
+        """A table's rows, with their ``period`` of time, for each symbol and period of the batch.
+
+        A period must lie within one day.
+        """
+        table = self.warehouse.table(dataset)
+        if dataset.name in self._started:
+            return table.read().select("*", period)
+        touched = self.quotes.select("symbol", period).distinct()
+        return table.read(self.days).select("*", period).join(touched, touched.columns, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -55,7 +74,7 @@ class QuoteTable:
 
 def store_quotes(batch: QuoteBatch, dataset: Dataset = QUOTES) -> None:
     """Upsert the batch by symbol and time; the version that arrived last wins."""
-    table = batch.warehouse.table(dataset)
+    table = batch.target(dataset)
     table.merge(as_versions(batch.quotes), combine_versions, batch.days if table.exists() else None)
 
 

@@ -30,7 +30,9 @@ NEWS_REACTIONS = Dataset(
     },
     key=("reply_id", "symbol"),
 )
-_CALLS = Dataset("news_calls", {**_CALL, "replied_at": TIME}, NEWS_REACTIONS.key, day_of="replied_at")
+_CALLS = Dataset(
+    "news_calls", {**_CALL, "replied_at": TIME}, NEWS_REACTIONS.key, day_of="replied_at"
+)
 _QUOTES = replace(QUOTES, name="reaction_quotes")
 
 _HOUR = 60
@@ -133,7 +135,8 @@ def _revise(warehouse: Warehouse, touched: DataFrame) -> int:
     # Quotes fall on whole seconds, so calls within one second share their hour.
     second = F.col("replied_at").cast("string").substr(1, 19).cast(TIME)
     calls = warehouse.table(_CALLS).read(days).withColumn("hour", _hour(F.col("replied_at")))
-    with cached(calls.join(touched, touched.columns, "left_semi").withColumn("ts", second)) as calls:
+    calls = calls.join(touched, touched.columns, "left_semi").withColumn("ts", second)
+    with cached(calls):
         summaries = following_hour(
             calls.select("symbol", "ts").distinct(), warehouse.table(_QUOTES).read(days + next_days)
         )

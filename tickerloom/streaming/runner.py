@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.session import spread
+from tickerloom.schemas import Dataset
+from tickerloom.session import cached
 from tickerloom.sources.warehouse import Warehouse
 
 REFRESH_SECONDS = 60
@@ -24,10 +25,12 @@ def run_stream(
 
     Without ``every_seconds`` the backlog is drained and the call returns; with it, the call lasts
     until the query is stopped. The checkpoint lies in the warehouse, so a later run under the same
-    name reads only what is new.
+    name reads only what is new. Of an aggregated stream, a batch holds the groups that changed.
     """
     totals: Counter = Counter()
-    writer = stream.writeStream.foreachBatch(lambda batch, _: totals.update(handle(spread(batch))))
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        lambda batch, _: totals.update(handle(batch))
+    )
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
@@ -40,6 +43,29 @@ def run_stream(
     return totals
 
 
+def upsert_stream(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    aggregates: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    every_seconds: int | None = None,
+) -> Counter:
+    """Keep a table equal to a streaming aggregation, passing changed groups through ``finish``."""
+    table = warehouse.table(dataset)
+
+    def handle(changed: DataFrame) -> Counter:
+        # State is committed only for partitions that are read to their end, as a count does.
+        with cached(changed):
+            count = changed.count()
+            if count:
+                table.upsert(finish(changed))
+        return Counter(changed=count)
+
+    counts = run_stream(warehouse, dataset.name, aggregates, handle, every_seconds)
+    table.create()
+    return counts
+
+
 def run_two_streams(
     warehouse: Warehouse,
     name: str,

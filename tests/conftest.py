@@ -14,14 +14,13 @@ from tickerloom.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         # The clocks of this zone jump within the test data, which exposes any reliance on it.

@@ -1,6 +1,8 @@
 """Moving rows between dictionaries, Parquet files and DataFrames, and comparing them."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
@@ -76,6 +78,12 @@ def rows_of(result):
     return [row.asDict(recursive=True) for row in result.collect()]
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, with equal column order and a tolerance for doubles only."""
     actual, expected = (sorted(rows, key=_sort_key) for rows in (actual, expected))

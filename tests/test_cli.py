@@ -8,8 +8,10 @@ import pytest
 from tests.support import plain_market, plain_news
 from tests.support.data import assert_same_rows, read_folder, rows_of
 from tickerloom import schemas
-from tickerloom.cli import TABLES, main
+from tickerloom.cli import main
+from tickerloom.cli.tables import TABLES
 from tickerloom.jobs.maintenance import IntegrityError
+from tickerloom.plans.catalog import all_plans
 from tickerloom.sources.warehouse import Warehouse
 
 
@@ -91,6 +93,13 @@ def test_a_warehouse_is_built_from_nothing_and_kept_in_order(spark, run, result_
     assert counted == [{"n": expected["O'Q"]["measure_rows"]}]
 
 
+def test_the_help_describes_every_query(capfd):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capfd.readouterr().out
+    assert all(plan.__doc__.splitlines()[0] in shown for plan in all_plans().values())
+
+
 def test_verification_fails_on_orphans(filled, run):
     with pytest.raises(IntegrityError, match="GHOST"):
         run("verify")
@@ -123,6 +132,20 @@ def test_enrichment_keeps_to_its_limit(filled, result_of, model):
     assert sum(row["count"] for row in outcomes) == 7
 
 
+@pytest.mark.parametrize("kind", ["impact", "themes", "risk-groups"])
+def test_a_saved_model_scores_as_it_did_in_training(filled, result_of, tmp_path, kind):
+    trained = result_of("train", kind, tmp_path / "model")
+    scored = result_of("score", kind, tmp_path / "model")
+    assert_same_rows(scored, [plain_market.pick(row, *scored[0]) for row in trained])
+
+
+def test_a_saved_forecaster_looks_past_the_last_bar(filled, run, result_of, data, tmp_path):
+    run("train", "volatility", tmp_path / "model")
+    scored = result_of("score", "volatility", tmp_path / "model")
+    last_day = max(plain_market.present(data.daily_bars, "trade_date"))
+    assert scored and all(row["as_of"] == last_day and row["forecast"] >= 0 for row in scored)
+
+
 def test_news_are_filtered_by_the_chosen_labels(filled, result_of, data):
     shown = result_of("news", "--impacts", "hausse", "baisse")
     impacts = {a["link"]: (a["metadata"] or {}).get("impact_attendu") for a in data.news}

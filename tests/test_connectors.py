@@ -19,6 +19,7 @@ from tickerloom.sources.topics import from_kafka_records, to_kafka_records
 @pytest.fixture
 def database(spark, tmp_path):
     """The URL of a Derby database in the session's own memory, and a way to run statements."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     connection = spark._jvm.java.sql.DriverManager.getConnection(url)
     yield url, connection.createStatement().execute
@@ -59,7 +60,7 @@ def test_measures_are_rebuilt_in_a_database_that_keeps_its_keys(spark, odd_dir,
     measures = DatabaseTable(url, MEASURES.name)
     assert measures.read(spark, MEASURES, "trade_date").isEmpty()
     bars = read_folder(odd_dir).daily_bars
-    DatabaseTable(url, DAILY_BARS.name).replace(frame(spark, DAILY_BARS, bars))
+    main(["export", DAILY_BARS.name, "--warehouse", odd_dir, "--jdbc-url", url])
     for _ in range(2):
         main(["rebuild-measures", "--warehouse", odd_dir, "--jdbc-url", url])
     stored = measures.read(spark, MEASURES, "trade_date", connections=4)

@@ -3,10 +3,12 @@
 import json
 import random
 import statistics
+import sys
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -20,6 +22,7 @@ from tickerloom.learning import labels, volatility
 from tickerloom.learning.reply_model import ReplyModel
 from tickerloom.learning.risk_groups import RiskGroups, group_by_risk
 from tickerloom.learning.themes import discover_themes
+from tickerloom.news.models import load_chat_model
 from tickerloom.news.prompts import build_prompts
 from tickerloom.plans.enrichment import news_model_inference
 from tickerloom.plans.learning import news_theme_discovery, volatility_forecast
@@ -175,3 +178,15 @@ def test_generated_labels_beat_guessing_on_held_out_articles(spark, sample_dir):
         assert right >= max(Counter(truth).values()) + 0.15 * len(truth)
     for whole, cut in zip(replies, model.generate(*prompts, 4)):
         assert whole.startswith(cut) and len(cut) < len(whole)
+
+
+def test_a_chat_model_is_asked_greedily_for_a_bounded_reply(monkeypatch):
+    # A made-up stand-in for the model library, with made-up chat turns.
+    chat = Mock(return_value=[[{"generated_text": "{}"}]])
+    monkeypatch.setitem(sys.modules, "transformers", Mock(**{"pipeline.return_value": chat}))
+    assert load_chat_model("some-model")(["role"], ["article"], 220) == ["{}"]
+    (dialogues,), settings = chat.call_args
+    assert dialogues == [
+        [{"role": "system", "content": "role"}, {"role": "user", "content": "article"}]
+    ]
+    assert (settings["do_sample"], settings["max_new_tokens"]) == (False, 220)

@@ -1,5 +1,6 @@
 """Stream consumers reach the same tables whatever the batches, restarts, stops and replays."""
 
+import json
 import random
 import threading
 import time
@@ -102,6 +103,19 @@ def test_stored_quotes_keep_their_first_sighting_over_many_batches(warehouse, da
     check(warehouse, QUOTES, plain_market.quote_stream_upsert(data))
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_block_the_stream(warehouse, data):
+    stamps = ("0001-01-01T00:00:00+01:00", "1582-10-10T12:00:00Z", "9999-12-31T23:59:00-05:00")
+    for close in (1, 2):
+        payloads = (json.dumps({"symbol": "AAA", "timestamp": x, "close": close}) for x in stamps)
+        messages = [quote(10 * close + n, 0) | {"payload": x} for n, x in enumerate(payloads)]
+        land(warehouse, QUOTE_MESSAGES, messages)
+        consume_quotes(warehouse, warehouse.stream(QUOTE_MESSAGES), [prices.FIVE_MINUTE_BARS])
+    for dataset, minute in ((QUOTES, 59), (prices.FIVE_MINUTE_BARS.dataset, 55)):
+        expected = ("0000-12-31 23:00:00", "1582-10-10 12:00:00", f"+10000-01-01 04:{minute}:00")
+        stored = warehouse.read(dataset).selectExpr(f"string({dataset.day_of})", "close")
+        assert sorted(stored.collect()) == sorted((time, 2) for time in expected)
+
+
 def test_fail_fast_stops_before_anything_is_stored(warehouse, data):
     land(warehouse, QUOTE_MESSAGES, [quote(1, 0), quote(2, 1, close='"n/a"')])
     with pytest.raises(Exception, match="msg_offset=2, reason='bad_number'"):

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.data import frame, land
+from tests.support.data import frame, land, physical_plan
+from tickerloom.operators import keyed
 from tickerloom.schemas import TIME, Dataset
 from tickerloom.sources.tables import MAX_LAYERS
 
@@ -54,6 +55,20 @@ def test_random_writes_match_a_dictionary_while_folders_are_folded(spark, wareho
     assert content(table) == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_touched_rows_are_current_and_broadcast_only_below_the_limit(
+    spark, warehouse, monkeypatch, no_broadcasts, broadcast_limit
+):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_DIGESTS", broadcast_limit)
+    land(warehouse, COUNTS, [{"name": name, "n": 0} for name in ("old", "new", "gone", "other")])
+    table = warehouse.table(COUNTS)
+    table.upsert(counts(spark, new=1, gone=1))
+    table.delete(counts(spark, gone=0))
+    touched = table.read_touched(counts(spark, old=9, new=9, gone=9, unknown=9))
+    assert sorted((row.name, row.n) for row in touched.collect()) == [("new", 1), ("old", 0)]
+    assert ("BroadcastHashJoin" in physical_plan(touched)) == bool(broadcast_limit)
+
+
 def test_a_missing_table_is_created_with_its_declared_types(warehouse):
     with pytest.raises(FileNotFoundError):
         warehouse.read(TICKS)

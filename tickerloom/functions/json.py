@@ -5,16 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.evaluation import evaluated_once
 from tickerloom.schemas import ddl
 
 _END = "#end-of-text"
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value``, shielded from being copied into every later filter that refers to it."""
-    return F.explode(F.array(value))
-
-
 def with_json_object(
     rows: DataFrame, name: str, text: Column, keys: Iterable[str], allow_nan: bool = True
 ) -> DataFrame:
@@ -41,12 +37,12 @@ def has_value(value: Column) -> Column:
 
 def is_string(value: Column) -> Column:
     """Whether a JSON value is a string; null if it is absent."""
-    return F.schema_of_variant(value) == "STRING"
+    return _kind(value) == "STRING"
 
 
 def is_list(value: Column) -> Column:
-    """Whether a JSON value is a list; null if it is absent."""
-    return F.schema_of_variant(value).startswith("ARRAY")
+    """Whether a JSON value is a list."""
+    return value.try_cast("array<binary>").isNotNull()
 
 
 def as_string(value: Column) -> Column:
@@ -56,14 +52,23 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column, kind: str) -> Column:
     """A JSON number in the given type; null for other values and for numbers that do not fit."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))
+    return F.when(~_kind(value).isin("STRING", "BOOLEAN"), value.try_cast(kind))
 
 
 def as_integer(value: Column) -> Column:
     """A JSON number that is written as a 64-bit integer; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(_kind(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def to_json_object(*names: str) -> Column:
     """The named columns as one JSON object, with nulls written out and accents unescaped."""
     return F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+
+
+def _kind(value: Column) -> Column:
+    """The SQL type name of a JSON value, or ``NESTED`` for a list or an object.
+
+    Asking Spark for the full type of a deeply nested value overflows the executor's stack.
+    """
+    is_object = value.try_cast("struct<any binary>").isNotNull()
+    return F.when(is_list(value) | is_object, "NESTED").otherwise(F.schema_of_variant(value))

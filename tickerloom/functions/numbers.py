@@ -46,6 +46,12 @@ def mean_price(total_ticks: Column, count: Column) -> Column:
     return (quotient(2 * total_ticks + half, 2 * count) * _TICK).cast(PRICE)
 
 
+def mean_volume(total: Column, count: Column) -> Column:
+    """The mean of ``count`` volumes from their decimal sum, truncated; null if there are none."""
+    # Dividing decimals is slow, so it is kept for the sums that 64 bits cannot hold.
+    return F.coalesce(quotient(total.try_cast("bigint"), count), quotient(total, count))
+
+
 def log_return(close: Column, previous: Column) -> Column:
     """ln(close / previous); null unless that ratio exists and is positive."""
     return F.log(F.try_divide(close.cast("double"), previous.cast("double")))

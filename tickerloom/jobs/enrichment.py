@@ -36,7 +36,9 @@ def ask_model(warehouse: Warehouse, model: Model, limit: int | None = None) -> D
     key = list(RAW_REPLIES.key)
     due = next_to_enrich(warehouse.read(NEWS), limit)
     unasked = due.join(replies.read(), key, "left_anti")
-    replies.upsert(unasked.select(*key).join(model(build_prompts(unasked)), "link", "left"))
+    # Spark cannot know how long the replies will be, so it must not choose to broadcast them.
+    answers = model(build_prompts(unasked)).hint("merge")
+    replies.upsert(unasked.select(*key).join(answers, "link", "left"))
     return replies.read().join(due, key, "left_semi")
 
 

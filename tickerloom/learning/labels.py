@@ -126,6 +126,11 @@ def train_and_label(news: DataFrame, target: Target, path: str) -> tuple[DataFra
     return scored.drop("terms"), accuracy
 
 
+def label_with_saved(news: DataFrame, path: str, target: Target) -> DataFrame:
+    """Every article's most likely label by the model that was saved at ``path``."""
+    return TextClassifier.load(target, path).predict(news).select("link", "predicted", "confidence")
+
+
 def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms whose articles are spread over the labels least like all articles are."""
     sizes = dict(examples.groupBy("label").count().collect())

@@ -100,3 +100,8 @@ def group_by_risk(daily_bars: DataFrame, path: str) -> DataFrame:
     groups = RiskGroups.fit(profiles)
     groups.save(profiles.sparkSession, path)
     return groups.assign(profiles)
+
+
+def group_with_saved(daily_bars: DataFrame, path: str) -> DataFrame:
+    """Each symbol's profile, and its group among those that were saved at ``path``."""
+    return RiskGroups.load(daily_bars.sparkSession, path).assign(risk_profiles(daily_bars))

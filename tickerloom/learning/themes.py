@@ -3,34 +3,41 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import words
-from tickerloom.session import cached
+from tickerloom.session import materialize
 
-THEMES = 24
+THEMES = 40
 
 _VOCABULARY = 20_000
 _MIN_ARTICLES = 2
 # A word found in more than this share of the articles says nothing about any theme.
 _MAX_SHARE = 0.1
+_MAX_IMBALANCE = 4
 _TERMS_PER_THEME = 6
 
 
 def with_terms(news: DataFrame) -> DataFrame:
-    """Add ``terms``: the words of title and summary that are no French or English stop words.
+    """Add the different words of each text that are no French or English stop words.
 
-    The title counts three times, because it names the subject where the summary adds detail.
+    They are ``title_terms`` and ``summary_terms``. In ``terms`` the title counts twice, because it
+    names the subject where the summary adds detail.
     """
     french, english = map(StopWordsRemover.loadDefaultStopWords, ("french", "english"))
+    long_words = {
+        f"{text}_words": F.filter(F.array_distinct(words(text)), lambda word: F.length(word) > 2)
+        for text in ("title", "summary")
+    }
     remover = StopWordsRemover(
-        inputCol="words", outputCol="terms", stopWords=french + english, locale="en"
+        inputCols=list(long_words),
+        outputCols=["title_terms", "summary_terms"],
+        stopWords=french + english,
+        caseSensitive=True,
     )
-    of_title = F.flatten(F.array_repeat(words("title"), 3))
-    weighted = F.concat(of_title, F.array_distinct(words("summary")))
-    long_enough = F.filter(weighted, lambda word: F.length(word) > 2)
-    return remover.transform(news.withColumn("words", long_enough)).drop("words")
+    terms = F.concat("title_terms", "title_terms", "summary_terms")
+    return remover.transform(news.withColumns(long_words)).withColumn("terms", terms)
 
 
 def discover_themes(news: DataFrame, path: str, themes: int = THEMES) -> DataFrame:
@@ -39,36 +46,62 @@ def discover_themes(news: DataFrame, path: str, themes: int = THEMES) -> DataFra
     ``theme_terms`` are the words that weigh most in the theme. Both it and ``theme_id`` are null
     for an article without any recurring word.
     """
-    articles = with_terms(news).select("link", "terms")
-    with cached(articles):
-        vocabulary = _vocabulary(articles)
-        if not vocabulary:
-            nothing = F.lit(None)
-            return articles.select(
-                "link",
-                nothing.cast("int").alias("theme_id"),
-                nothing.cast("array<string>").alias("theme_terms"),
-            )
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-        rarity = IDF(inputCol="counts", outputCol="weights").fit(counter.transform(articles))
-        stages = [counter, rarity, Normalizer(inputCol="weights", outputCol="features")]
-        has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
-        vectors = PipelineModel(stages).transform(articles).where(has_terms)
-        clusters = KMeans(k=themes, seed=1, maxIter=12, predictionCol="theme").fit(vectors)
+    articles = materialize(with_terms(news).select("link", "title_terms", "summary_terms", "terms"))
+    vocabulary = _vocabulary(articles)
+    if not vocabulary:
+        nothing = F.lit(None)
+        return articles.select(
+            "link",
+            nothing.cast("int").alias("theme_id"),
+            nothing.cast("array<string>").alias("theme_terms"),
+        )
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(counter.transform(articles))
+    stages = [counter, rarity, Normalizer(inputCol="weights", outputCol="features")]
+    vectors = PipelineModel(stages).transform(articles).where(_has_known_terms())
+    clusters = KMeans(k=themes, seed=1, maxIter=12, predictionCol="theme").fit(vectors)
     model = PipelineModel([*stages, clusters])
     model.save(path)
+    return _assign(articles, model)
+
+
+def assign_saved_themes(news: DataFrame, path: str) -> DataFrame:
+    """Each article's theme among those that were saved at ``path``."""
+    return _assign(with_terms(news), PipelineModel.load(path))
+
+
+def _assign(articles: DataFrame, model: PipelineModel) -> DataFrame:
+    vocabulary = model.stages[0].vocabulary
     names = [
         " ".join(vocabulary[i] for i in (-centre).argsort()[:_TERMS_PER_THEME] if centre[i] > 0)
-        for centre in clusters.clusterCenters()
+        for centre in model.stages[-1].clusterCenters()
     ]
-    theme = F.when(has_terms, F.col("theme"))
+    theme = F.when(_has_known_terms(), F.col("theme"))
     terms = F.split(F.get(F.lit(names), theme), " ").alias("theme_terms")
     return model.transform(articles).select("link", theme.alias("theme_id"), terms)
 
 
+def _has_known_terms() -> Column:
+    return F.size(F.unwrap_udt("counts")["indices"]) > 0
+
+
 def _vocabulary(articles: DataFrame) -> list[str]:
-    """The commonest words that recur without being everywhere, up to a fixed number."""
+    """The commonest words that recur without being everywhere, up to a fixed number.
+
+    A subject is named in titles and summaries alike. Words that articles with both texts keep to
+    one of them are headline jargon or boilerplate, and serve only if there are no others.
+    """
     most = max(_MAX_SHARE * articles.count(), 10 * _MIN_ARTICLES)
-    terms = articles.select(F.explode(F.array_distinct("terms")).alias("term"))
-    telling = terms.groupBy("term").count().where(F.col("count").between(_MIN_ARTICLES, most))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(_VOCABULARY)]
+    texts = ("title_terms", "summary_terms")
+    has_both = F.least(*map(F.size, texts)) > 0
+    uses = [F.count_if(has_both & F.array_contains(text, F.col("term"))) for text in texts]
+    balanced = F.greatest(*uses) <= _MAX_IMBALANCE * F.least(*uses)
+    telling = (
+        articles.withColumn("term", F.explode(F.array_distinct("terms")))
+        .groupBy("term")
+        .agg(F.count("*").alias("articles"), balanced.alias("balanced"))
+        .where(F.col("articles").between(_MIN_ARTICLES, most))
+        .orderBy(F.desc("balanced"), F.desc("articles"), "term")
+        .take(_VOCABULARY)
+    )
+    return [row.term for row in telling if row.balanced == telling[0].balanced]

@@ -76,8 +76,7 @@ def backtest(daily_bars: DataFrame, path: str) -> tuple[DataFrame, dict[str, flo
     Also returns the mean absolute errors of forecast and baseline. If the history is too short to
     give any training example, the forecast is the baseline and nothing is saved.
     """
-    last_day = daily_bars.agg(F.max("trade_date")).first()[0] or date.today()
-    cutoff = last_day - timedelta(days=HORIZON_DAYS)
+    cutoff = _last_day(daily_bars) - timedelta(days=HORIZON_DAYS)
     dates = [cutoff - timedelta(days=lag) for lag in (0, *_TRAINING_LAGS)]
     histories = materialize(
         describe_histories(daily_bars, dates).where(F.col("later_returns") >= MIN_LATER_RETURNS)
@@ -97,5 +96,16 @@ def backtest(daily_bars: DataFrame, path: str) -> tuple[DataFrame, dict[str, flo
     return forecasts, forecasts.agg(*errors).first().asDict()
 
 
+def forecast_with_saved(daily_bars: DataFrame, path: str) -> DataFrame:
+    """Forecast the four weeks after the last bar with the model that was saved at ``path``."""
+    histories = describe_histories(daily_bars, [_last_day(daily_bars)])
+    forecasts = with_forecast(histories, LinearRegressionModel.load(path))
+    return forecasts.select("symbol", "as_of", "baseline", "forecast")
+
+
+def _last_day(daily_bars: DataFrame) -> date:
+    return daily_bars.agg(F.max("trade_date")).first()[0] or date.today()
+
+
 def _against_baseline(volatility: Column) -> Column:
     return F.log((volatility + _FLOOR) / (F.col("baseline") + _FLOOR))

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json import evaluated_once
+from tickerloom.functions.evaluation import evaluated_once
 from tickerloom.functions.numbers import finite, to_price, to_volume
 from tickerloom.functions.times import parse_iso_time, written_date
 from tickerloom.market.assets import tracked_symbols

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import log_return, mean_price, quotient, to_rate, to_ticks
+from tickerloom.functions.numbers import log_return, mean_price, mean_volume, to_rate, to_ticks
 from tickerloom.operators.keyed import top_per_key
 from tickerloom.operators.series import over_series
 from tickerloom.schemas import BEARISH, BULLISH, MEASURE_VALUES, MEASURES
@@ -73,11 +73,10 @@ def with_measures(
             "short_count": in_frame("close_count", frames.short),
             "long_sum": in_frame("close_sum", frames.long),
             "long_count": in_frame("close_count", frames.long),
-            "volume_ma_20": quotient(
-                in_frame("volume_sum", frames.short), in_frame("volume_count", frames.short)
-            ),
+            "volume_sum": in_frame("volume_sum", frames.short),
+            "volume_count": in_frame("volume_count", frames.short),
         }
-    )
+    ).withColumn("volume_ma_20", mean_volume(F.col("volume_sum"), F.col("volume_count")))
     return _with_averages(framed).select(*bars.columns, "prev_close", *MEASURE_VALUES)
 
 

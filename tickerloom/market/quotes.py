@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.evaluation import evaluated_once
 from tickerloom.functions.json import (
     as_integer,
     as_number,
     as_string,
-    evaluated_once,
     has_value,
     to_json_object,
     with_json_object,

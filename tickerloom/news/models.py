@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from tickerloom.operators.keyed import earliest_per_key
+from tickerloom.session import shuffle_partitions
 
 MAX_NEW_TOKENS = 220
 
@@ -41,9 +42,11 @@ def generative_model(
 
     def answer(prompts: DataFrame) -> DataFrame:
         reply = predict_batch_udf(make_predictor, return_type=StringType(), batch_size=batch_size)
-        # Generating dwarfs moving the prompts, so they are dealt out evenly to all cores.
-        cores = prompts.sparkSession.sparkContext.defaultParallelism
-        dealt = prompts.repartition(cores, "link")
+        # Generating dwarfs moving the prompts, so they are dealt out evenly, and into enough tasks
+        # that a lost executor takes little finished work with it.
+        spark = prompts.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        dealt = prompts.repartition(tasks, "link")
         return dealt.select("link", reply("system_prompt", "user_prompt").alias("reply"))
 
     return answer

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# So many 8-byte digests make a broadcast of about 100 MB, however long the keys behind them are.
+MAX_BROADCAST_DIGESTS = 2_000_000
+
 
 def top_per_key(
     rows: DataFrame,
@@ -36,3 +39,16 @@ def with_membership(rows: DataFrame, name: str, members: DataFrame) -> DataFrame
     """Add whether each row occurs in ``members``, a table of distinct keys."""
     flagged = rows.join(members.withColumn(name, F.lit(True)), members.columns, "left")
     return flagged.withColumn(name, F.isnotnull(name))
+
+
+def in_groups_of(rows: DataFrame, batch: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
+    """All rows of the groups that occur in ``batch``, which should be cheap to read again.
+
+    Groups are told apart by a 64-bit digest, so very rarely another whole group comes along. If
+    the digests are few enough they are broadcast, and ``rows`` is filtered without any shuffle.
+    """
+    digest = F.xxhash64(*groups)
+    digests = batch.select(digest.alias("_digest")).distinct()
+    if batch.count() <= MAX_BROADCAST_DIGESTS or digests.count() <= MAX_BROADCAST_DIGESTS:
+        digests = F.broadcast(digests)
+    return rows.join(digests, digest == F.col("_digest"), "left_semi")

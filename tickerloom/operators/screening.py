@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json import evaluated_once
+from tickerloom.functions.evaluation import evaluated_once
 
 
 def with_reason(rows: DataFrame, **faults: Column) -> DataFrame:

@@ -19,7 +19,6 @@ def contains_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str
     way, and the cuts of those lengths look up the patterns themselves. The work grows with the
     length of the texts and not with the number of patterns, even if many share a beginning.
     """
-    patterns = patterns.select(pattern).distinct()
     anchors = patterns.groupBy(F.left(pattern, F.lit(_ANCHOR_CHARS)).alias("_anchor")).agg(
         F.collect_set(F.length(pattern)).alias("_lengths")
     )
@@ -36,7 +35,7 @@ def contains_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str
         .withColumn("_length", F.explode("_lengths"))
         .where(length <= room)
         .select("_text_id", piece.substr(start, length).alias(pattern), whole_word.alias("_whole"))
-        .join(patterns, pattern, "left_semi")
+        .join(patterns.select(pattern).distinct(), pattern)
         .groupBy("_text_id", pattern)
         .agg(F.bool_or("_whole").alias("whole_word"))
     )

@@ -16,12 +16,19 @@ from tickerloom.sources.warehouse import Warehouse, read_datasets
 
 
 def enrichment_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next 20 articles to enrich, those with the fewest failed attempts first."""
+    """The next 20 articles to enrich, those with the fewest failed attempts first.
+
+    Decoding is deterministic, so without that order the same failing articles would fill every run.
+    """
     return views.queue(*read_datasets(spark, data_dir, NEWS))
 
 
 def enrichment_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model request for every pending article."""
+    """The model request for every pending article.
+
+    Each holds the label definitions, three worked examples and the whole title and summary, ready
+    for a batch service that runs the model elsewhere.
+    """
     return build_prompts(pending(*read_datasets(spark, data_dir, NEWS)))
 
 
@@ -36,7 +43,11 @@ def news_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw reply's normalised labels and mentions, or that it is unusable."""
+    """Every raw reply's normalised labels and mentions, or that it is unusable.
+
+    Models wrap their answer in prose and slip into English labels, and both are forgiven. Broken
+    JSON is not repaired, because a guess could store a wrong label.
+    """
     return parse_replies(Warehouse(spark, data_dir).read_spread(MODEL_REPLIES)).select(
         "reply_id",
         "link",
@@ -50,7 +61,11 @@ def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of one enrichment run for each pending article, on its first recorded reply."""
+    """The outcome of one enrichment run for each pending article, on its first recorded reply.
+
+    A usable reply gives the article its labels and the symbols of the assets it mentions. Any other
+    outcome counts as a failed attempt and leaves the article pending.
+    """
     data = Warehouse(spark, data_dir)
     model = recorded_model(data.read(MODEL_REPLIES))
     return jobs.enrich_news(data.sandbox(NEWS), model, asset_keywords(spark, data_dir)).select(
@@ -67,40 +82,66 @@ def news_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the backlog shrinks as pending articles are tried again with their further replies."""
+    """How the backlog shrinks as pending articles are tried again with their further replies.
+
+    Row ``round_no`` is about each article's reply of that number, which shows how many retries are
+    worth paying for. Outcomes are stored, but the articles are not patched.
+    """
     data = Warehouse(spark, data_dir)
     return jobs.retry_enrichment(data.sandbox(NEWS), data.read_spread(MODEL_REPLIES))
 
 
 def enrichment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backlog, labels outside the vocabulary and unlinked articles per category and source."""
+    """Backlog, labels outside the vocabulary and unlinked articles per category and source.
+
+    Labels are stored unchecked, so this is where a drifting model or a source it cannot read shows
+    up.
+    """
     return views.quality_by_source(*read_datasets(spark, data_dir, NEWS))
 
 
 def asset_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords by which each asset is recognised, and where each comes from."""
+    """The keywords by which each asset is recognised, and where each comes from.
+
+    They are its name, that name's first word and its hand-written aliases, in lower case. The
+    symbol itself is not one, as short tickers would match almost any text.
+    """
     return linking.keywords_of(*read_datasets(spark, data_dir, ASSETS, UNIVERSE))
 
 
 def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every different mention with the assets it names and the keyword that matched."""
+    """Every different mention with the assets it names and the keyword that matched.
+
+    A mention names an asset if it contains one of the asset's keywords. The longest such keyword is
+    given as the evidence.
+    """
     news = Warehouse(spark, data_dir).read(NEWS)
     return linking.resolved_mentions(news, asset_keywords(spark, data_dir))
 
 
 def unmatched_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions that name no asset, which point to missing aliases or assets."""
+    """The mentions that name no asset, which point to missing aliases or assets.
+
+    ``ticker_of`` is set where the model wrote a bare symbol instead of a name.
+    """
     news, assets = read_datasets(spark, data_dir, NEWS, ASSETS)
     return linking.unresolved_mentions(news, asset_keywords(spark, data_dir), assets)
 
 
 def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords in use, how many assets share each, and how often it matches inside a word."""
+    """The keywords in use, how many assets share each, and how often it matches inside a word.
+
+    Both cause false links: ``eth`` occurs in ``netherlands``, and many banks share a first word.
+    """
     news = Warehouse(spark, data_dir).read(NEWS)
     return linking.doubtful_keywords(news, asset_keywords(spark, data_dir))
 
 
 def news_relink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that enriched articles gain and lose when linked by today's keywords."""
+    """The symbols that enriched articles gain and lose when linked by today's keywords.
+
+    The stored mentions are matched again, so new assets and aliases reach old articles without
+    asking the model.
+    """
     target = Warehouse(spark, data_dir).sandbox(NEWS)
     return jobs.relink_news(target, asset_keywords(spark, data_dir))

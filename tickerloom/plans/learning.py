@@ -1,4 +1,8 @@
-"""Models trained on the stored tables. Each is saved in the shared folder, and its place logged."""
+"""Models trained on the stored tables.
+
+Each is saved in ``model_dir``, a new folder. Without one it goes to the shared folder, and its
+place is logged.
+"""
 
 import logging
 
@@ -10,49 +14,69 @@ from tickerloom.learning.themes import discover_themes
 from tickerloom.learning.volatility import backtest
 from tickerloom.schemas import DAILY_BARS, NEWS
 from tickerloom.session import scratch_folder
-from tickerloom.sources.warehouse import Warehouse, read_datasets
+from tickerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def event_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article's event type, as predicted from the texts of the older enriched articles."""
-    return _classify(spark, data_dir, labels.EVENT_TYPE)
+def event_type_classifier(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Every article's event type, as predicted from the texts of the older enriched articles.
+
+    This is a cheap stand-in for the language model. The newest fifth of the labelled articles is
+    held out, and the accuracy on it is logged.
+    """
+    return _classify(spark, data_dir, labels.EVENT_TYPE, model_dir)
+
 
+def impact_classifier(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Every article's price impact, as predicted from the texts of the older enriched articles.
 
-def impact_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article's price impact, as predicted from the texts of the older enriched articles."""
-    return _classify(spark, data_dir, labels.IMPACT)
+    It is trained and tested like the classifier of event types.
+    """
+    return _classify(spark, data_dir, labels.IMPACT, model_dir)
 
 
-def asset_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volatility and liquidity, and which of four learned groups it falls into."""
-    path = _model_path(spark, "risk-groups")
-    return group_by_risk(*read_datasets(spark, data_dir, DAILY_BARS), path)
+def asset_risk_clusters(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Each symbol's volatility and liquidity, and which of four learned groups it falls into.
 
+    A symbol needs 20 returns. Groups are numbered by rising volatility.
+    """
+    daily_bars = Warehouse(spark, data_dir).read(DAILY_BARS)
+    return group_by_risk(daily_bars, model_dir or _new_model_dir(spark, "risk-groups"))
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's forecast volatility for the last four weeks, beside the actual one."""
-    path = _model_path(spark, "volatility")
-    forecasts, errors = backtest(*read_datasets(spark, data_dir, DAILY_BARS), path)
+
+def volatility_forecast(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Each symbol's forecast volatility for the last four weeks, beside the actual one.
+
+    The model sees nothing of those weeks. ``baseline`` is the rolling volatility that it has to
+    beat, and the errors of both are logged.
+    """
+    daily_bars = Warehouse(spark, data_dir).read(DAILY_BARS)
+    forecasts, errors = backtest(daily_bars, model_dir or _new_model_dir(spark, "volatility"))
     logger.info("Mean absolute errors: %s", errors)
     return forecasts
 
 
-def news_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's theme among those that recur in the news, with the theme's leading words."""
+def news_theme_discovery(spark: SparkSession, data_dir: str, model_dir: str = "") -> DataFrame:
+    """Each article's theme among those that recur in the news, with the theme's leading words.
+
+    Themes are learned without labels, so they can be finer than the four event types.
+    """
     news = Warehouse(spark, data_dir).read_spread(NEWS)
-    return discover_themes(news, _model_path(spark, "themes"))
+    return discover_themes(news, model_dir or _new_model_dir(spark, "themes"))
 
 
-def _classify(spark: SparkSession, data_dir: str, target: labels.Target) -> DataFrame:
+def _classify(
+    spark: SparkSession, data_dir: str, target: labels.Target, model_dir: str
+) -> DataFrame:
     news = Warehouse(spark, data_dir).read_spread(NEWS)
-    labelled, accuracy = labels.train_and_label(news, target, _model_path(spark, target.field))
+    path = model_dir or _new_model_dir(spark, target.field)
+    labelled, accuracy = labels.train_and_label(news, target, path)
     logger.info("Test accuracy for %s: %s", target.field, accuracy)
     return labelled
 
 
-def _model_path(spark: SparkSession, name: str) -> str:
+def _new_model_dir(spark: SparkSession, name: str) -> str:
     path = scratch_folder(spark, f"model-{name}")
     logger.info("Model folder: %s", path)
     return path

@@ -38,7 +38,11 @@ logger = logging.getLogger(__name__)
 
 
 def asset_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets after each tracked symbol's newest usable profile has been loaded over them."""
+    """The assets after each tracked symbol's newest usable profile has been loaded over them.
+
+    Every price table refers to the assets, so this load comes first. It keeps no history: a profile
+    overwrites all attributes, and ``updated_at`` moves only if one of them really changed.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS)
     counts = loads.load_assets(target, data.read(ASSET_PROFILES), data.read(UNIVERSE))
@@ -47,7 +51,11 @@ def asset_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily history after three months of fetched bars have been merged into it."""
+    """The daily history after three months of fetched bars have been merged into it.
+
+    Fetches overlap, so the most recently fetched version of a day wins. Bars keep their exchange's
+    date, and nothing is ever deleted, so the history grows beyond the months that one fetch covers.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, DAILY_BARS)
     loads.backfill_history(target, data.read_spread(VENDOR_BARS), data.read(UNIVERSE))
@@ -55,26 +63,42 @@ def daily_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that a backfill would load and add per tracked symbol, and in total."""
+    """The days that a backfill would load and add per tracked symbol, and in total.
+
+    Symbols that bring nothing are listed with zeros, which is how a silent failure of the provider
+    shows. The total is the row with ``is_total``.
+    """
     data = Warehouse(spark, data_dir)
     history = bars.fetched_history(_usable_bars(data, bars.DAILY))
     return bars.load_report(history, data.read(UNIVERSE), data.read(DAILY_BARS))
 
 
 def latest_session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tracked asset's latest trading day of minute bars, in UTC and storage types."""
+    """Each tracked asset's latest trading day of minute bars, in UTC and storage types.
+
+    The day is the exchange's own, so a session is not cut at UTC midnight. A minute that was
+    fetched several times appears once, in its last version.
+    """
     return bars.latest_session(_usable_bars(Warehouse(spark, data_dir), bars.MINUTE))
 
 
 def daily_measures_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures table, written anew from all daily bars."""
+    """The measures table, written anew from all daily bars.
+
+    Each bar gets its log return, the deviation of the last 30 returns, its mean close over 20 and
+    50 bars, its mean volume over 20, and a trend that says which of the two means is higher.
+    """
     target = Warehouse(spark, data_dir).sandbox(DAILY_BARS)
     loads.rebuild_measures(target)
     return target.read(MEASURES)
 
 
 def measures_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a backfill inserts into or updates in the measures of the stored history."""
+    """The rows that a backfill inserts into or updates in the measures of the stored history.
+
+    A corrected bar reaches only the frames that hold it, so this costs far less than a rebuild once
+    the history is long. Rows whose rounded values stay the same are neither written nor returned.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, DAILY_BARS)
     side_by_side(
@@ -86,7 +110,11 @@ def measures_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each asset has in the market tables once they are rebuilt from the inputs alone."""
+    """What each asset has in the market tables once they are rebuilt from the inputs alone.
+
+    This is the way back from a lost warehouse. Stored tables are ignored, so the prices of a symbol
+    without a usable profile end up in quarantine.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox()
     inputs = (data.read(dataset) for dataset in (UNIVERSE, ASSET_PROFILES, VENDOR_BARS))
@@ -95,21 +123,32 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote message that is sent for each fetch of minute bars."""
+    """The quote message that is sent for each fetch of minute bars.
+
+    Only a fetch's last bar is news to the consumers; the earlier ones were sent before. Numbers
+    that JSON cannot express are sent as null.
+    """
     data = Warehouse(spark, data_dir)
     topic = FolderTopics(data.sandbox().path("topics"))
     return publishing.publish_quotes(topic, data.read(VENDOR_BARS), data.read(UNIVERSE))
 
 
 def quote_table_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that refill a quote topic from the stored quotes."""
+    """The messages that refill a quote topic from the stored quotes.
+
+    There is one per quote, and consuming them gives the stored prices back exactly.
+    """
     data = Warehouse(spark, data_dir)
     topic = FolderTopics(data.sandbox().path("topics"))
     return publishing.replay_quotes(topic, data.read_spread(QUOTES))
 
 
 def news_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles on the news topics after the first ten entries of each fetch were sent."""
+    """The articles on the news topics after the first ten entries of each fetch were sent.
+
+    Entries count in document order, as feeds put their newest first. Repeats are sent too and left
+    to the consumer, which keeps one row per link.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox()
     topics = FolderTopics(target.path("topics"))
@@ -124,7 +163,11 @@ def news_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingestion_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total and new rows per quoted symbol and news category after one ingestion cycle."""
+    """Total and new rows per quoted symbol and news category after one ingestion cycle.
+
+    A cycle publishes the landed fetches and consumes all three topics, so this shows what they add
+    to the stored tables from end to end.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, QUOTES, NEWS)
     logger.info("Cycle: %s", run_cycle(data, target))

@@ -10,17 +10,28 @@ from tickerloom.sources.warehouse import Warehouse, read_datasets
 
 
 def asset_news_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles per symbol and day by expected impact, with a seven-day balance."""
+    """Articles per symbol and day by expected impact, with a seven-day balance.
+
+    ``net_7d`` is bullish less bearish articles. An article counts on the day it was last ingested.
+    """
     return signals.daily_tone(*read_datasets(spark, data_dir, NEWS))
 
 
 def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each linked symbol's price moved in the hour after an article came in."""
+    """How each linked symbol's price moved in the hour after an article came in.
+
+    The price before is the last one known, however old. The price after must lie within the hour,
+    so ``reaction`` is null while the market is closed.
+    """
     return signals.price_reactions(*read_datasets(spark, data_dir, NEWS, QUOTES))
 
 
 def impact_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the expected impact matched the move that followed, per event type."""
+    """How often the expected impact matched the move that followed, per event type.
+
+    The move runs from the last close before the article's day to the first after it, each within a
+    week. Neutral articles make no call.
+    """
     return signals.hit_rates(*read_datasets(spark, data_dir, NEWS, DAILY_BARS))
 
 
@@ -30,26 +41,44 @@ def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of symbols that articles repeatedly name together."""
+    """The pairs of symbols that articles repeatedly name together.
+
+    ``overlap`` is the share of the articles naming either that name both, so a symbol that is in
+    all the news does not look close to everything.
+    """
     return signals.co_mentions(*read_datasets(spark, data_dir, NEWS))
 
 
 def co_mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each symbol is in the network of shared articles."""
+    """How central each symbol is in the network of shared articles.
+
+    The score is PageRank after 20 steps, with links weighted by their number of articles.
+    """
     return signals.centrality(*read_datasets(spark, data_dir, NEWS))
 
 
 def news_publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old each source's articles were when they were ingested."""
+    """How old each source's articles were when they were ingested.
+
+    Feeds write dates in mail or ISO style. Unreadable and future dates are counted apart and kept
+    out of the median.
+    """
     return flow.publication_delays(Warehouse(spark, data_dir).read_spread(NEWS))
 
 
 def approx_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different articles the news messages carry, per day and over three days."""
+    """About how many different articles the news messages carry, per day and over three days.
+
+    An article is sent again for as long as it stays in its feed, so message counts overstate the
+    news. The estimates are typically within one percent.
+    """
     messages = Warehouse(spark, data_dir).read_spread(NEWS_MESSAGES)
     return flow.distinct_articles(accepted(screen_articles(messages)))
 
 
 def approx_frequent_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities that make up about one percent or more of a category's mentions."""
+    """The entities that make up about one percent or more of a category's mentions.
+
+    They need not be assets, so the list also suggests what to track next.
+    """
     return flow.frequent_mentions(*read_datasets(spark, data_dir, NEWS))

@@ -9,22 +9,38 @@ from tickerloom.sources.warehouse import read_datasets
 
 
 def intraday_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return, volatility, moving averages and trend for every minute quote."""
+    """Return, volatility, moving averages and trend for every minute quote.
+
+    Frames count quotes and run on across gaps and nights. A symbol with very many quotes is spread
+    over several tasks.
+    """
     return minute_measures(*read_datasets(spark, data_dir, QUOTES))
 
 
 def quote_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars built from the minute quotes, with a volume-weighted price."""
+    """Daily bars built from the minute quotes, with a volume-weighted price.
+
+    Days are UTC dates. Missing values are skipped, and ``vwap`` counts only quotes with a positive
+    close and volume.
+    """
     return intraday.daily_rollup(*read_datasets(spark, data_dir, QUOTES))
 
 
 def daily_close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each day's last quote agrees with that day's bar to within half a percent."""
+    """Whether each day's last quote agrees with that day's bar to within half a percent.
+
+    The two reach the warehouse by separate routes, so each checks the other. Only dates that both
+    tables cover are judged, and ``status`` also tells which side is missing.
+    """
     return intraday.reconcile_closes(*read_datasets(spark, data_dir, QUOTES, DAILY_BARS))
 
 
 def quote_change_since_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote's change since its symbol's previous daily close."""
+    """Every quote's change since its symbol's previous daily close.
+
+    That is the last positive close before the quote's UTC date, however long ago, so weekends and
+    halts need no special case.
+    """
     return intraday.change_since_close(*read_datasets(spark, data_dir, QUOTES, DAILY_BARS))
 
 
@@ -34,42 +50,71 @@ def stray_quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tails and middle of one-minute returns per asset type and day, for risk limits."""
+    """The tails and middle of one-minute returns per asset type and day, for risk limits.
+
+    A return needs quotes exactly one minute apart, so gaps do not pass for large moves. The
+    quantiles come from a sketch whose ranks are within 0.02%.
+    """
     return intraday.return_quantiles(*read_datasets(spark, data_dir, QUOTES, ASSETS))
 
 
 def approx_quote_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long quotes took to be stored, per exchange and hour."""
+    """How long quotes took to be stored, per exchange and hour.
+
+    Delays are seconds from a bar's start. The percentiles come from a sketch; the count and the
+    maximum are exact.
+    """
     return intraday.delay_quantiles(*read_datasets(spark, data_dir, QUOTES, ASSETS))
 
 
 def trend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's bullish and bearish stretches between crossings of its moving averages."""
+    """Each symbol's bullish and bearish stretches between crossings of its moving averages.
+
+    The closes at both ends show what following the signal would have earned. ``is_current`` marks
+    the stretch that is still running.
+    """
     return history.runs_of_trend(*read_datasets(spark, data_dir, DAILY_BARS))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's worst fall from a peak, and when it recovered."""
+    """Each symbol's worst fall from a peak, and when it recovered.
+
+    Only positive closes count. A symbol that never fell has a drawdown of 0 and no dates.
+    """
     return history.worst_drawdowns(*read_datasets(spark, data_dir, DAILY_BARS))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a symbol traded over three times the mean of its 20 days before."""
+    """The days on which a symbol traded over three times the mean of its 20 days before.
+
+    The day itself is left out of that mean, and a symbol's first 20 days are not judged.
+    """
     return history.spikes_in_volume(*read_datasets(spark, data_dir, DAILY_BARS))
 
 
 def exponential_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially weighted means and volatility for every symbol and day."""
+    """Exponentially weighted means and volatility for every symbol and day.
+
+    They react sooner than the plain means and do not jump when an old bar leaves a frame. The spans
+    are 20 and 50 bars, and the variance decays by 0.94 a bar.
+    """
     return history.exponential_averages(*read_datasets(spark, data_dir, DAILY_BARS))
 
 
 def trend_signal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the trend label foretells the next day's return, per asset type."""
+    """Whether the trend label foretells the next day's return, per asset type.
+
+    Each bar's label is paired with the move to the bar after it, so no later price leaks into a
+    signal.
+    """
     return cross_section.returns_after_signal(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def volatility_by_asset_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current volatility by asset type; indices should come out calmer than stocks and coins."""
+    """Current volatility by asset type; indices should come out calmer than stocks and coins.
+
+    Each asset counts once, with the deviation of its last 30 daily returns.
+    """
     return cross_section.volatility_by_type(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
@@ -79,35 +124,62 @@ def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many assets rose, fell and were bullish per exchange and day."""
+    """How many assets rose, fell and were bullish per exchange and day.
+
+    ``ad_line`` adds up risers less fallers over time, which shows whether a move is broad or
+    carried by a few assets.
+    """
     return cross_section.breadth(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and losers per asset type."""
+    """Each day's ten biggest gainers and losers per asset type.
+
+    A move is measured from the symbol's previous positive close. Equal moves are ordered by symbol.
+    """
     return cross_section.movers(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def sector_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly equity returns by industry, with subtotals by sector and for the market."""
+    """Monthly equity returns by industry, with subtotals by sector and for the market.
+
+    A return runs from one month's last close to the next month's. Every equity weighs the same at
+    each ``level``, as market values are not known.
+    """
     return cross_section.monthly_sector_returns(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each equity follows the daily moves of its exchange."""
+    """How strongly each equity follows the daily moves of its exchange.
+
+    The exchange's move is the plain mean of its equities' returns. An equity needs 30 returns to be
+    listed.
+    """
     return cross_section.exchange_betas(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def peer_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five industry peers whose returns follow each asset's most closely."""
+    """The five industry peers whose returns follow each asset's most closely.
+
+    Peers share an exchange and an industry. A pair needs 30 common days, and the correlations are
+    exact.
+    """
     return peers.closest_peers(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of industry peers that move together, which concentrate risk."""
+    """Groups of industry peers that move together, which concentrate risk.
+
+    Peers belong together if a chain of correlations of at least 0.7 links them. Every asset is
+    listed, and a cluster is named after its first symbol.
+    """
     return peers.peer_clusters(*read_datasets(spark, data_dir, DAILY_BARS, ASSETS))
 
 
 def approx_similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, five from the whole market whose last month of moves resembles its own."""
+    """For each symbol, five from the whole market whose last month of moves resembles its own.
+
+    Resemblance is the cosine of the returns over 30 calendar days. The search goes through an index
+    and finds about nine in ten of the true neighbours; the similarities it reports are exact.
+    """
     return peers.similar_symbols(*read_datasets(spark, data_dir, DAILY_BARS))

@@ -51,7 +51,11 @@ def quote_rejects(spark: SparkSession, data_dir: str, fail_fast: bool = False) -
 
 
 def news_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The news messages that name no article, each with its payload and the rule it breaks."""
+    """The news messages that name no article, each with its payload and the rule it breaks.
+
+    A message must come on a news topic, be one JSON object and have a link. Without the last rule,
+    all articles lacking a link would overwrite each other.
+    """
     messages = Warehouse(spark, data_dir).read_spread(NEWS_MESSAGES)
     return refusals(screen_articles(messages), NEWS_REJECTS)
 
@@ -64,7 +68,11 @@ def feed_fetch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed bars that the tables could not take, each with the first rule it breaks."""
+    """The landed bars that the tables could not take, each with the first rule it breaks.
+
+    The rules are checked in this order: tracked symbol, known asset, readable time, storable
+    prices, storable volume. The valid bars are written too, so that none is lost.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS)
     validate_bars(target, data.read_spread(VENDOR_BARS), data.read(UNIVERSE))
@@ -72,21 +80,33 @@ def vendor_bar_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profiles that the asset table could not take, with the rule and field at fault."""
+    """The profiles that the asset table could not take, with the rule and field at fault.
+
+    A profile needs a tracked symbol of at most 16 characters and a JSON object whose attributes are
+    texts within their length limits. Missing attributes are no fault.
+    """
     data = Warehouse(spark, data_dir)
     screened = screen_profiles(data.read(ASSET_PROFILES), data.read(UNIVERSE))
     return refusals(screened, PROFILE_REJECTS)
 
 
 def asset_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every attribute change in the profiles, which loading them in place would forget."""
+    """Every attribute change in the profiles, which loading them in place would forget.
+
+    Each usable profile is compared with its symbol's previous one, and the first with the stored
+    asset.
+    """
     data = Warehouse(spark, data_dir)
     usable = accepted(screen_profiles(data.read(ASSET_PROFILES), data.read(UNIVERSE)))
     return attribute_changes(usable, data.read(ASSETS))
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that prices or articles use but that are not assets; empty if all is well."""
+    """The symbols that prices or articles use but that are not assets; empty if all is well.
+
+    Parquet enforces no foreign keys, so this check stands in for them. Rows are counted per table
+    and symbol.
+    """
     data = Warehouse(spark, data_dir)
     facts = {
         QUOTES.name: data.read(QUOTES),
@@ -98,12 +118,20 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that landed more than once, and whether their values agree."""
+    """The bars that landed more than once, and whether their values agree.
+
+    Repeats from several ``fetches`` with one version are harmless overlap. Several ``versions``
+    mean that the provider revised the bar, and ``last_bar_id`` names the one that was fetched last.
+    """
     return bars.duplicate_keys(Warehouse(spark, data_dir).read_spread(VENDOR_BARS))
 
 
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols whose fetched closes no longer match the stored ones, with the typical ratio."""
+    """The symbols whose fetched closes no longer match the stored ones, with the typical ratio.
+
+    A day counts if the two closes differ by more than 0.1%. A ``median_ratio`` near a simple
+    fraction points to a split, and one just below 1 to a dividend.
+    """
     data = Warehouse(spark, data_dir)
     return bars.restatements(data.read(VENDOR_BARS), data.read(DAILY_BARS))
 
@@ -117,25 +145,40 @@ def rescaled_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored minute and daily bars with missing or contradictory values, per symbol and rule."""
+    """Stored minute and daily bars with missing or contradictory values, per symbol and rule.
+
+    The loads accept anything that fits its column. This finds what fits but cannot be true, such as
+    a high below the low, with the dates between which it occurs.
+    """
     data = Warehouse(spark, data_dir)
     return integrity.implausible_bars(data.read(QUOTES), data.read(DAILY_BARS))
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each asset's history, judged by the days on which its exchange traded."""
+    """The holes in each asset's history, judged by the days on which its exchange traded.
+
+    An exchange traded on a day if any of its assets has a bar, so no holiday calendar is needed. A
+    hole that is ``still_open`` suggests a halt or a delisting.
+    """
     data = Warehouse(spark, data_dir)
     return integrity.missing_days(data.read(DAILY_BARS), data.read(ASSETS))
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tracked symbol with its groups, its stored rows and whether its quotes are stale."""
+    """Each tracked symbol with its groups, its stored rows and whether its quotes are stale.
+
+    Quotes are stale if they lag the table's newest by more than a day. Judging by the table instead
+    of the clock gives the same answer whenever it is asked.
+    """
     data = Warehouse(spark, data_dir)
     return integrity.coverage(*map(data.read, (UNIVERSE, ASSETS, DAILY_BARS, QUOTES)))
 
 
 def topic_offset_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redelivered messages and missing offsets in each partition of the two message logs."""
+    """Redelivered messages and missing offsets in each partition of the two message logs.
+
+    Gaps may mean lost messages, and redeliveries a producer that retries. Payloads are not read.
+    """
     data = Warehouse(spark, data_dir)
     logs = {log.name: data.read(log) for log in (QUOTE_MESSAGES, NEWS_MESSAGES)}
     messages = integrity.stacked(logs, *MESSAGE_ID, "logged_at")
@@ -145,7 +188,11 @@ def topic_offset_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetches, failures and entries for each configured feed."""
+    """Fetches, failures and entries for each configured feed.
+
+    Silent feeds are listed with zeros. ``entries`` above ``sent`` shows how much the limit of ten
+    per fetch holds back.
+    """
     data = Warehouse(spark, data_dir)
     routes = data.read(FEED_ROUTES)
     routed = data.read_spread(FEED_FETCHES).join(routes, "feed_url", "left_semi")
@@ -153,14 +200,21 @@ def feed_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_article_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article that a fetched feed ever showed, including those that were never sent."""
+    """Every article that a fetched feed ever showed, including those that were never sent.
+
+    There is one row per link, with its newest title and when and how widely it was seen.
+    """
     data = Warehouse(spark, data_dir)
     fetches = data.read_spread(FEED_FETCHES)
     return feeds.archive(feeds.screen_fetches(fetches, data.read(FEED_ROUTES)))
 
 
 def symbol_rename_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every symbol with its former name and its rows, after the requested renames."""
+    """Every symbol with its former name and its rows, after the requested renames.
+
+    A rename is refused if its new symbol is already in use anywhere or if requests conflict, since
+    it would merge two price histories. Articles are left as they are.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, *filter(data.has, maintenance.FACTS))
     renames = maintenance.rename_symbols(target, data.read(UNIVERSE))
@@ -172,7 +226,11 @@ def symbol_rename_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_delete_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untracked assets, and whether each was deleted or kept because prices refer to it."""
+    """The untracked assets, and whether each was deleted or kept because prices refer to it.
+
+    Prices are never deleted, so an asset that has any must stay. Being named in an article does not
+    keep it.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, QUOTES, DAILY_BARS)
     return maintenance.delete_untracked_assets(target, data.read(UNIVERSE))

@@ -27,18 +27,31 @@ logger = logging.getLogger(__name__)
 
 
 def quote_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote message in typed columns, unchecked and unchanged."""
+    """Every quote message in typed columns, unchecked and unchanged.
+
+    It shows what producers really send: repeats stay, and a value of the wrong type is null without
+    affecting the others.
+    """
     data = Warehouse(spark, data_dir)
     return record_decoded_quotes(data.sandbox(), data.stream(QUOTE_MESSAGES))
 
 
 def quote_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes table after the quote stream has been upserted into the stored rows."""
+    """The quotes table after the quote stream has been upserted into the stored rows.
+
+    The last message for a symbol and time sets its values, however late it comes, while
+    ``ingested_at`` stays the first sighting. Refused messages are quarantined and never block the
+    stream.
+    """
     return _drain_quotes(spark, data_dir, STORED_QUOTES, QUOTES)
 
 
 def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's latest streamed price."""
+    """Each asset's latest streamed price.
+
+    A correction of the newest bar shows, and an older bar that comes late does not. Stored quotes
+    play no part.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS)
     summaries.track_overview(target, data.stream(QUOTE_MESSAGES))
@@ -54,32 +67,55 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_five_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute bars of the streamed quotes, with all corrections applied."""
+    """Five-minute bars of the streamed quotes, with all corrections applied.
+
+    A bar is built again from its minutes whenever one of them changes, so a corrected high or low
+    leaves no trace.
+    """
     return _drain_quotes(spark, data_dir, prices.FIVE_MINUTE_BARS)
 
 
 def stream_intraday_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's current minute moving averages and trend."""
+    """Each asset's current minute moving averages and trend.
+
+    The frames are the last 20 and 50 quotes by their own time, so a late quote takes its proper
+    place in them.
+    """
     return _drain_quotes(spark, data_dir, prices.LIVE_MEASURES)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first quote of each asset and day that lay 5% above, or below, the previous close."""
+    """The first quote of each asset and day that lay 5% above, or below, the previous close.
+
+    An alert may already have been acted on, so a later correction does not withdraw it.
+    """
     return _drain_quotes(spark, data_dir, prices.PRICE_ALERTS, DAILY_BARS)
 
 
 def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which each asset's quotes flowed, and the outages between them."""
+    """The stretches in which each asset's quotes flowed, and the outages between them.
+
+    More than five minutes without a quote ends a stretch. A late quote can close such a gap and
+    join two stretches.
+    """
     return _drain_quotes(spark, data_dir, monitoring.QUOTE_SESSIONS)
 
 
 def stream_quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's numbers of repeated, corrected and late bars."""
+    """Each asset's numbers of repeated, corrected and late bars.
+
+    A further message for a bar is a repeat if it equals the one before and a correction otherwise.
+    A bar is late if it was first logged over five minutes after its time.
+    """
     return _drain_quotes(spark, data_dir, monitoring.QUOTE_CORRECTIONS)
 
 
 def news_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The article store after both news topics have been upserted into it."""
+    """The article store after both news topics have been upserted into it.
+
+    There is one row per link. A message sets only the fields it holds, and enrichment is kept, so
+    the model is not paid twice for an article.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(NEWS)
     logger.info("News consumer: %s", dict(consume_news(target, data.stream(NEWS_MESSAGES))))
@@ -87,7 +123,11 @@ def news_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_news_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, links and first-seen links per category in one-hour windows, every 15 minutes."""
+    """Messages, links and first-seen links per category in one-hour windows, every 15 minutes.
+
+    A rise in ``new_links`` means breaking news, where a rise in ``messages`` alone means only
+    repeats. Late messages revise their windows.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox()
     track_news_volume(target, data.stream(NEWS_MESSAGES))
@@ -95,7 +135,11 @@ def stream_news_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_news_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that were enriched as they and their replies streamed in."""
+    """The articles that were enriched as they and their replies streamed in.
+
+    Either may come first. The usable reply with the lowest id counts, and enrichment that was
+    already stored is never replaced.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS, NEWS)
     streams = data.stream(NEWS_MESSAGES), data.stream(MODEL_REPLIES)
@@ -104,7 +148,11 @@ def stream_news_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_news_quote_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reply and asset it names, the streamed closes of the following hour."""
+    """For each reply and asset it names, the streamed closes of the following hour.
+
+    Their number, first, last, lowest and highest show how the market took the news. A pair without
+    quotes in that hour is left out.
+    """
     data = Warehouse(spark, data_dir)
     target = data.sandbox(ASSETS)
     streams = data.stream(MODEL_REPLIES), data.stream(QUOTE_MESSAGES)

@@ -16,30 +16,48 @@ SAVED_SELECTIONS = {
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quoted asset with its latest close, in display order."""
+    """Every quoted asset with its latest close, in display order.
+
+    Latest means by the bar's own time, so a late correction of an old bar never shows. Assets are
+    ordered by type and symbol, without regard to case.
+    """
     data = Warehouse(spark, data_dir)
     return market.overview(data.read(ASSETS), data.read(QUOTES))
 
 
 def asset_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets to choose from, labelled and in display order."""
+    """The assets to choose from, labelled and in display order.
+
+    Assets without prices are included. Indices come first, because ``^`` sorts before letters.
+    """
     return market.asset_labels(Warehouse(spark, data_dir).read(ASSETS))
 
 
 def asset_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart data of all assets: prices, volumes, means, volatility and current trend."""
+    """The chart data of all assets: prices, volumes, means, volatility and current trend.
+
+    There is one row per asset and day of its whole history. ``current_trend`` is that of the last
+    day, repeated on every row.
+    """
     data = Warehouse(spark, data_dir)
     return market.detail(data.read(ASSETS), data.read(DAILY_BARS))
 
 
 def asset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's latest daily close, moving averages, volatility and trend."""
+    """Each asset's latest daily close, moving averages, volatility and trend.
+
+    The values are those of the asset's last row of measures, but only the last 50 bars are worked
+    on to get them.
+    """
     data = Warehouse(spark, data_dir)
     return market.snapshot(data.read(ASSETS), data.read(DAILY_BARS))
 
 
 def symbol_price_series(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
-    """One symbol's daily prices; by default those of the first asset in the list."""
+    """One symbol's daily prices; by default those of the first asset in the list.
+
+    The symbol is bound as a parameter, so whatever a user typed is safe to pass.
+    """
     data = Warehouse(spark, data_dir)
     chosen = market.default_symbol(data.read(ASSETS)) if symbol is None else symbol
     return market.price_series(data.read(DAILY_BARS), chosen)
@@ -56,15 +74,27 @@ def symbol_measure_series(
 
 
 def news_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched articles, flattened for display."""
+    """The enriched articles, flattened for display.
+
+    Labels are shown as the model gave them, missing ones as empty text. Pending articles are left
+    out.
+    """
     return news.feed(Warehouse(spark, data_dir).read(NEWS))
 
 
 def news_feed_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that each saved selection of event types and impacts shows, and their number."""
+    """The articles that each saved selection of event types and impacts shows, and their number.
+
+    Within a facet any ticked value passes, and both facets must pass. A facet with nothing ticked
+    does not filter.
+    """
     return news.selected_feeds(Warehouse(spark, data_dir).read(NEWS), SAVED_SELECTIONS)
 
 
 def news_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event types and impacts that a reader can filter by, with their article counts."""
+    """The event types and impacts that a reader can filter by, with their article counts.
+
+    They come from the enriched articles and not from the vocabulary, so labels that a model made up
+    can be found too.
+    """
     return news.facet_values(Warehouse(spark, data_dir).read(NEWS))

@@ -1,9 +1,9 @@
-"""Upserts on plain Parquet.
+"""Upserts on plain Parquet, which has no ``MERGE INTO``.
 
 Each write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``, so a
 change is all or nothing and no file is ever overwritten or removed. An upsert writes only its own
-rows, and a read lays the newer folders over the older ones. A folder named ``<first>-<last>``
-holds the net effect of those writes; one that starts at 0 is a full snapshot.
+rows, and a read takes each key from the newest folder that has it. A folder named
+``<first>-<last>`` holds the net effect of those writes; one that starts at 0 is a full snapshot.
 
 A table has one writer at a time.
 """
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.keyed import latest_per_key
+from tickerloom.operators.keyed import in_groups_of, latest_per_key
 from tickerloom.schemas import Dataset, ddl
 from tickerloom.sources.folders import Folder
 
@@ -27,7 +27,7 @@ MAX_LAYERS = 8
 _DELETED = "_deleted"
 _DAY = "day"
 
-Days = Collection[date] | None
+Days = Collection[date | str] | None
 
 
 class _Layer(NamedTuple):
@@ -52,8 +52,8 @@ class Table:
         self._base = base
         self._key = list(dataset.key)
         self._columns = {**dataset.columns, **dataset.bookkeeping}
-        self._stored = {**self._columns, _DELETED: "boolean"}
         self._layout = {_DAY: "date"} if dataset.day_of else {}
+        self._stored = {**self._columns, _DELETED: "boolean", **self._layout}
 
     def exists(self) -> bool:
         """Whether the table has base rows or a finished write."""
@@ -73,21 +73,29 @@ class Table:
     def read_all_columns(self, days: Days = None) -> DataFrame:
         """Like :meth:`read`, with the bookkeeping columns."""
         layers = self._layers()
-        parts = []
-        if self._base is not None and not (layers and layers[0].first == 0):
-            parts.append(self._unchanged(self._conform(self._base), layers))
-        if layers:
-            parts.append(self._unchanged(self._scan(layers[0]), layers[1:]))
-        if layers[1:]:
-            parts.append(self._newest(layers[1:]))
-        rows = _union(parts or [self._conform(self.spark.range(0).limit(0))])
-        if days is not None:
-            rows = rows.where(_on_days(days))
-        return rows.where(F.isnull(_DELETED)).select(*self._columns)
+        rows, *newer = self._parts(layers)
+        if newer:
+            rows = self._unchanged(rows, layers[-len(newer) :]).unionByName(self._newest(newer))
+        return self._visible(rows, days)
+
+    def read_touched(
+        self, batch: DataFrame, groups: Sequence[Column | str] = (), days: Days = None
+    ) -> DataFrame:
+        """All columns of the rows whose key, or whose ``groups`` of keys, occur in ``batch``.
+
+        The folders are filtered before they are compared, so a small batch costs a scan of the
+        table but no shuffle of it. Very rarely an untouched key or group comes along.
+        """
+        if not self.exists():
+            return self.read_all_columns()
+        batch = self._conform(batch)
+        parts = self._parts(self._layers())
+        rows = self._newest(parts, lambda rows: in_groups_of(rows, batch, groups or self._key))
+        return self._visible(rows, days)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(self._gathered_by_day(rows), first=0)
+        self._write(rows, first=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, in which no key may come twice."""
@@ -96,11 +104,11 @@ class Table:
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with the given keys."""
-        self.upsert(self._tombstones(keys))
+        self.upsert(self._deletions(keys))
 
     def move(self, old_keys: DataFrame, rows: DataFrame) -> None:
         """Remove ``old_keys`` and upsert ``rows``, which have other keys, in a single write."""
-        self.upsert(self._conform(rows).union(self._tombstones(old_keys)))
+        self.upsert(self._conform(rows).union(self._deletions(old_keys)))
 
     def patch(self, changes: DataFrame, skip_nulls: bool = False) -> None:
         """Set the columns of ``changes`` on the stored rows with their keys; never insert.
@@ -112,7 +120,7 @@ class Table:
         values = {name: F.col("_new")[name] for name in names}
         if skip_nulls:
             values = {name: F.coalesce(value, name) for name, value in values.items()}
-        self.upsert(self.read_all_columns().join(new, self._key).withColumns(values))
+        self.upsert(self.read_touched(changes).join(new, self._key).withColumns(values))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None
@@ -120,16 +128,15 @@ class Table:
         """Store, per key of ``updates``, what ``combine`` makes of them and of the stored row."""
         versions = self._conform(updates).select(*self._columns)
         if self.exists():
-            keys = versions.select(*self._key).distinct()
-            stored = self.read_all_columns(days).join(keys, self._key, "left_semi")
-            versions = versions.unionByName(stored)
+            versions = versions.unionByName(self.read_touched(updates, days=days))
         self.upsert(combine(versions))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content of the given groups, writing only the differences."""
         if self.exists():
             values = F.struct(*(name for name in self._columns if name not in self._key))
-            stored = self.read_all_columns().join(groups, groups.columns, "left_semi")
+            touched = self.read_touched(groups, groups.columns)
+            stored = touched.join(groups, groups.columns, "left_semi")
             rows = (
                 self._conform(rows)
                 .select(*self._key, values.alias("new"))
@@ -141,8 +148,7 @@ class Table:
 
     def compact(self) -> str:
         """Rewrite the table as one snapshot and return its folder, for any Parquet reader."""
-        if [layer.first for layer in self._layers()] != [0]:
-            self.replace(self.read_all_columns())
+        self.replace(self._in_key_ranges(self.read_all_columns()))
         return self._layers()[0].path
 
     def superseded(self) -> list[str]:
@@ -167,12 +173,18 @@ class Table:
         return layers
 
     def _scan(self, layer: _Layer) -> DataFrame:
-        return self.spark.read.schema(ddl(self._stored | self._layout)).parquet(layer.path)
+        return self.spark.read.schema(ddl(self._stored)).parquet(layer.path)
+
+    def _parts(self, layers: Sequence[_Layer]) -> list[DataFrame]:
+        """The rows of the snapshot, or else of the base, and then those of each later write."""
+        parts = [self._scan(layer) for layer in layers]
+        if layers and layers[0].first == 0:
+            return parts
+        base = self.spark.range(0).limit(0) if self._base is None else self._base
+        return [self._conform(base), *parts]
 
     def _unchanged(self, rows: DataFrame, newer: Sequence[_Layer]) -> DataFrame:
         """The rows whose keys no newer folder holds. Days without changes bypass the join."""
-        if not newer:
-            return rows
         keys = _union(map(self._scan, newer)).select(*self._key, *self._layout)
         if not self._layout:
             return rows.join(keys, self._key, "left_anti")
@@ -181,31 +193,39 @@ class Table:
         kept = rows.where(changed).join(keys, keys.columns, "left_anti")
         return rows.where(~changed).unionByName(kept)
 
-    def _newest(self, layers: Sequence[_Layer]) -> DataFrame:
-        rows = _union(self._scan(layer).withColumn("_last", F.lit(layer.last)) for layer in layers)
-        if len(layers) > 1:
-            rows = latest_per_key(rows, [*self._key, *self._layout], ["_last"])
-        return rows.drop("_last")
+    def _newest(
+        self,
+        parts: Sequence[DataFrame],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Each key's row from the last part that has it, for the keys that ``narrow`` lets pass."""
+        rows = narrow(_union(part.withColumn("_part", F.lit(n)) for n, part in enumerate(parts)))
+        if len(parts) > 1:
+            rows = latest_per_key(rows, [*self._key, *self._layout], ["_part"])
+        return rows.drop("_part")
+
+    def _visible(self, rows: DataFrame, days: Days) -> DataFrame:
+        if days is not None:
+            rows = rows.where(_on_days(days))
+        return rows.where(F.isnull(_DELETED)).select(*self._columns)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored order and types, with null for the columns they lack."""
-        sources = {name: f"`{name}`" for name in rows.columns} | {_DAY: self.dataset.day_of}
-        return rows.selectExpr(
-            *(
-                f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`"
-                for name, kind in (self._stored | self._layout).items()
-            )
+        sources = {name: f"`{name}`" for name in rows.columns}
+        sources[_DAY] = sources.get(self.dataset.day_of, "NULL")
+        casts = (
+            f"CAST({sources.get(name, 'NULL')} AS {kind}) AS `{name}`"
+            for name, kind in self._stored.items()
         )
+        return rows.selectExpr(*casts)
 
-    def _tombstones(self, keys: DataFrame) -> DataFrame:
+    def _deletions(self, keys: DataFrame) -> DataFrame:
         return self._conform(keys.select(*self._key, F.lit(True).alias(_DELETED)))
 
-    def _gathered_by_day(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together, splitting large days, so that a rewrite makes few files.
-
-        An upsert spans few days and does without this shuffle.
-        """
-        return self._conform(rows).hint("rebalance", _DAY) if self._layout else rows
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Sort rows that are rewritten anyway, so that a filter on the key skips most files."""
+        order = [*self._layout, *self._key]
+        return self._conform(rows).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, first: int | None) -> None:
         number = max((folder.last for folder in self._folders()), default=0) + 1
@@ -229,7 +249,8 @@ class Table:
         sizes = [Folder(self.spark, layer.path).size() for layer in layers]
         start = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), None)
         if start is not None:
-            self._write(self._gathered_by_day(self._newest(layers[start:])), layers[start].first)
+            rows = self._newest([self._scan(layer) for layer in layers[start:]])
+            self._write(self._in_key_ranges(rows), layers[start].first)
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

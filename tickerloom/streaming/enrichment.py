@@ -65,8 +65,9 @@ def enrich_from_streams(
                 lambda: sift(screened, warehouse.table(NEWS_REJECTS), store),
                 lambda: warehouse.table(_PARSED_REPLIES).upsert(parse_replies(reply_batch)),
             )
-            links = accepted(screened).select("link").union(reply_batch.select("link")).distinct()
-            _enrich(warehouse, links, keywords_of(warehouse.read(ASSETS), universe))
+            links = accepted(screened).select("link").union(reply_batch.select("link"))
+            links = materialize(links.distinct())
+        _enrich(warehouse, links, keywords_of(warehouse.read(ASSETS), universe))
         return counts
 
     counts = run_two_streams(warehouse, "enrichment", messages, replies, handle, every_seconds)
@@ -81,9 +82,9 @@ def _enrich(warehouse: Warehouse, links: DataFrame, keywords: DataFrame) -> None
     job's enrichment from that of others.
     """
     news, own = warehouse.table(NEWS), warehouse.table(STREAMED_ENRICHMENT)
-    open_links = pending(news.read()).select("link").union(own.read().select("link"))
-    candidates = open_links.join(links, "link", "left_semi")
-    replies = warehouse.read(_PARSED_REPLIES)
+    waiting = pending(news.read_touched(links)).select("link")
+    candidates = waiting.union(own.read_touched(links).select("link"))
+    replies = warehouse.table(_PARSED_REPLIES).read_touched(links, ["link"])
     settled = tries_until_usable(replies.join(candidates, "link", "left_semi")).where("enriched")
     winners = materialize(
         settled.withColumnRenamed("last_reply_id", "reply_id").join(replies, ["link", "reply_id"])

@@ -11,7 +11,7 @@ from tickerloom.functions.times import floor_time, minutes
 from tickerloom.news.articles import as_versions, combine_versions, screen_articles
 from tickerloom.operators.screening import accepted
 from tickerloom.schemas import MESSAGE_ID, NEWS, TIME, Dataset, strings
-from tickerloom.session import cached
+from tickerloom.session import cached, materialize
 from tickerloom.sources.quarantine import NEWS_REJECTS, sift
 from tickerloom.sources.topics import log_order
 from tickerloom.sources.warehouse import Warehouse
@@ -29,11 +29,12 @@ NEWS_VOLUME = Dataset(
     },
     key=("categorie", "window_start"),
 )
-_SIGHTING = {**strings("categorie", "link"), "logged_at": TIME}
+_LINK = ["categorie", "link"]
+_SIGHTING = {**strings(*_LINK), "logged_at": TIME}
 _SIGHTINGS = Dataset(
     "news_sightings", {**MESSAGE_ID, **_SIGHTING}, key=tuple(MESSAGE_ID), day_of="logged_at"
 )
-_FIRST_SIGHTINGS = Dataset("news_first_sightings", _SIGHTING, key=("categorie", "link"))
+_FIRST_SIGHTINGS = Dataset("news_first_sightings", _SIGHTING, key=tuple(_LINK))
 
 
 def store_articles(warehouse: Warehouse, articles: DataFrame, arrival: Column) -> None:
@@ -87,48 +88,47 @@ def _update_volume(warehouse: Warehouse, sightings: DataFrame) -> None:
     are therefore written last: a batch that is replayed after a stop still finds those windows.
     """
     log, firsts = warehouse.table(_SIGHTINGS), warehouse.table(_FIRST_SIGHTINGS)
-    link = list(_FIRST_SIGHTINGS.key)
+    is_first_batch = not log.exists()
     log.upsert(sightings)
-    known = firsts.read().withColumnRenamed("logged_at", "known_first")
-    brought = _earliest(sightings).withColumnRenamed("logged_at", "batch_first")
-    overtaken = known.join(brought, link).where(F.col("batch_first") < F.col("known_first"))
-    moments = sightings.select("categorie", "logged_at").union(
-        overtaken.select("categorie", "known_first")
-    )
-    touched = _windows(moments, _slot("logged_at")).select(*NEWS_VOLUME.key).distinct()
-    with cached(touched):
+    brought = _earliest(sightings)
+    if is_first_batch:
+        warehouse.table(NEWS_VOLUME).upsert(_volume(_windowed(sightings), brought))
+    else:
+        known = firsts.read_touched(sightings).withColumnRenamed("logged_at", "known_first")
+        overtaken = known.join(brought, _LINK).where(F.col("logged_at") < F.col("known_first"))
+        moments = sightings.select(*_SIGHTING).union(overtaken.select(*_LINK, "known_first"))
+        touched = materialize(_windowed(moments).select(*NEWS_VOLUME.key).distinct())
         start = F.col("window_start")
-        edges = touched.select(F.explode(F.array(start, start + minutes(WINDOW_MINUTES - 1))))
-        slots = (
-            log.read(days_of(edges, F.col("col")))
-            .groupBy(*link, _slot("logged_at").alias("slot"))
-            .count()
-        )
-        is_new = F.col("slot") == _slot(F.least("known_first", "batch_first"))
-        warehouse.table(NEWS_VOLUME).upsert(
-            _windows(slots, F.col("slot"))
-            .join(touched, touched.columns, "left_semi")
-            .join(known, link, "left")
-            .join(brought, link, "left")
-            .groupBy(*NEWS_VOLUME.key)
-            .agg(
-                F.sum("count").alias("messages"),
-                F.count_distinct("link").alias("links"),
-                F.count_if(is_new).alias("new_links"),
-            )
-        )
+        nearby = log.read(days_of(touched, start, start + minutes(WINDOW_MINUTES - 1)))
+        with cached(_windowed(nearby).join(touched, touched.columns, "left_semi")) as windowed:
+            earliest = _earliest(firsts.read_touched(windowed).unionByName(brought))
+            warehouse.table(NEWS_VOLUME).upsert(_volume(windowed, earliest))
     firsts.merge(sightings, _earliest)
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_FIRST_SIGHTINGS.key).agg(F.min("logged_at").alias("logged_at"))
+def _windowed(sightings: DataFrame) -> DataFrame:
+    """Each link's ``count`` of messages per ``slot`` of time, once for each window over it."""
+    back = F.explode(F.lit(list(range(0, WINDOW_MINUTES, SLIDE_MINUTES))))
+    return (
+        sightings.groupBy(*_LINK, _slot().alias("slot"))
+        .count()
+        .withColumn("back", back)
+        .withColumn("window_start", F.col("slot") - minutes(F.col("back")))
+    )
 
 
-def _slot(time: Column | str) -> Column:
-    return floor_time(F.col(time) if isinstance(time, str) else time, SLIDE_MINUTES)
+def _volume(windowed: DataFrame, first_sightings: DataFrame) -> DataFrame:
+    by_window = windowed.join(first_sightings, _LINK).groupBy(*NEWS_VOLUME.key)
+    return by_window.agg(
+        F.sum("count").alias("messages"),
+        F.count_distinct("link").alias("links"),
+        F.count_if(F.col("slot") == _slot()).alias("new_links"),
+    )
 
 
-def _windows(rows: DataFrame, slot: Column) -> DataFrame:
-    """One row per window that covers the slot."""
-    back = F.explode(F.lit(list(range(0, WINDOW_MINUTES, SLIDE_MINUTES))))
-    return rows.withColumn("back", back).withColumn("window_start", slot - minutes(F.col("back")))
+def _earliest(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_LINK).agg(F.min("logged_at").alias("logged_at"))
+
+
+def _slot() -> Column:
+    return floor_time(F.col("logged_at"), SLIDE_MINUTES)

@@ -109,16 +109,18 @@ def _update_alerts(batch: QuoteBatch) -> None:
         close <= previous * (1 - ALERT_MOVE), DOWN
     )
     priced = batch.quotes.where(close > 0).select("*", quote_date())
+    first = partial(earliest_per_key, keys=_ALERTS.key, order=["arrival"])
     with cached(previous_closes(priced, batch.of_touched_symbols(DAILY_BARS))) as closes:
         # Counting also tells Spark their size, so that it need not shuffle the quotes to them.
-        if closes.count():
-            firing = (
-                priced.join(closes, ["symbol", "quote_date"])
-                .withColumns({"direction": direction, "arrival": log_order()})
-                .where(F.isnotnull("direction"))
-            )
-            first = partial(earliest_per_key, keys=_ALERTS.key, order=["arrival"])
-            batch.target(_ALERTS).merge(firing, first)
+        if closes.count() == 0:
+            return
+        firing = (
+            priced.join(closes, ["symbol", "quote_date"])
+            .withColumns({"direction": direction, "arrival": log_order()})
+            .where(F.isnotnull("direction"))
+        )
+        with cached(first(firing)) as alerts:
+            batch.target(_ALERTS).merge(alerts, first)
 
 
 FIVE_MINUTE_BARS = QuoteTable(_FIVE_MINUTE_BARS, _update_bars, built_from=(STORED_QUOTES,))

@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +25,7 @@ class QuoteBatch:
     _started: set[str] = field(default_factory=set)
 
     @cached_property
-    def days(self) -> list[date]:
+    def days(self) -> list[str]:
         """The UTC dates of the batch's quotes."""
         return days_of(self.quotes, F.col("ts"))
 
@@ -46,10 +45,10 @@ class QuoteBatch:
 
     def of_touched_symbols(self, dataset: Dataset) -> DataFrame:
         """A table's rows for each symbol that occurs in the batch."""
-        rows = self.warehouse.read(dataset)
+        table = self.warehouse.table(dataset)
         if dataset.name in self._started:
-            return rows
-        return rows.join(self.symbols(), "symbol", "left_semi")
+            return table.read()
+        return table.read_touched(self.quotes, ["symbol"])
 
     def of_touched_periods(self, dataset: Dataset, period: Column) -> DataFrame:
         """A table's rows, with their ``period`` of time, for each symbol and period of the batch.
@@ -59,8 +58,7 @@ class QuoteBatch:
         table = self.warehouse.table(dataset)
         if dataset.name in self._started:
             return table.read().select("*", period)
-        touched = self.quotes.select("symbol", period).distinct()
-        return table.read(self.days).select("*", period).join(touched, touched.columns, "left_semi")
+        return table.read_touched(self.quotes, ["symbol", period], self.days).select("*", period)
 
 
 @dataclass(frozen=True)
@@ -91,7 +89,8 @@ def consume_quotes(
     """Keep ``tables`` current from a stream of quote messages, and count the messages.
 
     Refused messages are quarantined, or stop the stream if ``fail_fast`` is set. The assets are
-    read anew for each batch. A warehouse has one quote consumer.
+    read anew for each batch. A warehouse has one quote consumer, and a table that is added to it
+    later follows the messages from then on.
     """
     in_order = {step.dataset.name: step for table in tables for step in (*table.built_from, table)}
 

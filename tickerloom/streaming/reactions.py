@@ -2,7 +2,6 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -130,20 +129,21 @@ def _store_quotes(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
 
 def _revise(warehouse: Warehouse, touched: DataFrame) -> int:
     """Summarise the calls of the touched symbols and hours again, and count them."""
-    days = days_of(touched, F.col("hour"))
-    next_days = [day + timedelta(days=1) for day in days if day < date.max]
+    hour = F.col("hour")
+    days = days_of(touched, hour, hour + minutes(_HOUR))
     # Quotes fall on whole seconds, so calls within one second share their hour.
     second = F.col("replied_at").cast("string").substr(1, 19).cast(TIME)
     calls = warehouse.table(_CALLS).read(days).withColumn("hour", _hour(F.col("replied_at")))
     calls = calls.join(touched, touched.columns, "left_semi").withColumn("ts", second)
     with cached(calls):
-        summaries = following_hour(
-            calls.select("symbol", "ts").distinct(), warehouse.table(_QUOTES).read(days + next_days)
-        )
-        warehouse.table(NEWS_REACTIONS).replace_groups(
-            calls.select(*NEWS_REACTIONS.key), calls.join(summaries, ["symbol", "ts"])
-        )
-        return calls.count()
+        count = calls.count()
+        if count:
+            quotes = warehouse.table(_QUOTES).read_touched(calls, ["symbol"], days)
+            summaries = following_hour(calls.select("symbol", "ts").distinct(), quotes)
+            warehouse.table(NEWS_REACTIONS).replace_groups(
+                calls.select(*NEWS_REACTIONS.key), calls.join(summaries, ["symbol", "ts"])
+            )
+    return count
 
 
 def _hour(time: Column) -> Column:

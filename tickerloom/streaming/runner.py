@@ -2,7 +2,6 @@
 
 from collections import Counter
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +87,10 @@ def run_two_streams(
     return run_stream(warehouse, name, both, split, every_seconds)
 
 
-def days_of(rows: DataFrame, time: Column) -> list[date]:
-    """The different dates of a time, which say what part of a table a batch needs to read."""
-    return [day for (day,) in rows.select(time.cast("date")).distinct().collect()]
+def days_of(rows: DataFrame, *times: Column) -> list[str]:
+    """The different dates of the given times, which say what part of a table a batch must read.
+
+    They are texts, because a message may name a year that Python's dates cannot hold.
+    """
+    days = F.explode(F.array(*times).cast("array<date>")).alias("day")
+    return [day for (day,) in rows.select(days).distinct().selectExpr("string(day)").collect()]

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         # The clocks of this zone jump within the test data, which exposes any reliance on it.
         "spark.sql.session.timeZone": "Europe/Paris",
     }

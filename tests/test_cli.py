@@ -93,6 +93,19 @@ def test_a_warehouse_is_built_from_nothing_and_kept_in_order(spark, run, result_
     assert counted == [{"n": expected["O'Q"]["measure_rows"]}]
 
 
+def test_the_ingestion_loop_takes_turns_with_consumers_of_other_topics(filled, run):
+    for command in ("stream-quotes", "stream-news"):
+        run(command)
+    counts = json.loads(run("ingest"))
+    assert counts["quotes"]["accepted"] and counts["articles"]["accepted"]
+    assert json.loads(run("stream-quotes")) == {}
+
+
+def test_sql_names_the_table_it_does_not_know(run):
+    with pytest.raises(SystemExit, match="No table is named nothing"):
+        run("sql", "SELECT * FROM {nothing}")
+
+
 def test_the_help_describes_every_query(capfd):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

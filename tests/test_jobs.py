@@ -16,6 +16,7 @@ from tickerloom.jobs.rebuild import rebuild_market_tables
 from tickerloom.market.integrity import holdings
 from tickerloom.news.linking import keywords_of
 from tickerloom.news.models import generative_model, recorded_model
+from tickerloom.plans.quality import quote_rejects
 from tickerloom.schemas import ASSETS, DAILY_BARS, MEASURES, NEWS, QUOTES, UNIVERSE, VENDOR_BARS
 from tickerloom.sources import quarantine
 from tickerloom.sources.topics import FolderTopics
@@ -74,6 +75,12 @@ def test_a_stopped_backfill_is_completed_and_refreshes_the_measures(inputs, stor
         check(stored, MEASURES, plain_market.measures(history))
 
 
+def test_the_quote_check_can_fail_on_its_first_reject(spark, odd_dir, data):
+    first = plain_market.ordered(plain_market.quote_rejects(data), *plain_market.MESSAGE)[0]
+    with pytest.raises(quarantine.RejectedRowError, match=f"msg_offset={first['msg_offset']}"):
+        quote_rejects(spark, odd_dir, fail_fast=True)
+
+
 def test_validation_loses_no_bar(inputs, stored, data):
     loads.validate_bars(stored, inputs.read(VENDOR_BARS), inputs.read(UNIVERSE))
     tables = map(stored.read, (loads.VALID_BARS, quarantine.BAR_REJECTS))

@@ -5,6 +5,7 @@ import random
 import threading
 import time
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -95,6 +96,14 @@ def test_state_survives_stops_before_and_after_a_write(warehouse, data, track, d
     check(warehouse, dataset, expected(delivered))
 
 
+def test_state_has_one_partition_per_core_and_the_session_keeps_its_own(spark, warehouse, data):
+    land(warehouse, QUOTE_MESSAGES, [quote(1, 0)])
+    summaries.track_overview(warehouse, warehouse.stream(QUOTE_MESSAGES))
+    state = Path(warehouse.path("checkpoints", summaries.LIVE_OVERVIEW.name, "state", "0"))
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_stored_quotes_keep_their_first_sighting_over_many_batches(warehouse, data):
     land(warehouse, QUOTES, data.quotes)
     for part in (*thirds(data.quote_messages), data.quote_messages):

@@ -40,7 +40,9 @@ class Run:
         return FolderTopics(self.landing.path(f"{log.name}.parquet"))
 
     def messages(self, log: Dataset) -> DataFrame:
-        """A message log as a stream."""
+        """A message log as a stream, in whichever format it has landed."""
+        if not self.options.kafka and self.landing.has(log):
+            return self.landing.stream(log)
         return self.topics(log).subscribe(self.warehouse.spark)
 
     def database_table(self, name: str) -> DatabaseTable:

@@ -66,6 +66,8 @@ def news(run: Run) -> object:
 def sql(run: Run) -> object:
     """Run SQL in which {name} is a table of the warehouse."""
     names = {name for _, name, _, _ in Formatter().parse(run.options.text) if name}
+    if unknown := sorted(names - TABLES.keys()):
+        raise SystemExit(f"No table is named {unknown[0]}; choose from {', '.join(TABLES)}.")
     tables = {name: run.warehouse.read(TABLES[name]) for name in names}
     return run_sql(run.warehouse.spark, run.options.text, run.options.parameters, tables)
 

@@ -8,7 +8,7 @@ def evaluated_once(value: Column) -> Column:
     """``value``, as a column that later filters read instead of computing it again.
 
     Spark pushes a filter below the projection it refers to by copying the projected expression
-    into it, which would parse the same text once per reference. It does not do so for the output
+    into it, which would parse the same text once for each use. It does not do so for the output
     of a generator, and exploding a list of one element changes nothing else.
     """
     return F.explode(F.array(value))

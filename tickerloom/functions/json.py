@@ -35,11 +35,6 @@ def has_value(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def is_string(value: Column) -> Column:
-    """Whether a JSON value is a string; null if it is absent."""
-    return _kind(value) == "STRING"
-
-
 def is_list(value: Column) -> Column:
     """Whether a JSON value is a list."""
     return value.try_cast("array<binary>").isNotNull()
@@ -47,7 +42,7 @@ def is_list(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """A JSON string's text; null for any other value."""
-    return F.when(is_string(value), value.try_cast("string"))
+    return F.when(_kind(value) == "STRING", value.try_cast("string"))
 
 
 def as_number(value: Column, kind: str) -> Column:

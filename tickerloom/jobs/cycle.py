@@ -19,8 +19,8 @@ from tickerloom.streaming.runner import REFRESH_SECONDS, run_stream
 def run_cycle(landing: Warehouse, warehouse: Warehouse) -> dict[str, Counter]:
     """Publish the fetches that landed since the last cycle, consume them, and count each stage.
 
-    The four stages have their own checkpoints, so each resumes by itself. All bars of one fetch
-    must land together.
+    The cycle keeps its own topics in the warehouse. Its four stages have their own checkpoints, so
+    each resumes by itself. All bars of one fetch must land together.
     """
     spark = warehouse.spark
     quote_topic = FolderTopics(warehouse.path("topics", "quotes"))
@@ -34,13 +34,14 @@ def run_cycle(landing: Warehouse, warehouse: Warehouse) -> dict[str, Counter]:
         return publish_news(warehouse, news_topics, fetches, landing.read(FEED_ROUTES))
 
     def quote_stages() -> dict[str, Counter]:
-        sent = run_stream(warehouse, "bars", landing.stream(VENDOR_BARS), send_quotes)
-        stored = consume_quotes(warehouse, quote_topic.subscribe(spark))
+        sent = run_stream(warehouse, "cycle_bars", landing.stream(VENDOR_BARS), send_quotes)
+        stored = consume_quotes(warehouse, quote_topic.subscribe(spark), checkpoint="cycle_quotes")
         return {"bars": sent, "quotes": stored}
 
     def news_stages() -> dict[str, Counter]:
-        sent = run_stream(warehouse, "fetches", landing.stream(FEED_FETCHES), send_news)
-        stored = consume_news(warehouse, news_topics.subscribe(spark), arrival=publish_order)
+        sent = run_stream(warehouse, "cycle_fetches", landing.stream(FEED_FETCHES), send_news)
+        messages = news_topics.subscribe(spark)
+        stored = consume_news(warehouse, messages, arrival=publish_order, checkpoint="cycle_news")
         return {"fetches": sent, "articles": stored}
 
     of_quotes, of_news = side_by_side(spark, quote_stages, news_stages)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json import as_string, has_value, is_string, with_json_object
+from tickerloom.functions.json import as_string, has_value, with_json_object
 from tickerloom.operators.keyed import latest_per_key, with_membership
 from tickerloom.operators.screening import with_reason
 from tickerloom.operators.series import over_series
@@ -50,8 +50,8 @@ def screen_profiles(profiles: DataFrame, universe: DataFrame) -> DataFrame:
     attributes, mistyped, overlong = {}, [], []
     for name, field in PROFILE_FIELDS.items():
         value = F.col("object")[field.key]
-        attributes[name] = F.coalesce(as_string(value), F.lit(field.default))
-        mistyped.append(F.when(has_value(value) & ~is_string(value), field.key))
+        attributes[name] = F.when(has_value(value), as_string(value)).otherwise(field.default)
+        mistyped.append(F.when(has_value(value) & F.isnull(name), field.key))
         overlong.append(F.when(F.length(name) > field.max_length, field.key))
     rows = rows.withColumns(
         {"raw_symbol": F.col("symbol"), "symbol": F.upper("symbol"), **attributes}

@@ -1,7 +1,7 @@
 """Models trained on the stored tables.
 
 Each is saved in ``model_dir``, a new folder. Without one it goes to the shared folder, and its
-place is logged.
+place is logged. If the tables hold nothing to learn from, nothing is saved.
 """
 
 import logging

@@ -22,6 +22,10 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A cached batch lives for seconds; compressing it would cost as much as parsing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Without this, a small cached batch keeps every shuffle partition and writes a file for each.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so Spark does better not to fuse such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These take effect only when a session starts.
@@ -92,6 +96,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

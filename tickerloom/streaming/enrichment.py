@@ -89,6 +89,8 @@ def _enrich(warehouse: Warehouse, links: DataFrame, keywords: DataFrame) -> None
     winners = materialize(
         settled.withColumnRenamed("last_reply_id", "reply_id").join(replies, ["link", "reply_id"])
     )
+    if winners.isEmpty():
+        return
     stamped = winners.withColumnRenamed("replied_at", "enriched_at")
     linked = with_symbols(stamped, ["link"], keywords)
     with cached(linked):

@@ -47,17 +47,19 @@ def consume_news(
     messages: DataFrame,
     every_seconds: int | None = None,
     arrival: Callable[[], Column] = log_order,
+    checkpoint: str = "news",
 ) -> Counter:
     """Keep the article store current from a stream of both news topics.
 
-    Counts the accepted and rejected messages and the articles ``stored`` at the end.
+    Counts the accepted and rejected messages and the articles ``stored`` at the end. A
+    ``checkpoint`` belongs to one source of messages.
     """
 
     def handle(batch: DataFrame) -> Counter:
         store = partial(store_articles, warehouse, arrival=arrival())
         return sift(screen_articles(batch), warehouse.table(NEWS_REJECTS), store)
 
-    counts = run_stream(warehouse, "news", messages, handle, every_seconds)
+    counts = run_stream(warehouse, checkpoint, messages, handle, every_seconds)
     warehouse.table(NEWS).create()
     counts["stored"] = warehouse.read(NEWS).count()
     return counts

@@ -85,12 +85,13 @@ def consume_quotes(
     tables: Sequence[QuoteTable] = (STORED_QUOTES,),
     every_seconds: int | None = None,
     fail_fast: bool = False,
+    checkpoint: str = "quotes",
 ) -> Counter:
     """Keep ``tables`` current from a stream of quote messages, and count the messages.
 
     Refused messages are quarantined, or stop the stream if ``fail_fast`` is set. The assets are
-    read anew for each batch. A warehouse has one quote consumer, and a table that is added to it
-    later follows the messages from then on.
+    read anew for each batch. A ``checkpoint`` belongs to one source of messages, and a table that
+    is added under it later follows the messages from then on.
     """
     in_order = {step.dataset.name: step for table in tables for step in (*table.built_from, table)}
 
@@ -103,7 +104,7 @@ def consume_quotes(
         screened = screen_quotes(batch, warehouse.read(ASSETS))
         return sift(screened, warehouse.table(QUOTE_REJECTS), update, fail_fast)
 
-    counts = run_stream(warehouse, "quotes", messages, handle, every_seconds)
+    counts = run_stream(warehouse, checkpoint, messages, handle, every_seconds)
     for table in tables:
         warehouse.table(table.dataset).create()
     return counts

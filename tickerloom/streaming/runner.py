@@ -1,13 +1,13 @@
 """Running a checkpointed stream through a function of each batch."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.schemas import Dataset
-from tickerloom.session import cached
+from tickerloom.session import cached, overridden
 from tickerloom.sources.warehouse import Warehouse
 
 REFRESH_SECONDS = 60
@@ -19,6 +19,7 @@ def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame], Counter],
     every_seconds: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> Counter:
     """Feed the stream's batches to ``handle`` and add up the counts it returns.
 
@@ -34,7 +35,9 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    query = writer.start(checkpointLocation=warehouse.path("checkpoints", name))
+    # A query keeps a copy of the settings it starts with.
+    with overridden(stream.sparkSession, settings or {}):
+        query = writer.start(checkpointLocation=warehouse.path("checkpoints", name))
     try:
         query.awaitTermination()
     finally:
@@ -60,7 +63,10 @@ def upsert_stream(
                 table.upsert(finish(changed))
         return Counter(changed=count)
 
-    counts = run_stream(warehouse, dataset.name, aggregates, handle, every_seconds)
+    # Every partition of the state writes a file in every batch, so one per core is enough.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    counts = run_stream(warehouse, dataset.name, aggregates, handle, every_seconds, settings)
     table.create()
     return counts
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.keyed import per_key
 from tickerloom.session import materialize
 
 
@@ -23,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least neighbour."""
-    least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")
+    least = per_key(links, ["node"], F.min("root")).toDF("root", "least")
     moved = links.join(least, "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    moved = links.join(links.groupBy("node").agg(F.min("root").alias("least")), "node")
+    moved = links.join(per_key(links, ["node"], F.min("root").alias("least")), "node")
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return moved.select(member.alias("node"), F.col("least").alias("root")).distinct()
 

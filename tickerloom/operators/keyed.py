@@ -52,3 +52,12 @@ def in_groups_of(rows: DataFrame, batch: DataFrame, groups: Sequence[Column | st
     if batch.count() <= MAX_BROADCAST_DIGESTS or digests.count() <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate by ``key``, in a form that can be joined back to rows with a hot key.
+
+    Spark splits the hot partitions of a join only if both sides come straight from a shuffle.
+    Grouping by a hash of the key as well keeps the join from reusing this one's partitions.
+    """
+    return rows.groupBy(*key, F.hash(*key).alias("_key_hash")).agg(*aggregates).drop("_key_hash")

@@ -1,7 +1,12 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from tickerloom.session import scratch_folder
+
 
 class Folder:
     """A path, looked at through the session's Hadoop configuration and credentials."""
@@ -31,3 +36,15 @@ class Folder:
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it at the end of the block."""
+    path = scratch_folder(spark, label)
+    folder = Folder(spark, path)
+    folder.create()
+    try:
+        yield path
+    finally:
+        folder._system.delete(folder._path, True)

@@ -16,6 +16,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """``whole_text`` with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
+def text_bytes() -> Column:
+    """``whole_text`` as bytes."""
+    return whole_text().cast("binary")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII blanks."""
     return F.array_remove(F.split(text, r"\s"), "")

@@ -1,11 +1,20 @@
 """Each corpus operator applied to a whole table of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm.bpe import encode_texts
 from tickerloom.llm.exact_dedup import find_exact_duplicates
+from tickerloom.llm.language import identify_languages, train_language_model
+from tickerloom.llm.licenses import scan_licenses
 from tickerloom.llm.mixing import cyclic_weights, plan_mix
+from tickerloom.llm.near_dedup import Similarity, find_near_duplicates
 from tickerloom.llm.quality import REPEATED_WORDS, TOO_SHORT, judge_quality
+from tickerloom.llm.substring_dedup import remove_repeated_passages
+from tickerloom.llm.toxicity import score_toxicity, train_toxicity_model
 from tickerloom.llm.urls import UrlRule, judge_urls, seed_labels
 
 URL_RULES = (
@@ -18,17 +27,78 @@ URL_RULES = (
 # The weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The notices that the licence report counts apart from all others.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+
+TOXIC_FROM = 0.7
+TOKENIZER_FILE = "word_bpe_49k.json"
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and what was cut from it."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    has_repeat = (F.col("n_removed_words") > 0).alias("has_repeat")
+    return cleaned.select("doc_id", has_repeat, "n_removed_words", "passages", "text")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences; the score is how far they restrict its reuse."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("restriction").alias("score"),
+    )
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rules or else by its host's path templates."""
-    judged = judge_urls(_table(spark, data_dir, "pages"), seed_labels(URL_RULES), URL_RULES)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), seed_labels(URL_RULES), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, from a model that never saw a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by 80% of their pairs of words."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(width=2))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of a third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoded text."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, tokenizer_path(), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, whether it is too short or repetitive, and whether it stays."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(_table(spark, data_dir, "documents"), report=report)
+    judged = judge_quality(read_table(spark, data_dir, "documents"), report=report)
     measures = {name: F.col(name) for name in report}
     base_failed = TOO_SHORT.rejects(measures) | REPEATED_WORDS.rejects(measures)
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
@@ -36,7 +106,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from every document."""
-    docs = _table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     taken = (F.col("size") * F.col("copies")).alias("taken")
     planned = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -44,8 +114,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays among those equal to it but for blanks."""
-    return find_exact_duplicates(_table(spark, data_dir, "documents"))
+    return find_exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table of that name in a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The production tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def equivalent_sql(name: str) -> str:
+    """The DuckDB statement that restates the query of that name."""
+    return (files("tickerloom.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
+def _in_fold(remainder: int, folds: int) -> Column:
+    """Whether a row's id falls into one of so many fixed folds; a null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)

@@ -82,3 +82,32 @@ def test_feeds_cannot_expand_entities_without_end_or_read_files(spark):
         ("malformed", []),
         (None, ["deep"]),
     ]
+
+
+@pytest.mark.parametrize("tail", [',{"#end-of-text":0}] junk {}', ",{}] {}", "] {}"])
+def test_no_tail_passes_for_the_end_of_the_text(spark, tail):
+    sound = '{"link": "a", "symbol": "A", "timestamp": "2025-01-01T00:00:00", "#end-of-text": 0}'
+    for text, passes in ((sound, True), (sound + tail, False)):
+        row = {"symbol": "A", "info": text, "reply": text}
+        shapes = (schemas.ASSET_PROFILES, schemas.UNIVERSE)
+        screened = (
+            screen_format(messages_of(spark, text)),
+            screen_articles(messages_of(spark, text)),
+            screen_profiles(*(frame(spark, shape, [row]) for shape in shapes)),
+        )
+        assert [rows.first().reason is None for rows in screened] == [passes] * 3
+        assert parse_replies(frame(spark, schemas.MODEL_REPLIES, [row])).first().usable == passes
+
+
+def test_default_namespaces_count_at_any_depth_and_prefixed_ones_never(spark):
+    item = '<item><m:title>no</m:title><title xmlns="urn:t">yes</title><link>a</link></item>'
+    bodies = [
+        f'<rss xmlns:m="urn:m"><channel xmlns="urn:x">{item}</channel></rss>',
+        f'<rss xmlns="urn:r" xmlns:m="urn:m"><channel xmlns="">{item}</channel></rss>',
+        '<a:feed xmlns:a="urn:a"><a:entry><a:title>yes</a:title>'
+        '<a:link href="a"/></a:entry></a:feed>',
+    ]
+    fetch = {"feed_url": "feed", "fetched_at": datetime(2025, 1, 1), "topic": "t"}
+    fetches = frame(spark, schemas.FEED_FETCHES, [fetch | {"body": body} for body in bodies])
+    screened = screen_fetches(fetches, frame(spark, schemas.FEED_ROUTES, [fetch]))
+    assert screened.select("entries.title", "entries.link").collect() == [(["yes"], ["a"])] * 3

@@ -1,5 +1,6 @@
 """Strict reading and writing of JSON objects."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.evaluation import evaluated_once
 from tickerloom.schemas import ddl
 
-_END = "#end-of-text"
+# Drawn anew by each process, so that no text can know the marker and forge it.
+_END = f"#end-{secrets.token_hex(16)}"
 
 
 def with_json_object(

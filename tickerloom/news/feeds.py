@@ -20,6 +20,25 @@ _PARSED_COLUMNS = {
 }
 
 
+class _PlainNames(ElementTree.TreeBuilder):
+    """Builds a tree whose tags are free of the default namespace in force where they stand."""
+
+    def __init__(self):
+        super().__init__()
+        self._defaults = [""]
+
+    def start_ns(self, prefix: str, uri: str) -> None:
+        if not prefix:
+            self._defaults.append(f"{{{uri}}}")
+
+    def end_ns(self, prefix: str) -> None:
+        if not prefix:
+            self._defaults.pop()
+
+    def start(self, tag: str, attributes: dict[str, str]) -> ElementTree.Element:
+        return super().start(tag.removeprefix(self._defaults[-1]), attributes)
+
+
 def _text(element: ElementTree.Element | None) -> str:
     return "" if element is None else "".join(element.itertext()).strip()
 
@@ -39,9 +58,9 @@ def _atom_entry(entry: ElementTree.Element, prefix: str) -> tuple[str, ...]:
 
 
 def _parse(body: str | None) -> tuple[str | None, str | None, list[tuple[str, ...]]]:
-    """A document's fault, title and entries. Elements of other namespaces are passed over."""
+    """A document's fault, title and entries. Elements with a foreign prefix are passed over."""
     try:
-        root = ElementTree.fromstring(body or "")
+        root = ElementTree.fromstring(body or "", ElementTree.XMLParser(target=_PlainNames()))
     except ElementTree.ParseError:
         return "malformed", None, []
     namespace, brace, kind = root.tag.rpartition("}")

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -112,3 +113,7 @@ def test_similar_assets(spark, data_dir):
         assert similarities == pytest.approx([cosines[row["neighbour"]] for row in found], abs=1e-9)
         hits += sum(value >= sorted(cosines.values())[-5] - 1e-6 for value in similarities)
     assert hits >= 0.8 * len(rows)
+
+
+def test_similar_assets_in_the_larger_sample(spark, sample_dir):
+    test_similar_assets(spark, str(Path(sample_dir).with_name("sf0.1")))

@@ -180,10 +180,17 @@ def test_neighbour_search_keeps_its_recall_on_noise_with_a_third_of_copies(spark
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
     points = spark.createDataFrame(rows, "id string, vector array<double>")
-    found = nearest_neighbours(points, 5, cell_points=40).toPandas()
+    found = nearest_neighbours(points, 5).toPandas()
     own, other = found.id.astype(int), found.neighbour.astype(int)
     cosines = vectors @ vectors.T - 9 * np.eye(3000)
     assert len(found) == len(set(zip(own, other))) == 15_000
     assert np.allclose(found.similarity, cosines[own, other])
     good = found.similarity >= np.sort(cosines, axis=1)[own, -5] - 1e-9
     assert good[own % 3 == 0].all() and good[own % 3 != 0].mean() >= 0.85
+
+
+@pytest.mark.parametrize("count", [1, 4])
+def test_the_index_finds_all_others_among_very_few_points(spark, count):
+    rows = [(str(number), vector) for number, vector in enumerate(np.eye(4)[:count].tolist())]
+    points = spark.createDataFrame(rows, "id string, vector array<double>")
+    assert nearest_neighbours(points, 5).count() == count * (count - 1)

@@ -1,27 +1,26 @@
-"""Approximate nearest neighbours by cosine, through an index of cells around pivot vectors.
+"""Approximate nearest neighbours by cosine, through an index of cells around trained centres.
 
-Every vector lives in the cell of its nearest pivot and is compared only with the vectors of the
+Every vector lives in the cell of its nearest centre and is compared only with the vectors of the
 few cells nearest to it. How many cells that takes depends on the data, so it is measured: a small
 trial set is searched exactly, and the search goes as far as needed to find most of its neighbours.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import top_per_key
 from tickerloom.session import materialize
 
-CELL_POINTS = 1024
-
-# Bounds the broadcast of pivots, whatever the number of points.
-_MAX_CELLS = 32_768
+# Times the root of the number of points. A billion points thus broadcast 63,000 centres.
+_CELLS_PER_ROOT = 2
+_TRAINING_PASSES = 2
 _TRIAL_POINTS = 256
 # A task compares at most about this many residents of a cell with this many visitors.
 _TILE_RESIDENTS = 4096
@@ -29,9 +28,7 @@ _TILE_VISITORS = 32_768
 _MATRIX_ENTRIES = 2**22
 
 
-def nearest_neighbours(
-    points: DataFrame, count: int, recall: float = 0.92, cell_points: int = CELL_POINTS
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, count: int, recall: float = 0.92) -> DataFrame:
     """For each ``id`` with a unit ``vector``, ``count`` other ids as ``neighbour``.
 
     ``similarity`` is the true cosine and ``position`` its rank. About ``recall`` of the true
@@ -43,11 +40,11 @@ def nearest_neighbours(
     residents = materialize(top_per_key(points, ["vector"], ["id"], wanted, "copy"))
     seekers = residents.where(F.col("copy") == 1).select("id", "vector")
     total = seekers.count()
-    cells = min(total // cell_points, math.isqrt(16 * total), _MAX_CELLS)
-    if cells > 1:
-        tiles = _indexed_tiles(residents, seekers, cells, wanted, recall)
-    else:
-        tiles = (rows.withColumn("tile", F.lit(0)) for rows in (seekers, residents))
+    if not total:
+        columns = "id string, neighbour string, similarity double, position int"
+        return points.sparkSession.createDataFrame([], columns)
+    centres = _train_centres(seekers, _CELLS_PER_ROOT * math.isqrt(total))
+    tiles = _indexed_tiles(residents, seekers, centres, wanted, recall)
 
     def search(visitors: pa.Table, locals_: pa.Table) -> pa.Table:
         own, other, similarity = _best(_matrix(visitors), _matrix(locals_), wanted)
@@ -69,34 +66,51 @@ def nearest_neighbours(
     return top_per_key(offered, ["id"], closest_first, count)
 
 
+def _train_centres(points: DataFrame, cells: int) -> np.ndarray:
+    """Spherical k-means from drawn points; tasks add up their points before the shuffle."""
+
+    def add_up(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for vectors in map(_matrix, batches):
+            np.add.at(sums, _best(vectors, centres, 1)[1], vectors)
+        entries = np.flatnonzero(sums)
+        yield pa.record_batch({"entry": entries, "sum": sums.ravel()[entries]})
+
+    centres = _matrix(points.orderBy(F.xxhash64("id")).limit(cells).toArrow())
+    for _ in range(_TRAINING_PASSES):
+        by_task = points.mapInArrow(partial(add_up, centres), "entry bigint, sum double")
+        totals = by_task.groupBy("entry").agg(F.sum("sum").alias("sum")).toArrow()
+        sums = np.zeros(centres.shape)
+        sums.ravel()[totals["entry"].to_numpy()] = totals["sum"].to_numpy()
+        lengths = np.linalg.norm(sums, axis=1)
+        centres = sums[lengths > 0] / lengths[lengths > 0, None]
+    return centres
+
+
 def _indexed_tiles(
-    residents: DataFrame, seekers: DataFrame, cells: int, wanted: int, recall: float
+    residents: DataFrame, seekers: DataFrame, centres: np.ndarray, wanted: int, recall: float
 ) -> tuple[DataFrame, DataFrame]:
     """Seekers and residents, each copied to the ``tile`` values under which they must meet."""
-    context = residents.sparkSession.sparkContext
-    drawn = _matrix(seekers.orderBy(F.xxhash64("id")).limit(cells + _TRIAL_POINTS).toArrow())
-    pivots = context.broadcast(drawn[:cells])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", _best(_matrix(batch), pivots.value, 1)[1])
+            yield batch.append_column("cell", _best(_matrix(batch), centres, 1)[1])
 
     placed = "id string, vector array<double>, cell bigint"
     residents = materialize(residents.select("id", "vector").mapInArrow(settle, placed))
     sizes = materialize(residents.groupBy("cell").count())
-    # Each cell holds at least its pivot, so this many cells always hold enough neighbours.
-    smallest = sizes.agg(F.min("count")).first()[0]
-    reach = max(
-        math.ceil(wanted / smallest),
-        _cells_needed(residents, drawn[-_TRIAL_POINTS:], pivots, wanted, recall),
-    )
+    cells, counts = (column.to_numpy() for column in sizes.toArrow().sort_by("cell").columns)
+    trial = _matrix(seekers.orderBy(F.hash("id"), "id").limit(_TRIAL_POINTS).toArrow())
+    # Even the smallest cells hold enough neighbours between so many of them.
+    enough = int(np.sort(counts).cumsum().searchsorted(wanted)) + 1
+    reach = max(enough, _cells_needed(residents, trial, centres, wanted, recall))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, _TILE_VISITORS // reach)
         for batch in batches:
             for part in (batch.slice(start, step) for start in range(0, len(batch), step)):
-                own, cell, _ = _best(_matrix(part), pivots.value, reach)
-                yield part.take(own).append_column("cell", cell)
+                own, cell, _ = _best(_matrix(part), centres[cells], reach)
+                yield part.take(own).append_column("cell", cells[cell])
 
     grid = sizes.select(
         "cell",
@@ -117,12 +131,12 @@ def _indexed_tiles(
 
 
 def _cells_needed(
-    residents: DataFrame, trial: np.ndarray, pivots: Broadcast, wanted: int, recall: float
+    residents: DataFrame, trial: np.ndarray, centres: np.ndarray, wanted: int, recall: float
 ) -> int:
     """How many cells the trial vectors must visit to meet ``recall`` of their true neighbours."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visit_number = np.argsort(np.argsort(-trial @ pivots.value.T, axis=1), axis=1) + 1
+        visit_number = np.argsort(np.argsort(-trial @ centres.T, axis=1), axis=1) + 1
         for batch in batches:
             own, other, similarity = _best(trial, _matrix(batch), wanted)
             needed = visit_number[own, batch["cell"].to_numpy()[other]]
@@ -131,7 +145,7 @@ def _cells_needed(
     found = residents.mapInArrow(search, "trial bigint, similarity double, needed bigint")
     nearest = top_per_key(found, ["trial"], [F.desc("similarity")], wanted)
     others = nearest.where(F.col("position") > 1)
-    return others.agg(F.percentile_approx("needed", recall)).first()[0]
+    return others.agg(F.percentile_approx("needed", recall)).first()[0] or 1
 
 
 def _fresh(points: DataFrame) -> DataFrame:

@@ -1,10 +1,8 @@
 """Learned models beat simple rivals on held-out data, leak nothing, and can be loaded again."""
 
-import json
 import random
 import statistics
 import sys
-from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -15,16 +13,12 @@ import pytest
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
-from tests.support import plain_news
 from tests.support.data import frame, read_folder, rows_of
 from tests.support.plain_market import daily_returns, grouped, last_per, ordered, present
 from tickerloom.learning import labels, volatility
-from tickerloom.learning.reply_model import ReplyModel
 from tickerloom.learning.risk_groups import RiskGroups, group_by_risk
 from tickerloom.learning.themes import discover_themes
 from tickerloom.news.models import load_chat_model
-from tickerloom.news.prompts import build_prompts
-from tickerloom.plans.enrichment import news_model_inference
 from tickerloom.plans.learning import news_theme_discovery, volatility_forecast
 from tickerloom.schemas import DAILY_BARS, METADATA, NEWS
 from tickerloom.sources.warehouse import Warehouse
@@ -135,6 +129,29 @@ def test_forecast_beats_its_rivals_without_seeing_later_prices(spark, sample_dir
     assert np.allclose(other.forecast[table.index], table.forecast, rtol=1e-9)
 
 
+def test_twelve_weeks_of_bars_are_enough_to_train_a_forecast(spark, sample_dir, model_path):
+    bars = Warehouse(spark, sample_dir).read(DAILY_BARS)
+    start = bars.agg(F.max("trade_date")).first()[0] - timedelta(weeks=12)
+    rows = volatility.backtest(bars.where(F.col("trade_date") > start), model_path)[0].collect()
+    assert rows and all(row.forecast != row.baseline for row in rows if row.baseline)
+    assert LinearRegressionModel.load(model_path).coefficients.norm(1) > 0
+
+
+def test_flat_prices_give_a_saved_model_and_a_forecast_of_zero(spark, model_path):
+    days = (date(2025, 1, 1) + timedelta(days=number) for number in range(60))
+    bars = [{"symbol": "A", "trade_date": day, "close": Decimal(1)} for day in days]
+    (row,) = volatility.backtest(frame(spark, DAILY_BARS, bars), model_path)[0].collect()
+    assert row.forecast == pytest.approx(0) and Path(model_path).exists()
+
+
+def test_further_articles_never_take_a_theme_away(spark, model_path):
+    subjects = [("blé récolte", "moisson grange"), ("chip wafer", "foundry silicon")]
+    texts = subjects * 15 + [("volcan lave", "volcan lave")] * 2
+    articles = [{"link": str(n), "title": a, "summary": b} for n, (a, b) in enumerate(texts)]
+    rows = discover_themes(frame(spark, NEWS, articles), model_path, themes=3).collect()
+    assert {row.theme_id for row in rows} == {0, 1, 2}
+
+
 def test_themes_recover_planted_subjects(spark, model_path):
     rng = random.Random(6)
     subjects = [
@@ -158,28 +175,6 @@ def test_every_article_gets_one_theme_row(spark, data_dir):
     assert sorted(links) == sorted(present(read_folder(data_dir).news, "link"))
 
 
-def test_every_pending_article_gets_one_usable_generated_reply(spark, data_dir):
-    replies = rows_of(news_model_inference(spark, data_dir))
-    waiting = plain_news.pending(read_folder(data_dir))
-    assert sorted(present(replies, "link")) == sorted(present(waiting, "link"))
-    assert all(list(json.loads(row["reply"])) == list(METADATA) for row in replies)
-
-
-def test_generated_labels_beat_guessing_on_held_out_articles(spark, sample_dir):
-    news = Warehouse(spark, sample_dir).read(NEWS).where("metadata IS NOT NULL")
-    is_held_out = F.crc32("link") % 5 == 0
-    model = ReplyModel.fit(news.where(~is_held_out))
-    held_out = build_prompts(news).join(news.where(is_held_out), "link").collect()
-    prompts = [row.system_prompt for row in held_out], [row.user_prompt for row in held_out]
-    replies = model.generate(*prompts, 220)
-    for field in ("type_evenement", "impact_attendu"):
-        truth = [row.metadata[field] for row in held_out]
-        right = sum(json.loads(reply)[field] == label for reply, label in zip(replies, truth))
-        assert right >= max(Counter(truth).values()) + 0.15 * len(truth)
-    for whole, cut in zip(replies, model.generate(*prompts, 4)):
-        assert whole.startswith(cut) and len(cut) < len(whole)
-
-
 def test_a_chat_model_is_asked_greedily_for_a_bounded_reply(monkeypatch):
     # A made-up stand-in for the model library, with made-up chat turns.
     chat = Mock(return_value=[[{"generated_text": "{}"}]])

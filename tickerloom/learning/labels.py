@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tickerloom.session import materialize
 
 TRAIN_PERCENT = 80
 
-_MAX_TERMS = 50_000
+_FEATURES = 2**18
 _MIN_ARTICLES = 3
 # Chance alone gives a word a greater chi-square statistic about once in twenty times.
 _MIN_CHI_SQUARE = 8.0
@@ -41,7 +41,7 @@ class TextClassifier:
     """Naive Bayes on those words of title and summary that go with some labels more than others.
 
     Leaving the other words out keeps names and filler from drowning the signal when examples are
-    few. The vocabulary, and so the model, has a bounded size however many articles there are.
+    few. Words are hashed, so the model has a bounded size however many of them are telling.
     """
 
     target: Target
@@ -56,10 +56,12 @@ class TextClassifier:
             F.col("id").alias("label"), F.array().alias("terms")
         )
         rows = examples.select(number.alias("label"), "terms").union(blanks)
-        vocabulary = _telling_terms(rows) or [""]
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        bayes = NaiveBayes(smoothing=_SMOOTHING).fit(counter.transform(rows))
-        return cls(target, PipelineModel([counter, bayes]))
+        counter = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="counts")
+        counted = counter.transform(rows)
+        telling = _telling_features(counted) or [0]
+        selector = VectorSlicer(inputCol="counts", outputCol="features", indices=telling)
+        bayes = NaiveBayes(smoothing=_SMOOTHING).fit(selector.transform(counted))
+        return cls(target, PipelineModel([counter, selector, bayes]))
 
     @classmethod
     def load(cls, target: Target, path: str) -> "TextClassifier":
@@ -131,8 +133,8 @@ def label_with_saved(news: DataFrame, path: str, target: Target) -> DataFrame:
     return TextClassifier.load(target, path).predict(news).select("link", "predicted", "confidence")
 
 
-def _telling_terms(examples: DataFrame) -> list[str]:
-    """The terms whose articles are spread over the labels least like all articles are."""
+def _telling_features(examples: DataFrame) -> list[int]:
+    """All features whose articles are spread over the labels unlike all articles are."""
     sizes = dict(examples.groupBy("label").count().collect())
     articles = F.count("*")
     chi_square = F.lit(0.0)
@@ -140,9 +142,9 @@ def _telling_terms(examples: DataFrame) -> list[str]:
         expected = articles * (size / sum(sizes.values()))
         chi_square += (F.count_if(F.col("label") == label) - expected) ** 2 / expected
     telling = (
-        examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
+        examples.select("label", F.explode(F.unwrap_udt("counts")["indices"]).alias("feature"))
+        .groupBy("feature")
         .agg(articles.alias("articles"), chi_square.alias("chi_square"))
         .where((F.col("articles") >= _MIN_ARTICLES) & (F.col("chi_square") >= _MIN_CHI_SQUARE))
     )
-    return [row.term for row in telling.orderBy(F.desc("chi_square"), "term").take(_MAX_TERMS)]
+    return sorted(feature for (feature,) in telling.select("feature").collect())

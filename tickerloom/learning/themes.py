@@ -2,8 +2,15 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import (
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    Normalizer,
+    StopWordsRemover,
+    VectorSlicer,
+)
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import words
@@ -11,9 +18,9 @@ from tickerloom.session import materialize
 
 THEMES = 40
 
-_VOCABULARY = 20_000
+_FEATURES = 2**16
 _MIN_ARTICLES = 2
-# A word found in more than this share of the articles says nothing about any theme.
+# A word found in more than this share of the articles says ever less about any theme.
 _MAX_SHARE = 0.1
 _MAX_IMBALANCE = 4
 _TERMS_PER_THEME = 6
@@ -47,20 +54,30 @@ def discover_themes(news: DataFrame, path: str, themes: int = THEMES) -> DataFra
     for an article without any recurring word.
     """
     articles = materialize(with_terms(news).select("link", "title_terms", "summary_terms", "terms"))
-    vocabulary = _vocabulary(articles)
-    if not vocabulary:
+    counter = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="all_counts")
+    features = _recurring_features(articles, counter)
+    if not features:
         nothing = F.lit(None)
         return articles.select(
             "link",
             nothing.cast("int").alias("theme_id"),
             nothing.cast("array<string>").alias("theme_terms"),
         )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    rarity = IDF(inputCol="counts", outputCol="weights").fit(counter.transform(articles))
-    stages = [counter, rarity, Normalizer(inputCol="weights", outputCol="features")]
+    numbers, weights, names = zip(*features)
+    stages = [
+        counter,
+        VectorSlicer(inputCol="all_counts", outputCol="counts", indices=numbers),
+        ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
     vectors = PipelineModel(stages).transform(articles).where(_has_known_terms())
     clusters = KMeans(k=themes, seed=1, maxIter=12, predictionCol="theme").fit(vectors)
-    model = PipelineModel([*stages, clusters])
+    titles = [
+        " ".join(names[i] for i in (-centre).argsort()[:_TERMS_PER_THEME] if centre[i] > 0)
+        for centre in clusters.clusterCenters()
+    ]
+    naming = IndexToString(inputCol="theme", outputCol="theme_title", labels=titles)
+    model = PipelineModel([*stages, clusters, naming])
     model.save(path)
     return _assign(articles, model)
 
@@ -71,13 +88,8 @@ def assign_saved_themes(news: DataFrame, path: str) -> DataFrame:
 
 
 def _assign(articles: DataFrame, model: PipelineModel) -> DataFrame:
-    vocabulary = model.stages[0].vocabulary
-    names = [
-        " ".join(vocabulary[i] for i in (-centre).argsort()[:_TERMS_PER_THEME] if centre[i] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
     theme = F.when(_has_known_terms(), F.col("theme"))
-    terms = F.split(F.get(F.lit(names), theme), " ").alias("theme_terms")
+    terms = F.when(_has_known_terms(), F.split("theme_title", " ")).alias("theme_terms")
     return model.transform(articles).select("link", theme.alias("theme_id"), terms)
 
 
@@ -85,23 +97,31 @@ def _has_known_terms() -> Column:
     return F.size(F.unwrap_udt("counts")["indices"]) > 0
 
 
-def _vocabulary(articles: DataFrame) -> list[str]:
-    """The commonest words that recur without being everywhere, up to a fixed number.
+def _recurring_features(articles: DataFrame, counter: HashingTF) -> list[Row]:
+    """Number, weight and commonest word of every feature that several articles have.
 
     A subject is named in titles and summaries alike. Words that articles with both texts keep to
-    one of them are headline jargon or boilerplate, and serve only if there are no others.
+    one of them are headline jargon or boilerplate. They weigh less, as do words that are
+    everywhere, but no weight is zero, so more articles never take an article's theme away.
     """
-    most = max(_MAX_SHARE * articles.count(), 10 * _MIN_ARTICLES)
-    texts = ("title_terms", "summary_terms")
+    total, texts = articles.count(), ("title_terms", "summary_terms")
     has_both = F.least(*map(F.size, texts)) > 0
-    uses = [F.count_if(has_both & F.array_contains(text, F.col("term"))) for text in texts]
-    balanced = F.greatest(*uses) <= _MAX_IMBALANCE * F.least(*uses)
-    telling = (
+    uses = (F.count_if(has_both & F.array_contains(x, F.col("term"))).alias(x) for x in texts)
+    terms = (
         articles.withColumn("term", F.explode(F.array_distinct("terms")))
         .groupBy("term")
-        .agg(F.count("*").alias("articles"), balanced.alias("balanced"))
-        .where(F.col("articles").between(_MIN_ARTICLES, most))
-        .orderBy(F.desc("balanced"), F.desc("articles"), "term")
-        .take(_VOCABULARY)
+        .agg(F.count("*").alias("articles"), *uses)
+    )
+    features = (
+        counter.transform(terms.withColumn("terms", F.array("term")))
+        .groupBy(F.unwrap_udt("all_counts")["indices"][0].alias("number"))
+        .agg(
+            F.max(F.struct("articles", "term"))["term"].alias("name"),
+            *(F.sum(count).alias(count) for count in ("articles", *texts)),
+        )
     )
-    return [row.term for row in telling if row.balanced == telling[0].balanced]
+    balance = F.least(_MAX_IMBALANCE * (F.least(*texts) + 1) / (F.greatest(*texts) + 1), F.lit(1))
+    focus = F.least(max(_MAX_SHARE * total, 10 * _MIN_ARTICLES) / F.col("articles"), F.lit(1))
+    weight = F.log1p(total / F.col("articles")) * balance * focus
+    recurring = features.where(F.col("articles") >= _MIN_ARTICLES)
+    return sorted(recurring.select("number", weight, "name").collect())

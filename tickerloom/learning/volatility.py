@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.market.measures import daily_returns
@@ -14,54 +14,48 @@ HORIZON_DAYS = 28
 BASELINE_RETURNS = 30
 MIN_LATER_RETURNS = 10
 
-# Training examples are taken as of so many days before the cutoff; none of them looks past it.
-_TRAINING_LAGS = tuple(range(HORIZON_DAYS, 3 * HORIZON_DAYS + 1, HORIZON_DAYS // 2))
+# A training example hides so many of a symbol's last returns before the cutoff. Its target is the
+# volatility of the first four weeks' worth of those, and its features need a few earlier ones.
+_HIDDEN_RETURNS = (10, 20, 30, 40, 50, 60)
+_TARGET_RETURNS = 20
+_MIN_TRAINING_RETURNS = 15
+# A flat series says next to nothing about others, but lets a model be fitted if all are flat.
+_FLAT_WEIGHT = 1e-6
 # Keeps the logarithm of a flat series finite.
 _FLOOR = 1e-4
 
 
-def describe_histories(daily_bars: DataFrame, as_of: list[date]) -> DataFrame:
-    """Per symbol and ``as_of`` date: ``features`` up to it and the ``actual`` value after it.
+def histories_as_of(returns: DataFrame, as_of: date) -> DataFrame:
+    """Per symbol with enough returns: ``features`` up to the date, and the ``actual`` after it."""
+    is_known = F.col("trade_date") <= as_of
+    aged = returns.withColumn("age", F.count_if(is_known).over(_newest_first()))
+    described = _describe(aged, "symbol").where(F.col("earlier_returns") >= BASELINE_RETURNS)
+    return described.withColumn("as_of", F.lit(as_of))
 
-    The features say how other spans and a measure that discounts jumps compare with ``baseline``,
-    the volatility of the last 30 returns. Ratios let one model serve calm and wild symbols alike.
-    """
-    move, day = F.col("log_return"), F.col("trade_date")
-    known = day <= F.col("as_of")
-    newest_first = Window.partitionBy("symbol", "as_of").orderBy(day.desc())
 
-    def last(count: int) -> Column:
-        return F.when(F.col("age").between(1, count), move)
+def training_examples(returns: DataFrame, cutoff: date) -> DataFrame:
+    """Split each symbol's returns up to the cutoff at several places.
 
-    spans = [
-        F.stddev_samp(last(10)),
-        F.stddev_samp(last(60)),
-        F.stddev_samp(last(250)),
-        *(F.avg(F.abs(last(count))) for count in (5, BASELINE_RETURNS, 250)),
-    ]
-    return (
-        daily_returns(daily_bars)
-        .where(move.isNotNull())
-        .withColumn("as_of", F.explode(F.lit(as_of)))
-        .where(day <= F.date_add("as_of", HORIZON_DAYS))
-        .withColumn("age", F.count_if(known).over(newest_first))
-        .groupBy("symbol", "as_of")
-        .agg(
-            F.count_if(known).alias("earlier_returns"),
-            F.count_if(~known).alias("later_returns"),
-            F.stddev_samp(last(BASELINE_RETURNS)).alias("baseline"),
-            F.stddev_samp(F.when(~known, move)).alias("actual"),
-            F.array(*spans).alias("spans"),
-        )
-        .where(F.col("earlier_returns") >= BASELINE_RETURNS)
-        .withColumn("features", array_to_vector(F.transform("spans", _against_baseline)))
+    The places count returns and not days, so every symbol that gets a forecast gives an example.
+    """
+    hidden = F.col("hidden")
+    aged = (
+        returns.where(F.col("trade_date") <= cutoff)
+        .withColumn("place", F.row_number().over(_newest_first()))
+        .withColumn("hidden", F.explode(F.lit(list(_HIDDEN_RETURNS))))
+        .withColumn("age", F.col("place") - hidden)
+        .where(F.col("age") > -_TARGET_RETURNS)
     )
+    described = _describe(aged, "symbol", "hidden")
+    return described.where(F.col("earlier_returns") >= _MIN_TRAINING_RETURNS)
 
 
 def fit_forecaster(examples: DataFrame) -> LinearRegressionModel:
     """Ridge regression across symbols, solved from sums that take one pass over the examples."""
-    labelled = examples.withColumn("label", _against_baseline(F.col("actual")))
-    return LinearRegression(regParam=0.01, solver="normal").fit(labelled)
+    moving = (F.col("baseline") > 0) & (F.col("actual") > 0)
+    weight = F.when(moving, F.col("later_returns")).otherwise(_FLAT_WEIGHT)
+    labelled = examples.withColumns({"label": _against_baseline(F.col("actual")), "weight": weight})
+    return LinearRegression(regParam=0.01, solver="normal", weightCol="weight").fit(labelled)
 
 
 def with_forecast(histories: DataFrame, model: LinearRegressionModel) -> DataFrame:
@@ -73,21 +67,17 @@ def with_forecast(histories: DataFrame, model: LinearRegressionModel) -> DataFra
 def backtest(daily_bars: DataFrame, path: str) -> tuple[DataFrame, dict[str, float | None]]:
     """Forecast the last four weeks from what came before them, and save the model at ``path``.
 
-    Also returns the mean absolute errors of forecast and baseline. If the history is too short to
-    give any training example, the forecast is the baseline and nothing is saved.
+    Also returns the mean absolute errors of forecast and baseline. Only if no symbol has enough
+    returns for a forecast is nothing trained.
     """
-    cutoff = _last_day(daily_bars) - timedelta(days=HORIZON_DAYS)
-    dates = [cutoff - timedelta(days=lag) for lag in (0, *_TRAINING_LAGS)]
-    histories = materialize(
-        describe_histories(daily_bars, dates).where(F.col("later_returns") >= MIN_LATER_RETURNS)
+    cutoff, returns = _last_day(daily_bars) - timedelta(days=HORIZON_DAYS), _returns(daily_bars)
+    current = materialize(
+        histories_as_of(returns, cutoff).where(F.col("later_returns") >= MIN_LATER_RETURNS)
     )
-    moving = (F.col("baseline") > 0) & (F.col("actual") > 0)
-    examples = histories.where((F.col("as_of") < cutoff) & moving)
-    current = histories.where(F.col("as_of") == cutoff)
-    if examples.isEmpty():
-        forecasts = current.withColumn("forecast", F.col("baseline"))
+    if current.isEmpty():
+        forecasts = current.withColumn("forecast", F.lit(None).cast("double"))
     else:
-        model = fit_forecaster(examples)
+        model = fit_forecaster(materialize(training_examples(returns, cutoff)))
         model.save(path)
         forecasts = with_forecast(current, model)
     rivals = ("forecast", "baseline")
@@ -98,11 +88,45 @@ def backtest(daily_bars: DataFrame, path: str) -> tuple[DataFrame, dict[str, flo
 
 def forecast_with_saved(daily_bars: DataFrame, path: str) -> DataFrame:
     """Forecast the four weeks after the last bar with the model that was saved at ``path``."""
-    histories = describe_histories(daily_bars, [_last_day(daily_bars)])
+    histories = histories_as_of(_returns(daily_bars), _last_day(daily_bars))
     forecasts = with_forecast(histories, LinearRegressionModel.load(path))
     return forecasts.select("symbol", "as_of", "baseline", "forecast")
 
 
+def _returns(daily_bars: DataFrame) -> DataFrame:
+    return daily_returns(daily_bars).where(F.isnotnull("log_return"))
+
+
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+
+
+def _describe(returns: DataFrame, *keys: str) -> DataFrame:
+    """Sum up groups of returns, of which those with a positive ``age`` are known, the last as 1.
+
+    The features say how other spans and a measure that discounts jumps compare with ``baseline``,
+    the volatility of the last 30 returns. Ratios let one model serve calm and wild symbols alike.
+    """
+    move, is_known = F.col("log_return"), F.col("age") > 0
+
+    def last(count: int) -> Column:
+        return F.when(F.col("age").between(1, count), move)
+
+    spans = [
+        *(F.stddev_samp(last(count)) for count in (10, 60, 250)),
+        *(F.avg(F.abs(last(count))) for count in (5, BASELINE_RETURNS, 250)),
+    ]
+    described = returns.groupBy(*keys).agg(
+        F.count_if(is_known).alias("earlier_returns"),
+        F.count_if(~is_known).alias("later_returns"),
+        F.stddev_samp(last(BASELINE_RETURNS)).alias("baseline"),
+        F.stddev_samp(F.when(~is_known, move)).alias("actual"),
+        F.array(*spans).alias("spans"),
+    )
+    features = array_to_vector(F.transform("spans", _against_baseline))
+    return described.withColumn("features", features)
+
+
 def _last_day(daily_bars: DataFrame) -> date:
     return daily_bars.agg(F.max("trade_date")).first()[0] or date.today()
 

@@ -46,7 +46,8 @@ def test_disguises_are_undone(model, written, meant):
 
 
 def test_odd_rows(spark, model):
-    long = text_of(prose("long", 50_000))
+    # So many random words would hold a stretched "fool" by chance.
+    long = text_of(prose("long", 50_000)).replace("f", "z")
     texts = [None, "", "😀", "you are a", long, long + " l 0 s e r", "f00l", "f00l", "a1" * 5000]
     scored = score_toxicity(corpus(spark, [(None, text) for text in texts]), model).collect()
     assert [row.score >= 0.7 for row in scored] == [False] * 5 + [True] * 3 + [False]

@@ -1,7 +1,7 @@
 """Restoring words that were disguised by look-alike signs, spacing or stretched letters.
 
-The writer is taken for a noisy channel. Each doubtful word becomes a lattice of the letters that its
-characters may stand for, and the Viterbi algorithm finds the reading that is likeliest under the
+The writer is taken for a noisy channel. Each doubtful word becomes a lattice of the letters that
+its characters may stand for, and the Viterbi algorithm finds the likeliest reading under the
 channel's costs and a character language model of the corpus. A word without any sign of disguise
 has only one reading and is passed over.
 """

@@ -181,6 +181,7 @@ def _verbatim_rest(checked: DataFrame, settings: PassageSettings, stage: Store)
     )
     key, start = ["signature", "prints"], F.col("starts")
     holders = per_key(runs, key, F.min(F.struct("doc_id", "starts")).alias("source"))
-    passage = F.struct(start, start + settings.min_words, "source.doc_id", "source.starts", F.lit(1))
+    end = start + settings.min_words
+    passage = F.struct(start, end, "source.doc_id", "source.starts", F.lit(1))
     repeats = runs.where("asks").join(holders, key).where(F.col("source.doc_id") < F.col("doc_id"))
     return repeats.select("doc_id", "text_hash", passage.cast(PASSAGE).alias("passage"))

@@ -27,10 +27,11 @@ MAX_LABELLED_ROWS = 50_000
 _STEM_LENGTHS = range(4, 9)
 _WORD_END = "$"
 
-# Chance gives a term a higher log-likelihood ratio once in a thousand times.
-_SIGNIFICANT = 10.83
-# A weight is penalised by this over its term's ratio, so that sure terms are held back least.
-_PENALTY = 20.0
+# Chance gives a term a higher log-likelihood ratio once in ten thousand times.
+_SIGNIFICANT = 15.14
+# A gamma prior: every term has one more use, and a clearly significant word this much more blame.
+# Without it, insults that have only been seen together would leave all weight to one of them.
+_PRIOR_USES, _PRIOR_BLAME = 1.0, 0.8
 _STEPS = 500
 _NEGLIGIBLE_WEIGHT = 1e-3
 
@@ -124,7 +125,8 @@ def _fit(examples: DataFrame, stage: Store) -> tuple[dict[str, float], float]:
     weights, base_weight = fit_noisy_or(
         np.unique(pairs["example"].to_numpy(), return_inverse=True)[1],
         listed["number"].to_numpy().searchsorted(pairs["number"].to_numpy()),
-        listed["exposure"].to_numpy(),
+        listed["all"].to_numpy() + _PRIOR_USES,
+        listed["prior"].to_numpy(),
         totals.toxic,
         totals.examples,
     )
@@ -135,15 +137,17 @@ def _fit(examples: DataFrame, stage: Store) -> tuple[dict[str, float], float]:
 def _significant_terms(uses: DataFrame, toxic_share: float) -> DataFrame:
     """The terms that toxic examples use more than their share of all words explains.
 
-    A stem counts only if it starts several of their words, or "pathetic" would taint "path".
+    A stem counts only where their words branch, or "pathetic" would taint "path".
     """
     by_word = uses.groupBy("word").agg(F.count("*").alias("all"), F.count_if("toxic").alias("bad"))
-    by_term = by_word.select("all", "bad", _each_term()).dropna().groupBy("term")
+    by_term = by_word.select("*", _each_term()).dropna().groupBy("term")
+    is_word = F.col("term").endswith(_WORD_END)
+    sequel = F.when(F.col("bad") > 0, F.ascii(F.substring("word", F.length("term") + 1, 1)))
     counts = by_term.agg(
         F.sum("all").alias("all"),
         F.sum("bad").alias("bad"),
-        F.count_if(F.col("bad") > 0).alias("words"),
-    ).where((F.col("words") > 1) | F.col("term").endswith(_WORD_END))
+        (F.min(sequel) < F.max(sequel)).alias("branches"),
+    ).where(F.col("branches") | is_word)
 
     def surprise(seen: Column, share: float) -> Column:
         return F.coalesce(seen * F.log(F.try_divide(seen, F.col("all") * share)), F.lit(0.0))
@@ -151,22 +155,28 @@ def _significant_terms(uses: DataFrame, toxic_share: float) -> DataFrame:
     bad, good = F.col("bad"), F.col("all") - F.col("bad")
     ratio = 2 * (surprise(bad, toxic_share) + surprise(good, 1 - toxic_share))
     significant = counts.where((bad > F.col("all") * toxic_share) & (ratio >= _SIGNIFICANT))
-    exposure = (F.col("all") + _PENALTY / ratio).alias("exposure")
-    return significant.select("term", exposure, F.monotonically_increasing_id().alias("number"))
+    prior = F.when(is_word, _PRIOR_BLAME * F.sqrt(1 - _SIGNIFICANT / ratio)).otherwise(0.0)
+    number = F.monotonically_increasing_id().alias("number")
+    return significant.select("term", "all", prior.alias("prior"), number)
 
 
 def fit_noisy_or(
-    examples: np.ndarray, terms: np.ndarray, exposures: np.ndarray, n_toxic: int, n_examples: int
+    examples: np.ndarray,
+    terms: np.ndarray,
+    uses: np.ndarray,
+    prior_blame: np.ndarray,
+    n_toxic: int,
+    n_examples: int,
 ) -> tuple[np.ndarray, float]:
-    """The weights of greatest likelihood, by expectation-maximisation.
+    """The most probable weights, by expectation-maximisation.
 
     Toxic example ``examples[i]`` uses term ``terms[i]``. Each step shares the blame for every
     toxic example among its terms, and divides a term's blame by its uses in all examples. Words
     that merely stood beside offensive ones lose their weight to those.
     """
-    weights, base = np.full(len(exposures), 0.1), 0.1
+    weights, base = np.full(len(uses), 0.1), 0.1
     for _ in range(_STEPS):
         blame = -1 / np.expm1(-base - np.bincount(examples, weights[terms], n_toxic))
-        weights *= np.bincount(terms, blame[examples], len(weights)) / exposures
+        weights = (weights * np.bincount(terms, blame[examples], len(uses)) + prior_blame) / uses
         base *= blame.sum() / (n_examples + 1)
     return weights, float(base)

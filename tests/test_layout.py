@@ -16,3 +16,9 @@ def test_no_module_imports_from_a_higher_package():
         for module in (*root.glob(f"{name}.py"), *root.glob(f"{name}/*.py")):
             used = re.findall(r"^from tickerloom\.(\w+)", module.read_text("utf-8"), re.MULTILINE)
             assert set(used) <= set(LOWEST_FIRST[: level + 1]), module
+
+
+def test_nothing_builds_on_the_corpus_operators():
+    root = Path(tickerloom.__file__).parent
+    others = (module for module in root.rglob("*.py") if module.parent.name != "llm")
+    assert not [module for module in others if "tickerloom.llm" in module.read_text("utf-8")]

@@ -8,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.data import frame, land, physical_plan
+from tickerloom.news.articles import combine_versions
 from tickerloom.operators import keyed
-from tickerloom.schemas import TIME, Dataset
-from tickerloom.sources.tables import MAX_LAYERS
+from tickerloom.schemas import NEWS, TIME, Dataset
+from tickerloom.session import overridden
+from tickerloom.sources.folders import Folder
+from tickerloom.sources.layers import layer_path
+from tickerloom.sources.tables import MAX_LAYERS, Table
 
 COUNTS = Dataset("counts", {"name": "string", "n": "bigint", "note": "string"}, key=("name",))
 TICKS = Dataset("ticks", {"ts": TIME, "n": "bigint"}, key=("ts",), day_of="ts")
@@ -119,3 +123,74 @@ def test_replacing_groups_writes_only_the_differences(spark, warehouse):
     table.replace_groups(groups, counts(spark, same=1, changed=2, new=3))
     assert content(table) == {"same": 1, "changed": 2, "new": 3, "outside": 1}
     assert spark.read.parquet(str(max(Path(table.path).iterdir()))).count() == 3
+
+
+def test_a_write_looks_at_few_folders_however_many_were_written(spark, tmp_path, monkeypatch):
+    names, listings = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda self: listings.append(names(self)) or listings[-1])
+    calls = {}
+    for writes in (10, 10_250):
+        table = Table(spark, str(tmp_path / str(writes)), COUNTS)
+        for number in range(1, writes):
+            Path(layer_path(table.path, number, number), "_SUCCESS").mkdir(parents=True)
+        table.replace(counts(spark, a=1))
+        listings.clear()
+        table.patch(counts(spark, a=2))
+        calls[writes] = len(listings)
+        assert max(map(len, listings)) < 300 and content(table) == {"a": 2}
+        assert len(table.superseded()) == writes - 1
+    assert calls[10_250] <= 3 * calls[10]
+
+
+def test_live_folders_are_found_across_shelves(spark, warehouse):
+    table = warehouse.table(COUNTS)
+    for name, failed_write in (("a", 98), ("b", 99), ("c", 9_998), ("d", 20_000)):
+        Path(layer_path(table.path, failed_write, failed_write)).mkdir(parents=True, exist_ok=True)
+        table.upsert(counts(spark, **{name: 1, "last": failed_write}))
+    assert content(table) == {"a": 1, "b": 1, "c": 1, "d": 1, "last": 20_000}
+
+
+def test_the_days_of_a_batch_reach_the_scan_of_the_base(spark, warehouse):
+    ticks = [{"ts": datetime(2025, 3, day, 23, 59), "n": day} for day in (28, 29, 30)]
+    land(warehouse, TICKS, ticks)
+    touched = warehouse.table(TICKS).read_touched(frame(spark, TICKS, ticks), days=["2025-03-29"])
+    pushed = "GreaterThanOrEqual(ts,2025-03-29T00:00), LessThan(ts,2025-03-30T00:00)"
+    assert pushed in physical_plan(touched) and [row.n for row in touched.collect()] == [29]
+
+
+def test_looking_up_one_link_reads_a_small_part_of_the_articles(spark, warehouse):
+    table = warehouse.table(NEWS)
+    table.replace(spark.range(400_000, numPartitions=1).selectExpr("md5(string(id)) AS link"))
+    wanted = spark.range(7, 8).selectExpr("md5(string(id)) AS link")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read_touched(wanted).select("link")
+        assert found.collect() == wanted.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 40_000
+
+
+def test_a_patch_between_the_read_and_the_write_of_a_merge_survives(spark, warehouse):
+    land(warehouse, NEWS, [{"link": "a", "title": "old"}, {"link": "b", "attempts": 1}])
+
+    def patch_then_combine(versions):
+        patch = spark.createDataFrame([("a", 5), ("unknown", 5)], "link string, attempts int")
+        warehouse.table(NEWS).patch(patch)
+        return combine_versions(versions)
+
+    edit = frame(spark, NEWS, [{"link": "a", "title": "rewritten"}])
+    warehouse.table(NEWS).merge(edit, patch_then_combine)
+    expected = [("a", "rewritten", 5), ("b", None, 1)]
+    for rows in (warehouse.read(NEWS), spark.read.parquet(warehouse.table(NEWS).compact())):
+        assert sorted(rows.select("link", "title", "attempts").collect()) == expected
+
+
+def test_merges_keep_the_count_without_reading_the_table(spark, warehouse, monkeypatch):
+    table = warehouse.table(COUNTS)
+    table.upsert(counts(spark, a=1, b=1))
+    assert table.count() == 2
+    with monkeypatch.context() as unreadable:
+        unreadable.delattr(Table, "read")
+        table.merge(counts(spark, b=1, c=1), lambda versions: versions.distinct())
+        assert table.count() == 3
+    table.delete(counts(spark, a=0))
+    assert table.count() == 2

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # So many 8-byte digests make a broadcast of about 100 MB, however long the keys behind them are.
 MAX_BROADCAST_DIGESTS = 2_000_000
 
+# A scan gains little from a filter with more values, and a plan should not hold longer ones.
+MAX_LISTED_VALUES = 1000
+_MAX_LISTED_BYTES = 2048
+
 
 def top_per_key(
     rows: DataFrame,
@@ -54,6 +58,19 @@ def in_groups_of(rows: DataFrame, batch: DataFrame, groups: Sequence[Column | st
     return rows.join(digests, digest == F.col("_digest"), "left_semi")
 
 
+def is_among(batch: DataFrame, name: str) -> Column:
+    """A filter that passes the values of a text column of ``batch``, for a scan to skip files by.
+
+    It only saves reading: if the values are too many or too long to list, it passes everything.
+    """
+    short = F.when(F.octet_length(name) <= _MAX_LISTED_BYTES, F.hex(name))
+    values = [value for (value,) in batch.select(short).distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(values) > MAX_LISTED_VALUES or None in values:
+        return F.lit(True)
+    listed = ", ".join(f"string(X'{value}')" for value in values)
+    return F.expr(f"`{name}` IN ({listed})") if values else F.lit(False)
+
+
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by ``key``, in a form that can be joined back to rows with a hot key.
 

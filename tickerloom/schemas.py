@@ -35,7 +35,9 @@ class Dataset:
     """The name and shape of an input or a table.
 
     ``bookkeeping`` columns are stored for the jobs' own use and hidden from ordinary reads.
-    A table with ``day_of`` is laid out in one folder per date of that time column.
+    A table with ``day_of`` is laid out in one folder per date of that time column. One with
+    ``sorted_by`` keeps its files in the order of that key column, so that a lookup skips most of
+    them. The columns of an ``overlay`` have a table, and so a writer, of their own.
     """
 
     name: str
@@ -43,6 +45,8 @@ class Dataset:
     key: tuple[str, ...] = ()
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     day_of: str | None = None
+    sorted_by: str | None = None
+    overlay: "Dataset | None" = None
 
 
 PRICES = ("open", "high", "low", "close")
@@ -120,20 +124,28 @@ DAILY_BARS = Dataset(
 MEASURES = Dataset(
     "measures", {"symbol": "string", "trade_date": "date", **MEASURE_VALUES}, key=DAILY_BARS.key
 )
-NEWS = Dataset(
-    "news",
+NEWS_ENRICHMENT = Dataset(
+    "news_enrichment",
     {
-        **strings("link", *ARTICLE_TEXTS, "categorie"),
-        "ingested_at": TIME,
+        "link": "string",
         "metadata": f"struct<{ddl(METADATA)}>",
         "symboles_associes": "array<string>",
         "enriched_at": TIME,
         "attempts": "int",
     },
     key=("link",),
+    bookkeeping={"metadata_json": "string"},
+    sorted_by="link",
+)
+NEWS = Dataset(
+    "news",
+    {**strings("link", *ARTICLE_TEXTS, "categorie"), "ingested_at": TIME} | NEWS_ENRICHMENT.columns,
+    key=("link",),
     bookkeeping={
-        "metadata_json": "string",
+        **NEWS_ENRICHMENT.bookkeeping,
         "arrival": ARRIVAL,
         **{f"{name}_arrival": ARRIVAL for name in ARTICLE_TEXTS},
     },
+    sorted_by="link",
+    overlay=NEWS_ENRICHMENT,
 )

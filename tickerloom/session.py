@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-# Applied to any session that has no value of its own for them.
-QUERY_SETTINGS = {
-    # A JSON object may repeat a key; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# Results depend on this: a JSON object may repeat a key, and its last value counts.
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# These change only the speed, and only sessions that the library builds get them.
+TUNING_SETTINGS = {
     # Split the hot partitions of a join even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress so well that a megabyte of them keeps a core busy with windows for a second.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A cached batch lives for seconds; compressing it would cost as much as parsing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Without this, a small cached batch keeps every shuffle partition and writes a file for each.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, so Spark does better not to fuse such a stage.
@@ -45,14 +44,15 @@ STARTUP_SETTINGS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and cluster sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return prepare(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = prepare(builder.getOrCreate())
+    _set_unless_set(spark, TUNING_SETTINGS)
+    return spark
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session that was made elsewhere the settings that the library counts on."""
-    for name, value in QUERY_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """Give a session that was made elsewhere the one setting that results depend on."""
+    _set_unless_set(spark, {DUPLICATE_KEYS_SETTING: "true"})
     return spark
 
 
@@ -119,3 +119,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _set_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

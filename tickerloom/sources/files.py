@@ -22,6 +22,7 @@ FORMAT_OPTIONS = {
 
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BYTES_PER_BATCH = 256 * 2**30
+BYTES_PER_BATCH_SETTING = "spark.tickerloom.bytesPerBatch"
 
 
 def read_files(
@@ -48,7 +49,8 @@ def stream_files(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        limit = spark.conf.get(BYTES_PER_BATCH_SETTING, str(BYTES_PER_BATCH))
+        reader = reader.option("maxBytesPerTrigger", limit)
     return spread(reader.load(path, file_format, ddl(dataset.columns)), dataset, landed)
 
 

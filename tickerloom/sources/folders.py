@@ -12,7 +12,8 @@ class Folder:
     """A path, looked at through the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -31,7 +32,11 @@ class Folder:
         """The names of the folder's children; none if it is missing."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # One text for all children saves several calls into the JVM for each of them.
+        utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = utilities.stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

@@ -2,40 +2,33 @@
 
 Each write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``, so a
 change is all or nothing and no file is ever overwritten or removed. An upsert writes only its own
-rows, and a read takes each key from the newest folder that has it. A folder named
-``<first>-<last>`` holds the net effect of those writes; one that starts at 0 is a full snapshot.
+rows, and a read takes each key from the newest folder that has it.
 
-A table has one writer at a time.
+A table has one writer at a time. Columns that another writer sets belong into an overlay.
 """
 
-import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.keyed import in_groups_of, latest_per_key
+from tickerloom.operators.keyed import in_groups_of, is_among, latest_per_key
 from tickerloom.schemas import Dataset, ddl
 from tickerloom.sources.folders import Folder
+from tickerloom.sources.layers import Layer, Listing, layer_path
 
 # Beyond this many live folders, the newest ones are rewritten as one to keep reads cheap.
 MAX_LAYERS = 8
 
 _DELETED = "_deleted"
 _DAY = "day"
+_COUNT_NOTE = "_rows-"
 
 Days = Collection[date | str] | None
 
 
-class _Layer(NamedTuple):
-    first: int
-    last: int
-    path: str
-
-
 class Table:
     """A table with one row per key.
 
@@ -54,11 +47,25 @@ class Table:
         self._columns = {**dataset.columns, **dataset.bookkeeping}
         self._layout = {_DAY: "date"} if dataset.day_of else {}
         self._stored = {**self._columns, _DELETED: "boolean", **self._layout}
+        leading = [dataset.sorted_by] if dataset.sorted_by else []
+        self._order = list(dict.fromkeys([*self._layout, *leading, *self._key]))
 
     def exists(self) -> bool:
         """Whether the table has base rows or a finished write."""
         return self._base is not None or bool(self._layers())
 
+    def version(self) -> int:
+        """A number that grows with every finished write."""
+        return max((layer.last for layer in self._layers()), default=0)
+
+    def count(self) -> int:
+        """The number of rows, for the table's writer. It is noted, and merges keep it current."""
+        count = self._noted_count()
+        if count is None:
+            count = self.read().count()
+            self._note_count(count)
+        return count
+
     def create(self) -> None:
         """Write the table, empty and with its declared types, unless it exists."""
         if not self.exists():
@@ -73,7 +80,7 @@ class Table:
     def read_all_columns(self, days: Days = None) -> DataFrame:
         """Like :meth:`read`, with the bookkeeping columns."""
         layers = self._layers()
-        rows, *newer = self._parts(layers)
+        rows, *newer = self._parts(layers, days)
         if newer:
             rows = self._unchanged(rows, layers[-len(newer) :]).unionByName(self._newest(newer))
         return self._visible(rows, days)
@@ -83,15 +90,11 @@ class Table:
     ) -> DataFrame:
         """All columns of the rows whose key, or whose ``groups`` of keys, occur in ``batch``.
 
-        The folders are filtered before they are compared, so a small batch costs a scan of the
-        table but no shuffle of it. Very rarely an untouched key or group comes along.
+        The folders are filtered before they are compared, so the table is never shuffled for a
+        small batch, and only those parts are read that its days and its sort order leave in
+        question. Very rarely an untouched key or group comes along.
         """
-        if not self.exists():
-            return self.read_all_columns()
-        batch = self._conform(batch)
-        parts = self._parts(self._layers())
-        rows = self._newest(parts, lambda rows: in_groups_of(rows, batch, groups or self._key))
-        return self._visible(rows, days)
+        return self._touched(batch, groups or self._key, days)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -115,75 +118,98 @@ class Table:
 
         With ``skip_nulls``, a null in ``changes`` leaves the stored value as it is.
         """
-        names = [name for name in changes.columns if name not in self._key]
-        new = changes.select(*self._key, F.struct(*names).alias("_new"))
-        values = {name: F.col("_new")[name] for name in names}
-        if skip_nulls:
-            values = {name: F.coalesce(value, name) for name, value in values.items()}
-        self.upsert(self.read_touched(changes).join(new, self._key).withColumns(values))
+        self.upsert(self._patched(changes, skip_nulls))
 
     def merge(
         self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], days: Days = None
     ) -> None:
         """Store, per key of ``updates``, what ``combine`` makes of them and of the stored row."""
         versions = self._conform(updates).select(*self._columns)
-        if self.exists():
-            versions = versions.unionByName(self.read_touched(updates, days=days))
-        self.upsert(combine(versions))
+        if not self.exists():
+            self.upsert(combine(versions))
+            return
+        stored, count = self._touched(updates, self._key, days), self._noted_count()
+        self.upsert(combine(versions.unionByName(stored)))
+        if count is not None:
+            added = versions.select(*self._key).distinct().join(stored, self._key, "left_anti")
+            self._note_count(count + added.count())
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, days: Days = None) -> None:
         """Make ``rows`` the content of the given groups, writing only the differences."""
         if self.exists():
             values = F.struct(*(name for name in self._columns if name not in self._key))
-            touched = self.read_touched(groups, groups.columns)
+            touched = self._touched(groups, groups.columns, days)
             stored = touched.join(groups, groups.columns, "left_semi")
             rows = (
                 self._conform(rows)
                 .select(*self._key, values.alias("new"))
                 .join(stored.select(*self._key, values.alias("old")), self._key, "full")
                 .where(~F.col("new").eqNullSafe(F.col("old")))
-                .select(*self._key, "new.*", F.when(F.isnull("new"), True).alias(_DELETED))
+                .withColumn("row", F.coalesce("new", "old"))
+                .select(*self._key, "row.*", F.when(F.isnull("new"), True).alias(_DELETED))
             )
         self.upsert(rows)
 
     def compact(self) -> str:
         """Rewrite the table as one snapshot and return its folder, for any Parquet reader."""
-        self.replace(self._in_key_ranges(self.read_all_columns()))
+        self._write(self._in_key_ranges(self.read_all_columns()), first=0)
         return self._layers()[0].path
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer need and that a retention policy may expire."""
-        live = self._layers()
-        newest = live[-1].last if live else 0
-        return [old.path for old in self._folders() if old.last < newest and old not in live]
-
-    def _folders(self) -> list[_Layer]:
-        names = Folder(self.spark, self.path).names()
-        matches = filter(None, (re.fullmatch(r"(\d+)-(\d+)", name) for name in names))
-        found = (_Layer(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in matches)
-        return sorted(found, key=lambda layer: layer.last)
-
-    def _layers(self) -> list[_Layer]:
-        """The finished folders that make up the table, oldest first."""
-        layers: list[_Layer] = []
-        for layer in reversed(self._folders()):
-            covered = layers and layer.last >= layers[0].first
-            if not covered and Folder(self.spark, f"{layer.path}/_SUCCESS").exists():
-                layers.insert(0, layer)
-        return layers
-
-    def _scan(self, layer: _Layer) -> DataFrame:
+        return [layer.path for layer in Listing(self.spark, self.path).superseded()]
+
+    def _layers(self) -> list[Layer]:
+        return Listing(self.spark, self.path).live()
+
+    def _noted_count(self) -> int | None:
+        names = (x for layer in self._layers()[-1:] for x in Folder(self.spark, layer.path).names())
+        notes = (name.removeprefix(_COUNT_NOTE) for name in names if name.startswith(_COUNT_NOTE))
+        return next(map(int, notes), None)
+
+    def _note_count(self, count: int) -> None:
+        """Leave the count in the newest folder, so that any further write makes it void."""
+        for newest in self._layers()[-1:]:
+            Folder(self.spark, f"{newest.path}/{_COUNT_NOTE}{count}").create()
+
+    def _touched(self, batch: DataFrame, groups: Sequence[Column | str], days: Days) -> DataFrame:
+        layers = self._layers()
+        parts = self._parts(layers, days)
+        if self._base is None and not layers:
+            return self._visible(parts[0], days)
+        batch = self._conform(batch)
+        if self.dataset.sorted_by in [name for name in groups if isinstance(name, str)]:
+            wanted = is_among(batch, self.dataset.sorted_by)
+            parts = [part.where(wanted) for part in parts]
+        rows = self._newest(parts, lambda rows: in_groups_of(rows, batch, groups))
+        return self._visible(rows, days)
+
+    def _patched(self, changes: DataFrame, skip_nulls: bool) -> DataFrame:
+        names = [name for name in changes.columns if name not in self._key]
+        new = changes.select(*self._key, F.struct(*names).alias("_new"))
+        values = {name: F.col("_new")[name] for name in names}
+        if skip_nulls:
+            values = {name: F.coalesce(value, name) for name, value in values.items()}
+        return self.read_touched(changes).join(new, self._key).withColumns(values)
+
+    def _scan(self, layer: Layer) -> DataFrame:
         return self.spark.read.schema(ddl(self._stored)).parquet(layer.path)
 
-    def _parts(self, layers: Sequence[_Layer]) -> list[DataFrame]:
+    def _parts(self, layers: Sequence[Layer], days: Days) -> list[DataFrame]:
         """The rows of the snapshot, or else of the base, and then those of each later write."""
         parts = [self._scan(layer) for layer in layers]
         if layers and layers[0].first == 0:
             return parts
-        base = self.spark.range(0).limit(0) if self._base is None else self._base
-        return [self._conform(base), *parts]
-
-    def _unchanged(self, rows: DataFrame, newer: Sequence[_Layer]) -> DataFrame:
+        base = self._conform(self.spark.range(0).limit(0) if self._base is None else self._base)
+        if days:
+            # The base has no day folders, but a range of the time itself reaches its scan.
+            time, dates = self.dataset.day_of, F.expr(f"array({_date_list(days)})")
+            start, end = F.array_min(dates), F.date_add(F.array_max(dates), 1)
+            kind = self._columns[time]
+            base = base.where((F.col(time) >= start.cast(kind)) & (F.col(time) < end.cast(kind)))
+        return [base, *parts]
+
+    def _unchanged(self, rows: DataFrame, newer: Sequence[Layer]) -> DataFrame:
         """The rows whose keys no newer folder holds. Days without changes bypass the join."""
         keys = _union(map(self._scan, newer)).select(*self._key, *self._layout)
         if not self._layout:
@@ -224,17 +250,17 @@ class Table:
 
     def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
         """Sort rows that are rewritten anyway, so that a filter on the key skips most files."""
-        order = [*self._layout, *self._key]
-        return self._conform(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        in_ranges = self._conform(rows).repartitionByRange(*self._order)
+        return in_ranges.sortWithinPartitions(*self._order)
 
     def _write(self, rows: DataFrame, first: int | None) -> None:
-        number = max((folder.last for folder in self._folders()), default=0) + 1
-        path = f"{self.path}/{number if first is None else first:08d}-{number:08d}"
+        number = Listing(self.spark, self.path).next_number()
+        path = layer_path(self.path, number if first is None else first, number)
         rows = self._conform(rows)
         if first == 0:
             rows = rows.where(F.isnull(_DELETED))
-        if self._layout:
-            rows = rows.sortWithinPartitions(_DAY, *self._key)
+        if self._layout or self.dataset.sorted_by:
+            rows = rows.sortWithinPartitions(*self._order)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=list(self._layout))
 
@@ -253,10 +279,64 @@ class Table:
             self._write(self._in_key_ranges(rows), layers[start].first)
 
 
+class OverlaidTable(Table):
+    """A table some of whose columns are set by a second writer, at the same time as the first.
+
+    Patches go to the overlay, a table of just those columns, and reads show its rows in place of
+    the table's own values. Neither writer rewrites what the other wrote, so no update is lost.
+    """
+
+    def __init__(self, path: str, dataset: Dataset, base: DataFrame | None, overlay: Table):
+        super().__init__(overlay.spark, path, dataset, base)
+        self._overlay = overlay
+
+    def read(self, days: Days = None) -> DataFrame:
+        """The current rows, with the overlay's values."""
+        if not self._overlay.exists():
+            return super().read(days)
+        return self.read_all_columns(days).select(*self.dataset.columns)
+
+    def read_all_columns(self, days: Days = None) -> DataFrame:
+        """Like :meth:`read`, with the bookkeeping columns."""
+        return self._covered(super().read_all_columns(days), Table.read_all_columns)
+
+    def read_touched(
+        self, batch: DataFrame, groups: Sequence[Column | str] = (), days: Days = None
+    ) -> DataFrame:
+        """The touched rows, with the overlay's values."""
+        rows = super().read_touched(batch, groups, days)
+        return self._covered(rows, lambda overlay: overlay.read_touched(batch, groups))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content; this needs both writers to be at rest."""
+        super().replace(rows)
+        if self._overlay.exists():
+            self._overlay.replace(rows.limit(0))
+
+    def patch(self, changes: DataFrame, skip_nulls: bool = False) -> None:
+        """Set columns of the overlay on the stored rows with the keys of ``changes``."""
+        if foreign := set(changes.columns) - self._overlay._columns.keys():
+            raise ValueError(f"The overlay of {self.dataset.name} lacks {sorted(foreign)}.")
+        self._overlay.upsert(self._patched(changes, skip_nulls))
+
+    def _covered(self, rows: DataFrame, read: Callable[[Table], DataFrame]) -> DataFrame:
+        if not self._overlay.exists():
+            return rows
+        names = [name for name in self._overlay._columns if name not in self._key]
+        cover = read(self._overlay).select(*self._key, F.struct(*names).alias("_cover"))
+        uncovered, newer = F.isnull("_cover"), F.col("_cover")
+        values = {name: F.when(uncovered, F.col(name)).otherwise(newer[name]) for name in names}
+        return rows.join(cover, self._key, "left").withColumns(values).select(*rows.columns)
+
+
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _date_list(days: Iterable[date | str]) -> str:
+    return ", ".join(sorted({f"DATE '{day}'" for day in days}))
+
+
 def _on_days(days: Iterable[date | str]) -> Column:
-    listed = ", ".join(sorted({f"DATE '{day}'" for day in days}))
+    listed = _date_list(days)
     return F.expr(f"{_DAY} IN ({listed})") if listed else F.lit(False)

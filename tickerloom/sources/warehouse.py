@@ -8,7 +8,7 @@ from tickerloom.schemas import Dataset
 from tickerloom.session import prepare, scratch_folder
 from tickerloom.sources.files import FORMAT_OPTIONS, read_files, spread, stream_files
 from tickerloom.sources.folders import Folder
-from tickerloom.sources.tables import Table
+from tickerloom.sources.tables import OverlaidTable, Table
 
 
 class Warehouse:
@@ -38,7 +38,10 @@ class Warehouse:
         base = self._bases.get(dataset.name)
         if base is None and (files := self._plain_files(dataset)):
             base = read_files(self.spark, dataset, *files)
-        return Table(self.spark, self.path(dataset.name), dataset, base)
+        path = self.path(dataset.name)
+        if dataset.overlay:
+            return OverlaidTable(path, dataset, base, self.table(dataset.overlay))
+        return Table(self.spark, path, dataset, base)
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The current rows of a dataset; an error if the warehouse does not have it."""

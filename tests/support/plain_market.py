@@ -261,22 +261,6 @@ def history_restatements(data):
             }
 
 
-def rescaled_daily_history(data):
-    usable = (bar for bar in timed_bars(data, "1d") if not bar["reason"])
-    stored = grouped(ordered(data.daily_bars, "trade_date"), "symbol")
-    for symbol, bars in grouped(usable, "symbol").items():
-        newest = max(present(bars, "fetched_at"))
-        fetched = {bar["trade_date"]: bar["close"] for bar in bars if bar["fetched_at"] == newest}
-        pairs = [(fetched.get(bar["trade_date"]) or 0, bar["close"] or 0) for bar in stored[symbol]]
-        ratios = [float(new) / float(old) for new, old in pairs if new > 0 and old > 0]
-        factor = statistics.median(ratios[:5] or [1])
-        for bar in stored[symbol]:
-            if abs(factor - 1) > 0.001 and bar["trade_date"] < min(fetched):
-                known = (name for name in PRICES if bar[name] is not None)
-                scaled = {name: price(float(bar[name]) * factor) for name in known}
-                yield pick(bar | scaled, "symbol", "trade_date", *PRICES, factor=factor)
-
-
 def present(rows, name):
     return [row[name] for row in rows if row[name] is not None]
 

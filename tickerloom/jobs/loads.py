@@ -8,6 +8,7 @@ from tickerloom.market.assets import changed_assets, screen_profiles
 from tickerloom.market.bars import (
     DAILY,
     LOOKBACK_MONTHS,
+    continuous_history,
     earliest_fetched_dates,
     fetched_history,
     of_interval,
@@ -51,15 +52,27 @@ def load_assets(warehouse: Warehouse, profiles: DataFrame, universe: DataFrame)
 
 
 def backfill_history(
-    warehouse: Warehouse, vendor_bars: DataFrame, universe: DataFrame, months: int = LOOKBACK_MONTHS
+    warehouse: Warehouse,
+    vendor_bars: DataFrame,
+    universe: DataFrame,
+    months: int = LOOKBACK_MONTHS,
+    rescale: bool = False,
 ) -> Counter:
-    """Upsert the fetched daily bars of the look-back period; no stored bar is ever deleted."""
+    """Upsert the fetched daily bars of the look-back period; no stored bar is ever deleted.
+
+    With ``rescale``, the same write brings older bars onto the price scale of the newest fetch.
+    That cannot be made up for later, as the backfill replaces the bars that show the old scale.
+    """
     history = warehouse.table(DAILY_BARS)
-    counts = sift(
-        screen_bars(of_interval(vendor_bars, DAILY), universe, warehouse.read(ASSETS)),
-        warehouse.table(BAR_REJECTS),
-        lambda usable: history.upsert(fetched_history(usable, months)),
-    )
+
+    def load(usable: DataFrame) -> None:
+        if rescale:
+            history.upsert(continuous_history(usable, history.read(), months))
+        else:
+            history.upsert(fetched_history(usable, months))
+
+    screened = screen_bars(of_interval(vendor_bars, DAILY), universe, warehouse.read(ASSETS))
+    counts = sift(screened, warehouse.table(BAR_REJECTS), load)
     history.create()
     return counts
 

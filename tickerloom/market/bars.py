@@ -59,9 +59,7 @@ def screen_bars(vendor_bars: DataFrame, universe: DataFrame, assets: DataFrame)
 
 def fetched_history(usable_daily: DataFrame, months: int = LOOKBACK_MONTHS) -> DataFrame:
     """The last fetched version of each daily bar that lay within its fetch's look-back period."""
-    recent = usable_daily.where(
-        F.col("trade_date") >= F.add_months(F.col("fetched_at").cast("date"), -months)
-    ).select(*DAILY_BARS.columns, *_FETCH_ORDER)
+    recent = _within_lookback(usable_daily, months)
     return latest_per_key(recent, DAILY_BARS.key, _FETCH_ORDER).select(*DAILY_BARS.columns)
 
 
@@ -153,35 +151,58 @@ def restatements(
     )
 
 
-def rescaled_history(usable_daily: DataFrame, daily_bars: DataFrame, days: int = 5) -> DataFrame:
-    """The stored bars from before each symbol's newest fetch, brought onto that fetch's scale.
+def rescaled_history(
+    usable_daily: DataFrame, daily_bars: DataFrame, months: int = LOOKBACK_MONTHS, days: int = 5
+) -> DataFrame:
+    """The bars that a backfill would leave on an old price scale, brought onto the newest one.
 
     After a split or dividend the provider restates only the months it is asked for, so a backfill
-    leaves a false jump where they begin. ``factor`` is the median ratio of fetched to stored close
-    on the first ``days`` that have both. Symbols whose scale did not change are left out.
+    leaves a false jump where they begin. The stored history and each older fetch are a version of
+    a symbol's prices. A version's ``factor`` is the median ratio of the newest fetch's close to its
+    own on the first ``days`` that have both. It applies to those of its bars that no later version
+    replaces, up to the last day that still shows this ratio. Volumes stay as they are.
     """
-    newest = usable_daily.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
-    of_newest = usable_daily.join(newest, newest.columns, "left_semi")
-    fetched = materialize(
-        latest_per_key(of_newest, DAILY_BARS.key, _FETCH_ORDER).select(
-            *DAILY_BARS.key, F.col("close").alias("fetched_close")
-        )
-    )
-    compared = fetched.where(F.col("fetched_close") > 0).join(
-        daily_bars.where(F.col("close") > 0), list(DAILY_BARS.key)
-    )
-    ratio = F.col("fetched_close").cast("double") / F.col("close").cast("double")
-    factor = F.col("factor")
+    key, version = list(DAILY_BARS.key), ["symbol", "version"]
+    recent = _within_lookback(usable_daily, months)
+    fetched = materialize(latest_per_key(recent, [*key, "fetched_at"], ["bar_id"]).drop("bar_id"))
+    stored = daily_bars.join(fetched, "symbol", "left_semi")
+    # The stored version has no fetch time; inside a struct, null sorts first and equals null.
+    versions = fetched.unionByName(stored, allowMissingColumns=True)
+    versions = versions.withColumn("version", F.struct("fetched_at"))
+
+    latest = fetched.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+    newest = fetched.join(latest, latest.columns).select(*key, F.col("close").alias("new_close"))
+    ratio, factor = F.col("new_close").cast("double") / F.col("close"), F.col("factor")
+    compared = versions.join(newest, key).where((F.col("close") > 0) & (F.col("new_close") > 0))
+    compared = materialize(compared.select(*version, "trade_date", ratio.alias("ratio")))
     factors = (
-        top_per_key(compared, ["symbol"], ["trade_date"], days)
-        .groupBy("symbol")
-        .agg(F.median(ratio).alias("factor"))
+        top_per_key(compared, version, ["trade_date"], days)
+        .groupBy(*version)
+        .agg(F.median("ratio").alias("factor"))
         .where(F.abs(factor - 1) > RESTATEMENT_TOLERANCE)
-        .join(fetched.groupBy("symbol").agg(F.min("trade_date").alias("fetched_from")), "symbol")
     )
+    shows_factor = F.abs(F.col("ratio") / factor - 1) <= RESTATEMENT_TOLERANCE
+    until = F.coalesce(F.max(F.when(shows_factor, F.col("trade_date"))), F.min("trade_date"))
+    scales = compared.join(factors, version).groupBy(*version, "factor").agg(until.alias("until"))
+    surviving = latest_per_key(versions.join(scales, "symbol", "left_semi"), key, ["version"])
     prices = (to_price(F.col(name) * factor).alias(name) for name in PRICES)
     return (
-        daily_bars.join(factors, "symbol")
-        .where(F.col("trade_date") < F.col("fetched_from"))
-        .select(*DAILY_BARS.key, *prices, "factor")
+        surviving.join(scales, version)
+        .where(F.col("trade_date") < F.col("until"))
+        .select(*key, *prices, "volume", "factor")
     )
+
+
+def continuous_history(
+    usable_daily: DataFrame, daily_bars: DataFrame, months: int = LOOKBACK_MONTHS
+) -> DataFrame:
+    """The fetched history together with the rescaled bars, which take the place of fetched ones."""
+    rescaled = rescaled_history(usable_daily, daily_bars, months).drop("factor")
+    fetched = fetched_history(usable_daily, months)
+    return fetched.join(rescaled, list(DAILY_BARS.key), "left_anti").unionByName(rescaled)
+
+
+def _within_lookback(usable_daily: DataFrame, months: int) -> DataFrame:
+    since = F.add_months(F.col("fetched_at").cast("date"), -months)
+    recent = usable_daily.where(F.col("trade_date") >= since)
+    return recent.select(*DAILY_BARS.columns, *_FETCH_ORDER)

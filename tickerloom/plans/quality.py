@@ -137,11 +137,14 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescaled_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored bars that a split or dividend left on the old scale, with prices on the new."""
+    """The bars that a backfill would leave on an old price scale, with prices on the new.
+
+    They are what ``backfill --rescale`` writes beside the fetched bars after a split or dividend.
+    """
     data = Warehouse(spark, data_dir)
     landed = bars.of_interval(data.read_spread(VENDOR_BARS), bars.DAILY)
     usable = accepted(bars.screen_bars(landed, data.read(UNIVERSE), data.read(ASSETS)))
-    return bars.rescaled_history(usable, data.read(DAILY_BARS))
+    return bars.rescaled_history(usable, data.read(DAILY_BARS)).drop("volume")
 
 
 def bar_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

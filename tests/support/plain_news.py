@@ -160,18 +160,46 @@ def news_stream_upsert(data):
     return upserted(data.news, accepted_articles(data))
 
 
-def ingestion_cycle(data):
-    messages = [
+def published_quotes(data):
+    return [
         {"topic": "", "partition_id": 0, "msg_offset": number, "logged_at": sent["fetched_at"]}
         | {"payload": json.dumps(sent["payload"])}
         for number, sent in enumerate(plain_market.quote_publish(data))
     ]
-    quotes = plain_market.quote_stream_upsert(replacing(data, quote_messages=messages))
-    articles = [
+
+
+def published_articles(data):
+    return [
         pick(entry, *SENT, categorie=CATEGORIES[entry["topic"]], ingested_at=entry["fetched_at"])
         for entry in sightings(data)
         if entry["sent"] and entry["link"]
     ]
+
+
+def broker_ingestion_cycle(data):
+    quotes, sent = published_quotes(data), defaultdict(list)
+    rejects = plain_market.quote_rejects(replacing(data, quote_messages=quotes))
+    for quote in quotes:
+        accepted = quote["msg_offset"] not in present(rejects, "msg_offset")
+        symbol = json.loads(quote["payload"])["symbol"]
+        sent["topic_cours", symbol].append((quote["logged_at"], accepted))
+    for entry in sightings(data):
+        if entry["sent"]:
+            sent[entry["topic"], entry["link"]].append((entry["fetched_at"], bool(entry["link"])))
+    for (topic, item), messages in sent.items():
+        yield {
+            "topic": topic,
+            "item": item,
+            "messages": len(messages),
+            "accepted": sum(accepted for _, accepted in messages),
+            "first_fetched_at": min(messages)[0],
+            "last_fetched_at": max(messages)[0],
+        }
+
+
+def ingestion_cycle(data):
+    messages, articles = published_quotes(data), published_articles(data)
+    quotes = plain_market.quote_stream_upsert(replacing(data, quote_messages=messages))
     tables = (
         ("quotes", quotes, "symbol", ("symbol", "ts")),
         ("news", upserted(data.news, articles), "categorie", ("link",)),
@@ -324,6 +352,27 @@ def news_enrichment(data):
         }
 
 
+def concurrent_news_enrichment(data):
+    news = news_stream_upsert(data)
+    outcomes = last_per(news_enrichment(replacing(data, news=news)), "link")
+    for article in news:
+        labels = outcomes.get(article["link"]) or {"enriched": True, **article["metadata"]}
+        texts = ("link", "source", "title", "summary", "published", "categorie", "ingested_at")
+        found = ("enriched", *LABELS, "localisation", "resume", "symboles_associes")
+        yield pick(article | labels, *texts, *found)
+
+
+def news_store_rebuild(data):
+    news = upserted([], published_articles(data))
+    for article, outcome in zip(news, news_enrichment(replacing(data, news=news))):
+        yield pick(
+            article | outcome,
+            *("link", "source", "title", "categorie", "ingested_at", "enriched"),
+            **{name: outcome[name] or "" for name in (*LABELS, "localisation")},
+            symboles=", ".join(outcome["symboles_associes"] or ()),
+        )
+
+
 def enrichment_retry_rounds(data):
     waiting, replies = set(present(pending(data), "link")), replies_by_link(data)
     for number in count(1):

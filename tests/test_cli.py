@@ -139,12 +139,17 @@ def test_the_decoded_stream_is_printed_in_full_cells(filled, run):
     assert ":00+05:30|" in run("inspect-quotes", "--rows-per-batch", 100)
 
 
-@pytest.mark.parametrize("model", ["recorded", "learned"])
-def test_enrichment_keeps_to_its_limit(filled, result_of, model):
-    outcomes = result_of("enrich", "--model", model, "--limit", 7)
+def test_inference_and_enrichment_keep_to_their_limit(filled, result_of):
+    assert len(result_of("ask-model", "--model", "recorded", "--limit", 5)) == 5
+    outcomes = result_of("enrich", "--model", "recorded", "--limit", 7)
     assert sum(row["count"] for row in outcomes) == 7
 
 
+def test_the_article_store_is_rebuilt_from_the_feeds(filled, run, data):
+    counts = json.loads(run("rebuild-news", "--model", "recorded"))
+    assert counts["articles"]["stored"] == len(list(plain_news.news_store_rebuild(data)))
+
+
 @pytest.mark.parametrize("kind", ["impact", "themes", "risk-groups"])
 def test_a_saved_model_scores_as_it_did_in_training(filled, result_of, tmp_path, kind):
     trained = result_of("train", kind, tmp_path / "model")

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 from decimal import Decimal
-from unittest.mock import Mock
+from unittest.mock import Mock, PropertyMock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import plain_market
 from tests.support.data import assert_same_rows, frame, read_folder, rows_of
 from tickerloom.cli import main
+from tickerloom.jobs.cycle import Broker
 from tickerloom.schemas import DAILY_BARS, FEED_FETCHES, MEASURES, QUOTE_MESSAGES
-from tickerloom.session import materialize, shared_folder
+from tickerloom.session import TUNING_SETTINGS, materialize, prepare, shared_folder
 from tickerloom.sources.databases import DatabaseTable
-from tickerloom.sources.topics import from_kafka_records, to_kafka_records
+from tickerloom.sources.topics import KafkaTopics, from_kafka_records, to_kafka_records
 
 
 @pytest.fixture
@@ -51,6 +52,28 @@ def test_messages_keep_their_bytes_and_instant_as_kafka_records(spark):
     assert_same_rows(rows_of(from_kafka_records(delivered)), rows)
 
 
+def test_kafka_topics_are_read_from_their_start_and_written_to_their_servers(spark):
+    # Made-up servers, with stand-ins for the connector's reader and writer.
+    session = Mock(**{"sparkContext.defaultParallelism": 4})
+    Broker.kafka("broker.test:9092").news.subscribe(session)
+    session.readStream.format.assert_called_once_with("kafka")
+    options = session.readStream.format().options.call_args.kwargs
+    assert options["kafka.bootstrap.servers"] == "broker.test:9092"
+    assert options["subscribe"] == "topic_actualites_finance,topic_evenements_mondiaux"
+    assert options["startingOffsets"] == "earliest"
+
+    messages, writer = frame(spark, QUOTE_MESSAGES, []), Mock()
+    with patch.object(type(messages), "write", PropertyMock(return_value=writer)):
+        KafkaTopics("broker.test:9092", ["t"]).publish(messages)
+    writer.format.assert_called_once_with("kafka")
+    writer.format().option.assert_called_once_with("kafka.bootstrap.servers", "broker.test:9092")
+
+
+def test_a_session_made_elsewhere_keeps_its_tuning(spark):
+    other = prepare(spark.newSession())
+    assert all(other.conf.get(name, None) is None for name in TUNING_SETTINGS)
+
+
 def test_measures_are_rebuilt_in_a_database_that_keeps_its_keys(spark, odd_dir, database):
     url, execute = database
     for dataset in (DAILY_BARS, MEASURES):

@@ -12,7 +12,7 @@ from tests.support.data import assert_same_rows, land, read_folder, rows_of
 from tests.support.faults import stopped_at
 from tickerloom import schemas
 from tickerloom.jobs import enrichment, loads, maintenance, publishing
-from tickerloom.jobs.rebuild import rebuild_market_tables
+from tickerloom.jobs.rebuild import rebuild_market_tables, rebuild_news_store
 from tickerloom.market.integrity import holdings
 from tickerloom.news.linking import keywords_of
 from tickerloom.news.models import generative_model, recorded_model
@@ -103,6 +103,26 @@ def test_a_rebuild_survives_a_stop_at_every_stage(inputs, warehouse, data):
     assert all(dict(warehouse.read(dataset).dtypes) == dataset.columns for dataset in tables)
 
 
+def test_a_rebuild_over_stored_tables_equals_one_from_nothing(inputs, stored, data):
+    consume_quotes(stored, inputs.stream(schemas.QUOTE_MESSAGES))
+    landed = map(inputs.read, (UNIVERSE, schemas.ASSET_PROFILES, VENDOR_BARS))
+    rebuild_market_tables(stored, *landed, inputs.stream(schemas.QUOTE_MESSAGES))
+    summary = holdings(*map(stored.read, (ASSETS, DAILY_BARS, MEASURES, QUOTES)))
+    assert_same_rows(rows_of(summary), plain_market.warehouse_rebuild(data))
+
+
+def test_the_article_store_is_replaced_only_by_a_complete_rebuild(inputs, stored, data, keywords):
+    model = recorded_model(inputs.read(schemas.MODEL_REPLIES))
+    stored.table(NEWS).patch(stored.read(NEWS).select("link", F.lit(99).alias("attempts")))
+    with stopped_at(schemas.NEWS_ENRICHMENT.name, after_writing=True):
+        rebuild_news_store(inputs, stored, model, keywords)
+    check(stored, NEWS, [article | {"attempts": 99} for article in data.news])
+    counts = rebuild_news_store(inputs, stored, model, keywords)["articles"]
+    expected = {row["link"]: 1 - row["enriched"] for row in plain_news.news_store_rebuild(data)}
+    assert dict(stored.read(NEWS).select("link", "attempts").collect()) == expected
+    assert counts["stored"] == len(expected) == counts["enriched"] + sum(expected.values())
+
+
 def test_verification_names_repeated_keys_and_orphans(warehouse, data):
     land(warehouse, ASSETS, data.assets * 2)
     land(warehouse, QUOTES, data.quotes)
@@ -184,7 +204,7 @@ def test_the_model_is_asked_once_per_article_even_across_a_stop(stored, data, ke
         return generate
 
     model = generative_model(partial(load, str(tmp_path)), batch_size=4)
-    with stopped_at(NEWS.name):
+    with stopped_at(schemas.NEWS_ENRICHMENT.name):
         enrichment.enrich_news(stored, model, keywords)
     assert enrichment.enrich_news(stored, model, keywords).count() == len(plain_news.pending(data))
     assert enrichment.enrich_news(stored, model, keywords).isEmpty()
@@ -194,6 +214,24 @@ def test_the_model_is_asked_once_per_article_even_across_a_stop(stored, data, ke
     assert objects == [{"impact_attendu": "up", "limit": 220}]
 
 
+def test_a_stop_during_inference_repeats_only_its_slice(stored, data, keywords):
+    asked = []
+
+    def fails_once(prompts):
+        asked.append({row.link for row in prompts.collect()})
+        if len(asked) == 2:
+            raise InterruptedError
+        # A made-up model reply.
+        return prompts.select("link", F.lit('{"resume": "ok"}').alias("reply"))
+
+    waiting = len(plain_news.pending(data))
+    run = partial(enrichment.enrich_news, stored, fails_once, keywords, per_slice=waiting - 1)
+    with pytest.raises(InterruptedError):
+        run()
+    assert stored.read(NEWS).where("metadata IS NULL").count() == len(asked[1]) < waiting
+    assert run().count() == len(asked[1]) == waiting - len(asked[0]) and asked[2] == asked[1]
+
+
 def test_failing_articles_do_not_starve_the_others(warehouse, data, keywords):
     land(warehouse, NEWS, [a | {"metadata": None, "attempts": None} for a in data.news[:25]])
 
@@ -217,18 +255,25 @@ def test_relinking_stores_sorted_lists_and_then_finds_nothing(stored, data, keyw
     check(stored, NEWS, map(relinked, data.news))
 
 
-def test_retries_go_on_from_the_stored_outcomes(inputs, stored, data):
+def test_retries_go_on_from_the_stored_outcomes_and_enrich(inputs, stored, data, keywords):
     replies = inputs.read(schemas.MODEL_REPLIES)
+    with stopped_at(schemas.NEWS_ENRICHMENT.name):
+        enrichment.retry_enrichment(stored, replies.where("reply_id < 300"), keywords)
     for landed in (replies.where("reply_id < 300"), replies, replies):
-        report = rows_of(enrichment.retry_enrichment(stored, landed))
+        report = rows_of(enrichment.retry_enrichment(stored, landed, keywords))
     assert_same_rows(report, plain_news.enrichment_retry_rounds(data))
+    left = min(plain_market.present(report, "still_pending"))
+    assert stored.read(NEWS).where("metadata IS NULL").count() == left
 
 
-def test_an_article_that_fails_thousands_of_times_is_reported_in_one_pass(spark, stored, data):
+def test_an_article_that_fails_thousands_of_times_is_reported_in_one_pass(
+    spark, stored, data, keywords
+):
     link = plain_news.pending(data)[0]["link"]
     reply = F.when(F.col("reply_id") == 9000, '{"resume": ""}').otherwise("{}")
     replies = spark.range(1, 9999).toDF("reply_id").withColumns(
         {"link": F.lit(link), "reply": reply}
     )
-    report = enrichment.retry_enrichment(stored, replies).select("round_no", "tried", "enriched")
+    report = enrichment.retry_enrichment(stored, replies, keywords)
+    report = report.select("round_no", "tried", "enriched")
     assert sorted(report.collect()) == [(n, 1, int(n == 9000)) for n in range(1, 9001)]

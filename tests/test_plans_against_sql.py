@@ -1,15 +1,17 @@
 """Every plan that has an SQL statement gives what DuckDB makes of that statement."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
-from tests.support.data import INPUTS, assert_same_rows, rows_of
+from tests.support.data import assert_same_rows, rows_of
 from tickerloom.plans.catalog import all_plans, equivalent_sql
 
 
 def run_in_duckdb(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in (dataset.name for dataset in INPUTS):
+        for name in (file.stem for file in Path(data_dir).glob("*.parquet")):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

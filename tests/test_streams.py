@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import threading
 import time
 from datetime import datetime, timedelta
@@ -10,17 +11,21 @@ from pathlib import Path
 import pytest
 
 from tests.support import plain_market, plain_news
-from tests.support.data import assert_same_rows, land, read_folder, rows_of
+from tests.support.data import assert_same_rows, land, physical_plan, read_folder, rows_of
 from tests.support.faults import stopped_at
 from tickerloom import schemas
-from tickerloom.jobs.cycle import repeat_cycles
+from tickerloom.jobs.cycle import Broker, repeat_cycles, run_cycle
 from tickerloom.schemas import ASSETS, MODEL_REPLIES, NEWS, NEWS_MESSAGES, QUOTE_MESSAGES, QUOTES
+from tickerloom.sources.files import BYTES_PER_BATCH_SETTING
 from tickerloom.sources.quarantine import NEWS_REJECTS, QUOTE_REJECTS
+from tickerloom.sources.tables import Table
+from tickerloom.sources.topics import FolderTopics
 from tickerloom.streaming import monitoring, prices, summaries
 from tickerloom.streaming.enrichment import STREAMED_ENRICHMENT, enrich_from_streams
 from tickerloom.streaming.news import NEWS_VOLUME, consume_news, track_news_volume
 from tickerloom.streaming.quotes import STORED_QUOTES, consume_quotes
 from tickerloom.streaming.reactions import NEWS_REACTIONS, track_news_reactions
+from tickerloom.streaming.runner import STATE_PARTITIONS_SETTING
 
 NOON = datetime(2025, 3, 28, 12)
 
@@ -34,6 +39,17 @@ def data(odd_dir, warehouse):
     return rows
 
 
+@pytest.fixture
+def setting(spark, request):
+    """Sets a session setting until the end of the test."""
+
+    def set_for_now(name, value):
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return set_for_now
+
+
 def thirds(rows):
     """The rows in three arbitrary parts; the last also repeats some of the first."""
     shuffled = random.Random(11).sample(rows, len(rows))
@@ -104,6 +120,43 @@ def test_state_has_one_partition_per_core_and_the_session_keeps_its_own(spark, w
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_the_number_of_state_partitions_is_a_setting(warehouse, setting):
+    setting(STATE_PARTITIONS_SETTING, "3")
+    land(warehouse, QUOTE_MESSAGES, [quote(1, 0)])
+    summaries.track_topic_health(warehouse, warehouse.stream(QUOTE_MESSAGES))
+    state = Path(warehouse.path("checkpoints", summaries.TOPIC_HEALTH.name, "state", "0"))
+    assert len(list(state.glob("[0-9]*"))) == 3
+
+
+def test_a_later_batch_reads_only_its_own_day_and_the_one_before(warehouse, data, monkeypatch):
+    tables = [
+        (prices.PRICE_ALERTS, plain_market.stream_price_alerts),
+        (monitoring.QUOTE_CORRECTIONS, plain_market.stream_quote_corrections),
+        (prices.LIVE_MEASURES, plain_market.stream_intraday_measures),
+        (monitoring.QUOTE_SESSIONS, plain_market.stream_quote_sessions),
+    ]
+    around_midnights = [1440 * day + minute for day in range(4) for minute in (718, 721)]
+    messages = [quote(minute, minute) for minute in (*around_midnights, around_midnights[-1] + 1)]
+    visible, plans = Table._visible, []
+
+    def recorded(table, rows, days):
+        plans.append((table.dataset, physical_plan(result := visible(table, rows, days))))
+        return result
+
+    for batch in (messages[:-1], messages[-1:]):
+        land(warehouse, QUOTE_MESSAGES, batch)
+        consume_quotes(warehouse, warehouse.stream(QUOTE_MESSAGES), [table for table, _ in tables])
+        monkeypatch.setattr(Table, "_visible", recorded)
+    monkeypatch.undo()
+    for dataset, plan in plans:
+        if dataset.key != ("symbol",):
+            days = set(re.findall(r"PartitionFilters: .* = (\d{4}-\d\d-\d\d)", plan))
+            assert days and days <= {"2025-03-31", "2025-04-01"}, dataset.name
+    delivered = plain_market.replacing(data, quotes=[], quote_messages=messages)
+    for table, expected in tables:
+        check(warehouse, table.dataset, expected(delivered))
+
+
 def test_stored_quotes_keep_their_first_sighting_over_many_batches(warehouse, data):
     land(warehouse, QUOTES, data.quotes)
     for part in (*thirds(data.quote_messages), data.quote_messages):
@@ -258,3 +311,16 @@ def test_cycles_read_only_new_fetches_and_agree_with_a_single_one(warehouse, dat
     for line in plain_news.ingestion_cycle(data):
         stamps = plain_market.present(tables[line["table_name"]][line["item"]], "ingested_at")
         assert (len(stamps), max(stamps)) == (line["total_rows"], line["last_ingested_at"])
+
+
+def test_a_fetch_cut_by_batches_is_sent_once_to_any_topics(spark, warehouse, data, setting):
+    setting(BYTES_PER_BATCH_SETTING, "1")
+    for part in range(2):
+        land(warehouse, schemas.VENDOR_BARS, data.vendor_bars[part::2])
+    land(warehouse, schemas.FEED_FETCHES, [])
+    broker = Broker("own", *(FolderTopics(warehouse.path("elsewhere", kind)) for kind in "qn"))
+    expected = [sent["payload"] for sent in plain_market.quote_publish(data)]
+    assert run_cycle(warehouse, warehouse, broker)["sent"]["quotes"] == len(expected)
+    assert run_cycle(warehouse, warehouse, broker)["sent"].total() == 0
+    sent = [json.loads(message.payload) for message in broker.quotes.read(spark).collect()]
+    assert sorted(sent, key=str) == sorted(expected, key=str)

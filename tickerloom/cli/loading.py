@@ -32,11 +32,14 @@ def load_assets(run: Run) -> object:
     return loads.load_assets(run.warehouse, *run.inputs(schemas.ASSET_PROFILES, schemas.UNIVERSE))
 
 
-@command(option("--months", type=int, default=LOOKBACK_MONTHS, help="look-back period"))
+@command(
+    option("--months", type=int, default=LOOKBACK_MONTHS, help="look-back period"),
+    option("--rescale", action="store_true", help="adjust older bars for splits and dividends"),
+)
 def backfill(run: Run) -> object:
     """Upsert the landed daily bars into the history."""
     inputs = run.inputs(schemas.VENDOR_BARS, schemas.UNIVERSE)
-    return loads.backfill_history(run.warehouse, *inputs, run.options.months)
+    return loads.backfill_history(run.warehouse, *inputs, run.options.months, run.options.rescale)
 
 
 @command()
@@ -71,24 +74,22 @@ def refresh_measures(run: Run) -> object:
 
 @command(KAFKA)
 def rebuild(run: Run) -> object:
-    """Build assets, history, measures and quotes from the inputs, and verify them."""
+    """Build assets, history, measures and quotes anew from the inputs, and verify them."""
     inputs = run.inputs(schemas.UNIVERSE, schemas.ASSET_PROFILES, schemas.VENDOR_BARS)
     return rebuild_market_tables(run.warehouse, *inputs, run.messages(schemas.QUOTE_MESSAGES))
 
 
 @command(KAFKA)
-def publish_quotes(run: Run) -> None:
-    """Send the last bar of each landed fetch of minute bars."""
-    inputs = run.inputs(schemas.VENDOR_BARS, schemas.UNIVERSE)
-    publishing.publish_quotes(run.topics(schemas.QUOTE_MESSAGES), *inputs)
+def publish_quotes(run: Run) -> object:
+    """Send the last bar of each newly landed fetch of minute bars."""
+    return publishing.publish_new_quotes(*_route(run, schemas.QUOTE_MESSAGES))
 
 
 @command(KAFKA, option("--per-fetch", type=int, default=ENTRIES_PER_FETCH, help="entries to send"))
 def publish_news(run: Run) -> object:
-    """Send the first entries of each landed feed fetch."""
-    inputs = run.inputs(schemas.FEED_FETCHES, schemas.FEED_ROUTES)
-    topics = run.topics(schemas.NEWS_MESSAGES)
-    return publishing.publish_news(run.warehouse, topics, *inputs, run.options.per_fetch)
+    """Send the first entries of each newly landed feed fetch."""
+    route = _route(run, schemas.NEWS_MESSAGES)
+    return publishing.publish_new_articles(*route, run.options.per_fetch)
 
 
 @command(KAFKA)
@@ -97,5 +98,11 @@ def replay_quotes(run: Run) -> None:
     publishing.replay_quotes(run.topics(schemas.QUOTE_MESSAGES), run.warehouse.read(schemas.QUOTES))
 
 
+def _route(run: Run, log: schemas.Dataset) -> tuple:
+    """Landing, warehouse, topics and checkpoint of a publisher; each transport has its own."""
+    transport = "kafka" if run.options.kafka else "folder"
+    return run.landing, run.warehouse, run.topics(log), f"{log.name}_to_{transport}"
+
+
 def _frames(run: Run) -> Frames:
     return Frames(run.options.short, run.options.long, run.options.volatility)

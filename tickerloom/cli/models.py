@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom import schemas
 from tickerloom.cli.base import Run, command, option
 from tickerloom.jobs import enrichment
+from tickerloom.jobs.rebuild import rebuild_news_store
 from tickerloom.learning.labels import EVENT_TYPE, IMPACT, label_with_saved
-from tickerloom.learning.reply_model import ReplyModel
 from tickerloom.learning.risk_groups import group_with_saved
 from tickerloom.learning.themes import assign_saved_themes
 from tickerloom.learning.volatility import forecast_with_saved
@@ -39,28 +39,39 @@ LEARNERS = {
     "volatility": Learner(learning.volatility_forecast, schemas.DAILY_BARS, forecast_with_saved),
 }
 LEARNED_MODEL = [option("kind", choices=LEARNERS), option("model_dir", help="the model's folder")]
+MODEL = option("--model", required=True, help="'recorded', or a chat model's location")
+LIMIT = option("--limit", type=int, help="most articles in this run")
+PER_SLICE = option(
+    "--per-slice", type=int, default=enrichment.ARTICLES_PER_SLICE, help="articles between saves"
+)
 
 
-@command(
-    option("--model", required=True, help="'recorded', 'learned', or a chat model's location"),
-    option("--limit", type=int, help="most articles in this run"),
-)
+@command(MODEL, LIMIT, PER_SLICE)
+def ask_model(run: Run) -> object:
+    """Store a model's raw reply to each pending article, for a later enrichment to use."""
+    options = run.options
+    return enrichment.ask_model(run.warehouse, _model(run), options.limit, options.per_slice)
+
+
+@command(MODEL, LIMIT, PER_SLICE, option("--max-attempts", type=int, help="give up after so many"))
 def enrich(run: Run) -> object:
     """Ask a model about the pending articles and store what it says."""
-    if run.options.model == "recorded":
-        model = models.recorded_model(*run.inputs(schemas.MODEL_REPLIES))
-    elif run.options.model == "learned":
-        model = ReplyModel.fit(run.warehouse.read(schemas.NEWS)).as_model()
-    else:
-        model = models.generative_model(partial(models.load_chat_model, run.options.model))
-    outcomes = enrichment.enrich_news(run.warehouse, model, _keywords(run), run.options.limit)
+    bounds = run.options.limit, run.options.max_attempts, run.options.per_slice
+    outcomes = enrichment.enrich_news(run.warehouse, _model(run), _keywords(run), *bounds)
     return outcomes.groupBy("enriched").count()
 
 
 @command()
 def retry_enrichment(run: Run) -> object:
-    """Work through the landed replies of the pending articles, and report each turn."""
-    return enrichment.retry_enrichment(run.warehouse, *run.inputs(schemas.MODEL_REPLIES))
+    """Enrich the pending articles from their further landed replies, and report each turn."""
+    replies = run.landing.read(schemas.MODEL_REPLIES)
+    return enrichment.retry_enrichment(run.warehouse, replies, _keywords(run))
+
+
+@command(MODEL)
+def rebuild_news(run: Run) -> object:
+    """Build and enrich the article store anew from the landed feed fetches."""
+    return rebuild_news_store(run.landing, run.warehouse, _model(run), _keywords(run))
 
 
 @command()
@@ -83,5 +94,11 @@ def score(run: Run) -> object:
     return learner.score(run.warehouse.read(learner.dataset), run.options.model_dir)
 
 
+def _model(run: Run) -> models.Model:
+    if run.options.model == "recorded":
+        return models.recorded_model(*run.inputs(schemas.MODEL_REPLIES))
+    return models.generative_model(partial(models.load_chat_model, run.options.model))
+
+
 def _keywords(run: Run) -> DataFrame:
     return keywords_of(run.warehouse.read(schemas.ASSETS), *run.inputs(schemas.UNIVERSE))

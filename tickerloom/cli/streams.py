@@ -84,11 +84,15 @@ def stream_reactions(run: Run) -> object:
     return track_news_reactions(run.warehouse, *streams, universe, run.options.every)
 
 
-@command(EVERY)
+@command(KAFKA, EVERY, option("--quote-topic", default=schemas.QUOTE_TOPIC))
 def ingest(run: Run) -> None:
     """Publish the newly landed fetches and consume them into the quote and news tables."""
+    if run.options.kafka:
+        broker = cycle.Broker.kafka(run.options.kafka, run.options.quote_topic)
+    else:
+        broker = cycle.Broker.folders(run.warehouse, run.options.quote_topic)
     if run.options.every is None:
-        run.report(cycle.run_cycle(run.landing, run.warehouse))
+        run.report(cycle.run_cycle(run.landing, run.warehouse, broker))
         return
-    for counts in cycle.repeat_cycles(run.landing, run.warehouse, run.options.every):
+    for counts in cycle.repeat_cycles(run.landing, run.warehouse, run.options.every, broker):
         run.report(counts)

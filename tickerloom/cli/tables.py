@@ -12,9 +12,9 @@ from tickerloom.plans.catalog import all_plans
 from tickerloom.plans.views import symbol_measure_series, symbol_price_series
 from tickerloom.sources import quarantine
 from tickerloom.streaming import summaries
-from tickerloom.streaming.enrichment import STREAMED_ENRICHMENT
-from tickerloom.streaming.news import NEWS_VOLUME
-from tickerloom.streaming.reactions import NEWS_REACTIONS
+from tickerloom.streaming.enrichment import ENRICHMENT_TABLES
+from tickerloom.streaming.news import VOLUME_TABLES
+from tickerloom.streaming.reactions import REACTION_TABLES
 
 TABLES = {
     dataset.name: dataset
@@ -23,12 +23,13 @@ TABLES = {
         schemas.DAILY_BARS,
         schemas.MEASURES,
         schemas.NEWS,
-        *(table.dataset for table in QUOTE_TABLES.values()),
+        schemas.NEWS_ENRICHMENT,
+        *(dataset for table in QUOTE_TABLES.values() for dataset in table.all_datasets()),
         summaries.LIVE_OVERVIEW,
         summaries.TOPIC_HEALTH,
-        NEWS_VOLUME,
-        NEWS_REACTIONS,
-        STREAMED_ENRICHMENT,
+        *VOLUME_TABLES,
+        *REACTION_TABLES,
+        *ENRICHMENT_TABLES,
         enrichment.RAW_REPLIES,
         enrichment.RETRY_OUTCOMES,
         loads.VALID_BARS,

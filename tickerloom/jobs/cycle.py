@@ -3,56 +3,81 @@
 import time
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from tickerloom.jobs.publishing import publish_news, publish_quotes
-from tickerloom.schemas import FEED_FETCHES, FEED_ROUTES, UNIVERSE, VENDOR_BARS
+from tickerloom.jobs.publishing import publish_new_articles, publish_new_quotes
+from tickerloom.schemas import NEWS_CATEGORIES, QUOTE_TOPIC
 from tickerloom.session import side_by_side
-from tickerloom.sources.topics import FolderTopics, publish_order
+from tickerloom.sources.topics import FolderTopics, KafkaTopics, Topics, publish_order
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.news import consume_news
 from tickerloom.streaming.quotes import consume_quotes
-from tickerloom.streaming.runner import REFRESH_SECONDS, run_stream
+from tickerloom.streaming.runner import REFRESH_SECONDS
 
 
-def run_cycle(landing: Warehouse, warehouse: Warehouse) -> dict[str, Counter]:
-    """Publish the fetches that landed since the last cycle, consume them, and count each stage.
+@dataclass(frozen=True)
+class Broker:
+    """The topics that a loop runs through. The loop keeps its progress under ``name``."""
 
-    The cycle keeps its own topics in the warehouse. Its four stages have their own checkpoints, so
-    each resumes by itself. All bars of one fetch must land together.
-    """
-    spark = warehouse.spark
-    quote_topic = FolderTopics(warehouse.path("topics", "quotes"))
-    news_topics = FolderTopics(warehouse.path("topics", "news"))
+    name: str
+    quotes: Topics
+    news: Topics
+    quote_topic: str = QUOTE_TOPIC
 
-    def send_quotes(bars: DataFrame) -> Counter:
-        publish_quotes(quote_topic, bars, landing.read(UNIVERSE))
-        return Counter(read=bars.count())
+    @classmethod
+    def kafka(cls, servers: str, quote_topic: str = QUOTE_TOPIC) -> "Broker":
+        """The topics on a Kafka cluster."""
+        quotes, news = (KafkaTopics(servers, names) for names in ([quote_topic], NEWS_CATEGORIES))
+        return cls("kafka_cycle", quotes, news, quote_topic)
 
-    def send_news(fetches: DataFrame) -> Counter:
-        return publish_news(warehouse, news_topics, fetches, landing.read(FEED_ROUTES))
+    @classmethod
+    def folders(cls, warehouse: Warehouse, quote_topic: str = QUOTE_TOPIC) -> "Broker":
+        """Topics in folders of the warehouse, which need no server."""
+        quotes, news = (FolderTopics(warehouse.path("topics", kind)) for kind in ("quotes", "news"))
+        return cls("cycle", quotes, news, quote_topic)
+
+
+def run_cycle(
+    landing: Warehouse, warehouse: Warehouse, broker: Broker | None = None
+) -> dict[str, Counter]:
+    """Publish the fetches that landed since the last cycle, consume them, and count each stage.
+
+    The four stages have their own checkpoints, so each resumes by itself. A fetch may lie in any
+    number of files, but all must have landed when a cycle starts. A publisher that is stopped while
+    sending sends those messages again, which changes no table.
+    """
+    spark, broker = warehouse.spark, broker or Broker.folders(warehouse)
 
     def quote_stages() -> dict[str, Counter]:
-        sent = run_stream(warehouse, "cycle_bars", landing.stream(VENDOR_BARS), send_quotes)
-        stored = consume_quotes(warehouse, quote_topic.subscribe(spark), checkpoint="cycle_quotes")
+        topics, name = broker.quotes, broker.name
+        sent = publish_new_quotes(landing, warehouse, topics, f"{name}_bars", broker.quote_topic)
+        stored = consume_quotes(warehouse, topics.subscribe(spark), checkpoint=f"{name}_quotes")
         return {"bars": sent, "quotes": stored}
 
-    def news_stages() -> dict[str, Counter]:
-        sent = run_stream(warehouse, "cycle_fetches", landing.stream(FEED_FETCHES), send_news)
-        messages = news_topics.subscribe(spark)
-        stored = consume_news(warehouse, messages, arrival=publish_order, checkpoint="cycle_news")
-        return {"fetches": sent, "articles": stored}
+    of_quotes, of_news = side_by_side(
+        spark, quote_stages, lambda: run_news_stages(landing, warehouse, broker)
+    )
+    sent = Counter(quotes=of_quotes["bars"].pop("sent", 0), news=of_news["fetches"].pop("sent", 0))
+    return {**of_quotes, **of_news, "sent": sent}
+
 
-    of_quotes, of_news = side_by_side(spark, quote_stages, news_stages)
-    return {**of_quotes, **of_news}
+def run_news_stages(landing: Warehouse, warehouse: Warehouse, broker: Broker) -> dict[str, Counter]:
+    """The half of a cycle that leads from new feed fetches to stored articles."""
+    topics, name = broker.news, broker.name
+    sent = publish_new_articles(landing, warehouse, topics, f"{name}_fetches")
+    messages = topics.subscribe(warehouse.spark)
+    stored = consume_news(warehouse, messages, arrival=publish_order, checkpoint=f"{name}_news")
+    return {"fetches": sent, "articles": stored}
 
 
 def repeat_cycles(
-    landing: Warehouse, warehouse: Warehouse, every_seconds: float = REFRESH_SECONDS
+    landing: Warehouse,
+    warehouse: Warehouse,
+    every_seconds: float = REFRESH_SECONDS,
+    broker: Broker | None = None,
 ) -> Iterator[dict[str, Counter]]:
     """Start a cycle every so many seconds, without end, and yield the counts of each."""
     while True:
         due = time.monotonic() + every_seconds
-        yield run_cycle(landing, warehouse)
+        yield run_cycle(landing, warehouse, broker)
         time.sleep(max(0.0, due - time.monotonic()))

@@ -1,5 +1,9 @@
 """Asking a model about pending articles and patching what it says into the article store."""
 
+import math
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +14,14 @@ from tickerloom.news.models import Model
 from tickerloom.news.prompts import build_prompts
 from tickerloom.news.replies import parse_replies, retry_report, tries_until_usable
 from tickerloom.news.views import next_to_enrich
-from tickerloom.schemas import NEWS, Dataset
-from tickerloom.session import materialize
+from tickerloom.schemas import NEWS, NEWS_ENRICHMENT, Dataset
+from tickerloom.session import Result, materialize
+from tickerloom.sources.folders import Folder, temporary_folder
 from tickerloom.sources.warehouse import Warehouse
 
+# Replies and enrichment are saved after about so many articles; a stop repeats no more than that.
+ARTICLES_PER_SLICE = 50_000
+
 RAW_REPLIES = Dataset(
     "raw_replies",
     {"link": "string", "attempts": "int", "reply": "string"},
@@ -26,42 +34,57 @@ RETRY_OUTCOMES = Dataset(
 )
 
 
-def ask_model(warehouse: Warehouse, model: Model, limit: int | None = None) -> DataFrame:
+def ask_model(
+    warehouse: Warehouse,
+    model: Model,
+    limit: int | None = None,
+    per_slice: int = ARTICLES_PER_SLICE,
+) -> DataFrame:
     """Store and return a raw reply for each pending article, null where the model gave none.
 
-    Replies are kept per link and number of failed attempts before anything else is done with them,
-    so a run that was stopped later never pays for the same question again.
+    Replies are kept per link and number of failed attempts, slice by slice and before anything else
+    is done with them, so a later run never pays for a saved answer again.
     """
-    replies = warehouse.table(RAW_REPLIES)
-    key = list(RAW_REPLIES.key)
     due = next_to_enrich(warehouse.read(NEWS), limit)
-    unasked = due.join(replies.read(), key, "left_anti")
-    # Spark cannot know how long the replies will be, so it must not choose to broadcast them.
-    answers = model(build_prompts(unasked)).hint("merge")
-    replies.upsert(unasked.select(*key).join(answers, "link", "left"))
-    return replies.read().join(due, key, "left_semi")
+    _slice_by_slice(due, per_slice, partial(_with_replies, warehouse, model))
+    return warehouse.table(RAW_REPLIES).read().join(due, list(RAW_REPLIES.key), "left_semi")
 
 
 def enrich_news(
-    warehouse: Warehouse, model: Model, keywords: DataFrame, limit: int | None = None
+    warehouse: Warehouse,
+    model: Model,
+    keywords: DataFrame,
+    limit: int | None = None,
+    max_attempts: int | None = None,
+    per_slice: int = ARTICLES_PER_SLICE,
 ) -> DataFrame:
     """Enrich the pending articles, or at most ``limit`` of them, and return each one's outcome.
 
-    An article without a usable reply stays pending, with one more failed attempt.
+    An article without a usable reply stays pending, with one more failed attempt; after
+    ``max_attempts`` it is passed over. Only the enrichment table is written, so a news consumer
+    may run at the same time.
     """
-    parsed = materialize(parse_replies(ask_model(warehouse, model, limit)).drop("reply"))
     usable = F.col("usable")
-    outcomes = materialize(
-        with_symbols(parsed, ["link"], keywords).withColumns(
-            {
-                "attempts": F.col("attempts") + (~usable).cast("int"),
-                "symboles_associes": F.when(usable, F.col("symboles_associes")),
-                "enriched_at": F.when(usable, utc_now()),
-            }
+
+    def enrich(articles: DataFrame) -> DataFrame:
+        answered = _with_replies(warehouse, model, articles).select(
+            "link", "attempts", "reply", F.struct("symboles_associes", "enriched_at").alias("old")
         )
-    )
-    warehouse.table(NEWS).patch(outcomes.drop("usable"), skip_nulls=True)
-    return outcomes.withColumnRenamed("usable", "enriched")
+        parsed = materialize(parse_replies(answered).drop("reply"))
+        new = {"symboles_associes": F.col("symboles_associes"), "enriched_at": utc_now()}
+        outcomes = materialize(
+            with_symbols(parsed, ["link"], keywords)
+            .withColumn("attempts", F.col("attempts") + (~usable).cast("int"))
+            .withColumns({name: F.when(usable, value) for name, value in new.items()})
+        )
+        kept = {name: F.coalesce(name, f"old.{name}") for name in new}
+        warehouse.table(NEWS_ENRICHMENT).upsert(outcomes.withColumns(kept))
+        return outcomes.drop("old").withColumnRenamed("usable", "enriched")
+
+    news = warehouse.read(NEWS)
+    if max_attempts is not None:
+        news = news.where(F.zeroifnull("attempts") < max_attempts)
+    return reduce(DataFrame.union, _slice_by_slice(next_to_enrich(news, limit), per_slice, enrich))
 
 
 def relink_news(warehouse: Warehouse, keywords: DataFrame) -> DataFrame:
@@ -71,14 +94,17 @@ def relink_news(warehouse: Warehouse, keywords: DataFrame) -> DataFrame:
     return link_changes(outdated)
 
 
-def retry_enrichment(warehouse: Warehouse, model_replies: DataFrame) -> DataFrame:
-    """Try each pending article's replies in turn until one is usable, and report on every turn.
+def retry_enrichment(
+    warehouse: Warehouse, model_replies: DataFrame, keywords: DataFrame
+) -> DataFrame:
+    """Enrich each pending article from the first usable of its replies, and report on every turn.
 
     Articles do not affect each other, so all turns are settled in one pass and one write. A later
-    run goes on from the stored outcomes and tries only the replies that have come since.
+    run goes on from the stored outcomes and tries only the replies that have come since. The report
+    covers the articles that are pending and those that this job has enriched.
     """
     outcomes = warehouse.table(RETRY_OUTCOMES)
-    waiting = pending(warehouse.read(NEWS))
+    waiting = pending(warehouse.read(NEWS)).select("link", "attempts")
     untried = (
         model_replies.join(waiting, "link", "left_semi")
         .join(outcomes.read(), "link", "left")
@@ -91,4 +117,36 @@ def retry_enrichment(warehouse: Warehouse, model_replies: DataFrame) -> DataFram
         .join(earlier, "link", "left")
         .withColumn("tries", F.col("tries") + F.zeroifnull("earlier"))
     )
-    return retry_report(outcomes.read().join(waiting, "link", "left_semi"), waiting.count())
+
+    successes = outcomes.read().where("enriched").selectExpr("link", "last_reply_id AS reply_id")
+    winners = model_replies.join(successes.join(waiting, "link"), ["link", "reply_id"])
+    parsed = materialize(parse_replies(winners.dropDuplicates(["link"])).drop("reply"))
+    if not parsed.isEmpty():
+        linked = with_symbols(parsed, ["link"], keywords)
+        warehouse.table(NEWS_ENRICHMENT).upsert(linked.withColumn("enriched_at", utc_now()))
+    backlog = waiting.select("link").union(successes.select("link")).distinct()
+    return retry_report(outcomes.read().join(backlog, "link", "left_semi"), backlog.count())
+
+
+def _slice_by_slice(
+    articles: DataFrame, per_slice: int, handle: Callable[[DataFrame], Result]
+) -> list[Result]:
+    """Deal all articles into slices by the hash of their link, and handle one after the other."""
+    spark, slices = articles.sparkSession, math.ceil(articles.count() / per_slice)
+    if slices <= 1:
+        return [handle(articles)]
+    with temporary_folder(spark, "slices") as folder:
+        dealt = articles.withColumn("slice", F.pmod(F.xxhash64("link"), F.lit(slices)))
+        dealt.repartition("slice").write.parquet(folder, mode="append", partitionBy="slice")
+        names = sorted(name for name in Folder(spark, folder).names() if name.startswith("slice="))
+        return [handle(spark.read.parquet(f"{folder}/{name}")) for name in names]
+
+
+def _with_replies(warehouse: Warehouse, model: Model, articles: DataFrame) -> DataFrame:
+    """Add the ``reply`` to each article's current attempt, asking only where none is stored."""
+    replies, key = warehouse.table(RAW_REPLIES), list(RAW_REPLIES.key)
+    unasked = articles.join(replies.read_touched(articles), key, "left_anti")
+    # Spark cannot know how long the replies will be, so it must not choose to broadcast them.
+    answers = model(build_prompts(unasked)).hint("merge")
+    replies.upsert(unasked.select(*key).join(answers, "link", "left"))
+    return articles.join(replies.read_touched(articles), key)

@@ -6,31 +6,36 @@ copies, and the numbers of articles follow the order of fetches across both news
 
 import time
 from collections import Counter
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_now
-from tickerloom.market.quotes import encode_stored, last_bar_per_fetch
+from tickerloom.market.quotes import encode_stored, last_bar_per_fetch, last_minute_bars
 from tickerloom.news.feeds import ENTRIES_PER_FETCH, screen_fetches, sent_entries
-from tickerloom.schemas import QUOTE_TOPIC
+from tickerloom.schemas import FEED_FETCHES, FEED_ROUTES, QUOTE_TOPIC, UNIVERSE, VENDOR_BARS
+from tickerloom.session import materialize
 from tickerloom.sources.quarantine import FETCH_REJECTS, sift
 from tickerloom.sources.topics import Topics
 from tickerloom.sources.warehouse import Warehouse
+from tickerloom.streaming.runner import run_stream
 
 
-def publish_quotes(topics: Topics, vendor_bars: DataFrame, universe: DataFrame) -> DataFrame:
+def publish_quotes(
+    topics: Topics, vendor_bars: DataFrame, universe: DataFrame, topic: str = QUOTE_TOPIC
+) -> DataFrame:
     """Send the last bar of each fetch of minute bars, and return what was sent."""
-    quotes = last_bar_per_fetch(vendor_bars, universe)
-    topics.publish(_quote_messages(quotes, F.lit(0), F.col("bar_id"), F.col("fetched_at")))
+    quotes = materialize(last_bar_per_fetch(vendor_bars, universe))
+    topics.publish(_quote_messages(quotes, topic, F.lit(0), F.col("bar_id"), F.col("fetched_at")))
     return quotes.drop("bar_id")
 
 
 def replay_quotes(topics: Topics, quotes: DataFrame) -> DataFrame:
     """Send all stored quotes again, as a new partition of the topic, and return what was sent."""
-    encoded = encode_stored(quotes)
+    encoded = materialize(encode_stored(quotes))
     partition, offset = F.lit(time.time_ns()), F.monotonically_increasing_id()
-    topics.publish(_quote_messages(encoded, partition, offset, utc_now()))
+    topics.publish(_quote_messages(encoded, QUOTE_TOPIC, partition, offset, utc_now()))
     return encoded
 
 
@@ -41,7 +46,11 @@ def publish_news(
     routes: DataFrame,
     per_fetch: int = ENTRIES_PER_FETCH,
 ) -> Counter:
-    """Send the first entries of each fetch on its feed's topic; quarantine the unusable fetches."""
+    """Send the first entries of each fetch on its feed's topic; quarantine the unusable fetches.
+
+    Counts the accepted and rejected fetches and the messages ``sent``.
+    """
+    counts = Counter(sent=0)
 
     def send(good_fetches: DataFrame) -> None:
         names = {
@@ -50,14 +59,62 @@ def publish_news(
             "fetched_at": "logged_at",
             "link": "msg_key",
         }
-        topics.publish(sent_entries(good_fetches, per_fetch).withColumnsRenamed(names))
+        entries = sent_entries(good_fetches, per_fetch)
+        topics.publish(entries.withColumnsRenamed(names))
+        counts["sent"] = entries.count()
+
+    counts.update(sift(screen_fetches(fetches, routes), warehouse.table(FETCH_REJECTS), send))
+    return counts
+
+
+def publish_new_quotes(
+    landing: Warehouse,
+    warehouse: Warehouse,
+    topics: Topics,
+    checkpoint: str,
+    topic: str = QUOTE_TOPIC,
+) -> Counter:
+    """Publish the fetches of bars that landed since the last run; count ``read`` and ``sent``.
+
+    A batch may end in the middle of a fetch. Batches therefore only keep each fetch's latest bar so
+    far in a table, which is sent and emptied once all new files are read.
+    """
+    unsent = warehouse.table(
+        replace(VENDOR_BARS, name=f"{checkpoint}_unsent", key=("symbol", "fetched_at"))
+    )
+
+    def keep_last_bars(bars: DataFrame) -> Counter:
+        unsent.merge(materialize(last_minute_bars(bars)), last_minute_bars)
+        return Counter(read=bars.count())
+
+    counts = run_stream(warehouse, checkpoint, landing.stream(VENDOR_BARS), keep_last_bars)
+    waiting = unsent.read()
+    if not waiting.isEmpty():
+        counts["sent"] = publish_quotes(topics, waiting, landing.read(UNIVERSE), topic).count()
+        unsent.replace(waiting.limit(0))
+    return counts
+
+
+def publish_new_articles(
+    landing: Warehouse,
+    warehouse: Warehouse,
+    topics: Topics,
+    checkpoint: str,
+    per_fetch: int = ENTRIES_PER_FETCH,
+) -> Counter:
+    """Publish the feed fetches that landed since the last run, with the counts of that."""
+
+    def send(fetches: DataFrame) -> Counter:
+        return publish_news(warehouse, topics, fetches, landing.read(FEED_ROUTES), per_fetch)
 
-    return sift(screen_fetches(fetches, routes), warehouse.table(FETCH_REJECTS), send)
+    return run_stream(warehouse, checkpoint, landing.stream(FEED_FETCHES), send)
 
 
-def _quote_messages(quotes: DataFrame, partition: Column, offset: Column, at: Column) -> DataFrame:
+def _quote_messages(
+    quotes: DataFrame, topic: str, partition: Column, offset: Column, at: Column
+) -> DataFrame:
     return quotes.select(
-        F.lit(QUOTE_TOPIC).alias("topic"),
+        F.lit(topic).alias("topic"),
         partition.alias("partition_id"),
         offset.alias("msg_offset"),
         at.alias("logged_at"),

@@ -1,15 +1,34 @@
-"""Building all market tables from the landed inputs."""
+"""Building the market tables or the article store anew from the landed inputs.
+
+A rebuild fills a draft warehouse that has its own tables and checkpoints, and replaces the stored
+tables only when the draft is complete. Running it again after a stop goes on with the same draft.
+No other job may write these tables while they are being replaced.
+"""
 
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tickerloom.jobs.cycle import Broker, run_news_stages
+from tickerloom.jobs.enrichment import enrich_news
 from tickerloom.jobs.loads import backfill_history, load_assets, rebuild_measures
-from tickerloom.jobs.maintenance import verify_integrity
+from tickerloom.jobs.maintenance import FACTS, verify_integrity
+from tickerloom.news.articles import enriched
+from tickerloom.news.models import Model
+from tickerloom.schemas import ASSETS, NEWS, Dataset
 from tickerloom.session import side_by_side
+from tickerloom.sources import quarantine
+from tickerloom.sources.folders import Folder
 from tickerloom.sources.warehouse import Warehouse
 from tickerloom.streaming.quotes import consume_quotes
 
+_MARKET_REJECTS = (quarantine.PROFILE_REJECTS, quarantine.BAR_REJECTS, quarantine.QUOTE_REJECTS)
+_NEWS_REJECTS = (quarantine.FETCH_REJECTS, quarantine.NEWS_REJECTS)
+_ADOPTED = ".adopted"
+
 
 def rebuild_market_tables(
     warehouse: Warehouse,
@@ -18,19 +37,44 @@ def rebuild_market_tables(
     vendor_bars: DataFrame,
     quote_stream: DataFrame,
 ) -> dict[str, Counter]:
-    """Load the assets, then the history with its measures and the quotes, and verify the result.
-
-    Every stage can be repeated, so running this again completes a rebuild that was stopped.
-    """
+    """Load the assets, then the history with its measures and the quotes, and verify the result."""
 
-    def load_history() -> Counter:
-        counts = backfill_history(warehouse, vendor_bars, universe)
-        rebuild_measures(warehouse)
+    def load_history(draft: Warehouse) -> Counter:
+        counts = backfill_history(draft, vendor_bars, universe)
+        rebuild_measures(draft)
         return counts
 
-    profile_counts = load_assets(warehouse, profiles, universe)
-    bar_counts, quote_counts = side_by_side(
-        warehouse.spark, load_history, lambda: consume_quotes(warehouse, quote_stream)
-    )
-    verify_integrity(warehouse)
+    with _draft_of(warehouse, "market", (ASSETS, *FACTS, *_MARKET_REJECTS)) as draft:
+        profile_counts = load_assets(draft, profiles, universe)
+        bar_counts, quote_counts = side_by_side(
+            draft.spark, partial(load_history, draft), partial(consume_quotes, draft, quote_stream)
+        )
+        verify_integrity(draft)
     return {"profiles": profile_counts, "bars": bar_counts, "quotes": quote_counts}
+
+
+def rebuild_news_store(
+    landing: Warehouse, warehouse: Warehouse, model: Model, keywords: DataFrame
+) -> dict[str, Counter]:
+    """Publish and consume all landed feed fetches, and ask the model once about each article."""
+    with _draft_of(warehouse, "news", (NEWS, *_NEWS_REJECTS)) as draft:
+        counts = run_news_stages(landing, draft, Broker.folders(draft))
+        enrich_news(draft, model, keywords, max_attempts=1)
+    counts["articles"]["enriched"] = enriched(warehouse.read(NEWS)).count()
+    return counts
+
+
+@contextmanager
+def _draft_of(warehouse: Warehouse, name: str, datasets: Sequence[Dataset]) -> Iterator[Warehouse]:
+    """The open draft, or a new one; if the block succeeds, its tables replace the stored ones."""
+    spark, drafts = warehouse.spark, warehouse.path("rebuilds", name)
+    marks = (entry for entry in Folder(spark, drafts).names() if entry.endswith(_ADOPTED))
+    number = max((int(mark.removesuffix(_ADOPTED)) for mark in marks), default=0) + 1
+    draft = Warehouse(spark, f"{drafts}/{number}")
+    yield draft
+
+    def adopt(dataset: Dataset) -> None:
+        warehouse.table(dataset).replace(draft.table(dataset).read_all_columns())
+
+    side_by_side(spark, *(partial(adopt, dataset) for dataset in datasets))
+    Folder(spark, draft.root + _ADOPTED).create()

@@ -31,16 +31,21 @@ _PLAIN_VALUES = (_PLAIN_TEXT, _PLAIN_TEXT, *[_PLAIN_PRICE] * len(PRICES), _PLAIN
 _USUAL_LAYOUT = ", ?".join(f'"{key}": ?{value}' for key, value in zip(PAYLOAD_KEYS, _PLAIN_VALUES))
 
 
-def last_bar_per_fetch(vendor_bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """One quote per fetch of minute bars of a tracked symbol: its last bar, with a ``payload``."""
+def last_minute_bars(vendor_bars: DataFrame) -> DataFrame:
+    """The latest bar of each fetch of minute bars, as it landed but for an upper-case symbol."""
     bars = (
         of_interval(vendor_bars, MINUTE)
         .withColumn("symbol", F.upper("symbol"))
-        .join(universe, "symbol", "left_semi")
         .withColumn("ts", evaluated_once(parse_iso_time(F.col("bar_time"))))
         .where(F.isnotnull("ts"))
     )
-    last = latest_per_key(bars, ["symbol", "fetched_at"], ["ts", "bar_id"]).select(
+    return latest_per_key(bars, ["symbol", "fetched_at"], ["ts", "bar_id"]).drop("ts")
+
+
+def last_bar_per_fetch(vendor_bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """One quote per fetch of minute bars of a tracked symbol: its last bar, with a ``payload``."""
+    tracked = last_minute_bars(vendor_bars).join(universe, "symbol", "left_semi")
+    last = tracked.select(
         "bar_id",
         "symbol",
         "fetched_at",

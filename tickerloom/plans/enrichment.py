@@ -1,18 +1,27 @@
 """Enriching articles with a language model, and linking them to assets."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import lower_each
+from tickerloom.functions.text import lower_each, or_empty
 from tickerloom.jobs import enrichment as jobs
-from tickerloom.learning.reply_model import ReplyModel
+from tickerloom.jobs.rebuild import rebuild_news_store
 from tickerloom.news import linking, views
 from tickerloom.news.articles import pending
 from tickerloom.news.models import recorded_model
 from tickerloom.news.prompts import build_prompts
 from tickerloom.news.replies import parse_replies
-from tickerloom.schemas import ASSETS, MODEL_REPLIES, NEWS, UNIVERSE
+from tickerloom.schemas import ARTICLE_TEXTS, ASSETS, MODEL_REPLIES, NEWS, NEWS_MESSAGES, UNIVERSE
+from tickerloom.session import side_by_side
 from tickerloom.sources.warehouse import Warehouse, read_datasets
+from tickerloom.streaming.news import consume_news
+
+logger = logging.getLogger(__name__)
+
+_LABELS = ("type_evenement", "impact_attendu", "localisation")
 
 
 def enrichment_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +41,6 @@ def enrichment_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_prompts(pending(*read_datasets(spark, data_dir, NEWS)))
 
 
-def news_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored raw reply of a generative model to every pending article.
-
-    The model here is the small one learned from the enriched articles, which needs no weights.
-    """
-    data = Warehouse(spark, data_dir)
-    learned = ReplyModel.fit(data.read_spread(NEWS))
-    return jobs.ask_model(data.sandbox(NEWS), learned.as_model()).select("link", "reply")
-
-
 def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reply's normalised labels and mentions, or that it is unusable.
 
@@ -85,10 +84,55 @@ def enrichment_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the backlog shrinks as pending articles are tried again with their further replies.
 
     Row ``round_no`` is about each article's reply of that number, which shows how many retries are
-    worth paying for. Outcomes are stored, but the articles are not patched.
+    worth paying for. The first usable reply enriches its article.
+    """
+    data, keywords = Warehouse(spark, data_dir), asset_keywords(spark, data_dir)
+    return jobs.retry_enrichment(data.sandbox(NEWS), data.read_spread(MODEL_REPLIES), keywords)
+
+
+def concurrent_news_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article store after enrichment has run beside the news consumer, and once more after it.
+
+    The two write different tables, so edited texts and new labels both survive however their writes
+    interleave. Each article is answered by its first recorded reply.
+    """
+    data = Warehouse(spark, data_dir)
+    target, model = data.sandbox(NEWS), recorded_model(data.read(MODEL_REPLIES))
+    enrich = partial(jobs.enrich_news, target, model, asset_keywords(spark, data_dir))
+    side_by_side(spark, partial(consume_news, target, data.stream(NEWS_MESSAGES)), enrich)
+    enrich()
+    is_enriched = F.isnotnull("metadata")
+    return target.read(NEWS).select(
+        "link",
+        *ARTICLE_TEXTS,
+        "categorie",
+        "ingested_at",
+        is_enriched.alias("enriched"),
+        *(f"metadata.{name}" for name in (*_LABELS, "resume")),
+        F.when(is_enriched, F.col("symboles_associes")).alias("symboles_associes"),
+    )
+
+
+def news_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article with its labels once the store is rebuilt from the fetched feeds alone.
+
+    This is the way back from a lost or spoiled store. Each article is answered by its first
+    recorded reply, and one that stays pending shows empty labels.
     """
     data = Warehouse(spark, data_dir)
-    return jobs.retry_enrichment(data.sandbox(NEWS), data.read_spread(MODEL_REPLIES))
+    target, model = data.sandbox(), recorded_model(data.read(MODEL_REPLIES))
+    counts = rebuild_news_store(data, target, model, asset_keywords(spark, data_dir))
+    logger.info("News rebuild: %s", counts)
+    return target.read(NEWS).select(
+        "link",
+        "source",
+        "title",
+        "categorie",
+        "ingested_at",
+        F.isnotnull("metadata").alias("enriched"),
+        *(or_empty(f"metadata.{name}").alias(name) for name in _LABELS),
+        F.concat_ws(", ", "symboles_associes").alias("symboles"),
+    )
 
 
 def enrichment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.jobs import loads, publishing
-from tickerloom.jobs.cycle import run_cycle
+from tickerloom.jobs.cycle import Broker, run_cycle
 from tickerloom.jobs.rebuild import rebuild_market_tables
 from tickerloom.market import bars
 from tickerloom.market.integrity import holdings, stacked
@@ -21,6 +21,7 @@ from tickerloom.schemas import (
     FEED_FETCHES,
     FEED_ROUTES,
     MEASURES,
+    MESSAGE_ID,
     NEWS,
     QUOTE_MESSAGES,
     QUOTES,
@@ -31,6 +32,7 @@ from tickerloom.schemas import (
     strings,
 )
 from tickerloom.session import side_by_side
+from tickerloom.sources.quarantine import NEWS_REJECTS, QUOTE_REJECTS
 from tickerloom.sources.topics import FolderTopics
 from tickerloom.sources.warehouse import Warehouse
 
@@ -189,6 +191,36 @@ def ingestion_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def broker_ingestion_cycle(
+    spark: SparkSession, data_dir: str, cycles: int = 2, quote_topic: str = "topic_cours"
+) -> DataFrame:
+    """Messages sent and accepted per topic and symbol or link, over several ingestion cycles.
+
+    The landed fetches are handed to the loop in parts, each fetch whole. Reading the topics back
+    then shows that every fetch was sent once, and what the consumers made of it.
+    """
+    data = Warehouse(spark, data_dir)
+    landing, target = data.sandbox(UNIVERSE, FEED_ROUTES), data.sandbox(ASSETS, QUOTES, NEWS)
+    broker = Broker.folders(target, quote_topic)
+    for cycle in range(cycles):
+        for dataset in (VENDOR_BARS, FEED_FETCHES):
+            part = data.read(dataset).where(F.pmod(F.hash("fetched_at"), F.lit(cycles)) == cycle)
+            part.write.parquet(landing.path(f"{dataset.name}.parquet"), mode="append")
+        logger.info("Cycle: %s", run_cycle(landing, target, broker))
+
+    def judged(topics: FolderTopics, rejects: Dataset) -> DataFrame:
+        refused = target.table(rejects).read().select(*MESSAGE_ID)
+        return with_membership(topics.read(spark), "refused", refused)
+
+    messages = judged(broker.quotes, QUOTE_REJECTS).union(judged(broker.news, NEWS_REJECTS))
+    return messages.groupBy("topic", F.col("msg_key").alias("item")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(~F.col("refused")).alias("accepted"),
+        F.min("logged_at").alias("first_fetched_at"),
+        F.max("logged_at").alias("last_fetched_at"),
+    )
+
+
 def _usable_bars(data: Warehouse, interval: str) -> DataFrame:
     landed = bars.of_interval(data.read_spread(VENDOR_BARS), interval)
     return accepted(bars.screen_bars(landed, data.read(UNIVERSE), data.read(ASSETS)))

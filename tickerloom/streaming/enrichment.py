@@ -29,6 +29,7 @@ STREAMED_ENRICHMENT = Dataset(
         "enriched_at": TIME,
     },
     key=("link",),
+    sorted_by="link",
 )
 _PARSED_REPLIES = Dataset(
     "parsed_replies",
@@ -41,7 +42,9 @@ _PARSED_REPLIES = Dataset(
         "metadata_json": "string",
     },
     key=("link", "reply_id"),
+    sorted_by="link",
 )
+ENRICHMENT_TABLES = (STREAMED_ENRICHMENT, _PARSED_REPLIES)
 
 
 def enrich_from_streams(

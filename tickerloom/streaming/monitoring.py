@@ -1,7 +1,7 @@
 """Tables that watch the health of the quote stream: outages, repeats and corrections.
 
-Both keep one summary per symbol and day. A batch computes only the days it touches again, and the
-figures per symbol come from the summaries.
+Both keep one summary per symbol and day. A batch computes only the days it touches again, and goes
+on from the summary of the day before them.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -11,24 +11,31 @@ from tickerloom.functions.times import minutes, seconds_between
 from tickerloom.market.intraday import quote_date
 from tickerloom.operators.series import over_series
 from tickerloom.schemas import MESSAGE_ID, OHLCV, QUOTES, TIME, Dataset, ddl
+from tickerloom.session import materialize
+from tickerloom.streaming.days import (
+    QUOTED_DAYS,
+    SYMBOL_DAY,
+    day_summaries,
+    days_to_revise,
+    running_totals,
+)
 from tickerloom.streaming.quotes import STORED_QUOTES, QuoteBatch, QuoteTable
+from tickerloom.streaming.runner import days_of
 
 SESSION_GAP_MINUTES = 5
 LATE_AFTER_MINUTES = 5
 
-_SYMBOL_DAY = {"symbol": "string", "quote_date": "date"}
-_STRETCH = {"first_ts": TIME, "last_ts": TIME, "bars": "bigint"}
+_STRETCH = {"first_ts": TIME, "last_ts": TIME, "bars": "bigint", "gap_seconds": "bigint"}
 _COUNTS = dict.fromkeys(("messages", "bars", "repeats", "corrections", "late_bars"), "bigint")
 
-_DAY_STRETCHES = Dataset(
-    "quote_day_stretches",
-    {**_SYMBOL_DAY, "stretches": f"array<struct<{ddl(_STRETCH)}>>"},
-    key=tuple(_SYMBOL_DAY),
-)
+# A day's own stretches; and so far, the session that was open at its end.
+_DAY_STRETCHES = day_summaries("quote_session_days", f"array<struct<{ddl(_STRETCH)}>>")
 _SESSIONS = Dataset(
     "quote_sessions",
-    {"symbol": "string", **_STRETCH, "gap_seconds": "bigint"},
+    {"symbol": "string", **_STRETCH},
     key=("symbol", "first_ts"),
+    bookkeeping={"quote_date": "date"},
+    day_of="quote_date",
 )
 _ARRIVALS = Dataset(
     "quote_arrivals",
@@ -36,46 +43,60 @@ _ARRIVALS = Dataset(
     key=("symbol", "ts", *MESSAGE_ID),
     day_of="ts",
 )
-_DAY_COUNTS = Dataset("quote_day_counts", {**_SYMBOL_DAY, **_COUNTS}, key=tuple(_SYMBOL_DAY))
+_DAY_COUNTS = day_summaries("quote_correction_days", f"struct<{ddl(_COUNTS)}>")
 _CORRECTIONS = Dataset("quote_corrections", {"symbol": "string", **_COUNTS}, key=("symbol",))
 
 
-def _join_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
-    """Join each group's stretches of time where no break lies between them."""
+def _with_session(stretches: DataFrame, *keys: str) -> DataFrame:
+    """Add to each stretch the ``session`` that it belongs to in its group, as far as it has got."""
     in_order = Window.partitionBy(*keys).orderBy("first_ts")
-    after_break = F.col("first_ts") > F.lag("last_ts").over(in_order) + minutes(SESSION_GAP_MINUTES)
+    start, previous_end = F.col("first_ts"), F.lag("last_ts").over(in_order)
+    opens = F.coalesce(start > previous_end + minutes(SESSION_GAP_MINUTES), F.lit(True))
+    opening = F.struct(
+        start,
+        (F.col("bars_so_far") - F.col("bars")).alias("bars_before"),
+        F.coalesce(seconds_between(previous_end, start), "gap_seconds").alias("gap_seconds"),
+    )
+    bars = (F.col("bars_so_far") - F.col("opened.bars_before")).alias("bars")
     return (
-        stretches.withColumn("after_break", after_break)
-        .withColumn("session", F.count_if("after_break").over(in_order))
-        .groupBy(*keys, "session")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("bars").alias("bars"),
-        )
+        stretches.withColumn("bars_so_far", F.sum("bars").over(in_order))
+        .withColumn("opening", F.when(opens, opening))
+        .withColumn("opened", F.last("opening", ignorenulls=True).over(in_order))
+        .withColumn("session", F.struct("opened.first_ts", "last_ts", bars, "opened.gap_seconds"))
     )
 
 
+def _whole_sessions(stretches: DataFrame) -> DataFrame:
+    """Each ``session`` as it stands after its last stretch, with the date on which it began."""
+    by_start = stretches.groupBy("symbol", F.col("session.first_ts").alias("ts"))
+    return by_start.agg(F.max("session").alias("session")).select("symbol", quote_date(), "session")
+
+
 def _update_sessions(batch: QuoteBatch) -> None:
     """Find the stretches within each touched day, then join them across midnight.
 
     Messages carry whole seconds, which bounds the quotes of a day. A late quote can merge two
     sessions, so those that no longer exist are removed.
     """
-    points = batch.of_touched_periods(QUOTES, quote_date()).withColumns(
-        {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "bars": F.lit(1)}
+    points = batch.of_touched_periods(QUOTES, quote_date()).selectExpr(
+        *SYMBOL_DAY, "ts AS first_ts", "ts AS last_ts", "1 AS bars", "bigint(NULL) AS gap_seconds"
     )
+    by_day = _whole_sessions(_with_session(points, *SYMBOL_DAY)).groupBy(*SYMBOL_DAY)
+    days = days_to_revise(batch, _DAY_STRETCHES, by_day.agg(F.collect_list("session").alias("own")))
+    stretches = days.select(*SYMBOL_DAY, "carried", F.inline("own"))
+    stretches = materialize(_with_session(stretches, "symbol"))
+    revised = stretches.where(~F.col("carried"))
     batch.target(_DAY_STRETCHES).upsert(
-        _join_stretches(points, *_SYMBOL_DAY)
-        .groupBy(*_SYMBOL_DAY)
-        .agg(F.collect_list(F.struct(*_STRETCH)).alias("stretches"))
+        revised.groupBy(*SYMBOL_DAY).agg(
+            F.collect_list(F.struct(*_STRETCH)).alias("own"),
+            F.array(F.max("session")).alias("so_far"),
+        )
     )
-    stretches = batch.of_touched_symbols(_DAY_STRETCHES).select("symbol", F.inline("stretches"))
-    previous_end = F.lag("last_ts").over(Window.partitionBy("symbol").orderBy("first_ts"))
-    sessions = _join_stretches(stretches, "symbol").withColumn(
-        "gap_seconds", seconds_between(previous_end, F.col("first_ts"))
+    batch.target(_SESSIONS).replace_groups(
+        revised.select(*SYMBOL_DAY).distinct(),
+        _whole_sessions(stretches).select(*SYMBOL_DAY, "session.*"),
+        days_of(revised, F.col("quote_date")),
     )
-    batch.target(_SESSIONS).replace_groups(batch.symbols(), sessions)
 
 
 def _update_corrections(batch: QuoteBatch) -> None:
@@ -88,9 +109,9 @@ def _update_corrections(batch: QuoteBatch) -> None:
     arrivals = batch.of_touched_periods(_ARRIVALS, quote_date())
     first, same = F.isnull("previous"), F.struct(*OHLCV) == F.col("previous")
     late = F.col("logged_at") > F.col("ts") + minutes(LATE_AFTER_MINUTES)
-    batch.target(_DAY_COUNTS).upsert(
+    counts = (
         over_series(arrivals, QUOTES.key, ["logged_at", *MESSAGE_ID], 1, with_previous)
-        .groupBy(*_SYMBOL_DAY)
+        .groupBy(*SYMBOL_DAY)
         .agg(
             F.count("*").alias("messages"),
             F.count_if(first).alias("bars"),
@@ -99,10 +120,12 @@ def _update_corrections(batch: QuoteBatch) -> None:
             F.count_if(first & late).alias("late_bars"),
         )
     )
-    days = batch.of_touched_symbols(_DAY_COUNTS).groupBy("symbol")
-    totals = days.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    batch.target(_CORRECTIONS).upsert(totals)
+    batch.target(_CORRECTIONS).upsert(running_totals(batch, _DAY_COUNTS, counts))
 
 
-QUOTE_SESSIONS = QuoteTable(_SESSIONS, _update_sessions, built_from=(STORED_QUOTES,))
-QUOTE_CORRECTIONS = QuoteTable(_CORRECTIONS, _update_corrections)
+QUOTE_SESSIONS = QuoteTable(
+    _SESSIONS, _update_sessions, built_from=(STORED_QUOTES, QUOTED_DAYS), state=(_DAY_STRETCHES,)
+)
+QUOTE_CORRECTIONS = QuoteTable(
+    _CORRECTIONS, _update_corrections, built_from=(QUOTED_DAYS,), state=(_ARRIVALS, _DAY_COUNTS)
+)

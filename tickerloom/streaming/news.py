@@ -34,7 +34,8 @@ _SIGHTING = {**strings(*_LINK), "logged_at": TIME}
 _SIGHTINGS = Dataset(
     "news_sightings", {**MESSAGE_ID, **_SIGHTING}, key=tuple(MESSAGE_ID), day_of="logged_at"
 )
-_FIRST_SIGHTINGS = Dataset("news_first_sightings", _SIGHTING, key=tuple(_LINK))
+_FIRST_SIGHTINGS = Dataset("news_first_sightings", _SIGHTING, key=tuple(_LINK), sorted_by="link")
+VOLUME_TABLES = (NEWS_VOLUME, _SIGHTINGS, _FIRST_SIGHTINGS)
 
 
 def store_articles(warehouse: Warehouse, articles: DataFrame, arrival: Column) -> None:
@@ -61,7 +62,7 @@ def consume_news(
 
     counts = run_stream(warehouse, checkpoint, messages, handle, every_seconds)
     warehouse.table(NEWS).create()
-    counts["stored"] = warehouse.read(NEWS).count()
+    counts["stored"] = warehouse.table(NEWS).count()
     return counts
 
 

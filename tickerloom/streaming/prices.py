@@ -3,13 +3,13 @@
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import floor_time
 from tickerloom.market.intraday import bar_aggregates, previous_closes, quote_date
 from tickerloom.market.measures import STANDARD_FRAMES, latest_measures
-from tickerloom.operators.keyed import earliest_per_key
+from tickerloom.operators.keyed import earliest_per_key, top_per_key
 from tickerloom.schemas import (
     ARRIVAL,
     DAILY_BARS,
@@ -21,8 +21,9 @@ from tickerloom.schemas import (
     UP,
     Dataset,
 )
-from tickerloom.session import cached
+from tickerloom.session import cached, materialize
 from tickerloom.sources.topics import log_order
+from tickerloom.streaming.days import QUOTED_DAYS, SYMBOL_DAY, day_summaries, running_totals
 from tickerloom.streaming.quotes import STORED_QUOTES, QuoteBatch, QuoteTable
 
 BAR_MINUTES = 5
@@ -34,16 +35,7 @@ _FIVE_MINUTE_BARS = Dataset(
     key=("symbol", "bar_start"),
     day_of="bar_start",
 )
-_DAY_TAILS = Dataset(
-    "quote_day_tails",
-    {
-        "symbol": "string",
-        "quote_date": "date",
-        "bars": "bigint",
-        "tail": f"array<struct<ts {TIME}, close {PRICE}>>",
-    },
-    key=("symbol", "quote_date"),
-)
+_DAY_BARS = day_summaries("live_measure_days", "struct<bars bigint>")
 _MEASURES = Dataset(
     "live_measures",
     {
@@ -54,6 +46,8 @@ _MEASURES = Dataset(
         "trend": "string",
     },
     key=("symbol",),
+    bookkeeping={"tail": f"array<struct<ts {TIME}, close {PRICE}>>"},
+    sorted_by="symbol",
 )
 _ALERTS = Dataset(
     "price_alerts",
@@ -68,6 +62,13 @@ _ALERTS = Dataset(
     },
     key=("symbol", "quote_date", "direction"),
     bookkeeping={"arrival": ARRIVAL},
+    day_of="quote_date",
+)
+_PREVIOUS_CLOSES = Dataset(
+    "previous_closes",
+    {**SYMBOL_DAY, "prev_close": PRICE, "history_version": "bigint"},
+    key=tuple(SYMBOL_DAY),
+    day_of="quote_date",
 )
 
 
@@ -79,27 +80,38 @@ def _update_bars(batch: QuoteBatch) -> None:
 
 
 def _update_measures(batch: QuoteBatch) -> None:
-    """Summarise each touched day as its count and last closes, and measure from the summaries.
+    """Measure from each symbol's kept tail of closes, renewed on the days that the batch touches.
 
-    Only the days that the frames reach into are unpacked, so older quotes are never read again.
+    Quotes are never removed, so one that has left the tail is not needed again.
     """
-    span = STANDARD_FRAMES.span
-    age = F.row_number().over(Window.partitionBy(*_DAY_TAILS.key).orderBy(F.desc("ts")))
-    batch.target(_DAY_TAILS).upsert(
-        batch.of_touched_periods(QUOTES, quote_date())
-        .withColumn("recent", F.when(age <= span, F.struct("ts", "close")))
-        .groupBy(*_DAY_TAILS.key)
-        .agg(F.count("*").alias("bars"), F.collect_list("recent").alias("tail"))
-    )
-    days = batch.of_touched_symbols(_DAY_TAILS)
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("quote_date"))
-    closes = (
-        days.withColumn("newer", F.sum("bars").over(newest_first) - F.col("bars"))
-        .where(F.col("newer") < span)
-        .select("symbol", F.inline("tail"))
-    )
-    totals = days.groupBy("symbol").agg(F.sum("bars").alias("bars"))
-    batch.target(_MEASURES).upsert(latest_measures(closes, "ts").join(totals, "symbol"))
+    touched = batch.of_touched_periods(QUOTES, quote_date()).select(*SYMBOL_DAY, "ts", "close")
+    tails = batch.of_touched_symbols(_MEASURES).select("symbol", F.inline("tail"))
+    kept = tails.select("*", quote_date()).join(batch.symbol_days, list(SYMBOL_DAY), "left_anti")
+    with cached(touched):
+        counts = touched.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("bars"))
+        totals = running_totals(batch, _DAY_BARS, counts)
+        closes = materialize(
+            top_per_key(touched.unionByName(kept), ["symbol"], [F.desc("ts")], STANDARD_FRAMES.span)
+        ).select("symbol", "ts", "close")
+    tails = closes.groupBy("symbol").agg(F.collect_list(F.struct("ts", "close")).alias("tail"))
+    measures = latest_measures(closes, "ts").join(totals, "symbol").join(tails, "symbol")
+    batch.target(_MEASURES).upsert(measures)
+
+
+def _previous_closes(batch: QuoteBatch) -> DataFrame:
+    """The close before each symbol and day of the batch.
+
+    The history is searched once per symbol and day, and again only after it has been written to.
+    """
+    key, known = list(SYMBOL_DAY), batch.warehouse.table(_PREVIOUS_CLOSES)
+    version = batch.warehouse.table(DAILY_BARS).version()
+    current = known.read(batch.days).where(F.col("history_version") == version)
+    lacking = materialize(batch.symbol_days.join(current, key, "left_anti"))
+    if not lacking.isEmpty():
+        history = batch.warehouse.table(DAILY_BARS).read_touched(lacking, ["symbol"])
+        found = previous_closes(lacking.withColumnRenamed("quote_date", "ts"), history)
+        known.upsert(found.withColumn("history_version", F.lit(version)))
+    return known.read(batch.days).join(batch.symbol_days, key, "left_semi")
 
 
 def _update_alerts(batch: QuoteBatch) -> None:
@@ -110,7 +122,7 @@ def _update_alerts(batch: QuoteBatch) -> None:
     )
     priced = batch.quotes.where(close > 0).select("*", quote_date())
     first = partial(earliest_per_key, keys=_ALERTS.key, order=["arrival"])
-    with cached(previous_closes(priced, batch.of_touched_symbols(DAILY_BARS))) as closes:
+    with cached(_previous_closes(batch)) as closes:
         # Counting also tells Spark their size, so that it need not shuffle the quotes to them.
         if closes.count() == 0:
             return
@@ -120,9 +132,11 @@ def _update_alerts(batch: QuoteBatch) -> None:
             .where(F.isnotnull("direction"))
         )
         with cached(first(firing)) as alerts:
-            batch.target(_ALERTS).merge(alerts, first)
+            batch.target(_ALERTS).merge(alerts, first, batch.days)
 
 
 FIVE_MINUTE_BARS = QuoteTable(_FIVE_MINUTE_BARS, _update_bars, built_from=(STORED_QUOTES,))
-LIVE_MEASURES = QuoteTable(_MEASURES, _update_measures, built_from=(STORED_QUOTES,))
-PRICE_ALERTS = QuoteTable(_ALERTS, _update_alerts)
+LIVE_MEASURES = QuoteTable(
+    _MEASURES, _update_measures, built_from=(STORED_QUOTES, QUOTED_DAYS), state=(_DAY_BARS,)
+)
+PRICE_ALERTS = QuoteTable(_ALERTS, _update_alerts, state=(_PREVIOUS_CLOSES,))

@@ -8,8 +8,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.market.intraday import quote_date
 from tickerloom.market.quotes import as_versions, combine_versions, screen_quotes
 from tickerloom.schemas import ASSETS, QUOTES, Dataset
+from tickerloom.session import materialize
 from tickerloom.sources.quarantine import QUOTE_REJECTS, sift
 from tickerloom.sources.tables import Table
 from tickerloom.sources.warehouse import Warehouse
@@ -29,9 +31,10 @@ class QuoteBatch:
         """The UTC dates of the batch's quotes."""
         return days_of(self.quotes, F.col("ts"))
 
-    def symbols(self) -> DataFrame:
-        """The batch's different symbols."""
-        return self.quotes.select("symbol").distinct()
+    @cached_property
+    def symbol_days(self) -> DataFrame:
+        """The batch's different pairs of ``symbol`` and ``quote_date``."""
+        return materialize(self.quotes.select("symbol", quote_date()).distinct())
 
     def target(self, dataset: Dataset) -> Table:
         """A table that the batch is about to write.
@@ -48,7 +51,7 @@ class QuoteBatch:
         table = self.warehouse.table(dataset)
         if dataset.name in self._started:
             return table.read()
-        return table.read_touched(self.quotes, ["symbol"])
+        return table.read_touched(self.symbol_days, ["symbol"])
 
     def of_touched_periods(self, dataset: Dataset, period: Column) -> DataFrame:
         """A table's rows, with their ``period`` of time, for each symbol and period of the batch.
@@ -63,11 +66,19 @@ class QuoteBatch:
 
 @dataclass(frozen=True)
 class QuoteTable:
-    """A table that follows the quote stream, how a batch updates it, and what it is built from."""
+    """A table that follows the quote stream, how a batch updates it, and what it is built from.
+
+    ``state`` names the further tables that the update writes for its own use.
+    """
 
     dataset: Dataset
     update: Callable[[QuoteBatch], None]
     built_from: tuple["QuoteTable", ...] = ()
+    state: tuple[Dataset, ...] = ()
+
+    def all_datasets(self) -> list[Dataset]:
+        """Every table that is written to keep this one current."""
+        return [self.dataset, *self.state, *(step.dataset for step in self.built_from)]
 
 
 def store_quotes(batch: QuoteBatch, dataset: Dataset = QUOTES) -> None:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,14 @@ NEWS_REACTIONS = Dataset(
         **dict.fromkeys(("first_close", "last_close", "low_close", "high_close"), PRICE),
     },
     key=("reply_id", "symbol"),
+    bookkeeping={"replied_at": TIME},
+    day_of="replied_at",
 )
 _CALLS = Dataset(
     "news_calls", {**_CALL, "replied_at": TIME}, NEWS_REACTIONS.key, day_of="replied_at"
 )
 _QUOTES = replace(QUOTES, name="reaction_quotes")
+REACTION_TABLES = (NEWS_REACTIONS, _CALLS, _QUOTES)
 
 _HOUR = 60
 
@@ -50,11 +54,15 @@ def track_news_reactions(
     hour it falls into.
     """
 
+    @lru_cache(maxsize=1)
+    def keywords_at(assets_version: int) -> DataFrame:
+        return materialize(keywords_of(warehouse.read(ASSETS), universe))
+
     def handle(reply_batch: DataFrame, message_batch: DataFrame) -> Counter:
-        assets = warehouse.read(ASSETS)
+        assets, keywords = warehouse.read(ASSETS), keywords_at(warehouse.table(ASSETS).version())
         called, quoted = side_by_side(
             warehouse.spark,
-            lambda: _store_calls(warehouse, reply_batch, keywords_of(assets, universe)),
+            lambda: _store_calls(warehouse, reply_batch, keywords),
             lambda: _store_quotes(warehouse, accepted(screen_quotes(message_batch, assets))),
         )
         return Counter(calls_revised=_revise(warehouse, called.union(quoted)))
@@ -141,7 +149,7 @@ def _revise(warehouse: Warehouse, touched: DataFrame) -> int:
             quotes = warehouse.table(_QUOTES).read_touched(calls, ["symbol"], days)
             summaries = following_hour(calls.select("symbol", "ts").distinct(), quotes)
             warehouse.table(NEWS_REACTIONS).replace_groups(
-                calls.select(*NEWS_REACTIONS.key), calls.join(summaries, ["symbol", "ts"])
+                calls.select(*NEWS_REACTIONS.key), calls.join(summaries, ["symbol", "ts"]), days
             )
     return count
 

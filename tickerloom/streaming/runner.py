@@ -3,14 +3,15 @@
 from collections import Counter
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.schemas import Dataset
-from tickerloom.session import cached, overridden
+from tickerloom.session import cached, overridden, shuffle_partitions
 from tickerloom.sources.warehouse import Warehouse
 
 REFRESH_SECONDS = 60
+STATE_PARTITIONS_SETTING = "spark.tickerloom.statePartitions"
 
 
 def run_stream(
@@ -63,9 +64,7 @@ def upsert_stream(
                 table.upsert(finish(changed))
         return Counter(changed=count)
 
-    # Every partition of the state writes a file in every batch, so one per core is enough.
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    settings = {"spark.sql.shuffle.partitions": _state_partitions(warehouse.spark)}
     counts = run_stream(warehouse, dataset.name, aggregates, handle, every_seconds, settings)
     table.create()
     return counts
@@ -100,3 +99,13 @@ def days_of(rows: DataFrame, *times: Column) -> list[str]:
     """
     days = F.explode(F.array(*times).cast("array<date>")).alias("day")
     return [day for (day,) in rows.select(days).distinct().selectExpr("string(day)").collect()]
+
+
+def _state_partitions(spark: SparkSession) -> str:
+    """The partitions of a new checkpoint's state, which it keeps for life.
+
+    Each writes a file in every batch, so one per core is enough, if the cores are known.
+    """
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    default = shuffle_partitions(spark) if is_elastic else spark.sparkContext.defaultParallelism
+    return spark.conf.get(STATE_PARTITIONS_SETTING, str(default))

@@ -38,10 +38,12 @@ class Chunking:
 
         A chunk ends where each of its last bytes lies in the random half of all byte values that
         belongs to its place. That is a rolling hash with one bit per byte, written as a pattern.
+        Bytes that open a longer character always pass, as a script may have only one of them.
         """
         places = range(self.anchor_bytes)
         halves = (random.Random(place).sample(range(256), 128) for place in places)
-        anchor = "".join("[" + "".join(rf"\x{byte:02x}" for byte in half) + "]" for half in halves)
+        listed = ("".join(rf"\x{byte:02x}" for byte in half) for half in halves)
+        anchor = "".join(rf"[{half}\xc0-\xff]" for half in listed)
         lead = f"{self.min_bytes - self.anchor_bytes},{self.max_bytes - self.anchor_bytes}"
         pattern = f"(?s).{{{lead}}}?{anchor}|.{{1,{self.max_bytes}}}"
         pieces = F.regexp_extract_all(F.decode(text.cast("binary"), _BYTES), F.lit(pattern), 0)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.columns import spare_name, whole_text, without_blanks
+from tickerloom.llm.sieve import sieve
 from tickerloom.llm.staging import store
 
 # In this character set every byte is one character, so a pattern can look at bytes.
@@ -58,8 +59,7 @@ def find_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
     with the most code points, then the least id, a null id last. A repeated row counts and is
     listed as often as it occurs. Other columns are not read.
     """
-    recipes = store(chunk_recipes(docs, chunking))
-    judged = recipes.join(store(_groups(recipes)), "recipe", "left")
+    judged = _with_keeper(docs, chunking)
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
         "row.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
@@ -70,11 +70,17 @@ def find_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
 
 
 def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The rows that ``find_exact_duplicates`` keeps, with their own columns only."""
+    """The rows that ``find_exact_duplicates`` keeps, with their own columns only.
+
+    Most rows without a duplicate pass straight through and are never shuffled.
+    """
     row = spare_name()
-    keepers = store(_groups(chunk_recipes(docs, chunking)).select(F.col("keeper").alias(row)))
-    once_each = docs.withColumn(row, _row_key()).dropDuplicates([row])
-    return once_each.join(keepers, row, "left_semi").drop(row)
+    judged = _with_keeper(docs, chunking).where(F.col("group_size") > 1)
+    copies = store(judged.select("row.doc_id", "row", "keeper"))
+    losers = copies.where(F.col("row") != F.col("keeper")).select(F.col("row").alias(row))
+    doubtful, unique = sieve(docs, copies, "doc_id")
+    once_each = doubtful.withColumn(row, _row_key()).dropDuplicates([row])
+    return unique.union(once_each.join(losers, row, "left_anti").drop(row))
 
 
 def chunk_recipes(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -116,8 +122,11 @@ def _colliding_chunks(chunks: DataFrame) -> DataFrame:
     return collisions.select("hash", F.posexplode(F.sort_array("chunks")).alias("variant", "chunk"))
 
 
-def _groups(recipes: DataFrame) -> DataFrame:
+def _with_keeper(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The recipes, each with the ``keeper`` and the ``group_size`` of those equal to it."""
+    recipes = store(chunk_recipes(docs, chunking))
     precedence = F.struct(-F.col("length"), F.col("row.doc_id").isNull(), "row")
-    return recipes.groupBy("recipe").agg(
+    groups = recipes.groupBy("recipe").agg(
         F.min(precedence)["row"].alias("keeper"), F.sum("copies").alias("group_size")
     )
+    return recipes.join(store(groups), "recipe", "left")

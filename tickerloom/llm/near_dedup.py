@@ -23,6 +23,7 @@ from tickerloom.llm.columns import annotate, spare_name, text_bytes
 from tickerloom.llm.group_links import Blocking, spanning_links
 from tickerloom.llm.hyperminhash import BUCKETS, REGISTER, estimated_at_least, sketch
 from tickerloom.llm.shingles import shingle_set
+from tickerloom.llm.sieve import sieve
 from tickerloom.llm.staging import Store, store, working_tables
 from tickerloom.llm.tasks import per_row
 from tickerloom.operators.components import connected_components
@@ -105,8 +106,10 @@ def drop_near_duplicates(
     name = spare_name()
     with working_tables(docs.sparkSession) as stage:
         roots = _roots(docs, stage(_sketches(docs, similarity)), similarity, blocking, stage)
-        dropped = store(roots.select(F.col("node").alias(name)))
-    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
+        dropped = store(roots.select(F.col("node").alias("doc_id")))
+    doubtful, kept = sieve(docs, dropped, "doc_id")
+    is_dropped = F.col("doc_id") == F.col(name)
+    return kept.union(doubtful.join(dropped.toDF(name), is_dropped, "left_anti"))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:

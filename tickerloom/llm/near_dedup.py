@@ -131,7 +131,9 @@ def _roots(
     groups = pairs.select(pairs.root.alias("group"), F.explode(F.array(*pairs)).alias("node"))
     texts = docs.select(F.col("doc_id").alias("node"), text_bytes().alias("payload"))
     texts = texts.where(F.col("payload").cast("string").rlike(r"\S"))
-    texts = stage(texts.join(stage(groups.distinct()), "node").distinct())
+    groups = stage(groups.distinct())
+    candidates, _ = sieve(texts, groups, "node")
+    texts = stage(candidates.join(groups, "node").distinct())
     load = 1 + F.floor(F.sum(F.length("payload")) / _BYTES_PER_LOAD)
     members = texts.groupBy("group", "node").agg(load.alias("load"))
     confirmed = spanning_links(members, texts.drop("group"), similarity.exactly, blocking, stage)

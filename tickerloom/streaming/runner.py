@@ -50,10 +50,9 @@ def upsert_stream(
     warehouse: Warehouse,
     dataset: Dataset,
     aggregates: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
     every_seconds: int | None = None,
 ) -> Counter:
-    """Keep a table equal to a streaming aggregation, passing changed groups through ``finish``."""
+    """Keep a table equal to a streaming aggregation, by upserting the groups that changed."""
     table = warehouse.table(dataset)
 
     def handle(changed: DataFrame) -> Counter:
@@ -61,7 +60,7 @@ def upsert_stream(
         with cached(changed):
             count = changed.count()
             if count:
-                table.upsert(finish(changed))
+                table.upsert(changed)
         return Counter(changed=count)
 
     settings = {"spark.sql.shuffle.partitions": _state_partitions(warehouse.spark)}

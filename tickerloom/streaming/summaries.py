@@ -1,16 +1,19 @@
-"""Summaries of the quote stream whose state is small enough for the state store."""
+"""Small summaries of the quote stream: the latest prices and the health of the topic."""
 
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.market.quotes import FORMAT_FAULTS, screen_format
+from tickerloom.operators.keyed import latest_per_key
 from tickerloom.operators.screening import accepted
-from tickerloom.schemas import ASSETS, PRICE, TIME, Dataset, strings
+from tickerloom.schemas import ARRIVAL, ASSETS, PRICE, TIME, Dataset, strings
+from tickerloom.session import cached
 from tickerloom.sources.topics import log_order
 from tickerloom.sources.warehouse import Warehouse
-from tickerloom.streaming.runner import upsert_stream
+from tickerloom.streaming.runner import run_stream, upsert_stream
 
 HEALTH_WINDOW = "15 minutes"
 
@@ -18,6 +21,7 @@ LIVE_OVERVIEW = Dataset(
     "live_overview",
     {**strings("symbol", "name", "type"), "ts": TIME, "close": PRICE, "logged_at": TIME},
     key=("symbol",),
+    bookkeeping={"arrival": ARRIVAL},
 )
 TOPIC_HEALTH = Dataset(
     "topic_health",
@@ -36,20 +40,29 @@ def track_overview(
 ) -> Counter:
     """Keep each asset's newest bar: a correction of it shows, and a late older bar does not.
 
-    The state is one row per symbol. Only the symbols that changed are looked up among the assets,
-    which are read anew for each batch.
+    The table is the only state, so symbols that are not assets leave nothing behind. The assets are
+    read anew for each batch.
     """
-    newest = (
-        accepted(screen_format(messages))
-        .groupBy("symbol")
-        .agg(F.max(F.struct("ts", log_order().alias("arrival"), "close")).alias("bar"))
-        .select("symbol", "bar.ts", "bar.close", "bar.arrival.logged_at")
-    )
+    table = warehouse.table(LIVE_OVERVIEW)
+    newest = partial(latest_per_key, keys=LIVE_OVERVIEW.key, order=["ts", "arrival"])
+
+    def handle(batch: DataFrame) -> Counter:
+        assets = warehouse.read(ASSETS)
+        bars = accepted(screen_format(batch)).select(
+            "symbol", "ts", "close", "logged_at", log_order().alias("arrival")
+        )
+
+        def described(versions: DataFrame) -> DataFrame:
+            return newest(versions).select(*bars.columns).join(assets, "symbol")
 
-    def of_assets(changed: DataFrame) -> DataFrame:
-        return changed.join(warehouse.read(ASSETS), "symbol")
+        with cached(newest(bars).join(assets, "symbol", "left_semi")) as changed:
+            if count := changed.count():
+                table.merge(changed, described)
+        return Counter(changed=count)
 
-    return upsert_stream(warehouse, LIVE_OVERVIEW, newest, of_assets, every_seconds)
+    counts = run_stream(warehouse, "overview", messages, handle, every_seconds)
+    table.create()
+    return counts
 
 
 def track_topic_health(

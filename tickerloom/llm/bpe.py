@@ -25,8 +25,9 @@ from tickerloom.llm.tasks import small_batches
 
 _ID = np.dtype(np.int32)
 
-# A task forgets the words it has encoded once they are this many, about 70 MB.
+# A task remembers the short words that it has encoded until they are this many, about 70 MB.
 _REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,9 @@ class Codec:
         return pa.array(map(self._tokenizer.decoder.decode, tokens.to_pylist()), pa.string())
 
     def _learn(self, word: bytes) -> bytes:
-        self._words[word] = ids = self._merged(word.decode())
+        ids = self._merged(word.decode())
+        if len(word) <= _REMEMBERED_BYTES:
+            self._words[word] = ids
         return ids
 
     def _merged(self, text: str) -> bytes:
@@ -95,7 +98,6 @@ def encode_texts(
     ids, and bytes that are not UTF-8 count as the replacement character. Every row gives one row,
     also if it is repeated or has no id. Other columns are not read.
     """
-    spark = docs.sparkSession
     definition = _broadcast_definition(docs, tokenizer_file)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     is_long = F.length("text") > tree.leaf_chars

@@ -8,9 +8,10 @@ has only one reading and is passed over.
 
 import math
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -117,7 +118,7 @@ class Restorer:
     def _viterbi(self, written: str) -> str:
         """Keep the cheapest path into each context of the model, as a list linked backwards."""
         paths = {" ": (0.0, None)}
-        for choices in (*_lattice(written), [(" ", 0.0)]):
+        for choices in chain(_lattice(written), [[(" ", 0.0)]]):
             reached = {}
             for context, (cost, trail) in paths.items():
                 for letters, channel_cost in choices:
@@ -171,13 +172,12 @@ def _doubtful_spans(text: str) -> list[list[int]]:
     return [[a, b] for a, b in doubtful.tolist() if any(map(str.isalpha, text[a:b]))]
 
 
-def _lattice(written: str) -> list[list[tuple[str, float]]]:
+def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for and at what cost."""
-    columns = []
     for character, run in groupby(written):
         length = len(list(run))
         if character in SPACERS:
-            columns.append([("", _SPACER_COST), (character, _TRUE_GAP_COST)])
+            yield [("", _SPACER_COST), (character, _TRUE_GAP_COST)]
             continue
         disguise = _LOOK_ALIKE_COST if character in LOOK_ALIKES else 0.0
         repeats = {1: {1: 0.0}, 2: {1: _DOUBLING_COST, 2: 0.0}}.get(length)
@@ -189,5 +189,4 @@ def _lattice(written: str) -> list[list[tuple[str, float]]]:
         ]
         if disguise or length == 3:
             choices.append((character * length, _MEANT_AS_WRITTEN_COST))
-        columns.append(choices)
-    return columns
+        yield choices

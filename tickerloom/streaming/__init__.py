@@ -2,7 +2,7 @@
 
 A correction counts however late it comes, so no watermark could ever release state. Where the
 state stays small regardless, it is a streaming aggregation in Spark's state store. Where it grows
-with every bar or article, it lives in keyed tables: each batch either merges by a rule that ignores
-order and repetition, or recomputes the groups it touched. Either way the tables do not depend on
-batch boundaries, restarts or replays.
+with every symbol, bar or article, it lives in keyed tables: each batch either merges by a rule that
+ignores order and repetition, or recomputes the groups it touched. Either way the tables do not
+depend on batch boundaries, restarts or replays.
 """

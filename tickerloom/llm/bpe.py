@@ -9,6 +9,7 @@ with those of both halves. The ids are those that the whole text would get in on
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from pathlib import Path
 from unicodedata import category
 
@@ -25,8 +26,10 @@ from tickerloom.llm.tasks import small_batches
 
 _ID = np.dtype(np.int32)
 
-# A task remembers the short words that it has encoded until they are this many, about 70 MB.
-_REMEMBERED_WORDS = 400_000
+# A task remembers the short words that it has encoded until they are this many, about 30 MB. It
+# then keeps those that it met first, among which are the common ones.
+_REMEMBERED_WORDS = 170_000
+_LASTING_WORDS = 140_000
 _REMEMBERED_BYTES = 64
 
 
@@ -62,7 +65,7 @@ class Codec:
         if not self._by_word:
             return np.frombuffer(self._merged(text), _ID)
         if len(self._words) > _REMEMBERED_WORDS:
-            self._words.clear()
+            self._words = dict(islice(self._words.items(), _LASTING_WORDS))
         known = self._words.get
         ids = [known(word) or self._learn(word) for word in text.encode().split()]
         return np.frombuffer(b"".join(ids), _ID)

@@ -6,11 +6,13 @@ from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import corpus, prose
 from tickerloom.llm.bpe import Codec, Tree, concatenate, decode_ids, encode_texts
+from tickerloom.llm.merges import WordMerger
 from tickerloom.llm.queries import token_digests, tokenizer_path
 
 PIECES = (
@@ -48,6 +50,29 @@ def test_joins_are_exact_wherever_they_fall(tokenizer_file):
         assert concatenate(codec, tree, text, leaves).tolist() == expected
 
 
+def test_texts_encoded_together_keep_their_own_ids(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("tickerloom.llm.bpe._REMEMBERED_WORDS", 200)
+    monkeypatch.setattr("tickerloom.llm.bpe._LASTING_WORDS", 100)
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file), random.Random(1)
+    codec, pieces = Codec(Path(tokenizer_file).read_text("utf-8")), (*PIECES, "x" * 31, *" " * 9)
+    for size in (0, 1, 2, 1000, 1000):
+        texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(size)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids.tolist() for ids in codec.encode_all(texts)] == expected
+
+
+def test_merged_words_match_the_library_for_every_plain_character():
+    tokenizer, rng = Tokenizer.from_file(tokenizer_path()), random.Random(2)
+    signs = [chr(code) for code in range(0x21, 0x500)]
+    words = [form.replace("_", sign) for sign in signs for form in ("_", "a_", "_____", "'_1_!")]
+    words += ["".join(rng.choices(signs, k=rng.randint(2, 32))) for _ in range(5000)]
+    merger = WordMerger.of(Path(tokenizer_path()).read_text("utf-8"))
+    merged = dict(merger.encode(word.encode() for word in words))
+    for word in words:
+        ids = np.frombuffer(merged[word.encode()], np.int32).tolist()
+        assert ids == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_odd_rows_encode_and_decode(spark, tokenizer_file):
     tokenizer, long = Tokenizer.from_file(tokenizer_file), "😀\r\n".join(prose("long", 9000))
     rows = [(1, None), (2, ""), (3, " "), (None, long)]

@@ -9,7 +9,6 @@ with those of both halves. The ids are those that the whole text would get in on
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 from pathlib import Path
 from unicodedata import category
 
@@ -22,14 +21,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickerloom.llm.columns import valid_text
+from tickerloom.llm.merges import WordMerger
 from tickerloom.llm.tasks import small_batches
 
 _ID = np.dtype(np.int32)
 
-# A task remembers the short words that it has encoded until they are this many, about 30 MB. It
+# A task remembers the short words that it has encoded until they are this many, about 20 MB. It
 # then keeps those that it met first, among which are the common ones.
-_REMEMBERED_WORDS = 170_000
-_LASTING_WORDS = 140_000
+_REMEMBERED_WORDS = 100_000
+_LASTING_WORDS = 80_000
 _REMEMBERED_BYTES = 64
 
 
@@ -50,6 +50,7 @@ class Codec:
     """Encodes pieces of text and decodes ids, by the definition of a ``tokenizers`` BPE model."""
 
     def __init__(self, definition: str):
+        self._merger = WordMerger.of(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -64,11 +65,17 @@ class Codec:
         """The ids of a piece of text, without added special tokens."""
         if not self._by_word:
             return np.frombuffer(self._merged(text), _ID)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words = dict(islice(self._words.items(), _LASTING_WORDS))
-        known = self._words.get
-        ids = [known(word) or self._learn(word) for word in text.encode().split()]
-        return np.frombuffer(b"".join(ids), _ID)
+        self._forget()
+        return self._spell(text.encode().split())
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """What ``encode`` gives for each text; their new words are merged together, and faster."""
+        if not (self._by_word and self._merger):
+            return [self.encode(text) for text in texts]
+        self._forget()
+        words = [text.encode().split() for text in texts]
+        self._words.update(self._merger.encode(set().union(*words).difference(self._words)))
+        return [self._spell(of_text) for of_text in words]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Special tokens stay; null and unknown ids are skipped."""
@@ -82,6 +89,15 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self._tokenizer.decoder.decode, tokens.to_pylist()), pa.string())
 
+    def _forget(self) -> None:
+        if len(self._words) > _REMEMBERED_WORDS:
+            for _ in range(len(self._words) - _LASTING_WORDS):
+                self._words.popitem()
+
+    def _spell(self, words: list[bytes]) -> np.ndarray:
+        known = self._words.get
+        return np.frombuffer(b"".join([known(word) or self._learn(word) for word in words]), _ID)
+
     def _learn(self, word: bytes) -> bytes:
         ids = self._merged(word.decode())
         if len(word) <= _REMEMBERED_BYTES:
@@ -203,7 +219,7 @@ def _encode_leaves(
     codec = None
     for batch in small_batches(batches, "text"):
         codec = codec or Codec(definition.value)
-        ids = [codec.encode(text) for text in batch["text"].to_pylist()]
+        ids = codec.encode_all(batch["text"].to_pylist())
         yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
 
@@ -214,13 +230,14 @@ def _encode_trees(
     codec = None
     for batch in small_batches(batches, "text"):
         codec = codec or Codec(definition.value)
+        short = iter(codec.encode_all(batch["text"].filter(batch["leaves"].is_null()).to_pylist()))
         rows = []
-        for text, leaves in zip(batch["text"].to_pylist(), batch["leaves"]):
+        for text, leaves in zip(batch["text"], batch["leaves"]):
             if leaves.is_valid:
                 parts = [leaf.values.to_numpy() for leaf in leaves.values]
+                rows.append(concatenate(codec, tree, text.as_py(), parts))
             else:
-                parts = [codec.encode(text)]
-            rows.append(concatenate(codec, tree, text, parts))
+                rows.append(next(short))
         ids = pa.array(rows, pa.list_(pa.int32()))
         result = batch.select(["doc_id", "copies"]).append_column("ids", ids)
         yield result.append_column("decoded", codec.decode(ids)) if round_trip else result

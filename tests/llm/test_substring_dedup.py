@@ -60,6 +60,26 @@ def test_planted_passages(spark, no_broadcasts):
     assert removed == [0, 0] + [50] * 38 + [0, 150, 130, 0, 0, 0, 60, 0, 70]
 
 
+@pytest.mark.parametrize("decoys", [1, 40])
+def test_edited_copy_is_found_behind_holders_of_its_shingles(spark, decoys):
+    passage = prose("passage", 60)
+    parts = [(passage[:40], prose(seed, 30), passage[30:]) for seed in range(decoys)]
+    parts += [(prose("before", 9), passage), (edited(passage, [20]), prose("after", 9))]
+    texts = {key: text_of(*part) for key, part in enumerate(parts)}
+    rows = remove_repeated_passages(corpus(spark, texts.items())).orderBy("doc_id").collect()
+    assert_sound_and_complete(texts, rows)
+    assert [row.n_removed_words for row in rows] == [0] * (decoys + 1) + [60]
+    assert [found.source_id for found in rows[-1].passages] == [decoys]
+
+
+def test_variant_is_found_through_a_holder_that_is_itself_a_repeat(spark):
+    oldest = prose("template", 60)
+    variants = [oldest, edited(oldest, [20]), edited(oldest, [20, 40])]
+    docs = corpus(spark, enumerate(map(text_of, variants)))
+    rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in rows] == [0, 60, 60]
+
+
 def test_odd_rows(spark):
     text = text_of(prose("text", 60))
     expected = [

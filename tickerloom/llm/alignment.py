@@ -1,6 +1,7 @@
 """Verifying candidate passages of one text against excerpts of others, and cutting them out."""
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -84,6 +85,40 @@ def verify(
     return outermost(passages), leftovers
 
 
+def span_shingles(settings: PassageSettings, text: bytes, spans: list[dict]) -> list[tuple]:
+    """Each span's first place, and the shingles of the shortest passages that start in it."""
+    shingles = run_hashes(word_hashes(text), settings.width).view(np.int64)
+    bounds = map(itemgetter("first", "last"), spans)
+    return [(first, shingles[first : last + settings.min_tokens]) for first, last in bounds]
+
+
+def probe_places(
+    settings: PassageSettings, held: list[int], uses: list[int], known: list[dict]
+) -> list[int]:
+    """Places of shingles of which a source must hold one to remove more than the ``known`` words.
+
+    ``held`` are the places of the shingles that earlier texts hold. Each stretch gives those with
+    the fewest ``uses``, until the others cannot make a passage with a word that is still there.
+    """
+    places, first = np.unique(held, return_index=True)
+    counts = np.array(uses)[first]
+    remaining = np.ones(places[-1] + settings.width, bool)
+    for passage in known:
+        remaining[passage["start"] : passage["end"]] = False
+
+    def is_closed(others: np.ndarray) -> bool:
+        return not any(remaining[a:b].any() for a, b in _possible_spans(np.sort(others), settings))
+
+    probes = []
+    for span in _possible_spans(places, settings):
+        if remaining[slice(*span)].any():
+            inside = slice(*places.searchsorted(span))
+            rarest = places[inside][counts[inside].argsort(kind="stable")]
+            needed = bisect_left(range(len(rarest)), True, key=lambda n: is_closed(rarest[n:]))
+            probes += rarest[:needed].tolist()
+    return probes
+
+
 def outermost(passages: Sequence[Passage]) -> list[Passage]:
     """The passages in order, without those inside another and with exact continuations joined."""
     kept: list[Passage] = []
@@ -152,6 +187,23 @@ def _true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _possible_spans(places: np.ndarray, settings: PassageSettings) -> list[tuple[int, int]]:
+    """The stretches of words that passages can cover if they share only shingles at ``places``.
+
+    A passage begins and ends with a shared shingle, and those make up ``similarity`` of it or more.
+    """
+    surplus = np.arange(len(places)) - settings.similarity * places
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    needed = surplus - (1 - settings.similarity) - 1e-6
+    ends = places[(-best_ahead).searchsorted(-needed, "right") - 1] + settings.width
+    is_long = ends - places >= settings.min_words
+    if not is_long.any():
+        return []
+    starts, ends = places[is_long], np.maximum.accumulate(ends[is_long])
+    apart = starts[1:] >= ends[:-1]
+    return list(zip(starts[np.append(True, apart)], ends[np.append(apart, True)]))
+
+
 def _near_spans(
     shingles: np.ndarray, source: _Excerpt, settings: PassageSettings
 ) -> Iterator[tuple]:

@@ -8,15 +8,27 @@
 4. These stretches are verified against the blocks of the source that they point at.
 5. The first holder of a signature may share no more than that one shingle. Runs of words that are
    still unmatched therefore meet by signature and fingerprint, so that no verbatim repeat is lost.
+6. A stretch stays open while earlier documents hold enough of its shingles to take more words from
+   it. Any source that can do so holds one of its rarest shingles, the probes. The text goes
+   through steps 3 and 4 with ever more holders of these, until it closes or has met them all.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.alignment import LEFTOVER, PASSAGE, PassageSettings, cut_out, verify
-from tickerloom.llm.columns import annotate, let, spare_name, text_bytes, whole_text, words
+from tickerloom.llm.alignment import (
+    LEFTOVER,
+    PASSAGE,
+    PassageSettings,
+    cut_out,
+    probe_places,
+    span_shingles,
+    verify,
+)
+from tickerloom.llm.columns import annotate, draw, let, spare_name, text_bytes, whole_text, words
 from tickerloom.llm.compact_windows import compact_windows
 from tickerloom.llm.staging import Store, store, working_tables
 from tickerloom.llm.tasks import per_row
@@ -24,6 +36,10 @@ from tickerloom.operators.keyed import per_key
 
 # Sources are fetched in blocks of this many words, so that a long one is never copied whole.
 _BLOCK_WORDS = 64
+# Each wave of further holders is so many times as large as the one before; the last takes the rest.
+_WAVE_GROWTH = 16
+# A text's candidates in a wave are verified in lots of this many, so that no row grows with them.
+_LOT_SIZE = 16
 
 
 def remove_repeated_passages(
@@ -65,10 +81,17 @@ def _find_passages(docs: DataFrame, settings: PassageSettings) -> DataFrame:
         windows = _shared_windows(texts, settings, stage)
         candidates = stage(_overlaps(_matches(windows), settings))
         checked = stage(_verified(texts, _excerpts(texts, candidates, stage), windows, settings))
-        confirmed = checked.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
-        found = confirmed.unionByName(_verbatim_rest(checked, settings, stage))
-        by_text = found.groupBy("doc_id", "text_hash")
-        return store(by_text.agg(F.collect_set("passage").alias("passages")))
+        found = stage(_each_passage(checked).unionByName(_verbatim_rest(checked, settings, stage)))
+        further = _near_rest(texts, windows, found, settings, stage)
+        return store(_by_text(reduce(DataFrame.unionByName, further, found)))
+
+
+def _each_passage(checked: DataFrame) -> DataFrame:
+    return checked.select("doc_id", "text_hash", F.explode("passages").alias("passage"))
+
+
+def _by_text(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id", "text_hash").agg(F.collect_set("passage").alias("passages"))
 
 
 def _shared_windows(texts: DataFrame, settings: PassageSettings, stage: Store) -> DataFrame:
@@ -129,8 +152,8 @@ def _block(word: Column) -> Column:
     return F.floor(word / _BLOCK_WORDS).cast("int")
 
 
-def _excerpts(texts: DataFrame, candidates: DataFrame, stage: Store) -> DataFrame:
-    """Per document, the source blocks of all its candidates. Each block is cut only once."""
+def _excerpts(texts: DataFrame, candidates: DataFrame, stage: Store, *keys: str) -> DataFrame:
+    """Per document and ``keys``, the source blocks of all candidates. Each is cut only once."""
     offsets = F.transform("blocks", lambda block: block * _BLOCK_WORDS)
     requests = candidates.withColumn("offset", F.explode(offsets)).drop("blocks")
     wanted = stage(requests.groupBy("source_id").agg(F.collect_set("offset").alias("offsets")))
@@ -140,7 +163,7 @@ def _excerpts(texts: DataFrame, candidates: DataFrame, stage: Store) -> DataFram
     cut = let(words(whole_text()), _wanted_blocks)
     blocks = stage(sources.select("source_id", "source_hash", F.inline(cut)))
     excerpt = F.struct("source_id", "source_hash", "first", "last", "offset", "words")
-    by_document = requests.join(blocks, ["source_id", "offset"]).groupBy("doc_id")
+    by_document = requests.join(blocks, ["source_id", "offset"]).groupBy("doc_id", *keys)
     return by_document.agg(F.sort_array(F.collect_set(excerpt)).alias("excerpts"))
 
 
@@ -185,3 +208,106 @@ def _verbatim_rest(checked: DataFrame, settings: PassageSettings, stage: Store)
     passage = F.struct(start, end, "source.doc_id", "source.starts", F.lit(1))
     repeats = runs.where("asks").join(holders, key).where(F.col("source.doc_id") < F.col("doc_id"))
     return repeats.select("doc_id", "text_hash", passage.cast(PASSAGE).alias("passage"))
+
+
+def _near_rest(
+    texts: DataFrame, windows: DataFrame, found: DataFrame, settings: PassageSettings, stage: Store
+) -> Iterator[DataFrame]:
+    """Wave by wave, the passages that any earlier holder confirms where ``found`` leaves room.
+
+    A crowd of near copies is settled by the small first waves, so only the texts that resemble few
+    holders of their probes, or none, have to meet them all.
+    """
+    with working_tables(texts.sparkSession) as briefly:
+        parts = briefly(_suspect_parts(texts, windows, settings))
+        pending = stage(_still_open(_held_places(parts, briefly), found, settings))
+        if pending.isEmpty():
+            return
+        shingles = _each_shingle(parts)
+        probes = stage(_probing(shingles, pending))
+        holders = shingles.join(briefly(probes.select("shingle").distinct()), "shingle")
+        holders = stage(holders.select("shingle", F.col("doc_id").alias("source_id")).distinct())
+    involved = stage(holders.select(F.col("source_id").alias("doc_id")).distinct())
+    texts, windows = (stage(rows.join(involved, "doc_id")) for rows in (texts, windows))
+    waves = _waves(holders)
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("source_id", "first"))
+    for wave in waves:
+        asked = per_key(_probing(probes, pending), ["doc_id", "shingle"], F.count("*"))
+        pairs = asked.join(holders.where(wave), "shingle").select("doc_id", "source_id")
+        pairs = stage(pairs.where(F.col("source_id") < F.col("doc_id")).distinct())
+        if pairs.isEmpty():
+            continue
+        candidates = _overlaps(_pair_matches(windows, pairs), settings)
+        candidates = stage(candidates.withColumn("lot", F.ceil(turn / _LOT_SIZE)))
+        excerpts = _excerpts(texts, candidates, stage, "lot")
+        confirmed = _each_passage(stage(_verified(texts, excerpts, windows.limit(0), settings)))
+        yield confirmed
+        if wave is not waves[-1]:
+            pending = stage(_still_open(pending, confirmed, settings))
+
+
+def _suspect_parts(texts: DataFrame, windows: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Each text's shingles where enough shared windows overlap, as on both sides of a candidate."""
+    itself = {"source_id": F.col("doc_id"), "source": F.struct("first", "last")}
+    spans = _overlaps(windows.withColumns(itself), settings).groupBy("doc_id")
+    spans = spans.agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    parts = per_row(
+        lambda: partial(span_shingles, settings),
+        "array<struct<first: int, shingles: array<long>>>",
+        text_bytes(),
+        F.col("spans"),
+    )
+    suspects = texts.join(spans, "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    return suspects.select("doc_id", "text_hash", parts.alias("parts"))
+
+
+def _each_shingle(parts: DataFrame) -> DataFrame:
+    return (
+        parts.select("doc_id", F.inline("parts"))
+        .select("doc_id", "first", F.posexplode("shingles").alias("step", "shingle"))
+        .select("doc_id", "shingle", (F.col("first") + F.col("step")).alias("place"))
+    )
+
+
+def _held_places(parts: DataFrame, stage: Store) -> DataFrame:
+    """Per text, the place and the number of uses of each shingle ``held`` by an earlier one."""
+    shingles = _each_shingle(parts)
+    shared = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("source_id"), F.count("*").alias("uses")
+    )
+    held = shingles.join(stage(shared.where(F.col("uses") > 1)), "shingle")
+    held = held.where(F.col("source_id") < F.col("doc_id")).groupBy("doc_id")
+    held = held.agg(F.collect_list(F.struct("place", "uses")).alias("held"))
+    places = parts.select("doc_id", "text_hash").distinct().join(held, "doc_id")
+    return places.withColumn("known", F.array().cast(f"array<{PASSAGE}>"))
+
+
+def _still_open(pending: DataFrame, found: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Add ``found`` to the ``known`` passages, and keep the texts that still have ``probes``."""
+    known = F.concat("known", F.coalesce("passages", F.array()))
+    rows = pending.join(_by_text(found), ["doc_id", "text_hash"], "left").withColumn("known", known)
+    arguments = map(F.col, ("held.place", "held.uses", "known"))
+    probes = per_row(lambda: partial(probe_places, settings), "array<int>", *arguments)
+    return rows.drop("passages").withColumn("probes", probes).where(F.size("probes") > 0)
+
+
+def _probing(shingles: DataFrame, pending: DataFrame) -> DataFrame:
+    places = pending.select("doc_id", F.explode("probes").alias("place"))
+    return shingles.join(places, ["doc_id", "place"], "left_semi")
+
+
+def _waves(holders: DataFrame) -> list[Column]:
+    """Filters that split the sources, starting with a few of the most common shingle's."""
+    most = holders.groupBy("shingle").count().agg(F.max("count")).first()[0] or 0
+    waves, rest, share = [], F.lit(True), 1 / _WAVE_GROWTH
+    while most * share >= _WAVE_GROWTH:
+        waves.append(rest & (draw("source_id") >= share))
+        rest, share = draw("source_id") < share, share / _WAVE_GROWTH
+    return [rest, *reversed(waves)]
+
+
+def _pair_matches(windows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What ``_matches`` gives, for the listed pairs of documents and all of a source's windows."""
+    source = F.col("doc_id").alias("source_id"), F.struct("first", "last").alias("source")
+    own = windows.drop("source_id").join(pairs, "doc_id")
+    return own.join(windows.select("signature", *source), ["source_id", "signature"])

@@ -39,12 +39,22 @@ def test_held_out_documents_are_ranked_and_clean_ones_left_alone(spark, sample_d
         ("STUUUUPIIID foooooool", "stupid fool"),
         ("5-t-u-p-!-d ｉｄｉｏｔ", "stupid idiot"),
         ("you are 1 2 3 or 2024!!!", "you are 1 2 3 or 2024!!!"),
+        ("iddiot, ssttuuppiidd", "idiot, stupid"),
+        ("i. d. i. o. t, l - o - s - e - r", "idiot, loser"),
+        ("stu.pid lo--ser", "stupid loser"),
+        ("you are a fool...you are a stupid-fool", "you are a fool...you are a stupid-fool"),
     ],
 )
 def test_disguises_are_undone(model, written, meant):
     assert Restorer(model.characters).restore(written) == meant
 
 
+def test_doubled_spaced_and_split_insults_score_like_plain_ones(model):
+    score = model.scorer()
+    for written in ("iddiot", "i. d. i. o. t", "idi.ot"):
+        assert score(written)[1] == score("idiot")[1] >= 0.7
+
+
 def test_odd_rows(spark, model):
     # So many random words would hold a stretched "fool" by chance.
     long = text_of(prose("long", 50_000)).replace("f", "z")

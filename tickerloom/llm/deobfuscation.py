@@ -2,8 +2,9 @@
 
 The writer is taken for a noisy channel. Each doubtful word becomes a lattice of the letters that
 its characters may stand for, and the Viterbi algorithm finds the likeliest reading under the
-channel's costs and a character language model of the corpus. A word without any sign of disguise
-has only one reading and is passed over.
+channel's costs and a character language model of the corpus. A word without a look-alike, a
+repeated letter or an inner spacer has only one reading and is passed over. A blank ends a word,
+unless it stands between single characters.
 """
 
 import math
@@ -150,7 +151,7 @@ def _letters_and_spaces(text: str) -> np.ndarray:
 
 
 def _doubtful_spans(text: str) -> list[list[int]]:
-    """Words with a letter and a look-alike or a tripled letter, and three or more spaced signs."""
+    """Words with a letter and a look-alike, a repeated letter or an inner run of spacers."""
     margin = "\n\n"
     codes = code_points(margin + text + margin)
     kinds = _KINDS.take(codes, mode="clip")
@@ -158,26 +159,32 @@ def _doubtful_spans(text: str) -> list[list[int]]:
     exclaims = (codes[1:-1] == ord("!")) & ~is_letter[2:] & (kinds[:-2] != _SPACER)
     kinds[1:-1][exclaims] = _OTHER
     in_word = kinds >= _LOOK_ALIKE
-    alone = in_word[1:-1] & ~in_word[:-2] & ~in_word[2:]
-    bridges = (kinds[2:-2] == _SPACER) & alone[:-2] & alone[2:]
-    is_sure_sign = kinds == _LOOK_ALIKE
-    is_sure_sign[2:] |= is_letter[2:] & (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
-    is_sure_sign[2:-4] |= bridges[:-2] & bridges[2:]
-    signs = np.flatnonzero(is_sure_sign)
+    is_spacer = kinds == _SPACER
+    starts, ends = (np.flatnonzero(is_spacer[1:] != is_spacer[:-1]) + 1).reshape(-1, 2).T
+    blanks = (codes == ord(" ")).cumsum()
+    has_blank = blanks[ends] > blanks[starts - 1]
+    between_singles = ~in_word[starts - 2] & ~in_word[ends + 1]
+    is_inner = in_word[starts - 1] & in_word[ends] & (between_singles | ~has_blank)
+    bridges = np.zeros(len(codes), bool)
+    bridges[is_spacer] = is_inner.repeat(ends - starts)
+    is_sign = (kinds == _LOOK_ALIKE) | bridges
+    is_sign[1:] |= is_letter[1:] & (codes[1:] == codes[:-1])
+    signs = np.flatnonzero(is_sign)
     if not len(signs):
         return []
-    in_word[2:-2] |= bridges
+    in_word |= bridges
     spans = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2)
     doubtful = spans[np.unique(spans[:, 0].searchsorted(signs, "right") - 1)] - len(margin)
     return [[a, b] for a, b in doubtful.tolist() if any(map(str.isalpha, text[a:b]))]
 
 
 def _lattice(written: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character, what it may stand for and at what cost."""
-    for character, run in groupby(written):
-        length = len(list(run))
+    """For each run of spacers or of one character, what it may stand for and at what cost."""
+    for character, group in groupby(written, lambda sign: " " if sign in SPACERS else sign):
+        run = "".join(group)
+        length = len(run)
         if character in SPACERS:
-            yield [("", _SPACER_COST), (character, _TRUE_GAP_COST)]
+            yield [("", _SPACER_COST), (run, _TRUE_GAP_COST)]
             continue
         disguise = _LOOK_ALIKE_COST if character in LOOK_ALIKES else 0.0
         repeats = {1: {1: 0.0}, 2: {1: _DOUBLING_COST, 2: 0.0}}.get(length)

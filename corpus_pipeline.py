@@ -5,6 +5,7 @@ but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.llm.bpe import encode_texts
 from tickerloom.llm.exact_dedup import drop_exact_duplicates
@@ -36,8 +37,9 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into its ``doc_id`` and token ``ids``."""
-    return encode_texts(docs, tokenizer_path())
+    """Turn every row into its ``doc_id``, its token ``ids`` and a digest of their decoded text."""
+    encoded = encode_texts(docs, tokenizer_path(), round_trip=True)
+    return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """The stages from raw documents to token ids."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -39,6 +40,15 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     )
 
 
+def test_last_stage_decodes_what_it_encoded(spark):
+    texts = ["Héllo, world!", "", text_of(prose("long", 4000))]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    decoded = (tokenizer.decode(tokenizer.encode(text).ids, False) for text in texts)
+    expected = [sha256(text.encode()).hexdigest() for text in decoded]
+    rows = STAGES[-1][1](spark, corpus(spark, enumerate(texts)), "").collect()
+    assert [row.decoded_sha256 for row in sorted(rows)] == expected
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_run_on_no_document_and_on_one(spark, tmp_path, count):
     rows = [(1, text_of(prose("only", 60)), "en", "a")] * count

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import corpus, edited, lowered, prose, shingles_of, text_of, words_of
+from tickerloom.llm import passage_tiles, staging
 from tickerloom.llm.compact_windows import cartesian_nodes
 from tickerloom.llm.queries import repeated_passages
 from tickerloom.llm.substring_dedup import remove_repeated_passages
@@ -80,6 +81,36 @@ def test_variant_is_found_through_a_holder_that_is_itself_a_repeat(spark):
     assert [row.n_removed_words for row in rows] == [0, 60, 60]
 
 
+def test_family_of_edited_copies_meets_without_a_table_of_its_pairs(spark, monkeypatch):
+    write, stored_rows = staging._write, []
+
+    def counted_write(rows, path):
+        table = write(rows, path)
+        stored_rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(staging, "_write", counted_write)
+    template = prose("template", 60)
+    # These share most of their shingles, but no two share enough.
+    family = [edited(template, [20, 23], seed) for seed in range(200)]
+    family += [template, edited(template, [40])]
+    docs = corpus(spark, enumerate(map(text_of, family)))
+    rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in rows] == [0] * 201 + [60]
+    assert [found.source_id for found in rows[-1].passages] == [200]
+    assert max(stored_rows) <= sum(map(len, family))
+
+
+def test_passages_do_not_depend_on_the_size_of_the_tiles(spark, monkeypatch):
+    template, rng = prose("template", 200), np.random.default_rng(0)
+    family = [edited(template, rng.choice(200, 6).tolist(), seed) for seed in range(40)]
+    docs = corpus(spark, enumerate(map(text_of, family)))
+    expected = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(passage_tiles, "_TILE_BYTES", 4000)
+    monkeypatch.setattr(passage_tiles, "_TILE_SOURCES", 5)
+    assert remove_repeated_passages(docs).orderBy("doc_id").collect() == expected
+
+
 def test_odd_rows(spark):
     text = text_of(prose("text", 60))
     expected = [

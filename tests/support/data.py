@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from decimal import Decimal
 from functools import cache
@@ -84,6 +85,11 @@ def physical_plan(result):
     return text.getvalue()
 
 
+def broadcast_columns(result):
+    inputs = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", physical_plan(result))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, with equal column order and a tolerance for doubles only."""
     actual, expected = (sorted(rows, key=_sort_key) for rows in (actual, expected))

@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 
-from tests.support.data import physical_plan
+from tests.support.data import broadcast_columns, physical_plan
 from tickerloom.market.measures import daily_measures
 from tickerloom.market.quotes import screen_format
+from tickerloom.news.linking import with_symbols
+from tickerloom.operators import substrings
 from tickerloom.plans import views
 from tickerloom.plans.catalog import all_plans, equivalent_sql
 from tickerloom.schemas import DAILY_BARS, QUOTE_MESSAGES, QUOTES
@@ -55,3 +57,16 @@ def test_a_batch_reads_only_the_folders_of_its_days(spark, odd_dir, warehouse):
         table.upsert(quotes)
     plan = physical_plan(table.read_touched(quotes, days=[date(2025, 3, 30)]))
     assert len(re.findall(r"PartitionFilters: .*= 2025-03-30", plan)) == 2
+
+
+def test_linking_broadcasts_only_the_beginnings_of_keywords_and_only_if_few(spark, monkeypatch):
+    mentions = "named_struct('actifs_concernes', array('the firm' || id || '!')) AS metadata"
+    rows = spark.range(3).selectExpr("id", mentions)
+    keywords = spark.range(1, 500).selectExpr("'S' || id AS symbol", "'m' || id || '!' AS keyword")
+    linked = with_symbols(rows, ["id"], keywords)
+    assert broadcast_columns(linked) == {"_anchor", "_lengths"}
+    monkeypatch.setattr(substrings, "_MAX_BROADCAST_LENGTHS", 10)
+    shuffled = with_symbols(rows, ["id"], keywords)
+    assert broadcast_columns(shuffled) == set()
+    for result in (linked, shuffled):
+        assert dict(result.drop("metadata").collect()) == {0: [], 1: ["S1"], 2: ["S2"]}

@@ -32,17 +32,19 @@ def keywords_of(assets: DataFrame, universe: DataFrame) -> DataFrame:
 def with_symbols(rows: DataFrame, key: Sequence[str], keywords: DataFrame) -> DataFrame:
     """Add ``symboles_associes``, the sorted assets named in each row's ``metadata``.
 
-    Each different mention is matched once, however many rows share it.
+    Each different mention is matched once, however many rows share it. Nothing that grows with
+    the rows or the keywords is broadcast, as Spark's estimates miss how far their lists unfold.
     """
     keywords = materialize(keywords.select("symbol", "keyword"))
     mentions = per_mention(rows).select(*key, "mention")
-    named = _matches(mentions.select("mention").distinct(), keywords).join(keywords, "keyword")
+    matches = _matches(mentions.select("mention").distinct(), keywords)
+    named = matches.join(keywords.hint("merge"), "keyword")
     symbols = (
-        mentions.join(named.select("mention", "symbol"), "mention")
+        mentions.join(named.select("mention", "symbol").hint("merge"), "mention")
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set("symbol")).alias("symboles_associes"))
     )
-    linked = rows.join(symbols, list(key), "left")
+    linked = rows.join(symbols.hint("merge"), list(key), "left")
     return linked.withColumn("symboles_associes", distinct_elements(F.col("symboles_associes")))
 
 

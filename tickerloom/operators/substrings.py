@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import is_alphanumeric
+from tickerloom.operators.keyed import per_key
 from tickerloom.session import materialize
 
 _ANCHOR_CHARS = 4
 _PIECE_CHARS = 128
+# Anchors are broadcast while they list no more pattern lengths than this in all.
+_MAX_BROADCAST_LENGTHS = 500_000
 
 
 def contains_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
@@ -18,10 +21,11 @@ def contains_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str
     The first few characters at each position look up the lengths of the patterns that begin that
     way, and the cuts of those lengths look up the patterns themselves. The work grows with the
     length of the texts and not with the number of patterns, even if many share a beginning.
+
+    Spark takes the positions to be no larger than their texts and would broadcast them, so every
+    join here is told its method.
     """
-    anchors = patterns.groupBy(F.left(pattern, F.lit(_ANCHOR_CHARS)).alias("_anchor")).agg(
-        F.collect_set(F.length(pattern)).alias("_lengths")
-    )
+    anchors = _anchors(patterns, pattern)
     texts = materialize(texts.withColumn("_text_id", F.monotonically_increasing_id()))
     piece, start, length = F.col("_piece"), F.col("_start"), F.col("_length")
     room = F.length(piece) - start + 1
@@ -35,11 +39,19 @@ def contains_join(texts: DataFrame, text: str, patterns: DataFrame, pattern: str
         .withColumn("_length", F.explode("_lengths"))
         .where(length <= room)
         .select("_text_id", piece.substr(start, length).alias(pattern), whole_word.alias("_whole"))
-        .join(patterns.select(pattern).distinct(), pattern)
+        .join(patterns.select(pattern).hint("shuffle_hash"), pattern, "left_semi")
         .groupBy("_text_id", pattern)
         .agg(F.bool_or("_whole").alias("whole_word"))
     )
-    return texts.join(found, "_text_id").drop("_text_id")
+    return texts.join(found.hint("merge"), "_text_id").drop("_text_id")
+
+
+def _anchors(patterns: DataFrame, pattern: str) -> DataFrame:
+    """The ``_lengths`` of the patterns per ``_anchor``, to be broadcast only if counted as few."""
+    beginnings = patterns.withColumn("_anchor", F.left(pattern, F.lit(_ANCHOR_CHARS)))
+    anchors = per_key(beginnings, ["_anchor"], F.collect_set(F.length(pattern)).alias("_lengths"))
+    are_few = anchors.select(F.explode("_lengths")).count() <= _MAX_BROADCAST_LENGTHS
+    return anchors.hint("broadcast" if are_few else "shuffle_hash")
 
 
 def _positions(texts: DataFrame, text: str, longest_pattern: DataFrame) -> DataFrame:

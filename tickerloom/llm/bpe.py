@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tickerloom.llm.columns import valid_text
 from tickerloom.llm.merges import WordMerger
-from tickerloom.llm.tasks import small_batches
+from tickerloom.operators.batches import small_batches
 
 _ID = np.dtype(np.int32)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.columns import text_bytes
 from tickerloom.llm.shingles import GOLDEN, run_hashes, scramble, word_hashes
-from tickerloom.llm.tasks import small_batches
+from tickerloom.operators.batches import small_batches
 
 _SCHEMA = "doc_id long, function byte, signature long, left int, centre int, right int"
 

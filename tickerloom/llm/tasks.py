@@ -5,7 +5,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,7 +12,6 @@ from pyspark.sql.types import DataType
 
 # Results become Arrow data after this many rows, so that few of them exist as Python objects.
 _ROWS_AT_ONCE = 256
-_BYTES_AT_ONCE = 2**20
 
 
 def per_row(prepare: Callable[[], Callable[..., Any]], ddl: str, *columns: Column) -> Column:
@@ -41,15 +39,6 @@ def per_row(prepare: Callable[[], Callable[..., Any]], ddl: str, *columns: Colum
     return F.arrow_udf(apply, result_type).asNondeterministic()(arguments)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slices with about a megabyte of ``column`` each, so that working arrays stay small."""
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
-        bounds = run_bounds(sizes.cumsum() // _BYTES_AT_ONCE).tolist()
-        for start, end in zip(bounds, bounds[1:]):
-            yield batch.slice(start, end - start)
-
-
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal ``keys`` starts, followed by their length."""
     is_bound = np.ones(len(keys[0]) + 1, bool)

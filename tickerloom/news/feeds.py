@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.json import to_json_object
+from tickerloom.operators.batches import small_batches
 from tickerloom.schemas import ddl, strings
 
 ENTRIES_PER_FETCH = 10
@@ -80,7 +81,7 @@ def _parse(body: str | None) -> tuple[str | None, str | None, list[tuple[str, ..
 def _parse_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entry = pa.struct([(name, pa.string()) for name in _ENTRY_FIELDS])
     shape = pa.struct(zip(_PARSED_COLUMNS, (pa.string(), pa.string(), pa.list_(entry))))
-    for batch in batches:
+    for batch in small_batches(batches, "body"):
         parsed = pa.array([_parse(body) for body in batch["body"].to_pylist()], shape)
         kept = batch.drop_columns("body")
         names = [*kept.column_names, *_PARSED_COLUMNS]

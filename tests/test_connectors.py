@@ -74,6 +74,16 @@ def test_a_session_made_elsewhere_keeps_its_tuning(spark):
     assert all(other.conf.get(name, None) is None for name in TUNING_SETTINGS)
 
 
+def test_long_rows_reach_python_in_small_batches_in_a_session_made_elsewhere(spark):
+    def batch_starts(batches):
+        return (batch.select(["id"]).slice(0, 1) for batch in batches)
+
+    rows = prepare(spark.newSession()).range(0, 3000, 1, 1)
+    pages = rows.selectExpr("id", "repeat('x', 10000) AS body")
+    starts = [row.id for row in pages.mapInArrow(batch_starts, "id long").collect()]
+    assert max(end - start for start, end in zip(starts, [*starts[1:], 3000])) <= 500
+
+
 def test_measures_are_rebuilt_in_a_database_that_keeps_its_keys(spark, odd_dir, database):
     url, execute = database
     for dataset in (DAILY_BARS, MEASURES):

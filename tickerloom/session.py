@@ -15,6 +15,9 @@ Result = TypeVar("Result")
 # Results depend on this: a JSON object may repeat a key, and its last value counts.
 DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
+# Memory depends on this: a Python worker holds a few whole Arrow batches, and a row may be a page.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # These change only the speed, and only sessions that the library builds get them.
 TUNING_SETTINGS = {
     # Split the hot partitions of a join even where that costs one more shuffle afterwards.
@@ -51,8 +54,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session that was made elsewhere the one setting that results depend on."""
-    _set_unless_set(spark, {DUPLICATE_KEYS_SETTING: "true"})
+    """Give a session that was made elsewhere the settings that results and memory depend on."""
+    _set_unless_set(spark, {DUPLICATE_KEYS_SETTING: "true", BATCH_BYTES_SETTING: str(4 * 2**20)})
     return spark
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plain_market, plain_news
-from tests.support.data import assert_same_rows, land, read_folder, rows_of
+from tests.support.data import assert_same_rows, broadcast_columns, land, read_folder, rows_of
 from tests.support.faults import stopped_at
 from tickerloom import schemas
 from tickerloom.jobs import enrichment, loads, maintenance, publishing
@@ -232,6 +232,14 @@ def test_a_stop_during_inference_repeats_only_its_slice(stored, data, keywords):
     assert run().count() == len(asked[1]) == waiting - len(asked[0]) and asked[2] == asked[1]
 
 
+def test_a_slice_meets_its_replies_without_broadcasting_either(inputs, stored):
+    articles = enrichment.next_to_enrich(stored.read(NEWS))
+    model = recorded_model(inputs.read(schemas.MODEL_REPLIES))
+    answered = enrichment._with_replies(stored, model, articles)
+    assert broadcast_columns(answered) == {"_digest"}
+    assert answered.count() == articles.count()
+
+
 def test_failing_articles_do_not_starve_the_others(warehouse, data, keywords):
     land(warehouse, NEWS, [a | {"metadata": None, "attempts": None} for a in data.news[:25]])
 
@@ -243,6 +251,20 @@ def test_failing_articles_do_not_starve_the_others(warehouse, data, keywords):
     assert dict(warehouse.read(NEWS).groupBy("attempts").count().collect()) == {1: 10, 2: 15}
 
 
+def test_the_keywords_are_computed_once_for_all_slices(spark, inputs, stored, data):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        return batches
+
+    one = spark.range(0, 1, 1, 1).selectExpr("'A' AS symbol", "'a' AS keyword")
+    model, waiting = recorded_model(inputs.read(schemas.MODEL_REPLIES)), plain_news.pending(data)
+    keywords = one.mapInArrow(counted, one.schema)
+    outcomes = enrichment.enrich_news(stored, model, keywords, per_slice=len(waiting) - 1)
+    assert (outcomes.count(), runs.value) == (len(waiting), 1)
+
+
 def test_relinking_stores_sorted_lists_and_then_finds_nothing(stored, data, keywords):
     assert not enrichment.relink_news(stored, keywords).isEmpty()
     assert enrichment.relink_news(stored, keywords).isEmpty()

@@ -65,6 +65,8 @@ def enrich_news(
     may run at the same time.
     """
     usable = F.col("usable")
+    # Every slice needs all keywords, so their query must not run again for each.
+    keywords = materialize(keywords)
 
     def enrich(articles: DataFrame) -> DataFrame:
         answered = _with_replies(warehouse, model, articles).select(
@@ -145,8 +147,9 @@ def _slice_by_slice(
 def _with_replies(warehouse: Warehouse, model: Model, articles: DataFrame) -> DataFrame:
     """Add the ``reply`` to each article's current attempt, asking only where none is stored."""
     replies, key = warehouse.table(RAW_REPLIES), list(RAW_REPLIES.key)
-    unasked = articles.join(replies.read_touched(articles), key, "left_anti")
-    # Spark cannot know how long the replies will be, so it must not choose to broadcast them.
+    # Spark cannot know how long the replies are, so it must not choose to broadcast them. Slice
+    # by slice, all of them would pass through one machine.
+    unasked = articles.join(replies.read_touched(articles).hint("merge"), key, "left_anti")
     answers = model(build_prompts(unasked)).hint("merge")
     replies.upsert(unasked.select(*key).join(answers, "link", "left"))
-    return articles.join(replies.read_touched(articles), key)
+    return articles.join(replies.read_touched(articles).hint("merge"), key)

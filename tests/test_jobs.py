@@ -240,6 +240,13 @@ def test_a_slice_meets_its_replies_without_broadcasting_either(inputs, stored):
     assert answered.count() == articles.count()
 
 
+def test_neither_stored_enrichment_nor_asked_links_are_broadcast(inputs, stored, keywords):
+    model = recorded_model(inputs.read(schemas.MODEL_REPLIES))
+    assert broadcast_columns(model(stored.read(NEWS))) == set()
+    enrichment.enrich_news(stored, model, keywords)
+    assert broadcast_columns(stored.read(NEWS)) == set()
+
+
 def test_failing_articles_do_not_starve_the_others(warehouse, data, keywords):
     land(warehouse, NEWS, [a | {"metadata": None, "attempts": None} for a in data.news[:25]])
 

@@ -136,7 +136,7 @@ def _slice_by_slice(
     """Deal all articles into slices by the hash of their link, and handle one after the other."""
     spark, slices = articles.sparkSession, math.ceil(articles.count() / per_slice)
     if slices <= 1:
-        return [handle(articles)]
+        return [handle(materialize(articles))]
     with temporary_folder(spark, "slices") as folder:
         dealt = articles.withColumn("slice", F.pmod(F.xxhash64("link"), F.lit(slices)))
         dealt.repartition("slice").write.parquet(folder, mode="append", partitionBy="slice")

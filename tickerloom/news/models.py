@@ -26,7 +26,7 @@ def recorded_model(model_replies: DataFrame) -> Model:
 
     def answer(prompts: DataFrame) -> DataFrame:
         first = earliest_per_key(model_replies, ["link"], ["reply_id"])
-        return first.join(prompts, "link", "left_semi").select("link", "reply")
+        return first.join(prompts.hint("merge"), "link", "left_semi").select("link", "reply")
 
     return answer
 

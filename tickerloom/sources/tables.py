@@ -326,7 +326,9 @@ class OverlaidTable(Table):
         cover = read(self._overlay).select(*self._key, F.struct(*names).alias("_cover"))
         uncovered, newer = F.isnull("_cover"), F.col("_cover")
         values = {name: F.when(uncovered, F.col(name)).otherwise(newer[name]) for name in names}
-        return rows.join(cover, self._key, "left").withColumns(values).select(*rows.columns)
+        # Spark judges the overlay by its compressed files, and would broadcast it for every read.
+        covered = rows.join(cover.hint("merge"), self._key, "left")
+        return covered.withColumns(values).select(*rows.columns)
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tickerloom.llm.shingles import joined_word_hashes, representatives, word_hashes
-from tickerloom.llm.tasks import collect_by_key
+from tickerloom.llm.tasks import collect_by_key, explode_hashes, pack_hashes
 
 
 def test_words_of_a_slice_are_hashed_like_those_of_each_text():
@@ -27,3 +27,11 @@ def test_a_key_that_spans_batches_is_collected_whole(spark):
     found = collect_by_key(rows, "key", "items").selectExpr("key", "sort_array(items.id)")
     expected = rows.groupBy("key").agg({"id": "collect_list"}).collect()
     assert sorted(map(tuple, found.collect())) == sorted((k, sorted(ids)) for k, ids in expected)
+
+
+def test_packed_hashes_come_back_with_their_places(spark):
+    packed = pack_hashes(np.array([7, 2**64 - 1, 0], np.uint64), np.array([0, 2, 2, 3]))
+    rows = zip("abc", [10, 20, 30], packed.to_pylist())
+    table = spark.createDataFrame(rows, "key string, first int, hashes binary")
+    found = explode_hashes(table, "hashes", "hash").select("key", "place", "hash").collect()
+    assert sorted(map(tuple, found)) == [("a", 10, 7), ("a", 11, -1), ("c", 30, 0)]
